@@ -102,6 +102,14 @@ cell_violations AS (
     WHERE suffix(column_name, '_id') AND text IS NOT NULL
 ),
 
+-- Requests that address a row by its primary key, with the new value read as an id and as a name.
+keyed_requests AS (
+    SELECT *, primary_key_value AS row_key,
+           CASE WHEN regexp_full_match(new_value, ' *[+-]?[0-9]+ *') THEN try_cast(new_value AS BIGINT) END AS new_id,
+           length(rtrim(new_value, ' ')) AS name_length
+    FROM update_request WHERE primary_key_column = table_name || '_id'
+),
+
 sound_intake AS (
     SELECT DISTINCT * FROM line_intake
     WHERE quantity > 0 AND sales >= 0 AND profit IS NOT NULL

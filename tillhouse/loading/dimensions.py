@@ -25,18 +25,13 @@ STANDARD_MEMBERS = {"country": (DEFAULT_COUNTRY,), "segment": SEGMENTS, "ship_mo
 PRODUCT_TEXTS = ("category", "sub_category", "product_id", "product_name")
 
 
-def distinct_names(staged: DataFrame, columns: Iterable[str], turn: str = "0") -> DataFrame:
-    """Reduce the feed to its distinct names, which are all that the steps below need.
+def feed_names(staged: DataFrame, columns: Iterable[str], turn: str = "0") -> DataFrame:
+    """Reduce the feed in one scan to its distinct names, which are all that later steps need.
 
     ``turn`` is an SQL expression that cuts the feed into successive loads. Members are numbered
     and chosen as if each turn were loaded alone, after all lower ones.
     """
-    return staged.groupBy(*columns).agg(F.min(F.expr(turn)).alias("turn"))
-
-
-def feed_names(staged: DataFrame, columns: Iterable[str], turn: str = "0") -> DataFrame:
-    """The distinct names, kept so that the feed is scanned once however many steps follow."""
-    return materialize(distinct_names(staged, columns, turn))
+    return materialize(staged.groupBy(*columns).agg(F.min(F.expr(turn)).alias("turn")))
 
 
 def ids_by_name(tables: Tables, lookup: str) -> DataFrame:

@@ -41,6 +41,6 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     while True:
-        edges, moved = materialize_and_count(_large_star(_small_star(edges)), F.col("moved"))
+        edges, moved = materialize_and_count(_large_star(_small_star(edges)), "moved")
         if not moved:
             return edges.selectExpr("high AS node", "low AS component")

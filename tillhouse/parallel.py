@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,7 +21,10 @@ def map_in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterab
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         # Each thread needs its own copy of the job properties, hence one wrapper per item.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

@@ -34,7 +34,7 @@ from tillhouse.quality.audit import audit
 from tillhouse.quality.gate import RuleViolationError, require_valid
 from tillhouse.schema import LINES, MEASURES, PRODUCT_ID_FORMAT, SHIP_MODES, TABLES
 from tillhouse.sources.inputs import literal_rows, read_input
-from tillhouse.sources.scratch import staging_table
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 # How many days before the run date the direct load places and ships an order, at most.
@@ -50,10 +50,13 @@ def _empty_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     return warehouse
 
 
-def _staged_names(feed: DataFrame, counts: Observation) -> DataFrame:
-    """The distinct names of the staged records. Valid and invalid ones are counted on the way."""
+def _stage_names(feed: DataFrame) -> DataFrame:
+    """Stage the distinct names of the usable records, and report the import counts of that scan."""
+    counts = Observation()
     validated = validate_records(feed).observe(counts, *import_counts())
-    return dimensions.distinct_names(staged_records(validated), FEED_TEXTS)
+    names = dimensions.feed_names(staged_records(validated), FEED_TEXTS)
+    log_import(**counts.get)
+    return names
 
 
 def _table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -95,7 +98,7 @@ def load_warehouse(
     """
     warehouse = _empty_warehouse(spark, target)
     draft = Draft(warehouse)
-    feed, counts = read_input(spark, source, "sales_feed"), Observation()
+    feed = read_input(spark, source, "sales_feed")
 
     def add_order_side(names: DataFrame) -> None:
         in_parallel(
@@ -106,8 +109,8 @@ def load_warehouse(
         filler.add_customers(draft, limit=max_customers)
         filler.add_orders(draft, as_of, seed, ordering_customers, max_orders)
 
-    with staging_table(_staged_names(feed, counts)) as names:
-        log_import(**counts.get)
+    with scratch_scope(spark):
+        names = _stage_names(feed)
         in_parallel(spark, lambda: add_order_side(names), lambda: dimensions.add_products(draft, names))
         rejected = rejected_records(feed, *STAGING_RULES, PRODUCT_ID_FORMAT)
         warehouse.stage(append=draft.additions(), replace={"rejected_feed": rejected})
@@ -157,12 +160,12 @@ def load_warehouse_direct(
     """
     warehouse = _empty_warehouse(spark, target)
     draft = Draft(warehouse)
-    feed, counts = read_input(spark, source, "sales_feed"), Observation()
+    feed = read_input(spark, source, "sales_feed")
     rules = [*STAGING_RULES, PRODUCT_ID_FORMAT, *_MEASURE_RULES]
     usable = feed.where(keeps(*rules)).selectExpr("product_id", "sales", "cast(quantity AS bigint)", "profit")
 
-    with staging_table(_staged_names(feed, counts)) as names:
-        log_import(**counts.get)
+    with scratch_scope(spark):
+        names = _stage_names(feed)
         numbered, *_ = in_parallel(
             spark,
             lambda: number_rows(usable, usable.columns, LINES.key),

@@ -17,7 +17,7 @@ from tillhouse.sources.warehouse import Tables, read_tables
 _VALUES = ["first_value", "second_value"]
 
 
-def _as_texts(columns: Sequence[str]) -> list[str]:
+def key_as_texts(columns: Sequence[str]) -> list[str]:
     """A key of one or two columns as two texts, of which an unused second is empty."""
     texts = [*(f"cast({column} AS string)" for column in columns), "''"]
     return [f"{text} AS {name}" for text, name in zip(texts, _VALUES)]
@@ -35,7 +35,7 @@ def repeated_keys(tables: Tables, checked: Iterable[Table] = TABLES.values()) ->
     """Each primary or unique key value that several rows hold. Keys with a null never clash."""
     keys = [(table, rule, columns) for table in checked for rule, columns in table.keys.items()]
     values = union_all(
-        tables[table.name].selectExpr(f"{key_no} AS key_no", *_as_texts(columns))
+        tables[table.name].selectExpr(f"{key_no} AS key_no", *key_as_texts(columns))
         for key_no, (table, _, columns) in enumerate(keys)
     )
     counts = values.dropna().groupBy("key_no", *_VALUES).agg(F.count("*").alias("row_count"))
@@ -48,7 +48,7 @@ def missing_parents(tables: Tables, checked: Iterable[Table] = TABLES.values())
     links = [(child, parent) for child in checked for parent in child.parents]
     values = union_all(
         tables[table.name].selectExpr(
-            f"{key_no} AS key_no", *_as_texts([parent.key]), f"{table is parent} AS is_parent"
+            f"{key_no} AS key_no", *key_as_texts([parent.key]), f"{table is parent} AS is_parent"
         )
         for key_no, (child, parent) in enumerate(links)
         for table in (child, parent)
@@ -72,7 +72,7 @@ def flag_faulty_key(
     listed = faults.where(
         f"table_name = '{table.name}' AND rule_name = '{rule}' AND column_name = '{columns[0]}'"
     ).select(*_VALUES, "row_count")
-    joined = skew_join(rows.selectExpr("*", *_as_texts(columns)), listed, _VALUES, "left")
+    joined = skew_join(rows.selectExpr("*", *key_as_texts(columns)), listed, _VALUES, "left")
     earlier = flag if flag in rows.columns else "false"
     flagged = joined.withColumn(flag, F.expr(f"{earlier} OR row_count IS NOT NULL"))
     return flagged.drop(*_VALUES, "row_count")

@@ -13,19 +13,22 @@ from tillhouse.sources.warehouse import Tables, read_tables
 _SIZES = {"length": "length(rtrim({0}))", "margin_overflow": "abs(margin_percent)"}
 
 
+def _finding(rule: Rule) -> str:
+    """SQL for the rule's name, the column at fault, whether it is broken and by what size."""
+    column = "profit_margin" if rule is MARGIN_OVERFLOW else rule.columns[0]
+    size = _SIZES.get(rule.name, "NULL").format(column)
+    return f"'{rule.name}', '{column}', {rule.broken()}, cast({size} AS {REPORT_MONEY})"
+
+
 def _table_violations(table: Table, rows: DataFrame, rules: list[Rule]) -> DataFrame:
     faulty = rows.where(breaks(*rules))
     if MARGIN_OVERFLOW in rules:
         faulty = faulty.withColumn("margin_percent", line_margin_percent())
-    findings = [
-        f"'{rule.name}', '{rule.columns[0]}', {rule.broken()}, "
-        f"cast({_SIZES.get(rule.name, 'NULL').format(*rule.columns)} AS {REPORT_MONEY})"
-        for rule in rules
-    ]
+    findings = ", ".join(map(_finding, rules))
     return faulty.selectExpr(
         f"'{table.name}' AS table_name",
         f"cast({table.key} AS string) AS row_key",
-        f"stack({len(rules)}, {', '.join(findings)}) AS (rule_name, column_name, broken, size)",
+        f"stack({len(rules)}, {findings}) AS (rule_name, column_name, broken, size)",
     )
 
 

@@ -1,5 +1,7 @@
 """Checking a batch of new rows before it reaches a table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +12,16 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables
 
 
-def screen_batch(tables: Tables, table: Table, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screen_batch(
+    tables: Tables, table: Table, batch: DataFrame, waived: Collection[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Split rows that have no key yet into sound ones and rejected ones with a ``reject_reason``.
 
-    The reason is the first rule that the row breaks, or ``unknown_<parent>``. Parents are first cut
-    down to the keys that the batch names, so a small batch shuffles no large table.
+    The reason is the first broken rule that is not ``waived``, or ``unknown_<parent>``. Parents are
+    first cut down to the keys that the batch names, so a small batch shuffles no large table.
     """
-    flagged = batch
-    reasons = [first_broken_rule(rule for rule in table.rules if table.key not in rule.columns)]
+    rules = [rule for rule in table.rules if table.key not in rule.columns and rule.name not in waived]
+    flagged, reasons = batch, [first_broken_rule(rules)]
     for parent in table.parents:
         key, flag = [parent.key], f"has_{parent.name}"
         named = found_in(tables[parent.name].select(key), batch, key)

@@ -5,13 +5,14 @@ key drops the line and a repeated parent id multiplies it, exactly as inner join
 geography is that of its customer.
 """
 
+from collections import ChainMap
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import days_to_ship, line_margin_percent, profit_status
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import found_in, skew_join
 from tillhouse.operators.numbering import number_rows
 from tillhouse.sources.scratch import new_output_folder
 from tillhouse.sources.warehouse import Tables, read_tables
@@ -64,6 +65,12 @@ def view_rows(tables: Tables) -> DataFrame:
     return join_upwards(lines, tables, ABOVE_PRODUCT + ABOVE_ORDER)
 
 
+def view_of_lines(tables: Tables, lines: DataFrame) -> DataFrame:
+    """The view rows of a few lines. Only their own orders are joined with customers."""
+    orders = found_in(tables["order"], lines, ["order_id"])
+    return view_rows(ChainMap({"order_product": lines, "order": orders}, tables))
+
+
 def sales_view(tables: Tables) -> DataFrame:
     """The eighteen columns that analysts see: names, dates and measures, but no ids."""
     return view_rows(tables).select(

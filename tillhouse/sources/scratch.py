@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +14,8 @@ from tillhouse.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -38,37 +42,39 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write(rows: DataFrame) -> tuple[OwnFolder, DataFrame]:
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "scratch")
-    rows.write.parquet(folder.path)
-    return folder, spark.read.schema(rows.schema).parquet(folder.path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table that lasts as long as the application.
+    """Compute ``rows`` once, into a Parquet table that lasts until the application or its scope ends.
 
     Unlike a checkpoint, the table tells Spark its true size and can be read column by column. Use
     it for the small side of a join with a large table, and between the passes of a loop.
     """
-    folder, table = _write(rows)
-    folder.remove_on_exit()
-    return table
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, _scope.get() or shared_folder(spark), "scratch")
+    rows.write.parquet(folder.path)
+    if not _scope.get():
+        folder.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize ``rows``, counting those that meet a condition while they are written."""
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize ``rows`` and take an aggregate of them while they are written."""
     observation = Observation()
-    tally = F.count_if(F.lit(True) if where is None else where).alias("rows")
-    table = materialize(rows.observe(observation, tally))
-    return table, observation.get["rows"]
+    table = materialize(rows.observe(observation, aggregate.alias("measure")))
+    return table, observation.get["measure"]
+
+
+def materialize_and_count(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count those that meet a condition."""
+    return materialize_and_measure(rows, F.count_if(F.expr(where)))
 
 
 @contextmanager
-def staging_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` in a Parquet table for the length of a ``with`` block, then drop it."""
-    folder, table = _write(rows)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop all tables that are materialized inside a ``with`` block when it ends."""
+    folder = OwnFolder(spark, shared_folder(spark), "staging")
+    token = _scope.set(folder.path)
     try:
-        yield table
+        yield
     finally:
+        _scope.reset(token)
         folder.remove()

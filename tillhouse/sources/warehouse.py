@@ -97,6 +97,14 @@ class Warehouse(Mapping[str, DataFrame]):
             table = rows
         return no_rows(self.spark, ddl) if table is None else table
 
+    def latest(self) -> "Warehouse":
+        """The newest committed version, without anything staged."""
+        return Warehouse(self.spark, self.folder, self._source)
+
+    def extended(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` together with those of a table that may not exist yet."""
+        return rows.unionByName(self[name]) if name in self else rows
+
     def layers(self, name: str) -> list[tuple[str, str | None]]:
         """What a table is made of, oldest first: ``(kind, path)`` for source, rows or patch."""
         if name in self._tables:
@@ -130,14 +138,15 @@ class Warehouse(Mapping[str, DataFrame]):
         ``marks`` are small notes of progress. As they are published with the data, a job that is
         started again can tell exactly what has been done.
         """
+        earlier_tables = dict(self._tables)
         written = self.stage(**changes)
-        self.marks |= marks or {}
-        state = {"source": self._source, "tables": self._tables, "marks": self.marks}
+        state = {"source": self._source, "tables": self._tables, "marks": {**self.marks, **(marks or {})}}
         try:
             files.create_text(self.spark, self._version_file(self.version + 1), json.dumps(state))
         except FileExistsError as error:
+            self._tables = earlier_tables
             raise ConcurrentCommitError(f"{self.folder} has changed; run the job again") from error
-        self.version += 1
+        self.version, self.marks = self.version + 1, state["marks"]
         return written
 
     def clear(self, names: Iterable[str]) -> None:
