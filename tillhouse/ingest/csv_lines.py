@@ -5,7 +5,7 @@ reads ``1e3`` as a number. An import must refuse those lines and say where they
 split by a regular expression instead, one line at a time.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import breaks
@@ -70,12 +70,10 @@ def ingest_feed_csv(spark: SparkSession, source: str, target: str | None = None)
     """
     parsed = parse_feed_lines(_raw_lines(spark, source).where("line_no > 1"))
     is_staged = F.col("status") == "staged"
-    counts = Observation()
-    records = parsed.withColumn("line_text", F.when(~is_staged, F.col("line_text"))).observe(
-        counts, F.count_if(is_staged).alias("valid_records"), F.count_if(~is_staged).alias("invalid_records")
-    )
+    records = parsed.withColumn("line_text", F.when(~is_staged, F.col("line_text")))
     warehouse = Warehouse(spark, target, source)
     route = F.when(is_staged, "staged_csv").otherwise("rejected_csv")
     stored = warehouse.commit(replace=warehouse.split(records, route, ["staged_csv", "rejected_csv"]))
-    log_import(**counts.get)
-    return stored["staged_csv"].unionByName(stored["rejected_csv"]).drop("line_text")
+    staged, rejected = stored["staged_csv"], stored["rejected_csv"]
+    log_import(staged.count(), rejected.count())
+    return staged.unionByName(rejected).drop("line_text")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import found_in, missing_from, skew_join
 from tillhouse.schema import LINE_PAIR
 from tillhouse.sources.inputs import no_rows
-from tillhouse.sources.scratch import materialize, materialize_and_count
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import read_tables
 
 # An order with more frequent products than this would make the pattern trees very deep.
@@ -19,7 +19,8 @@ LONG_BASKET = 200
 def _grow_sets(items: DataFrame, min_count: int) -> DataFrame:
     """The sets of two or more products in at least ``min_count`` baskets, by parallel FP-growth."""
     baskets = items.groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
-    baskets, basket_count = materialize_and_count(baskets.where("size(items) > 1").select("items"))
+    baskets = materialize(baskets.where("size(items) > 1").select("items"))
+    basket_count = baskets.count()
     if basket_count < min_count:
         return no_rows(items.sparkSession, "product_ids array<string>, basket_count bigint")
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -43,7 +44,8 @@ def _frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
     in ``min_count - g`` of the others, and joins then add what the long ones hold.
     """
     sizes = items.groupBy("order_id").count().where(F.col("count") > LONG_BASKET)
-    longest, aside = materialize_and_count(sizes.orderBy(F.desc("count"), "order_id").limit(min_count // 2))
+    longest = materialize(sizes.orderBy(F.desc("count"), "order_id").limit(min_count // 2))
+    aside = longest.count()
     if not aside:
         return _grow_sets(items, min_count)
     sets = materialize(_grow_sets(missing_from(items, longest, ["order_id"]), min_count - aside))

@@ -11,7 +11,7 @@ from tillhouse.operators.joins import missing_from
 from tillhouse.operators.merge import smallest_per_key
 from tillhouse.reports.view import product_paths
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.scratch import materialize_and_count
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import read_tables
 
 
@@ -41,8 +41,8 @@ def classify_product_category(spark: SparkSession, source: str) -> DataFrame:
     tables = read_tables(spark, source)
     names = _unknown_names(read_input(spark, source, "sales_feed"), tables["product"])
     named = product_paths(tables).where(is_filled("product_name"))
-    catalogue, size = materialize_and_count(_with_words(named).select("words", "category_name"))
-    if not size:
+    catalogue = materialize(_with_words(named).select("words", "category_name"))
+    if catalogue.isEmpty():
         return names.withColumn("predicted_category", F.lit(None).cast("string"))
     labels = StringIndexer(inputCol="category_name", outputCol="label").fit(catalogue)
     model = Pipeline(

@@ -11,7 +11,7 @@ from tillhouse.defaults import AS_OF, SEED
 from tillhouse.functions.measures import EXACT_MONEY
 from tillhouse.parallel import map_in_parallel
 from tillhouse.reports.view import view_rows
-from tillhouse.sources.scratch import materialize_and_count
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import read_tables
 
 FEATURES = ("double(recency_days)", "ln(order_count)", "ln(1 + double(total_sales))")
@@ -33,7 +33,7 @@ def cluster_customers(
     spark: SparkSession, source: str, k: int = 5, as_of: date = AS_OF, seed: int = SEED
 ) -> DataFrame:
     """Put each buying customer into one of ``k`` groups by recency, number of orders and spending."""
-    customers, customer_count = materialize_and_count(
+    customers = materialize(
         view_rows(read_tables(spark, source))
         .where("order_date IS NOT NULL")
         .groupBy("customer_id")
@@ -43,7 +43,7 @@ def cluster_customers(
             F.sum("sales").cast(EXACT_MONEY).alias("total_sales"),
         )
     )
-    if not customer_count:
+    if customers.isEmpty():
         return customers.withColumn("cluster_no", F.lit(0))
     points = _with_scaled_features(customers)
     starts = [KMeans(k=k, seed=seed + n, predictionCol="cluster_no", tol=0.01) for n in range(STARTS)]

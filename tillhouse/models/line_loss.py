@@ -2,14 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import RFormula
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import TRAINING_END
+from tillhouse.models.additive import fit_linear_score
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.inputs import literal_rows
 from tillhouse.sources.scratch import materialize
@@ -18,7 +16,7 @@ from tillhouse.sources.warehouse import Tables, read_tables
 # The quantile of a product's unit prices that stands for its price without discount.
 LIST_PRICE_QUANTILE = 0.9
 # One loss and one gain keep the model defined when the history has none of either.
-_PRIOR = [("unknown", 1.0, False, 1), ("unknown", 1.0, True, 1)]
+_PRIOR = [("unknown", 1.0, 0, 1), ("unknown", 1.0, 1, 1)]
 
 
 def _line_features(tables: Tables) -> DataFrame:
@@ -52,13 +50,10 @@ def predict_line_loss(spark: SparkSession, source: str, training_end: date = TRA
     """
     lines = materialize(_line_features(read_tables(spark, source)))
     is_history = F.col("order_date") < training_end
-    examples = lines.where(is_history).groupBy("sub_category", "price_share", "is_loss").count()
+    label = F.col("is_loss").cast("bigint").alias("label")
+    examples = lines.where(is_history).groupBy("sub_category", "price_share", label).count()
     examples = materialize(examples.union(literal_rows(spark, _PRIOR, examples.schema.toNullable().toDDL())))
-    model = Pipeline(
-        stages=[
-            RFormula(formula="is_loss ~ sub_category + price_share", handleInvalid="keep"),
-            LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4),
-        ]
-    ).fit(examples)
-    scored = model.transform(lines.where(~is_history))
-    return scored.select("order_product_id", "is_loss", vector_to_array("probability")[1].alias("loss_probability"))
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
+    log_odds = fit_linear_score(regression, examples, ["sub_category"], ["price_share"])
+    probability = 1 / (1 + F.exp(-log_odds))
+    return lines.where(~is_history).select("order_product_id", "is_loss", probability.alias("loss_probability"))

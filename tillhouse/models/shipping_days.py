@@ -2,17 +2,16 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import RFormula
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import TRAINING_END
 from tillhouse.functions.measures import days_to_ship
+from tillhouse.models.additive import fit_linear_score
 from tillhouse.operators.joins import skew_join
 from tillhouse.reports.view import join_upwards
-from tillhouse.sources.scratch import materialize, materialize_and_count
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables, read_tables
 
 _FEATURES = ["ship_mode", "region", "weekday"]
@@ -46,17 +45,13 @@ def predict_days_to_ship(spark: SparkSession, source: str, training_end: date =
     """
     orders = materialize(_order_features(read_tables(spark, source)))
     is_history = F.col("order_date") < training_end
-    medians = (
+    medians = materialize(
         orders.where(is_history & F.isnotnull("actual_days"))
         .groupBy(_FEATURES)
         .agg(F.percentile_approx("actual_days", 0.5, 1000).alias("days"), F.count("*").alias("orders"))
     )
-    medians, combinations = materialize_and_count(medians)
-    scored = orders.where(~is_history)
-    if combinations:
-        formula = RFormula(formula=f"days ~ {' + '.join(_FEATURES)}", handleInvalid="keep")
-        regression = LinearRegression(weightCol="orders", regParam=1e-3)
-        scored = Pipeline(stages=[formula, regression]).fit(medians).transform(scored)
-    else:
-        scored = scored.withColumn("prediction", F.lit(0.0))
-    return scored.selectExpr("order_id", "actual_days", "greatest(prediction, 0D) AS predicted_days")
+    days = F.lit(0.0)
+    if not medians.isEmpty():
+        regression = LinearRegression(labelCol="days", weightCol="orders", regParam=1e-3)
+        days = F.greatest(days, fit_linear_score(regression, medians, _FEATURES))
+    return orders.where(~is_history).select("order_id", "actual_days", days.alias("predicted_days"))

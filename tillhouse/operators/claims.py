@@ -6,13 +6,14 @@ are first in every queue win at once, and everyone behind them loses.
 """
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import missing_from, skew_join
 from tillhouse.operators.merge import union_all
-from tillhouse.sources.scratch import materialize, materialize_and_count
+from tillhouse.sources.scratch import materialize
 
 # A pass shortens a chain of overlapping claimants by only two. When one leaves more than this share
 # of the claims open, the earliest of them are also walked through in order.
@@ -28,8 +29,7 @@ def _queues(claims: DataFrame) -> DataFrame:
 
 def _behind_winners(queues: DataFrame) -> DataFrame:
     waiting = queues.where("claimant <> head")
-    behind = missing_from(waiting, waiting.selectExpr("claimant AS head"), ["head"])
-    return behind.select("claimant").distinct()
+    return missing_from(waiting, waiting.selectExpr("claimant AS head"), ["head"]).select("claimant")
 
 
 def _earliest_losers(queues: DataFrame) -> DataFrame:
@@ -53,12 +53,12 @@ def losing_claimants(claims: DataFrame, claimant: str, resource: Sequence[str])
     """The claimants that lose. ``claims`` has one row per claimant and resource."""
     claims = claims.select(F.col(claimant).alias("claimant"), F.struct(*resource).alias("resource"))
     losers = [claims.select("claimant").limit(0)]
-    queues, open_claims = materialize_and_count(_queues(claims))
-    is_slow = False
-    while open_claims:
+    queues, open_before = materialize(_queues(claims)), inf
+    while open_claims := queues.count():
         lost = _behind_winners(queues)
-        losers.append(materialize(lost.union(_earliest_losers(queues)).distinct() if is_slow else lost))
+        if open_claims > SLOW_PASS * open_before:
+            lost = lost.union(_earliest_losers(queues))
+        losers.append(materialize(lost.distinct()))
         remaining = missing_from(queues.drop("head"), losers[-1], ["claimant"])
-        queues, still_open = materialize_and_count(_queues(remaining))
-        is_slow, open_claims = still_open > SLOW_PASS * open_claims, still_open
+        queues, open_before = materialize(_queues(remaining)), open_claims
     return union_all(losers).withColumnRenamed("claimant", claimant)

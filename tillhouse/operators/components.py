@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
-from tillhouse.sources.scratch import materialize_and_count
+from tillhouse.sources.scratch import materialize
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -41,6 +41,6 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     while True:
-        edges, moved = materialize_and_count(_large_star(_small_star(edges)), "moved")
-        if not moved:
+        edges = materialize(_large_star(_small_star(edges)))
+        if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS component")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sequences import Sequences
-from tillhouse.sources.scratch import materialize, materialize_and_count
+from tillhouse.sources.scratch import materialize
 
 FOLD_CHUNK_ROWS = 512
 
@@ -56,15 +56,16 @@ def _with_true_openings(chunks: DataFrame, key: Sequence[str], conflict: str) ->
         return F.when(writer.isNull(), F.col("stored")[cell]).otherwise(writer[cell]).alias(cell)
 
     unopened = chunks.withColumnRenamed("opening", "stored")
-    openings, changed = chunks.select(*chunk, "opening"), True
-    while changed:
+    openings = chunks.select(*chunk, "opening")
+    while True:
         closing = F.element_at(_states(conflict), -1).alias("closing")
         folded = unopened.join(openings, chunk).select(*chunk, "stored", "opening", closing)
         revised = folded.select(
             *chunk, F.col("opening").alias("guess"), F.struct(*map(inherited, _CELLS)).alias("opening")
         )
-        openings, changed = materialize_and_count(revised, "opening <> guess")
-    return unopened.join(openings, chunk).select(chunks.columns)
+        openings = materialize(revised)
+        if openings.where("opening <> guess").isEmpty():
+            return unopened.join(openings, chunk).select(chunks.columns)
 
 
 def fold_guarded_writes(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import found_in, missing_from
 from tillhouse.operators.numbering import number_rows
-from tillhouse.sources.scratch import materialize_and_count
+from tillhouse.sources.scratch import materialize
 
 WINDOW_CHUNK_ROWS = 20_000
 
@@ -36,13 +36,14 @@ class Sequences:
         """
         chunk_rows = chunk_rows or WINDOW_CHUNK_ROWS
         sizes = rows.groupBy(*key).count()
-        long_keys, long_count = materialize_and_count(sizes.where(F.col("count") > chunk_rows))
+        long_keys = materialize(sizes.where(F.col("count") > chunk_rows))
+        has_cuts = not long_keys.isEmpty()
         chunked = rows.withColumn("chunk", F.lit(0).cast("bigint"))
-        if long_count:
+        if has_cuts:
             placed = number_rows(found_in(rows, long_keys, key), [*key, *order], "chunk", start=chunk_rows)
             cut = placed.withColumn("chunk", F.expr(f"chunk div {chunk_rows}"))
             chunked = missing_from(chunked, long_keys, key).unionByName(cut)
-        return cls(chunked, tuple(key), tuple(order), has_cuts=long_count > 0)
+        return cls(chunked, tuple(key), tuple(order), has_cuts)
 
     def where(self, condition: Column | str) -> "Sequences":
         return replace(self, rows=self.rows.where(condition))

@@ -6,24 +6,15 @@ again. Loading into a folder that holds a warehouse adds a version that replaces
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import AS_OF, SEED
 from tillhouse.functions.draws import random_int
 from tillhouse.functions.keys import business_key
 from tillhouse.functions.measures import with_profit_margin
-from tillhouse.functions.rules import keeps
-from tillhouse.ingest.feed import (
-    FEED_TEXTS,
-    IMPORT_RULES,
-    STAGING_RULES,
-    import_counts,
-    log_import,
-    rejected_records,
-    staged_records,
-    validate_records,
-)
+from tillhouse.functions.rules import breaks, keeps
+from tillhouse.ingest.feed import FEED_TEXTS, IMPORT_RULES, STAGING_RULES, log_import, rejected_records, staged_records
 from tillhouse.loading import dimensions, filler
 from tillhouse.loading.draft import Draft
 from tillhouse.loading.overlay import overlay_first_order
@@ -32,7 +23,7 @@ from tillhouse.operators.numbering import number_rows
 from tillhouse.parallel import in_parallel
 from tillhouse.quality.audit import audit
 from tillhouse.quality.gate import RuleViolationError, require_valid
-from tillhouse.schema import LINES, MEASURES, PRODUCT_ID_FORMAT, SHIP_MODES, TABLES
+from tillhouse.schema import LINES, MEASURES, PRODUCT_ID_FORMAT, SHIP_MODES, TABLES, Rule
 from tillhouse.sources.inputs import literal_rows, read_input
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
@@ -50,13 +41,11 @@ def _empty_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     return warehouse
 
 
-def _stage_names(feed: DataFrame) -> DataFrame:
-    """Stage the distinct names of the usable records, and report the import counts of that scan."""
-    counts = Observation()
-    validated = validate_records(feed).observe(counts, *import_counts())
-    names = dimensions.feed_names(staged_records(validated), FEED_TEXTS)
-    log_import(**counts.get)
-    return names
+def _quarantine_records(warehouse: Warehouse, feed: DataFrame, *rules: Rule) -> None:
+    """Stage the records that break a rule, and report how many of all records were valid."""
+    rejected = warehouse.stage(replace={"rejected_feed": rejected_records(feed, *rules)})["rejected_feed"]
+    invalid = rejected.where(breaks(*IMPORT_RULES)).count()
+    log_import(feed.count() - invalid, invalid)
 
 
 def _table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -110,10 +99,14 @@ def load_warehouse(
         filler.add_orders(draft, as_of, seed, ordering_customers, max_orders)
 
     with scratch_scope(spark):
-        names = _stage_names(feed)
-        in_parallel(spark, lambda: add_order_side(names), lambda: dimensions.add_products(draft, names))
-        rejected = rejected_records(feed, *STAGING_RULES, PRODUCT_ID_FORMAT)
-        warehouse.stage(append=draft.additions(), replace={"rejected_feed": rejected})
+        names = dimensions.feed_names(staged_records(feed), FEED_TEXTS)
+        in_parallel(
+            spark,
+            lambda: add_order_side(names),
+            lambda: dimensions.add_products(draft, names),
+            lambda: _quarantine_records(warehouse, feed, *STAGING_RULES, PRODUCT_ID_FORMAT),
+        )
+        warehouse.stage(append=draft.additions())
 
     orders = warehouse["order"]
     lines = filler.filler_lines(warehouse, orders, seed)
@@ -165,17 +158,18 @@ def load_warehouse_direct(
     usable = feed.where(keeps(*rules)).selectExpr("product_id", "sales", "cast(quantity AS bigint)", "profit")
 
     with scratch_scope(spark):
-        names = _stage_names(feed)
+        names = dimensions.feed_names(staged_records(feed), FEED_TEXTS)
         numbered, *_ = in_parallel(
             spark,
             lambda: number_rows(usable, usable.columns, LINES.key),
             lambda: filler.add_direct_dimensions(draft, names),
             lambda: dimensions.add_standard_members(spark, draft, ["ship_mode"]),
             lambda: dimensions.add_products(draft, names),
+            lambda: _quarantine_records(warehouse, feed, *rules),
         )
         sales = with_profit_margin(_as_orders(numbered, draft["customer"].count(), as_of, seed))
         draft.added["order"] = draft.added[LINES.name] = sales
-        warehouse.stage(append=draft.additions(), replace={"rejected_feed": rejected_records(feed, *rules)})
+        warehouse.stage(append=draft.additions())
 
     require_valid(warehouse)
     warehouse.commit()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.merge import union_all
 from tillhouse.quality.key_checks import flag_orphans, missing_parents, repeated_keys
 from tillhouse.schema import TABLES, Table
-from tillhouse.sources.scratch import materialize_and_count
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables, Warehouse, read_tables
 
 
@@ -29,12 +29,15 @@ def _broken_rule_names(table: Table, rows: DataFrame) -> DataFrame:
 def count_violations(tables: Tables) -> DataFrame:
     """The number of rows that break each rule of each table, for the rules that any row breaks."""
     tables = {name: tables[name] for name in TABLES}
-    faults, fault_count = materialize_and_count(repeated_keys(tables).unionByName(missing_parents(tables)))
-    findings = [faults.where("rule_name <> 'foreign_key'").select("table_name", "rule_name", "row_count")]
+    faults = materialize(repeated_keys(tables).unionByName(missing_parents(tables)))
+    missing = faults.where("rule_name = 'foreign_key'").groupBy("table_name").agg(F.count_distinct("column_name"))
+    # A row with two missing parents counts once, so where that can happen rows have to be flagged.
+    flagged = [name for name, faulty_columns in missing.collect() if faulty_columns > 1]
+    on_rows = (F.col("rule_name") == "foreign_key") & F.col("table_name").isin(flagged)
+    findings = [faults.where(~on_rows).select("table_name", "rule_name", "row_count")]
     for name, table in TABLES.items():
-        # A row with two missing parents counts once, so orphans are counted on the rows.
         rows = tables[name]
-        rows = flag_orphans(rows, table, faults) if fault_count else rows.withColumn("is_orphan", F.lit(False))
+        rows = flag_orphans(rows, table, faults) if name in flagged else rows.withColumn("is_orphan", F.lit(False))
         findings.append(_broken_rule_names(table, rows))
     return (
         union_all(findings)

@@ -25,7 +25,7 @@ from tillhouse.operators.sequences import Sequences
 from tillhouse.parallel import in_parallel
 from tillhouse.schema import MARGIN_OVERFLOW, MONEY, TABLES, Table
 from tillhouse.sources.inputs import literal_rows, no_rows, read_input
-from tillhouse.sources.scratch import materialize, materialize_and_measure, scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Tables, Warehouse
 from tillhouse.updates.addressing import ADDRESS, IS_RUNNABLE, ColumnsInUse, addressed_rows
 from tillhouse.updates.replay_keys import KeyChecker, keys_involved
@@ -135,6 +135,10 @@ def _findings(attempts: DataFrame, key_faults: DataFrame) -> DataFrame:
     )
 
 
+def _are_equal(matches: DataFrame, others: DataFrame) -> bool:
+    return matches.union(others).groupBy("step", "row_id", "vetoed").count().where("count = 1").isEmpty()
+
+
 def _settle(
     tables: Tables, requests: DataFrame, live: DataFrame, in_use: ColumnsInUse
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -143,19 +147,17 @@ def _settle(
     key_columns = [(table.name, column) for table, column in in_use.keys]
     key_columns = literal_rows(spark, key_columns, "table_name string, primary_key_column string")
     checker = KeyChecker(spark, tables, in_use.targets)
-    fingerprint = F.expr("array(count(*), bit_xor(xxhash64(step, row_id, vetoed)))")
-
     findings = no_rows(spark, "step bigint, fault string, vetoed boolean")
-    writes = last_seen = None
+    writes = last_matches = None
     while True:
         tenures = _tenures(live, writes, key_columns)
-        matches, seen = materialize_and_measure(_matches(requests, tenures, live, findings), fingerprint.cast("string"))
-        if seen == last_seen:
+        matches = materialize(_matches(requests, tenures, live, findings))
+        if last_matches is not None and _are_equal(matches, last_matches):
             return findings, writes, materialize(tenures.where("key IS NOT NULL"))
         attempts = materialize(fold_guarded_writes(matches, ["row_id", "first_column"], ["step"], _conflict()))
         findings = materialize(_findings(attempts, checker.faults(attempts)))
         writes = missing_from(attempts, findings.where("fault IS NOT NULL"), ["step"])
-        last_seen = seen
+        last_matches = matches
 
 
 def _matched_counts(runnable: DataFrame, tenures: DataFrame) -> DataFrame:

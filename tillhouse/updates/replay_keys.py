@@ -15,7 +15,7 @@ from tillhouse.operators.sequences import Sequences
 from tillhouse.quality.key_checks import key_as_texts
 from tillhouse.schema import Table
 from tillhouse.sources.inputs import literal_rows, no_rows
-from tillhouse.sources.scratch import materialize, materialize_and_count
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables
 
 _VALUE = ["key_no", "first", "second"]
@@ -106,8 +106,8 @@ class KeyChecker:
 
     def _count_new_values(self, questions: DataFrame) -> None:
         asked = questions.select(_VALUE).distinct()
-        unseen, unseen_count = materialize_and_count(missing_from(asked, self._stored_counts, _VALUE))
-        if not unseen_count:
+        unseen = materialize(missing_from(asked, self._stored_counts, _VALUE))
+        if unseen.isEmpty():
             return
         held = union_all(
             self._tables[table.name].selectExpr(f"{key_no}", *key_as_texts(columns)).toDF(*_VALUE)
