@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.schema import IS_BLANK
+
 # The only forms that convert. Spark's own casts would also take "1e3", "2024" or "2024-01-05 noon".
 _FORMS = {
     "int": r"[+-]?[0-9]+",
@@ -14,7 +16,7 @@ _FORMS = {
 
 def is_filled(column: str) -> Column:
     """True where the text is neither null, empty nor only spaces; never null."""
-    return F.expr(f"{column} IS NOT NULL AND trim({column}) <> ''")
+    return F.expr(f"{column} IS NOT NULL AND NOT ({IS_BLANK.format(column)})")
 
 
 def convert(text: Column, data_type: str) -> Column:

@@ -5,7 +5,7 @@ reads ``1e3`` as a number. An import must refuse those lines and say where they
 split by a regular expression instead, one line at a time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import breaks
@@ -17,16 +17,20 @@ from tillhouse.sources.text_files import read_numbered_lines
 from tillhouse.sources.warehouse import Warehouse
 
 # One RFC 4180 field. The quantifiers never backtrack, so matching is linear in a line's length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
-# A field with its comma. Whatever is no such thing matches to the end of the line, as empty text.
-_NEXT_FIELD = rf"(?s)((?:{_FIELD}),)|.+"
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(FEED_FIELDS) - 1}}}\z"
 
 
-def _unquoted(index: int) -> str:
-    field = f"get(fields, {index})"
-    inner = f"""replace(substring({field}, 2, length({field}) - 3), '""', '"')"""
-    plain = f"substring({field}, 1, length({field}) - 1)"
-    return f"""CASE WHEN {field} IN (',', '"",') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {plain} END"""
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _fields(record: Column) -> Column:
+    """The values of a well-formed record, or null. One without quotes needs only a plain split."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    values = F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
+    return F.when(record.rlike(_RECORD), values)
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
@@ -35,11 +39,13 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     The status is the first of ``malformed``, ``bad_number``, ``invalid``, ``too_long`` and
     ``staged`` that applies. The first two leave all feed columns null.
     """
-    record = F.concat(F.regexp_replace("line_text", r"\r\z", ""), F.lit(","))
-    texts = lines.withColumn("fields", F.regexp_extract_all(record, F.lit(_NEXT_FIELD))).selectExpr(
+    text = F.col("line_text")
+    record = F.when(text.endswith("\r"), F.substring(text, 1, F.length(text) - 1)).otherwise(text)
+    split = lines.withColumn("record", record).withColumn("fields", _fields(F.col("record")))
+    texts = split.selectExpr(
         *lines.columns,
-        f"(size(fields) = {len(FEED_FIELDS)} AND NOT array_contains(fields, '')) IS TRUE AS well_formed",
-        *(f"{_unquoted(index)} AS {name}_text" for index, name in enumerate(FEED_COLUMNS)),
+        "fields IS NOT NULL AS well_formed",
+        *(f"nullif(fields[{index}], '') AS {name}_text" for index, name in enumerate(FEED_COLUMNS)),
     )
     typed = texts.withColumns({f.name: convert(F.col(f"{f.name}_text"), f.type) for f in FEED_FIELDS})
     numbers = [field.name for field in FEED_FIELDS if field.type != "string"]

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sum_or_zero
-from tillhouse.functions.rules import first_broken_rule, keeps
-from tillhouse.schema import Rule, max_length
+from tillhouse.functions.rules import breaks, first_broken_rule, keeps
+from tillhouse.schema import IS_BLANK, LINES, MEASURES, PRODUCT_ID_FORMAT, Rule, max_length
 from tillhouse.sources.inputs import FEED_COLUMNS, FEED_FIELDS, read_input
 from tillhouse.sources.warehouse import Warehouse
 
@@ -17,11 +17,13 @@ FEED_TEXTS = {field.name: field.max_length for field in FEED_FIELDS if field.max
 
 # Null measures and malformed ids pass here. They are caught where they would reach a table.
 IMPORT_RULES = (
-    *(Rule("missing_text", (text,), "{0} IS NULL OR trim({0}) = ''") for text in FEED_TEXTS),
+    *(Rule("missing_text", (text,), "{0} IS NULL OR " + IS_BLANK) for text in FEED_TEXTS),
     Rule("bad_number", ("quantity", "sales"), "{0} <= 0 OR {1} < 0"),
 )
 LENGTH_RULES = tuple(max_length(text, limit) for text, limit in FEED_TEXTS.items())
 STAGING_RULES = IMPORT_RULES + LENGTH_RULES
+# What a record must also keep to become an order line with its own measures.
+LINE_RULES = (PRODUCT_ID_FORMAT, *(rule for rule in LINES.rules if set(rule.columns) <= set(MEASURES)))
 
 
 def validate_records(feed: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def staged_records(feed: DataFrame) -> DataFrame:
 
 def rejected_records(feed: DataFrame, *rules: Rule) -> DataFrame:
     """The records that break one of the rules, with the first as their ``reject_reason``."""
-    return feed.withColumn("reject_reason", first_broken_rule(rules)).where("reject_reason IS NOT NULL")
+    return feed.where(breaks(*rules)).withColumn("reject_reason", first_broken_rule(rules))
 
 
 def read_staged(spark: SparkSession, source: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import sum_or_zero
+from tillhouse.functions.measures import EXACT_MONEY, sum_or_zero
+from tillhouse.functions.rules import first_broken_rule
 from tillhouse.functions.text import is_filled
-from tillhouse.ingest.feed import read_staged
+from tillhouse.ingest.feed import LINE_RULES, STAGING_RULES, read_staged
 from tillhouse.loading.dimensions import ids_by_name, sub_category_ids
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import flag_found, skew_join
@@ -13,15 +14,16 @@ from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
+HIERARCHY = ("region", "category", "sub_category")
+
 
 def resolve_feed_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Swap the feed's names for stored keys, and show which names and products are unknown."""
     tables = Warehouse(spark, target, source)
-    names = ["region", "category", "sub_category"]
-    products = read_staged(spark, source).groupBy(*names, "product_id").agg(F.count("*").alias("rows"))
+    products = read_staged(spark, source).groupBy(*HIERARCHY, "product_id").agg(F.count("*").alias("rows"))
     groups = (
         flag_found(products, tables["product"], ["product_id"], "is_known")
-        .groupBy(names)
+        .groupBy(*HIERARCHY)
         .agg(
             F.sum("rows").alias("feed_rows"),
             sum_or_zero(F.when(F.col("is_known"), F.col("rows"))).alias("known_product_rows"),
@@ -31,8 +33,44 @@ def resolve_feed_keys(spark: SparkSession, source: str, target: str | None = Non
         groups.join(ids_by_name(tables, "region"), "region", "left")
         .join(ids_by_name(tables, "category"), "category", "left")
         .join(sub_category_ids(tables), ["category", "sub_category"], "left")
-        .select(*names, "region_id", "category_id", "sub_category_id", "feed_rows", "known_product_rows")
+        .select(*HIERARCHY, "region_id", "category_id", "sub_category_id", "feed_rows", "known_product_rows")
+    )
+
+
+def feed_control_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Total each delivery's records by the rule that keeps them out of a direct load, or ``loaded``.
+
+    The ``loaded`` totals are what the fact table must add up to afterwards.
+    """
+    fate = F.coalesce(first_broken_rule(STAGING_RULES + LINE_RULES), F.lit("loaded"))
+    return (
+        read_input(spark, source, "sales_feed")
+        .groupBy("delivery_no", fate.alias("fate"))
+        .agg(
+            F.count("*").alias("records"),
+            sum_or_zero("quantity").alias("quantity"),
+            *(sum_or_zero(amount).cast(EXACT_MONEY).alias(amount) for amount in ("sales", "profit")),
+        )
+    )
+
+
+def feed_name_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Find region and category names that differ only in case or padding from a more usual one.
+
+    A load compares names exactly, so each of these would become a member of its own.
+    """
+    columns = ", ".join(f"'{column}', {column}" for column in HIERARCHY)
+    spellings = (
+        read_staged(spark, source)
+        .selectExpr(f"stack({len(HIERARCHY)}, {columns}) AS (column_name, spelling)")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("feed_rows"))
+        .withColumn("plain", F.lower(F.trim("spelling")))
     )
+    usual = F.min_by("spelling", F.struct(-F.col("feed_rows"), "spelling")).alias("usual_spelling")
+    name = ["column_name", "plain"]
+    variants = skew_join(spellings, spellings.groupBy(name).agg(usual), name).where("spelling <> usual_spelling")
+    return variants.select("column_name", "spelling", "usual_spelling", "feed_rows")
 
 
 def feed_product_conflicts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

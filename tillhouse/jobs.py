@@ -11,9 +11,10 @@ from tillhouse.models import (
     recommendations,
     shipping_days,
 )
-from tillhouse.plans import create, deliveries, migration
+from tillhouse.plans import create, deliveries, maintenance, migration
 from tillhouse.quality import audit, cleaning, gate, key_checks, row_checks
 from tillhouse.reports import (
+    ad_hoc,
     approximate,
     customers,
     products,
@@ -35,12 +36,16 @@ JOBS_BY_AREA = {
         migration.load_warehouse,
         migration.load_warehouse_direct,
         deliveries.load_deliveries_incrementally,
+        maintenance.compact_warehouse,
+        maintenance.warehouse_changes,
     ),
     "Feed": (
         csv_lines.ingest_feed_csv,
         feed.validate_feed,
         feed.import_summary,
+        preview.feed_control_totals,
         preview.resolve_feed_keys,
+        preview.feed_name_variants,
         preview.feed_product_conflicts,
         preview.product_identity_groups,
     ),
@@ -61,6 +66,7 @@ JOBS_BY_AREA = {
     ),
     "Quality": (
         audit.integrity_audit,
+        audit.orphan_rows,
         row_checks.check_not_null,
         row_checks.check_text_rules,
         row_checks.check_dates_and_ranges,
@@ -88,6 +94,7 @@ JOBS_BY_AREA = {
     "Reports": (
         view.sales_analytics,
         view.export_sorted_sales,
+        ad_hoc.query_warehouse,
         profitability.sales_by_region,
         profitability.category_margin,
         profitability.sales_cube,

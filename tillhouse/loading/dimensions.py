@@ -4,7 +4,7 @@ Stored members always win and keep their ids, so every step can be run again. Na
 one that differs in case or padding is another member. A name stored twice stands for its smallest id.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,19 +132,19 @@ def add_default_geography(draft: Draft, names: DataFrame) -> None:
     add_members(draft, "city", cities)
 
 
-def _commit_and_list(
-    warehouse: Warehouse, draft: Draft, names: Sequence[str], **quarantines: DataFrame
-) -> list[DataFrame]:
-    """Commit a draft and return the named tables, with ``is_new`` on the rows it added."""
-    before = {name: warehouse[name].withColumn("is_new", F.lit(False)) for name in names}
-    added = warehouse.commit(append=draft.additions(), replace=quarantines)
-    return [before[name].unionByName(added[name].withColumn("is_new", F.lit(True))) for name in names]
+def _commit_whole(warehouse: Warehouse, draft: Draft, **quarantines: DataFrame) -> dict[str, DataFrame]:
+    """Store each table that the draft added to, and return it with ``is_new`` on the added rows."""
+    tables = {
+        name: warehouse[name].withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
+        for name, added in draft.additions().items()
+    }
+    return warehouse.commit(replace=tables | quarantines)
 
 
-def _commit_and_list_lookups(warehouse: Warehouse, draft: Draft, names: Sequence[str]) -> DataFrame:
+def _as_members(lookups: dict[str, DataFrame]) -> DataFrame:
     return union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"{name}_id AS member_id", f"{name}_name AS member_name", "is_new")
-        for name, rows in zip(names, _commit_and_list(warehouse, draft, names))
+        rows.select(F.lit(name), "*").toDF("table_name", "member_id", "member_name", "is_new")
+        for name, rows in lookups.items()
     )
 
 
@@ -153,7 +153,7 @@ def seed_lookups(spark: SparkSession, source: str, target: str | None = None) ->
     warehouse = Warehouse(spark, target, source)
     draft = Draft(warehouse)
     add_standard_members(spark, draft)
-    return _commit_and_list_lookups(warehouse, draft, list(STANDARD_MEMBERS))
+    return _as_members(_commit_whole(warehouse, draft))
 
 
 def load_regions_and_categories(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -163,7 +163,7 @@ def load_regions_and_categories(spark: SparkSession, source: str, target: str |
     lookups = ["region", "category"]
     names = feed_names(read_staged(spark, source), lookups)
     map_in_parallel(spark, lambda lookup: add_feed_members(draft, names, lookup), lookups)
-    return _commit_and_list_lookups(warehouse, draft, lookups)
+    return _as_members(_commit_whole(warehouse, draft))
 
 
 def load_sub_categories(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -171,7 +171,7 @@ def load_sub_categories(spark: SparkSession, source: str, target: str | None = N
     warehouse = Warehouse(spark, target, source)
     draft = Draft(warehouse)
     add_sub_categories(draft, feed_names(read_staged(spark, source), ["category", "sub_category"]))
-    return _commit_and_list(warehouse, draft, ["sub_category"])[0]
+    return _commit_whole(warehouse, draft)["sub_category"]
 
 
 def load_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -184,7 +184,7 @@ def load_products(spark: SparkSession, source: str, target: str | None = None) -
     staged = read_staged(spark, source)
     add_products(draft, feed_names(staged, PRODUCT_TEXTS))
     malformed = rejected_records(staged, PRODUCT_ID_FORMAT)
-    return _commit_and_list(warehouse, draft, ["product"], rejected_products=malformed)[0]
+    return _commit_whole(warehouse, draft, rejected_products=malformed)["product"]
 
 
 def load_states_and_cities(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -192,7 +192,7 @@ def load_states_and_cities(spark: SparkSession, source: str, target: str | None
     warehouse = Warehouse(spark, target, source)
     draft = Draft(warehouse)
     add_geography(draft, feed_names(read_staged(spark, source), ["region"]))
-    added = warehouse.commit(append=draft.additions())
+    added = {name: rows.where("is_new") for name, rows in _commit_whole(warehouse, draft).items()}
     states = added["state"].join(warehouse["region"], "region_id").selectExpr(
         "'state' AS table_name", "state_id AS member_id", "state_name AS member_name", "state_id", "region_name"
     )

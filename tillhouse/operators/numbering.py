@@ -18,24 +18,33 @@ Order = Sequence[Column | str]
 _PLACE_MASK = 2**33 - 1
 
 
-def _sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Add each row's ``_range`` and its ``_place`` in it, from 0.
+def sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort like ``orderBy``, but let a large group of ties spread over many partitions.
 
-    The input partition is the last range key, so a large group of ties spreads over many ranges.
-    Range bounds come from a sample, so they are pinned by a checkpoint before anything is counted.
+    Ties are cut by the partition that they come from, which a repeated task reproduces exactly.
     """
-    ranges = (
+    return (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )
+
+
+def _placed_in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``_range`` and its ``_place`` in it, from 0.
+
+    Range bounds come from a sample, so they are pinned by a checkpoint before anything is counted.
+    """
+    ranges = sort_into_ranges(rows, order)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     return checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_place": place}))
 
 
 def _totals_of_earlier_ranges(ranges: DataFrame, *totals: Column) -> list[Column]:
     """For each aggregate, a column with its sum over all ranges before the row's own."""
+    if ranges.rdd.getNumPartitions() <= 1:
+        return [F.lit(0)] * len(totals)
     per_range = ranges.groupBy("_range").agg(*totals)
     figures = {row[0]: row for row in per_range.collect()}
     columns = []
@@ -48,7 +57,7 @@ def _totals_of_earlier_ranges(ranges: DataFrame, *totals: Column) -> list[Column
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows from ``start`` without gaps. Rows that tie take consecutive numbers."""
-    ranges = _sort_into_ranges(rows, order)
+    ranges = _placed_in_ranges(rows, order)
     (earlier_rows,) = _totals_of_earlier_ranges(ranges, F.count("*"))
     return ranges.select(*rows.columns, (earlier_rows + F.col("_place") + start).alias(name))
 
@@ -57,7 +66,7 @@ def rank_with_running_total(
     rows: DataFrame, order: Order, value: str, rank: str, total: str
 ) -> DataFrame:
     """Number all rows from 1 and add the sum of ``value`` up to and including each."""
-    ranges = _sort_into_ranges(rows, order)
+    ranges = _placed_in_ranges(rows, order)
     earlier_rows, earlier_sum = _totals_of_earlier_ranges(ranges, F.count("*"), F.sum(value))
     so_far = Window.partitionBy("_range").orderBy("_place")
     return ranges.select(

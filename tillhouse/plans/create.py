@@ -1,4 +1,4 @@
-"""Creating a self-contained warehouse, and keeping one compact."""
+"""Creating a self-contained warehouse from file copies of its tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

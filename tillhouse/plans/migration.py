@@ -14,7 +14,15 @@ from tillhouse.functions.draws import random_int
 from tillhouse.functions.keys import business_key
 from tillhouse.functions.measures import with_profit_margin
 from tillhouse.functions.rules import breaks, keeps
-from tillhouse.ingest.feed import FEED_TEXTS, IMPORT_RULES, STAGING_RULES, log_import, rejected_records, staged_records
+from tillhouse.ingest.feed import (
+    FEED_TEXTS,
+    IMPORT_RULES,
+    LINE_RULES,
+    STAGING_RULES,
+    log_import,
+    rejected_records,
+    staged_records,
+)
 from tillhouse.loading import dimensions, filler
 from tillhouse.loading.draft import Draft
 from tillhouse.loading.overlay import overlay_first_order
@@ -23,7 +31,7 @@ from tillhouse.operators.numbering import number_rows
 from tillhouse.parallel import in_parallel
 from tillhouse.quality.audit import audit
 from tillhouse.quality.gate import RuleViolationError, require_valid
-from tillhouse.schema import LINES, MEASURES, PRODUCT_ID_FORMAT, SHIP_MODES, TABLES, Rule
+from tillhouse.schema import LINES, PRODUCT_ID_FORMAT, SHIP_MODES, TABLES, Rule
 from tillhouse.sources.inputs import literal_rows, read_input
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
@@ -32,8 +40,6 @@ from tillhouse.sources.warehouse import Warehouse
 ORDER_AGE = 365
 SHIPMENT_AGE = 180
 
-_MEASURE_RULES = [rule for rule in LINES.rules if set(rule.columns) <= set(MEASURES)]
-
 
 def _empty_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     warehouse = Warehouse(spark, target)
@@ -154,7 +160,7 @@ def load_warehouse_direct(
     warehouse = _empty_warehouse(spark, target)
     draft = Draft(warehouse)
     feed = read_input(spark, source, "sales_feed")
-    rules = [*STAGING_RULES, PRODUCT_ID_FORMAT, *_MEASURE_RULES]
+    rules = STAGING_RULES + LINE_RULES
     usable = feed.where(keeps(*rules)).selectExpr("product_id", "sales", "cast(quantity AS bigint)", "profit")
 
     with scratch_scope(spark):

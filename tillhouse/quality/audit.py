@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sum_or_zero
 from tillhouse.functions.rules import breaks
+from tillhouse.operators.joins import missing_from
 from tillhouse.operators.merge import union_all
 from tillhouse.schema import POSITIVE_QUANTITY
 from tillhouse.sources.scratch import checkpoint
@@ -14,6 +15,8 @@ from tillhouse.sources.warehouse import Tables, read_tables
 
 log = logging.getLogger(__name__)
 
+ORPHAN_CHECKS = {"orphan_products": ("product", "sub_category"), "orphan_lines": ("order_product", "order")}
+
 
 def count_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """One row with the number of children whose key is null or has no parent.
@@ -31,13 +34,12 @@ def count_surplus(rows: DataFrame, key: str) -> DataFrame:
 
 def audit(tables: Tables) -> DataFrame:
     """Take the four counts and log a notice for each one above zero."""
-    products, lines = tables["product"], tables["order_product"]
     checks = {
-        "orphan_products": count_orphans(products, tables["sub_category"], "sub_category_id"),
-        "orphan_lines": count_orphans(lines, tables["order"], "order_id"),
-        "invalid_quantities": lines.where(breaks(POSITIVE_QUANTITY)).agg(F.count("*")),
-        "duplicate_product_ids": count_surplus(products, "product_id"),
+        check: count_orphans(tables[child], tables[parent], f"{parent}_id")
+        for check, (child, parent) in ORPHAN_CHECKS.items()
     }
+    checks["invalid_quantities"] = tables["order_product"].where(breaks(POSITIVE_QUANTITY)).agg(F.count("*"))
+    checks["duplicate_product_ids"] = count_surplus(tables["product"], "product_id")
     counts = union_all(
         count.select(F.lit(name), "*").toDF("check_name", "issue_count") for name, count in checks.items()
     )
@@ -47,6 +49,17 @@ def audit(tables: Tables) -> DataFrame:
     return report
 
 
+def orphan_rows(spark: SparkSession, source: str) -> DataFrame:
+    """List the products and lines behind the audit's two orphan counts, with the key they lack."""
+    tables = read_tables(spark, source)
+    return union_all(
+        missing_from(tables[child], tables[parent], [f"{parent}_id"]).selectExpr(
+            f"'{check}' AS check_name", f"string({child}_id) AS row_key", f"string({parent}_id) AS missing_key"
+        )
+        for check, (child, parent) in ORPHAN_CHECKS.items()
+    )
+
+
 def integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count orphan products, orphan lines, invalid quantities and surplus product rows."""
     return audit(read_tables(spark, source))

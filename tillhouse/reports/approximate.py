@@ -1,16 +1,21 @@
 """Estimates from sketches and samples, each with a known error."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import SEED
-from tillhouse.functions.measures import EXACT_MONEY, line_margin_percent, sum_or_zero, to_cents
+from tillhouse.functions.draws import chance
+from tillhouse.functions.measures import EXACT_MONEY, line_margin_percent, to_cents
 from tillhouse.functions.text import is_filled
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import flag_found
 from tillhouse.operators.sampling import pick_distinct, sample_bernoulli
-from tillhouse.reports.view import order_paths, product_paths, sold_lines, view_rows
+from tillhouse.parallel import in_parallel
+from tillhouse.reports.view import orders_with_customers, view_rows
 from tillhouse.schema import LINES
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import read_tables
 
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent.
@@ -79,23 +84,41 @@ def approx_hot_feed_products(spark: SparkSession, source: str, share: float = 0.
     )
 
 
+def _repeated_ids(rows: DataFrame, key: str) -> DataFrame:
+    return materialize(rows.groupBy(key).count().where("count > 1").select(key))
+
+
 def estimate_region_sales(
     spark: SparkSession, source: str, one_in: int = 5, seed: int = SEED
 ) -> DataFrame:
     """Estimate each region's sales from a random sample of view rows, with a standard error.
 
-    Where repeated parents multiply a line, its view rows are numbered and drawn one by one.
+    A line with at most one view row is drawn as it is read, so the joins see only the sample. The
+    few lines that repeated parents multiply all pass, and each of their view rows is drawn alone.
     """
     tables = read_tables(spark, source)
-    products = product_paths(tables).groupBy("product_id").agg(F.count("*").alias("product_paths"))
-    orders = order_paths(tables).groupBy("order_id", "region_name").agg(F.count("*").alias("order_paths"))
-    lines = skew_join(skew_join(sold_lines(tables), products, ["product_id"]), orders, ["order_id"])
-    copies = lines.withColumn("copy_no", F.expr("explode(sequence(1, product_paths * order_paths))"))
-    sample = sample_bernoulli(copies, ["order_product_id", "region_name", "copy_no"], 1 / one_in, seed)
-    sums = sample.groupBy("region_name").agg(
-        F.count("*").alias("rows"),
-        sum_or_zero("sales").alias("sales"),
-        F.sum(F.pow("sales", 2)).alias("squares"),
+    products, orders = in_parallel(
+        spark,
+        lambda: _repeated_ids(tables["product"], "product_id"),
+        lambda: _repeated_ids(orders_with_customers(tables), "order_id"),
+    )
+    lines = flag_found(tables[LINES.name], products, ["product_id"], "product_repeats")
+    lines = flag_found(lines, orders, ["order_id"], "order_repeats")
+    is_multiplied = F.col("product_repeats") | F.col("order_repeats")
+    lines = lines.where(is_multiplied | chance(1 / one_in, seed, "line", LINES.key))
+
+    groups = (
+        view_rows(ChainMap({LINES.name: lines}, tables))
+        .groupBy("region_name", F.when(is_multiplied, F.col(LINES.key)).alias("multiplied_line"))
+        .agg(F.count("*").alias("rows"), F.sum("sales").alias("sales"), F.sum(F.pow("sales", 2)).alias("squares"))
+    )
+    drawn_copies = F.filter(
+        F.sequence(F.lit(1), "rows"), lambda n: chance(1 / one_in, seed, "copy", "multiplied_line", "region_name", n)
+    )
+    kept = groups.withColumn("kept", F.when(F.isnull("multiplied_line"), F.col("rows")).otherwise(F.size(drawn_copies)))
+    sums = kept.groupBy("region_name").agg(
+        F.sum("kept").alias("rows"),
+        *(F.expr(f"sum(if(kept = rows, {total}, {total} / rows * kept)) AS {total}") for total in ("sales", "squares")),
     )
     regions = tables["region"].select("region_name").distinct()
     return regions.join(sums, "region_name", "left").select(

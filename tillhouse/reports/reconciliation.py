@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import EXACT_MONEY, sum_or_zero
 from tillhouse.operators.joins import skew_join
 from tillhouse.reports.view import COPIED_COLUMNS, order_paths, product_paths, view_rows
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import read_tables
 
 
@@ -16,7 +17,7 @@ def reconcile_view_with_lines(spark: SparkSession, source: str) -> DataFrame:
     its order, so the view itself is never built.
     """
     tables = read_tables(spark, source)
-    products = product_paths(tables).groupBy("product_id").agg(F.count("*").alias("product_paths"))
+    products = materialize(product_paths(tables).groupBy("product_id").agg(F.count("*").alias("product_paths")))
     stored_orders = tables["order"].selectExpr("order_id", "0 AS paths")
     orders = (
         order_paths(tables)

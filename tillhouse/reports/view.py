@@ -40,7 +40,7 @@ def sold_lines(tables: Tables) -> DataFrame:
     return tables["order_product"].where("sales > 0").drop("profit_margin")
 
 
-def _orders_with_customers(tables: Tables) -> DataFrame:
+def orders_with_customers(tables: Tables) -> DataFrame:
     return skew_join(tables["order"], tables["customer"], ["customer_id"])
 
 
@@ -51,7 +51,7 @@ def product_paths(tables: Tables) -> DataFrame:
 
 def order_paths(tables: Tables) -> DataFrame:
     """Order rows that lead to a ship mode, segment, country and region, with their names."""
-    return join_upwards(_orders_with_customers(tables), tables, ABOVE_ORDER)
+    return join_upwards(orders_with_customers(tables), tables, ABOVE_ORDER)
 
 
 def view_rows(tables: Tables) -> DataFrame:
@@ -61,7 +61,7 @@ def view_rows(tables: Tables) -> DataFrame:
     last, so that shuffles carry their ids instead of their names.
     """
     lines = skew_join(sold_lines(tables), tables["product"], ["product_id"])
-    lines = skew_join(lines, _orders_with_customers(tables), ["order_id"])
+    lines = skew_join(lines, orders_with_customers(tables), ["order_id"])
     return join_upwards(lines, tables, ABOVE_PRODUCT + ABOVE_ORDER)
 
 
@@ -86,13 +86,6 @@ def view_order() -> list[Column]:
     return [F.desc_nulls_first("order_date"), F.asc("region_name"), F.asc("category_name")]
 
 
-def register_tables(tables: Tables, prefix: str = "") -> None:
-    """Make every table, and the sales view, available to ``spark.sql``."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(f"`{prefix}{name}`")
-    sales_view(tables).orderBy(view_order()).createOrReplaceTempView(prefix + VIEW_NAME)
-
-
 def sales_analytics(spark: SparkSession, source: str, view_name: str = VIEW_NAME) -> DataFrame:
     """Serve every sold line with its geography, customer, product, shipping and profitability.
 

@@ -18,6 +18,9 @@ SHIP_MODES = ("Standard Class", "Second Class", "First Class", "Same Day")
 # A well-formed product id, such as GAR-HO-30000787. Unlike $, \z rejects a final newline.
 PRODUCT_ID_PATTERN = r"^[A-Z]{3}-[A-Z]{2}-[0-9]{8}\z"
 
+# Blank is empty or only spaces; a tab is not blank. The comparison spares ordinary text the trimming.
+IS_BLANK = "{0} < '!' AND trim({0}) = ''"
+
 MEASURES = ("quantity", "sales", "profit")
 LINE_PAIR = ("order_id", "product_id")
 
@@ -51,13 +54,12 @@ class Rule:
 
 
 def non_blank(column: str) -> Rule:
-    """Blank is empty or only spaces; a tab is not blank."""
-    return Rule("non_blank", (column,), "trim({0}) = ''")
+    return Rule("non_blank", (column,), IS_BLANK)
 
 
 def max_length(column: str, limit: int) -> Rule:
-    """Trailing spaces do not count, as in an SQL ``VARCHAR`` column."""
-    return Rule("length", (column,), f"length(rtrim({{0}})) > {limit}")
+    """Trailing spaces do not count, as in SQL. Only text with enough bytes has its characters counted."""
+    return Rule("length", (column,), f"octet_length({{0}}) > {limit} AND length(rtrim({{0}})) > {limit}")
 
 
 ALLOWED_SHIP_MODE = Rule("allowed_value", ("ship_mode_name",), f"{{0}} NOT IN {SHIP_MODES}")

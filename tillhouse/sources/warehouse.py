@@ -10,6 +10,7 @@ A job that stops before its commit has changed nothing, and earlier versions sta
 """
 
 import json
+import logging
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
@@ -26,6 +27,8 @@ from tillhouse.sources import files
 from tillhouse.sources.inputs import no_rows, read_table_copy
 from tillhouse.sources.scratch import new_output_folder
 
+log = logging.getLogger(__name__)
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -101,6 +104,10 @@ class Warehouse(Mapping[str, DataFrame]):
         """The newest committed version, without anything staged."""
         return Warehouse(self.spark, self.folder, self._source)
 
+    def at_version(self, version: int) -> "Warehouse":
+        """An earlier version. Version 0 is what the warehouse started from."""
+        return Warehouse(self.spark, self.folder, self._source, version)
+
     def extended(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with those of a table that may not exist yet."""
         return rows.unionByName(self[name]) if name in self else rows
@@ -129,8 +136,9 @@ class Warehouse(Mapping[str, DataFrame]):
             for how, tables in (("replace", replace), ("append", append), ("patch", patch))
             for name, rows in (tables or {}).items()
         ]
-        written = map_in_parallel(self.spark, lambda change: self._stage(*change), changes)
-        return {name: rows for (_, name, _), rows in zip(changes, written)}
+        written = map_in_parallel(self.spark, lambda change: self._write_change(*change), changes)
+        self._tables.update({name: {"ddl": part.ddl, "layers": layers} for name, part, layers in written})
+        return {name: self.read_part(part) for name, part, _ in written}
 
     def commit(self, *, marks: Mapping[str, Any] | None = None, **changes) -> dict[str, DataFrame]:
         """Stage any last ``changes`` and publish everything staged as the next version.
@@ -147,6 +155,7 @@ class Warehouse(Mapping[str, DataFrame]):
             self._tables = earlier_tables
             raise ConcurrentCommitError(f"{self.folder} has changed; run the job again") from error
         self.version, self.marks = self.version + 1, state["marks"]
+        log.info("Published version %d of %s", self.version, self.folder)
         return written
 
     def clear(self, names: Iterable[str]) -> None:
@@ -168,7 +177,8 @@ class Warehouse(Mapping[str, DataFrame]):
     def read_part(self, part: Part) -> DataFrame:
         return self._read(part.ddl, part.path) if part.path else no_rows(self.spark, part.ddl)
 
-    def _stage(self, how: str, name: str, rows: DataFrame | Part) -> DataFrame:
+    def _write_change(self, how: str, name: str, rows: DataFrame | Part) -> tuple[str, Part, list]:
+        """Write the rows of one change. Returns them with the layers that the table then has."""
         layers = [] if how == "replace" else self.layers(name)
         if isinstance(rows, DataFrame) and name == LINES.name:
             rows = with_profit_margin(rows)
@@ -180,10 +190,11 @@ class Warehouse(Mapping[str, DataFrame]):
         part = rows if isinstance(rows, Part) else self._write(name, rows)
         if part.path:
             layers.append(("patch" if how == "patch" else "rows", part.path))
-        self._tables[name] = {"ddl": part.ddl, "layers": layers}
-        return self.read_part(part)
+        return name, part, layers
 
     def _write(self, name: str, rows: DataFrame) -> Part:
+        if name in TABLES and (lacking := TABLES[name].types.items() - set(rows.dtypes)):
+            raise ValueError(f"rows for {name} lack the columns {sorted(lacking)}")
         path = f"data/{name}-{uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{path}")
         return Part(path, rows.schema.toNullable().toDDL())
@@ -195,6 +206,6 @@ class Warehouse(Mapping[str, DataFrame]):
         return f"{self.folder}/versions/{version:010d}.json"
 
 
-def read_tables(spark: SparkSession, folder: str) -> Tables:
+def read_tables(spark: SparkSession, folder: str) -> Warehouse:
     """The tables in a folder that holds either a warehouse or file copies of its tables."""
     return Warehouse(spark, folder, source=folder)

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import found_in
 from tillhouse.operators.merge import union_all
 from tillhouse.schema import TABLES, Table
 from tillhouse.sources.inputs import no_rows
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables
 
 ADDRESS = ["table_name", "primary_key_column", "key"]
@@ -39,19 +39,22 @@ class ColumnsInUse:
         return list(dict.fromkeys(named))
 
 
-def _cells_by_address(table: Table, rows: DataFrame, key_columns: list[str]) -> DataFrame:
-    def named_texts(columns: list[str]) -> str:
-        return ", ".join(f"'{column}', cast({column} AS string)" for column in columns)
-
-    keyed = rows.selectExpr("*", f"stack({len(key_columns)}, {named_texts(key_columns)}) AS (primary_key_column, key)")
-    return keyed.selectExpr(f"'{table.name}' AS table_name", *ADDRESS[1:], f"map({named_texts(table.columns)}) AS cells")
+def _rows_at(table: Table, rows: DataFrame, key_column: str, addresses: DataFrame) -> DataFrame:
+    """The join is on the column's own type, and only the rows that pass it are turned into text."""
+    keys = addresses.where(f"table_name = '{table.name}' AND primary_key_column = '{key_column}'")
+    keys = keys.selectExpr(f"try_cast(key AS {table.types[key_column]}) AS {key_column}")
+    cells = ", ".join(f"'{column}', string({column})" for column in table.columns)
+    return rows.join(keys, key_column, "left_semi").selectExpr(
+        f"'{table.name}' AS table_name",
+        f"'{key_column}' AS primary_key_column",
+        f"string({key_column}) AS key",
+        f"map({cells}) AS cells",
+    )
 
 
 def addressed_rows(tables: Tables, runnable: DataFrame, in_use: ColumnsInUse) -> DataFrame:
     """The stored rows at each address that a request names, once however many requests name it."""
-    key_columns: dict[Table, list[str]] = {}
-    for table, column in in_use.keys:
-        key_columns.setdefault(table, []).append(column)
+    addresses = materialize(runnable.select(ADDRESS).distinct())
     ddl = "table_name string, primary_key_column string, key string, cells map<string,string>"
-    rows = [_cells_by_address(table, tables[table.name], columns) for table, columns in key_columns.items()]
-    return found_in(union_all([no_rows(runnable.sparkSession, ddl), *rows]), runnable, ADDRESS)
+    rows = [_rows_at(table, tables[table.name], column, addresses) for table, column in in_use.keys]
+    return union_all([no_rows(runnable.sparkSession, ddl), *rows])
