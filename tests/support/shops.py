@@ -100,7 +100,7 @@ def awkward_shop(seed: int = 7, request_count: int = 400) -> Shop:
         return draw.choice(unusual) if unusual and draw.random() < 0.15 else draw.choice(usual)
 
     def name(*usual):
-        return pick(usual, None, "", "  ", "\t", " ", "x" * 51, "y" * 256, "z" * 48 + " " * 300, "￮", "𝒳" * 50)
+        return pick(usual, None, "", "  ", "\t", "\u00a0", "x" * 51, "y" * 256, "z" * 48 + " " * 300, "\uffee", "𝒳" * 50)
 
     def day():
         return pick([date(2023, 12, 20) + timedelta(days=n) for n in range(0, 400, 9)], None, date(2022, 12, 31))
@@ -178,7 +178,7 @@ def awkward_shop(seed: int = 7, request_count: int = 400) -> Shop:
         fields[5] = pick([fields[5]], "1e3", " +1.23455 ", ".5", "5.", "999999.99995", "n/a", " ", "٣")
         fields[6] = pick([fields[6]], "2147483648", "1.0", " 007")
         text = ",".join('"' + f.replace('"', '""') + '"' if {",", '"'} & set(f) or pick([0], 1) else f for f in fields)
-        return pick([text, f"{text}\r"], None, "", f'"{text}', f"{text},", text[:25], f'a"b{text}', f'"a" {text}', f"﻿{text}")
+        return pick([text, f"{text}\r"], None, "", f'"{text}', f"{text},", text[:25], f'a"b{text}', f'"a" {text}', f"\ufeff{text}")
 
     def value_for(column):
         values = {

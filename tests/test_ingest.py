@@ -65,7 +65,7 @@ def test_csv_files_keep_their_line_numbers_when_read_in_blocks(spark, tmp_path,
     # The damaged lines are made up for the test.
     damaged = ["", '"North,open quote', "a\rb"]
     good = [f'North,GAR-HO-{n:08d},Garden,Hoses,"Hose, {n}""",1.5,{n},0\r' for n in range(60)]
-    files = {"a b+c%.csv": ["﻿header", *good[:30], *damaged, *good[30:]], "short.csv": ["header", good[1]]}
+    files = {"a b+c%.csv": ["\ufeffheader", *good[:30], *damaged, *good[30:]], "short.csv": ["header", good[1]]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode() + b"\n")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import id_order
 from tillhouse.ingest.feed import read_staged
-from tillhouse.operators.joins import found_in
+from tillhouse.operators.joins import found_in, shared_keys
 from tillhouse.operators.merge import smallest_per_key, update_from
 from tillhouse.schema import LINES, MEASURES
 from tillhouse.sources.scratch import materialize
@@ -23,7 +23,7 @@ def overlay_first_order(
     first = orders.select("order_id").orderBy(id_order("order_id")).first()
     on_first_order = F.col("order_id").eqNullSafe(first.order_id) if first else F.lit(False)
     first_lines = lines.where(on_first_order)
-    wanted = materialize(found_in(products.select("product_id"), first_lines, ["product_id"]))
+    wanted = materialize(shared_keys(products, first_lines, ["product_id"]))
     records = found_in(staged.select("product_id", *MEASURES), wanted, ["product_id"])
     nulls_last = [key for measure in MEASURES for key in (F.isnull(measure), F.col(measure))]
     actuals = smallest_per_key(records, ["product_id"], nulls_last)

@@ -33,6 +33,15 @@ def missing_from(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFr
     return skew_join(rows, other.select(*on).distinct(), on, "left_anti").select(rows.columns)
 
 
+def shared_keys(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The distinct keys of a large table that a batch also has.
+
+    Spark filters the table's scan by a batch that is small enough to broadcast. Otherwise it makes
+    the keys distinct first, which leaves no hot key for the join.
+    """
+    return table.select(*on).distinct().join(batch.select(*on).distinct(), list(on), "left_semi")
+
+
 def flag_found(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """All rows, with a column that tells whether their key occurs in ``other``."""
     keys = other.select(*on).distinct().withColumn(flag, F.lit(True))

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import missing_from, skew_join
+from tillhouse.operators.joins import shared_keys, skew_join
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,8 +39,7 @@ def absent_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> Data
     An anti join cannot broadcast its left side. Looking up the batch's keys first lets a small
     batch be tested with one scan of the table's key columns and no shuffle of them.
     """
-    taken = skew_join(target.select(*key), batch.select(*key), key, "left_semi")
-    return missing_from(batch, taken, key)
+    return batch.join(shared_keys(target, batch, key), list(key), "left_anti").select(batch.columns)
 
 
 def update_from(

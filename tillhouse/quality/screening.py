@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import first_broken_rule
-from tillhouse.operators.joins import flag_found, found_in
+from tillhouse.operators.joins import flag_found, shared_keys
 from tillhouse.schema import Table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables
@@ -24,8 +24,7 @@ def screen_batch(
     flagged, reasons = batch, [first_broken_rule(rules)]
     for parent in table.parents:
         key, flag = [parent.key], f"has_{parent.name}"
-        named = found_in(tables[parent.name].select(key), batch, key)
-        flagged = flag_found(flagged, named, key, flag)
+        flagged = flag_found(flagged, shared_keys(tables[parent.name], batch, key), key, flag)
         reasons.append(F.when(~F.col(flag), f"unknown_{parent.name}"))
     screened = materialize(flagged.select(*batch.columns, F.coalesce(*reasons).alias("reject_reason")))
     sound = screened.where("reject_reason IS NULL").drop("reject_reason")

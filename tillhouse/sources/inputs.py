@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.measures import with_profit_margin
@@ -74,13 +73,12 @@ def read_table_copy(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few constant rows, placed in the plan itself so that no Python worker has to start."""
-    schema = StructType.fromDDL(ddl)
     if not rows:
         return no_rows(spark, ddl)
+    schema = StructType.fromDDL(ddl)
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=schema.names), schema)
 
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(ddl)]
-    return spark.range(0).select(columns).limit(0)
+    return spark.sql(f"SELECT inline(cast(array() AS array<struct<{ddl}>>)) LIMIT 0")

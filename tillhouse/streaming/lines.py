@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import order_month
 from tillhouse.functions.measures import EXACT_MONEY, to_cents
-from tillhouse.operators.joins import found_in, missing_from, skew_join
+from tillhouse.operators.joins import found_in, missing_from, shared_keys, skew_join
 from tillhouse.operators.merge import largest_per_key
 from tillhouse.reports.view import view_of_lines
 from tillhouse.schema import LINE_PAIR, LINES
@@ -95,7 +95,7 @@ def _match_arrivals(warehouse: Warehouse, arrivals: DataFrame) -> None:
     orders = arrivals.where("is_order").select("order_id").distinct()
     lines = arrivals.where("NOT is_order").select(_WAITING_COLUMNS)
     if ARRIVED_ORDERS in warehouse:
-        lines = missing_from(lines, found_in(warehouse[ARRIVED_ORDERS], lines, ["order_id"]), ["order_id"])
+        lines = missing_from(lines, shared_keys(warehouse[ARRIVED_ORDERS], lines, ["order_id"]), ["order_id"])
     orders = warehouse.stage(append={ARRIVED_ORDERS: orders})[ARRIVED_ORDERS]
     waiting = missing_from(warehouse.extended(WAITING_LINES, lines), orders, ["order_id"])
     warehouse.stage(replace={WAITING_LINES: waiting})

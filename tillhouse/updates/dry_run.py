@@ -7,7 +7,7 @@ its rows. The rows at an address are reduced to the few figures that decide any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import found_in, skew_join
+from tillhouse.operators.joins import found_in, shared_keys, skew_join
 from tillhouse.operators.merge import union_all
 from tillhouse.schema import TABLES, Table
 from tillhouse.sources.inputs import read_input
@@ -100,7 +100,7 @@ def _check_children(requests: DataFrame, wishes: DataFrame, tables: Tables, matc
     )
     on = ["table_name", "old_key"]
     keys = found_in(keys, wishes, _CHANGE)
-    bounds = found_in(keys, found_in(children, keys, on), on).groupBy(_CHANGE)
+    bounds = found_in(keys, shared_keys(children, keys, on), on).groupBy(_CHANGE)
     bounds = bounds.agg(F.min("old_key").alias("lowest_key"), F.max("old_key").alias("highest_key"))
     loses_key = F.expr("lowest_key <> value OR highest_key <> value")
     return add_fault(skew_join(requests, bounds, _CHANGE, "left"), F.when(loses_key, "key_has_children"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import id_order
 from tillhouse.operators.claims import losing_claimants
-from tillhouse.operators.joins import flag_found, found_in, skew_join
+from tillhouse.operators.joins import flag_found, found_in, shared_keys, skew_join
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.merge import absent_rows, largest_per_key, smallest_per_key, update_from
 from tillhouse.quality.screening import screen_batch
@@ -89,7 +89,7 @@ def upsert_order_lines(spark: SparkSession, source: str, target: str | None = No
 def _batch_outcomes(sound: DataFrame, unsound: DataFrame, stored: DataFrame) -> DataFrame:
     """Check each batch by itself, then let those that pass compete for their pairs in turn."""
     rows = sound.unionByName(unsound, allowMissingColumns=True)
-    taken = found_in(stored.select(*LINE_PAIR), sound, LINE_PAIR)
+    taken = shared_keys(stored, sound, LINE_PAIR)
     pairs = (
         rows.select("batch_id", "intake_id", *LINE_PAIR, F.isnotnull("reject_reason").alias("is_bad"))
         .distinct()

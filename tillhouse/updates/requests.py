@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import convert
-from tillhouse.operators.joins import flag_found, found_in
+from tillhouse.operators.joins import flag_found, shared_keys
 from tillhouse.operators.merge import union_all
 from tillhouse.schema import TABLES, Rule, Table
 from tillhouse.sources.inputs import read_input
@@ -153,7 +153,7 @@ def check_parents(requests: DataFrame, tables: Tables, parents: Sequence[Table])
     )
     foreign_keys = [(child, parent.key) for parent in parents for child in parent.children]
     dangles = F.expr(f"{_is_one_of('column_to_update', foreign_keys)} AND NOT has_parent")
-    flagged = flag_found(requests, found_in(keys, requests, on), on, "has_parent")
+    flagged = flag_found(requests, shared_keys(keys, requests, on), on, "has_parent")
     return add_fault(flagged, F.when(dangles, "foreign_key")).drop("has_parent")
 
 
