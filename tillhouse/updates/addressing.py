@@ -15,22 +15,28 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables
 
 ADDRESS = ["table_name", "primary_key_column", "key"]
+SHAPE = ["table_name", "primary_key_column", "column_to_update"]
 IS_RUNNABLE = "name_error IS NULL AND argument_fault IS NULL"
 
 
 @dataclass(frozen=True)
 class ColumnsInUse:
-    """The columns that a log matches rows by, and those that it sets. The schema bounds both."""
+    """The kinds of request in a log, as (table, key column, target column). The schema bounds them."""
 
-    keys: list[tuple[Table, str]]
-    targets: list[tuple[Table, str]]
+    shapes: list[tuple[Table, str, str]]
 
     @classmethod
     def of(cls, runnable: DataFrame) -> "ColumnsInUse":
-        shapes = runnable.select("table_name", "primary_key_column", "column_to_update").distinct().collect()
-        keys = sorted({(name, key) for name, key, _ in shapes})
-        targets = sorted({(name, column) for name, _, column in shapes})
-        return cls([(TABLES[n], column) for n, column in keys], [(TABLES[n], column) for n, column in targets])
+        shapes = sorted(runnable.select(SHAPE).distinct().collect())
+        return cls([(TABLES[name], key_column, column) for name, key_column, column in shapes])
+
+    @property
+    def keys(self) -> list[tuple[Table, str]]:
+        return list(dict.fromkeys((table, key_column) for table, key_column, _ in self.shapes))
+
+    @property
+    def targets(self) -> list[tuple[Table, str]]:
+        return list(dict.fromkeys((table, column) for table, _, column in self.shapes))
 
     @property
     def parents(self) -> list[Table]:

@@ -27,7 +27,7 @@ from tillhouse.schema import MARGIN_OVERFLOW, MONEY, TABLES, Table
 from tillhouse.sources.inputs import literal_rows, no_rows, read_input
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Tables, Warehouse
-from tillhouse.updates.addressing import ADDRESS, IS_RUNNABLE, ColumnsInUse, addressed_rows
+from tillhouse.updates.addressing import ADDRESS, IS_RUNNABLE, SHAPE, ColumnsInUse, addressed_rows
 from tillhouse.updates.replay_keys import KeyChecker, keys_involved
 from tillhouse.updates.requests import (
     LOG_ORDER,
@@ -41,24 +41,31 @@ from tillhouse.updates.requests import (
 
 LEDGER = "replay_statuses"
 _END_OF_LOG = 2**63 - 1
+_ROW = ["table_name", "row_id", "copies"]
 _WRITE = ["row_id", "column_to_update", "step", "value"]
 
 
-def _describe_targets(spark: SparkSession, in_use: ColumnsInUse) -> DataFrame:
-    """For each column that is set: the pair it is folded in, and whether any check reads it."""
+def _describe_shapes(spark: SparkSession, in_use: ColumnsInUse) -> DataFrame:
+    """What the schema says about each kind of request.
+
+    That is the pair of columns it is folded in, whether any check reads its column, and the key, if
+    any, that it is bound to break by matching more than one row.
+    """
     rows = []
-    for table, column in in_use.targets:
+    for table, key_column, column in in_use.shapes:
         rule = pair_rule(table)
         rule = rule if rule and column in rule.columns else None
         pair = rule.columns if rule else table.unique if column in table.unique else (column,)
         has_keys = any(keys_involved(table, column))
         is_read = bool(rule) or has_keys or (table, column) in in_use.keys
-        rows.append((table.name, column, pair[0], pair[-1], rule and rule.name, has_keys, is_read))
+        shared = (name for name, key in table.keys.items() if column in key and set(key) <= {column, key_column})
+        facts = (pair[0], pair[-1], rule and rule.name, has_keys, is_read, next(shared, None))
+        rows.append((table.name, key_column, column, *facts))
     return literal_rows(
         spark,
         rows,
-        "table_name string, column_to_update string, first_column string, second_column string, "
-        "pair_rule string, has_keys boolean, is_read boolean",
+        "table_name string, primary_key_column string, column_to_update string, first_column string, "
+        "second_column string, pair_rule string, has_keys boolean, is_read boolean, one_row_rule string",
     )
 
 
@@ -87,20 +94,38 @@ def _live_rows(tables: Tables, runnable: DataFrame, in_use: ColumnsInUse) -> Dat
     )
 
 
-def _tenures(live: DataFrame, writes: DataFrame | None, key_columns: DataFrame) -> DataFrame:
+def _arrivals(cells: DataFrame, in_use: ColumnsInUse) -> DataFrame:
+    """Of the cells that rows take on, those that put a row at an address which requests can name."""
+    cells = cells.toDF(*_ROW, "since", "primary_key_column", "key")
+    columns = [f"{table.name}.{column}" for table, column in in_use.keys]
+    return cells.where(F.concat_ws(".", "table_name", "primary_key_column").isin(columns))
+
+
+def _written_cells(writes: DataFrame) -> DataFrame:
+    """The cells that writes set, and the margins that follow from them."""
+    sales, profit = MARGIN_OVERFLOW.columns
+    measures = writes.where(F.col("pair_rule") == MARGIN_OVERFLOW.name).withColumns(
+        {sales: F.col("after.first").cast(MONEY), profit: F.col("after.second").cast(MONEY)}
+    )
+    margins = with_profit_margin(measures).selectExpr(*_ROW, "step", "'profit_margin'", "string(profit_margin)")
+    return writes.select(*_ROW, "step", "column_to_update", "value").union(margins)
+
+
+def _tenures(arrivals: DataFrame) -> DataFrame:
     """The steps, after ``since`` and up to ``until``, at which a row is found at an address."""
-    row = ["table_name", "row_id", "copies"]
-    history = live.selectExpr(*row, "explode(cells) AS (primary_key_column, key)", "0L AS since")
-    if writes is not None:
-        amounts = [f"cast(after.{cell} AS {MONEY}) AS {c}" for cell, c in zip(("first", "second"), MARGIN_OVERFLOW.columns)]
-        measures = writes.where(F.col("pair_rule") == MARGIN_OVERFLOW.name).selectExpr(*row, "step", *amounts)
-        margins = with_profit_margin(measures).selectExpr(*row, "'profit_margin'", "string(profit_margin)", "step")
-        history = history.union(writes.select(*row, "column_to_update", "value", "step")).union(margins)
-    history = history.join(key_columns, key_columns.columns, "left_semi")
-    if writes is None:
-        return history.withColumn("until", F.lit(_END_OF_LOG))
-    spans = Sequences.of(history, ["row_id", "primary_key_column"], ["since"]).with_next("until", F.col("since"))
-    return spans.rows.withColumn("until", F.coalesce("until", F.lit(_END_OF_LOG))).drop("chunk")
+    spans = Sequences.of(arrivals, ["row_id", "primary_key_column"], ["since"]).with_next("until", F.col("since"))
+    return spans.rows.fillna({"until": _END_OF_LOG}).where("key IS NOT NULL").drop("chunk")
+
+
+def _without_doomed(requests: DataFrame, tenures: DataFrame) -> DataFrame:
+    """Leave out the requests that need a single row where several stay throughout the log.
+
+    They change nothing, and pairing them with every row of a hot address would only confirm it.
+    """
+    lasting = tenures.where(f"since = 0 AND until = {_END_OF_LOG}")
+    crowded = lasting.groupBy(ADDRESS).agg(F.expr("sum(copies) > 1 AS needs_one_row")).where("needs_one_row")
+    flagged = requests.withColumn("needs_one_row", F.isnotnull("one_row_rule"))
+    return skew_join(flagged, crowded, crowded.columns, "left_anti")
 
 
 def _matches(requests: DataFrame, tenures: DataFrame, live: DataFrame, findings: DataFrame) -> DataFrame:
@@ -109,7 +134,7 @@ def _matches(requests: DataFrame, tenures: DataFrame, live: DataFrame, findings:
     A request that touches a key is vetoed until a pass has found it sound. Most refused key changes
     are refused against the stored rows already, and so never disturb the steps after them.
     """
-    requests = requests.join(findings.select("step", "vetoed"), "step", "left")
+    requests = _without_doomed(requests, tenures).join(findings.select("step", "vetoed"), "step", "left")
     matched = skew_join(requests, tenures, ADDRESS).where("since < step AND step <= until")
     return skew_join(matched, live.select("row_id", "cells"), ["row_id"]).selectExpr(
         *("row_id", "first_column", "step", "table_name", "column_to_update", "value", "copies", "pair_rule"),
@@ -144,19 +169,19 @@ def _settle(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Run passes until one would repeat the last. Returns the findings, writes and tenures."""
     spark = live.sparkSession
-    key_columns = [(table.name, column) for table, column in in_use.keys]
-    key_columns = literal_rows(spark, key_columns, "table_name string, primary_key_column string")
     checker = KeyChecker(spark, tables, in_use.targets)
     findings = no_rows(spark, "step bigint, fault string, vetoed boolean")
+    stored = materialize(_arrivals(live.selectExpr(*_ROW, "0L", "explode(cells)"), in_use))
+    tenures = stored.withColumn("until", F.lit(_END_OF_LOG)).where("key IS NOT NULL")
     writes = last_matches = None
     while True:
-        tenures = _tenures(live, writes, key_columns)
         matches = materialize(_matches(requests, tenures, live, findings))
         if last_matches is not None and _are_equal(matches, last_matches):
-            return findings, writes, materialize(tenures.where("key IS NOT NULL"))
+            return findings, writes, tenures
         attempts = materialize(fold_guarded_writes(matches, ["row_id", "first_column"], ["step"], _conflict()))
         findings = materialize(_findings(attempts, checker.faults(attempts)))
         writes = missing_from(attempts, findings.where("fault IS NOT NULL"), ["step"])
+        tenures = materialize(_tenures(stored.union(_arrivals(_written_cells(writes), in_use))))
         last_matches = matches
 
 
@@ -207,7 +232,7 @@ def replay(tables: Tables, log: DataFrame) -> tuple[dict[str, DataFrame], DataFr
     parsed = number_rows(parse_requests(log), LOG_ORDER, "step")
     in_use = ColumnsInUse.of(parsed.where(IS_RUNNABLE))
     requests = check_parents(parsed, tables, [parent for parent in in_use.parents if parent.has_identity])
-    requests = materialize(requests.join(_describe_targets(spark, in_use), ["table_name", "column_to_update"], "left"))
+    requests = materialize(skew_join(requests, _describe_shapes(spark, in_use), SHAPE, "left"))
     runnable = requests.where(IS_RUNNABLE)
     hopeful = runnable.where("rule_fault IS NULL")
     live = materialize(_live_rows(tables, runnable, in_use))
@@ -224,7 +249,8 @@ def replay(tables: Tables, log: DataFrame) -> tuple[dict[str, DataFrame], DataFr
     targeted = dict.fromkeys(table for table, _ in in_use.targets)
     updated = {table.name: _updated_table(table, tables[table.name], changed_rows) for table in targeted}
 
-    checked = add_fault(requests.join(findings, "step", "left").join(counts, "step", "left"), F.col("fault"))
+    checked = requests.join(findings, "step", "left").join(counts, "step", "left")
+    checked = add_fault(checked, F.expr("coalesce(if(matched_rows > 1, one_row_rule, NULL), fault)"))
     return updated, statuses(with_outcome(checked))
 
 
