@@ -19,7 +19,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "source" in metafunc.fixturenames:
-        metafunc.parametrize("source", metafunc.config.getoption("sources").split(","), indirect=True)
+        metafunc.parametrize("source", metafunc.config.getoption("sources").split(","), indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -41,11 +41,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def source(request, tmp_path, data_dir) -> str:
+@pytest.fixture(scope="session")
+def source(request, tmp_path_factory, data_dir) -> str:
     """Each input that ``--sources`` names, in turn."""
     if request.param in BUILT_SHOPS:
-        return write_source(tmp_path / "source", BUILT_SHOPS[request.param]())
+        return write_source(tmp_path_factory.mktemp("source"), BUILT_SHOPS[request.param]())
     return str(data_dir / request.param)
 
 

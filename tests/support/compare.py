@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,13 @@ def bag(rows: DataFrame | Iterable) -> Counter:
     return Counter(tuple(map(_comparable, row.values() if isinstance(row, dict) else row)) for row in rows)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, which is the final one if the rows have been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for dataset in SCHEMAS:

@@ -24,6 +24,8 @@ _ARROW_TYPES = {
 
 HOSE, RAKE, LAMP = "GAR-HO-00000001", "GAR-TO-00000002", "LIG-TO-00000003"
 
+_ODD_NAMES = (None, "", "  ", "\t", "\u00a0", "x" * 51, "y" * 256, "z" * 48 + " " * 300, "\uffee", "𝒳" * 50)
+
 
 def at(minutes: int) -> datetime:
     return datetime(2024, 11, 1) + timedelta(minutes=minutes)
@@ -100,7 +102,7 @@ def awkward_shop(seed: int = 7, request_count: int = 400) -> Shop:
         return draw.choice(unusual) if unusual and draw.random() < 0.15 else draw.choice(usual)
 
     def name(*usual):
-        return pick(usual, None, "", "  ", "\t", "\u00a0", "x" * 51, "y" * 256, "z" * 48 + " " * 300, "\uffee", "𝒳" * 50)
+        return pick(usual, *_ODD_NAMES)
 
     def day():
         return pick([date(2023, 12, 20) + timedelta(days=n) for n in range(0, 400, 9)], None, date(2022, 12, 31))
@@ -147,8 +149,14 @@ def awkward_shop(seed: int = 7, request_count: int = 400) -> Shop:
             *[("ship_mode", 1, "Same Day"), ("ship_mode", 2, "Pigeon"), ("ship_mode", 3, "First Class")],
             *[("ship_mode", 7, "Same Day"), ("warehouse", 9, "Annex"), ("city", 50, "Stray")],
         ],
-        "wh_sub_category": [(1, "Hoses", 1), (2, "Tools", 1), (3, "Tools", 2), (4, "Tools", 2), (5, "", 4), (8, "Lost", 9)],
-        "wh_state": [(1, "Upland", 1, 1), (2, "", 1, 2), (3, "North State", 3, 5), (4, "East State", 4, 2), (6, "s" * 96, 1, 9)],
+        "wh_sub_category": [*tidy_shop()["wh_sub_category"], (4, "Tools", 2), (5, "", 4), (8, "Lost", 9)],
+        "wh_state": [
+            (1, "Upland", 1, 1),
+            (2, "", 1, 2),
+            (3, "North State", 3, 5),
+            (4, "East State", 4, 2),
+            (6, "s" * 96, 1, 9),
+        ],
         "wh_city": [(1, "Ayr", 1), (2, "Ayr", 2), (3, "Upland City", 1), (4, "c" * 80, 3), (5, "Ayr", 1), (7, " ", 6)],
         "wh_customer": with_repeats(
             [
@@ -158,7 +166,10 @@ def awkward_shop(seed: int = 7, request_count: int = 400) -> Shop:
         )
         + [("CUST-000400", "Di", 1, 60), ("CUST-000401", "Ed", 1, 60)],
         "wh_product": with_repeats(
-            [(key, name("Hose", "Rake", key), pick([1, 2, 3, 4], None, 5, 8, 9)) for key in product_ids + product_ids[3:6]]
+            [
+                (key, name("Hose", "Rake", key), pick([1, 2, 3, 4], None, 5, 8, 9))
+                for key in product_ids + product_ids[3:6]
+            ]
         ),
         "wh_order": with_repeats(
             [
@@ -178,7 +189,8 @@ def awkward_shop(seed: int = 7, request_count: int = 400) -> Shop:
         fields[5] = pick([fields[5]], "1e3", " +1.23455 ", ".5", "5.", "999999.99995", "n/a", " ", "٣")
         fields[6] = pick([fields[6]], "2147483648", "1.0", " 007")
         text = ",".join('"' + f.replace('"', '""') + '"' if {",", '"'} & set(f) or pick([0], 1) else f for f in fields)
-        return pick([text, f"{text}\r"], None, "", f'"{text}', f"{text},", text[:25], f'a"b{text}', f'"a" {text}', f"\ufeff{text}")
+        damaged = [None, "", f'"{text}', f"{text},", text[:25], f'a"b{text}', f'"a" {text}', f"\ufeff{text}"]
+        return pick([text, f"{text}\r"], *damaged)
 
     def value_for(column):
         values = {

@@ -1,19 +1,36 @@
 """Every job that has a plain SQL statement must return exactly what the statement does."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support.compare import bag, connect
+from tests.support.compare import bag, connect, plan_of
 from tillhouse.crosscheck import has_sql, sql_for
 from tillhouse.jobs import JOBS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, source):
+    """The selected jobs, run side by side, since a job on a few rows leaves most cores idle."""
+
+    def run(name):
+        result = JOBS[name](spark, source)
+        return result, result.collect()
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in JOBS if name in selected}
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if has_sql(job)])
-def test_job_equals_its_sql(spark, source, name):
-    result = JOBS[name](spark, source)
+def test_job_equals_its_sql(runs, source, name):
+    result, rows = runs[name].result()
     expected = connect(source).execute(sql_for(JOBS[name]))
 
     columns = [(column, str(kind).lower()) for column, kind, *_ in expected.description]
     assert result.dtypes == [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in columns]
-    assert bag(result) == bag(expected.fetchall())
+    assert bag(rows) == bag(expected.fetchall())
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))

@@ -83,7 +83,8 @@ def test_business_keys_are_never_cut_and_sort_by_number(spark):
     keys = evaluate(spark, business_key("ORD-", F.col("n")), "n bigint", [1, 999_999, 1_000_000])
     assert keys == ["ORD-000001", "ORD-999999", "ORD-1000000"]
     irregular = ["ORD-5\n", "ord-5", "ORD-" + "9" * 19]
-    assert evaluate(spark, key_number("ORD-", "id"), "id string", keys + irregular) == [1, 999_999, 1_000_000, *[None] * 3]
+    numbers = evaluate(spark, key_number("ORD-", "id"), "id string", keys + irregular)
+    assert numbers == [1, 999_999, 1_000_000, None, None, None]
     ordered = literal_rows(spark, [(key,) for key in [None, *sorted(keys)]], "id string").orderBy(id_order("id"))
     assert [row.id for row in ordered.collect()] == [*keys, None]
 

@@ -97,7 +97,8 @@ def test_generated_lines_put_three_products_on_every_order(spark, sample, target
         assert low <= min(values) and max(values) <= high and all(value * 100 % 1 == 0 for value in values)
         assert abs(fmean(values) - mean) <= 5 * deviation / sqrt(len(values))
     assert all(line.asDict() == plain.with_margin(line.asDict()) for line in lines)
-    assert bag(Warehouse(spark, target)["order_product"]) == bag(line for line in lines if line.profit_margin is not None)
+    fitting = [line for line in lines if line.profit_margin is not None]
+    assert len(fitting) < len(lines) and bag(Warehouse(spark, target)["order_product"]) == bag(fitting)
 
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert sorted(generate_order_lines(spark, sample).collect()) == lines

@@ -92,7 +92,8 @@ def test_days_are_predicted_for_every_single_order(spark, source):
 def test_predicted_days_beat_the_median(spark, sample):
     ((median,),) = sql(
         sample,
-        f"SELECT median(ship_date - order_date) FROM {SINGLE_ORDERS} WHERE order_date < '2024-01-01' AND ship_date >= order_date",
+        f"""SELECT median(ship_date - order_date) FROM {SINGLE_ORDERS}
+            WHERE order_date < '2024-01-01' AND ship_date >= order_date""",
     )
     shipped = predict_days_to_ship(spark, sample).dropna().collect()
     error = fmean(abs(row.predicted_days - row.actual_days) for row in shipped)
@@ -131,7 +132,8 @@ def test_every_category_with_a_past_gets_twelve_forecasts(spark, source):
 
 
 def test_forecasts_beat_a_twelfth_of_last_year(spark, sample):
-    last_year = "SELECT category_name, sum(quantity) FROM view_rows WHERE quantity > 0 AND year(order_date) = 2023 GROUP BY ALL"
+    last_year = """SELECT category_name, sum(quantity) FROM view_rows
+                   WHERE quantity > 0 AND year(order_date) = 2023 GROUP BY ALL"""
     flat = {category: units / 12 for category, units in sql(sample, last_year)}
     months = forecast_monthly_demand(spark, sample).collect()
     error = sum(abs(row.forecast_quantity - row.actual_quantity) for row in months)
@@ -151,7 +153,8 @@ def test_every_buyer_is_put_into_a_cluster(spark, source):
 
 def test_clusters_explain_most_of_the_variance(spark, sample):
     customers = cluster_customers(spark, sample).toPandas()
-    features = np.c_[customers.recency_days, np.log(customers.order_count), np.log1p(customers.total_sales.astype(float))]
+    spending = np.log1p(customers.total_sales.astype(float))
+    features = np.c_[customers.recency_days, np.log(customers.order_count), spending]
     features = (features - features.mean(axis=0)) / features.std(axis=0)
     clusters = [features[customers.cluster_no == number] for number in range(5)]
     assert sum(((points - points.mean(axis=0)) ** 2).sum() for points in clusters) < 0.3 * (features**2).sum()

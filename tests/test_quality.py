@@ -35,7 +35,8 @@ def test_cleaning_equals_deciding_row_by_row_and_leaves_no_violation(spark, sour
 
         assert report[table] == (len(rows), *(counts[fate] for fate in FATES))
         assert bag(clean[table]) == bag(published)
-        assert bag(clean[f"quarantined_{table}"]) == bag((*row.values(), fate) for row, fate in fates if fate != "published")
+        quarantined = [(*row.values(), fate) for row, fate in fates if fate != "published"]
+        assert bag(clean[f"quarantined_{table}"]) == bag(quarantined)
     assert count_violations(clean).isEmpty()
 
 
@@ -53,7 +54,8 @@ def test_the_gate_publishes_valid_tables_and_then_refuses_faulty_ones(spark, mak
 def test_the_audit_logs_only_counts_above_zero(spark, make_source, caplog):
     source = make_source(wh_product=[(HOSE, "Hose", 1)] * 3)
     assert integrity_audit(spark, source).count() == 4
-    assert [r.message for r in caplog.records if r.levelname == "WARNING"] == ["Integrity audit: duplicate_product_ids = 2"]
+    notices = [record.message for record in caplog.records if record.levelname == "WARNING"]
+    assert notices == ["Integrity audit: duplicate_product_ids = 2"]
 
 
 def test_null_keys_count_as_surplus(spark):

@@ -72,7 +72,8 @@ def test_upserted_lines_equal_one_merge_and_keep_their_ids(run_in_halves):
     assert all(line.intake_id == winners.get(line[1:3]) for line in lines)
     assert sorted(line[0] for line in lines) == sorted(line[0] for line in merged)
     for version in (0, 1):
-        assert bag(line[:3] for line in stored.at_version(version)["order_product"].collect()) <= bag(l[:3] for l in lines)
+        earlier = stored.at_version(version)["order_product"].collect()
+        assert bag(line[:3] for line in earlier) <= bag(line[:3] for line in lines)
 
 
 def test_the_dashboard_equals_a_batch_report(run_in_halves):

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import suppress
 from datetime import date, timedelta
 
 import pytest
@@ -39,13 +40,12 @@ def assert_keyed_job_is_sequential(spark, source, target, job, table, columns):
     plain, key = PlainWarehouse(source), f"{table}_id"
     outcomes, counts = [], Counter()
     for request in log_in_order(source):
-        if (request["table_name"], request["primary_key_column"]) == (table, key) and request["column_to_update"] in columns:
+        is_keyed = (request["table_name"], request["primary_key_column"]) == (table, key)
+        if is_keyed and request["column_to_update"] in columns:
             outcome, matched = plain.update(request)
             outcomes.append((request["request_id"], outcome, matched))
-            try:
+            with suppress(ValueError):
                 counts[convert(request["primary_key_value"], key), outcome == "refused"] += 1
-            except ValueError:
-                pass
     expected = [(*row.values(), counts[row[key], False], counts[row[key], True]) for row in plain.tables[table]]
 
     assert bag(job(spark, source, target)) == bag(expected)
@@ -73,7 +73,8 @@ def test_keyed_log_equals_one_request_at_a_time(spark, source, target, job, tabl
 def test_hot_order_is_folded_in_chunks_with_the_same_result(spark, make_source, target, short_chunks):
     draw = random.Random(1)
     days = [str(date(2024, 1, 1) + timedelta(days=n)) for n in range(30)] + [None]
-    log = [("order", "order_id", "ORD-000001", draw.choice(["order_date", "ship_date"]), draw.choice(days)) for _ in range(150)]
+    columns = draw.choices(["order_date", "ship_date"], k=150)
+    log = [("order", "order_id", "ORD-000001", column, draw.choice(days)) for column in columns]
     log.append(("order", "order_id", "ORD-000002", "ship_date", "2024-02-02"))
     assert_keyed_job_is_sequential(spark, make_source(update_request=requests(*log)), target, *KEYED_JOBS[1])
 
@@ -85,7 +86,8 @@ def test_growing_log_takes_each_request_once(spark, make_source, target):
 
     customers = update_customers_from_log(spark, source, target)
 
-    assert bag(customers.select("customer_name", "city_id", "applied_count")) == bag([("Al", 1, 0), ("Bo", 1, 1), ("Cy", 3, 0)])
+    expected = [("Al", 1, 0), ("Bo", 1, 1), ("Cy", 3, 0)]
+    assert bag(customers.select("customer_name", "city_id", "applied_count")) == bag(expected)
     assert Warehouse(spark, target)["customer_statuses"].count() == 2
 
 
@@ -117,5 +119,8 @@ def test_replay_follows_a_key_through_changes(spark, make_source, target):
         ("product", "product_id", RAKE, "product_id", LAMP): "one_row",
         ("order_product", "product_id", HOSE, "profit", "3"): "many_rows",
         ("order_product", "profit_margin", "1", "quantity", "9"): "one_row",
+        ("order_product", "order_id", "ORD-000001", "product_id", LAMP): "refused",
+        ("order_product", "order_product_id", "2", "order_id", "ORD-000002"): "one_row",
+        ("order_product", "order_id", "ORD-000001", "product_id", renamed): "one_row",
     }
     assert assert_replay_is_sequential(spark, make_source(update_request=requests(*log)), target) == list(log.values())

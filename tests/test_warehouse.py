@@ -34,7 +34,8 @@ def test_staged_changes_show_only_after_the_commit(spark, make_source, target):
     assert (warehouse["region"].count(), warehouse.latest()["region"].count()) == (3, 2)
     warehouse.commit(marks={"done": [1]})
     reopened = Warehouse(spark, target)
-    assert (reopened["region"].count(), reopened.marks, reopened.at_version(0)["region"].count()) == (3, {"done": [1]}, 2)
+    assert (reopened["region"].count(), reopened.marks) == (3, {"done": [1]})
+    assert reopened.at_version(0)["region"].count() == 2
 
 
 def test_a_failed_write_publishes_no_table(spark, make_source, target):
@@ -89,7 +90,8 @@ def test_compaction_keeps_all_rows_and_sorts_them(spark, source, target):
     for name in TABLES:
         rows = bag(stored[name])
         assert (rows, rows.total()) == (bag(copies[name]), report[name])
-    keys = [key for file in local_files(stored["order"]) for key in pq.read_table(file)["customer_id"].drop_null().to_pylist()]
+    columns = [pq.read_table(file)["customer_id"] for file in local_files(stored["order"])]
+    keys = [key for column in columns for key in column.drop_null().to_pylist()]
     assert keys == sorted(keys)
 
 

@@ -48,7 +48,8 @@ def test_a_direct_load_keeps_every_usable_sale_and_repeats_exactly(spark, source
     usable = sql(
         source,
         """SELECT product_id, quantity, sales, profit FROM staged
-           WHERE well_formed AND quantity > 0 AND profit IS NOT NULL AND (sales = 0 OR abs(profit) < sales * 9.99995)""",
+           WHERE well_formed AND quantity > 0 AND profit IS NOT NULL
+             AND (sales = 0 OR abs(profit) < sales * 9.99995)""",
     )
     usable.sort(key=lambda sale: (sale[0], sale[2], sale[1], sale[3]))
     assert bag(line[:5] for line in lines) == bag((f"ORD-{n}", *sale) for n, sale in enumerate(usable, 1))
@@ -66,7 +67,8 @@ def load_deliveries_plainly(source: str) -> tuple[list[tuple], plain.PlainWareho
     staged = sql(source, "SELECT delivery_no, region, category, sub_category, product_id, product_name FROM staged")
 
     def id_of(table, *member):
-        return min((key for key, *rest in map(dict.values, warehouse.tables[table]) if tuple(rest) == member), default=None)
+        keys = [key for key, *rest in map(dict.values, warehouse.tables[table]) if tuple(rest) == member]
+        return min(keys, default=None)
 
     def add(table, key, name, *parent):
         warehouse.tables[table].append(dict(zip(plain.COLUMNS[table], (key, name, *parent))))
@@ -82,7 +84,10 @@ def load_deliveries_plainly(source: str) -> tuple[list[tuple], plain.PlainWareho
         add_absent("region", [(region,) for region, *_ in records])
         add_absent("category", [(category,) for _, category, *_ in records])
         add_absent("sub_category", [(sub, id_of("category", category)) for _, category, sub, *_ in records])
-        products = {(key, name, id_of("sub_category", sub, id_of("category", category))) for _, category, sub, key, name in records}
+        products = {
+            (key, name, id_of("sub_category", sub, id_of("category", category)))
+            for _, category, sub, key, name in records
+        }
         for product in sorted(products):
             if plain.is_well_formed(product[0]) and not warehouse.find("product", "product_id", product[0]):
                 add("product", *product)

@@ -13,9 +13,7 @@ from tillhouse.schema import TABLES
 from tillhouse.sources.warehouse import Warehouse
 
 
-def append_rows(
-    warehouse: Warehouse, name: str, batch: DataFrame, order: Order, as_of: date = AS_OF
-) -> DataFrame:
+def append_rows(warehouse: Warehouse, name: str, batch: DataFrame, order: Order, as_of: date = AS_OF) -> DataFrame:
     """Append customers or orders that come without ids, numbering them in ``order``.
 
     Rows that break a rule or name an unknown parent take no number and are stored as

@@ -82,9 +82,7 @@ def add_feed_members(draft: Draft, names: DataFrame, lookup: str) -> None:
 def add_sub_categories(draft: Draft, names: DataFrame) -> None:
     """Add the feed's categories, and its sub-categories under them."""
     add_feed_members(draft, names, "category")
-    pairs = names.groupBy("category", F.col("sub_category").alias("sub_category_name")).agg(
-        F.min("turn").alias("turn")
-    )
+    pairs = names.groupBy("category", F.col("sub_category").alias("sub_category_name")).agg(F.min("turn").alias("turn"))
     add_members(draft, "sub_category", pairs.join(ids_by_name(draft, "category"), "category"))
 
 
@@ -126,9 +124,7 @@ def add_geography(draft: Draft, names: DataFrame) -> None:
 def add_default_geography(draft: Draft, names: DataFrame) -> None:
     """Add a state named like each feed region and a ``Default City <n>`` for every state."""
     add_states(draft, names, suffix="")
-    cities = draft["state"].selectExpr(
-        "concat('Default City ', state_id) AS city_name", "state_id", "state_id AS turn"
-    )
+    cities = draft["state"].selectExpr("concat('Default City ', state_id) AS city_name", "state_id", "state_id AS turn")
     add_members(draft, "city", cities)
 
 

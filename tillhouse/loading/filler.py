@@ -51,9 +51,7 @@ def add_customers(draft: Draft, name: str = DESCRIPTIVE_NAME, limit: int | None
     return customers.where(breaks(*name_rules))
 
 
-def add_orders(
-    draft: Draft, as_of: date, seed: int, customers: int | None = None, limit: int | None = None
-) -> None:
+def add_orders(draft: Draft, as_of: date, seed: int, customers: int | None = None, limit: int | None = None) -> None:
     """Let each customer order on a random fifth of last year's weekdays, all by one ship mode.
 
     ``customers`` restricts this to the first customers, and ``limit`` to the earliest orders.
@@ -86,9 +84,7 @@ def add_orders(
     )
 
 
-def filler_lines(
-    tables: Tables, orders: DataFrame, seed: int, products: int = PRODUCTS_PER_ORDER
-) -> DataFrame:
+def filler_lines(tables: Tables, orders: DataFrame, seed: int, products: int = PRODUCTS_PER_ORDER) -> DataFrame:
     """Lines with random measures that put the same few random products on each of ``orders``.
 
     Only the orders are sorted: a line's id follows from its order's position and its own.

@@ -12,9 +12,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
-def overlay_first_order(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, staged: DataFrame
-) -> DataFrame:
+def overlay_first_order(lines: DataFrame, orders: DataFrame, products: DataFrame, staged: DataFrame) -> DataFrame:
     """Give each line of the first order its product's smallest staged measures, nulls last.
 
     Only that order's lines enter a join, and only its products' records are aggregated. Adds

@@ -54,9 +54,7 @@ def _frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
     return totals.where(F.col("basket_count") >= min_count)
 
 
-def frequent_product_sets(
-    spark: SparkSession, source: str, min_baskets: int = 10, one_in: int = 2000
-) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, source: str, min_baskets: int = 10, one_in: int = 2000) -> DataFrame:
     """Find all sets of products that many orders contain, with their lift.
 
     A set is frequent if it is in at least ``min_baskets`` baskets and in one in ``one_in`` of them.

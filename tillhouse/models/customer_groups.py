@@ -29,9 +29,7 @@ def _with_scaled_features(customers: DataFrame) -> DataFrame:
     return customers.withColumn("features", array_to_vector(F.array(scaled)))
 
 
-def cluster_customers(
-    spark: SparkSession, source: str, k: int = 5, as_of: date = AS_OF, seed: int = SEED
-) -> DataFrame:
+def cluster_customers(spark: SparkSession, source: str, k: int = 5, as_of: date = AS_OF, seed: int = SEED) -> DataFrame:
     """Put each buying customer into one of ``k`` groups by recency, number of orders and spending."""
     customers = materialize(
         view_rows(read_tables(spark, source))

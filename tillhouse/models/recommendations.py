@@ -54,9 +54,7 @@ def _interests(purchases: DataFrame) -> DataFrame:
     return favourites.drop("place").unionByName(everything)
 
 
-def recommend_products(
-    spark: SparkSession, source: str, k: int = 10, training_end: date = TRAINING_END
-) -> DataFrame:
+def recommend_products(spark: SparkSession, source: str, k: int = 10, training_end: date = TRAINING_END) -> DataFrame:
     """Give each customer who bought before ``training_end`` the ``k`` best products new to them."""
     purchases = materialize(
         view_rows(read_tables(spark, source))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import TRAINING_END
 from tillhouse.functions.measures import days_to_ship
 from tillhouse.models.additive import fit_linear_score
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import missing_from, skew_join
 from tillhouse.reports.view import join_upwards
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables, read_tables
@@ -20,14 +20,10 @@ _FEATURES = ["ship_mode", "region", "weekday"]
 def _order_features(tables: Tables) -> DataFrame:
     """Dated orders whose id is stored once. An unknown mode or region is a level of its own."""
     orders = tables["order"]
-    single = (
-        orders.withColumn("days", days_to_ship())
-        .groupBy("order_id")
-        .agg(F.count("*").alias("rows"), *(F.max(c).alias(c) for c in ("order_date", "days", "ship_mode_id", "customer_id")))
-        .where("rows = 1 AND order_date IS NOT NULL")
-    )
+    repeated = materialize(orders.groupBy("order_id").count().where("count > 1"))
+    single = missing_from(orders.dropna(subset="order_date"), repeated, ["order_id"]).withColumn("days", days_to_ship())
     homes = join_upwards(tables["customer"], tables, ("city", "state"))
-    regions = homes.groupBy("customer_id").agg(F.min("region_id").alias("region_id"))
+    regions = materialize(homes.groupBy("customer_id").agg(F.min("region_id").alias("region_id")))
     known = skew_join(single, regions, ["customer_id"], "left").join(tables["ship_mode"], "ship_mode_id", "left")
     return known.selectExpr(
         *("order_id", "order_date", "if(days >= 0, days, NULL) AS actual_days"),

@@ -68,9 +68,7 @@ def _with_true_openings(chunks: DataFrame, key: Sequence[str], conflict: str) ->
             return unopened.join(openings, chunk).select(chunks.columns)
 
 
-def fold_guarded_writes(
-    writes: DataFrame, key: Sequence[str], order: Sequence[str], conflict: str
-) -> DataFrame:
+def fold_guarded_writes(writes: DataFrame, key: Sequence[str], order: Sequence[str], conflict: str) -> DataFrame:
     """Apply each key's writes in ``order``, skipping those that would make its cells conflict.
 
     A write has the key's stored cells in a struct ``opening`` with fields ``first`` and ``second``,

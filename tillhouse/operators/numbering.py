@@ -62,9 +62,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return ranges.select(*rows.columns, (earlier_rows + F.col("_place") + start).alias(name))
 
 
-def rank_with_running_total(
-    rows: DataFrame, order: Order, value: str, rank: str, total: str
-) -> DataFrame:
+def rank_with_running_total(rows: DataFrame, order: Order, value: str, rank: str, total: str) -> DataFrame:
     """Number all rows from 1 and add the sum of ``value`` up to and including each."""
     ranges = _placed_in_ranges(rows, order)
     earlier_rows, earlier_sum = _totals_of_earlier_ranges(ranges, F.count("*"), F.sum(value))

@@ -33,9 +33,7 @@ def _rows_to_append(warehouse: Warehouse, feed: DataFrame) -> dict[str, DataFram
     """What loading the deliveries in turn adds to each table, every row with its delivery."""
     draft = Draft(warehouse)
     names = feed_names(staged_records(feed), FEED_TEXTS, turn="delivery_no")
-    in_parallel(
-        warehouse.spark, lambda: add_feed_members(draft, names, "region"), lambda: add_products(draft, names)
-    )
+    in_parallel(warehouse.spark, lambda: add_feed_members(draft, names, "region"), lambda: add_products(draft, names))
     members = {name: rows.withColumnRenamed("turn", "delivery_no") for name, rows in draft.added.items()}
     members["product"] = checkpoint(members["product"])
     return members | {

@@ -88,9 +88,7 @@ def _repeated_ids(rows: DataFrame, key: str) -> DataFrame:
     return materialize(rows.groupBy(key).count().where("count > 1").select(key))
 
 
-def estimate_region_sales(
-    spark: SparkSession, source: str, one_in: int = 5, seed: int = SEED
-) -> DataFrame:
+def estimate_region_sales(spark: SparkSession, source: str, one_in: int = 5, seed: int = SEED) -> DataFrame:
     """Estimate each region's sales from a random sample of view rows, with a standard error.
 
     A line with at most one view row is drawn as it is read, so the joins see only the sample. The
@@ -129,9 +127,7 @@ def estimate_region_sales(
     )
 
 
-def sample_order_lines(
-    spark: SparkSession, source: str, fraction: float = 0.2, seed: int = SEED
-) -> DataFrame:
+def sample_order_lines(spark: SparkSession, source: str, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
     """Draw a repeatable random sample of all order lines."""
     lines = read_tables(spark, source)[LINES.name].select(LINES.given_columns)
     return sample_bernoulli(lines, [LINES.key], fraction, seed)

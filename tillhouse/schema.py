@@ -72,9 +72,7 @@ DATE_ORDER = Rule("date_order", ("ship_date", "order_date"), "{0} < {1}")
 POSITIVE_QUANTITY = Rule("range", ("quantity",), "{0} <= 0")
 NON_NEGATIVE_SALES = Rule("range", ("sales",), "{0} < 0")
 # A margin of 999.995 percent is the first to be rounded beyond what the stored column holds.
-MARGIN_OVERFLOW = Rule(
-    "margin_overflow", ("sales", "profit"), "{0} > 0 AND abs({1}) >= {0} * 9.99995"
-)
+MARGIN_OVERFLOW = Rule("margin_overflow", ("sales", "profit"), "{0} > 0 AND abs({1}) >= {0} * 9.99995")
 
 
 @dataclass(frozen=True)

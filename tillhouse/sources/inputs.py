@@ -51,9 +51,7 @@ def read_input(spark: SparkSession, source: str, dataset: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[dataset]).parquet(f"{source}/{dataset}.parquet")
 
 
-def stream_input(
-    spark: SparkSession, source: str, dataset: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, source: str, dataset: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a dataset as a stream that takes up files as they are added to it."""
     reader = spark.readStream.schema(SCHEMAS[dataset])
     if files_per_batch:

@@ -13,12 +13,14 @@ from tillhouse.updates.requests import LOG_ORDER, statuses
 PRODUCT = TABLES["product"]
 APPLIED_UPDATES, STATUSES = "applied_product_updates", "product_statuses"
 
+_REMEMBERED = ["key", "column_to_update", "value", *LOG_ORDER, "outcome", "matched_rows"]
+
 
 def _update_products(warehouse: Warehouse, requests: DataFrame) -> None:
     """Patch the touched products. Earlier updates compete again, so a late one cannot undo them."""
     columns = ["product_name", "sub_category_id"]
     decided = decide_requests(warehouse, PRODUCT, columns, requests)
-    applied = decided.where(IS_APPLIED).select("key", "column_to_update", "value", *LOG_ORDER, "outcome", "matched_rows")
+    applied = decided.where(IS_APPLIED).select(_REMEMBERED)
     contenders = found_in(warehouse.extended(APPLIED_UPDATES, applied), applied, ["key"])
     touched = found_in(warehouse[PRODUCT.name], applied.withColumnRenamed("key", PRODUCT.key), [PRODUCT.key])
     updated = apply_last_writes(PRODUCT, touched, contenders, columns).select(PRODUCT.columns)

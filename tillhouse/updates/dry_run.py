@@ -61,7 +61,9 @@ def _key_parts(rows: DataFrame, table: Table, column: str, cell: str, *kept: str
     ).where("rest IS NOT NULL")
 
 
-def _check_keys(requests: DataFrame, wishes: DataFrame, tables: Tables, matched: DataFrame, in_use: ColumnsInUse) -> DataFrame:
+def _check_keys(
+    requests: DataFrame, wishes: DataFrame, tables: Tables, matched: DataFrame, in_use: ColumnsInUse
+) -> DataFrame:
     """Fault the requests after which a matched row would share a primary or unique key."""
     targets = [(t, column) for t, column in in_use.targets if any(column in key for key in t.keys.values())]
     if not targets:
@@ -86,7 +88,9 @@ def _check_keys(requests: DataFrame, wishes: DataFrame, tables: Tables, matched:
     return add_fault(skew_join(requests, taken, [*_CHANGE, "value"], "left"), F.col("key_rule")).drop("key_rule")
 
 
-def _check_children(requests: DataFrame, wishes: DataFrame, tables: Tables, matched: DataFrame, in_use: ColumnsInUse) -> DataFrame:
+def _check_children(
+    requests: DataFrame, wishes: DataFrame, tables: Tables, matched: DataFrame, in_use: ColumnsInUse
+) -> DataFrame:
     """Fault the requests that would change a primary key which a child row holds."""
     rekeyed = [table for table, column in in_use.targets if column == table.key]
     if not rekeyed:

@@ -43,9 +43,7 @@ def _attempt(warehouse: Warehouse, request: DataFrame) -> tuple[int, str | None]
     table, column = TABLES[call.table_name], call.column_to_update
     is_match = F.col(call.primary_key_column) == F.lit(call.key).cast(table.types[call.primary_key_column])
     new_value = F.when(is_match, F.lit(call.value).cast(table.types[column])).otherwise(F.col(column))
-    changed = warehouse[table.name].withColumns(
-        {"is_match": is_match, "old_value": F.col(column), column: new_value}
-    )
+    changed = warehouse[table.name].withColumns({"is_match": is_match, "old_value": F.col(column), column: new_value})
     row_fault = first_broken_rule(rule for rule in table.rules if column in rule.columns)
     matched_rows, fault = changed.where("is_match").agg(F.count("*"), F.min(row_fault)).collect()[0]
     if matched_rows:
