@@ -68,6 +68,14 @@ def test_a_keyed_update_reports_its_outcome(spark, make_source, target, call, st
         assert bag(stored[call[0]]) == bag(expected.tables[call[0]])
 
 
+def test_one_row_of_a_large_table_is_written_as_a_patch_that_keeps_its_namesakes(spark, make_source, target):
+    customers = [(f"CUST-{n:06d}", f"Name {n}", 1, 1) for n in range(20_000)] + [("CUST-000007", "Twin", 1, 1)]
+    warehouse = Warehouse(spark, target, make_source(wh_customer=customers))
+    assert update_column(warehouse, "customer", "customer_name", "Twin", "city_id", "2").startswith("Success")
+    assert [kind for kind, _ in warehouse.layers("customer")] == ["source", "patch"]
+    assert bag(warehouse["customer"]) == bag([*customers[:-1], ("CUST-000007", "Twin", 1, 2)])
+
+
 def test_a_failed_commit_becomes_a_message(spark, make_source, target):
     stale = Warehouse(spark, target, make_source())
     stale.latest().commit()

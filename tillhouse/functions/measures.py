@@ -19,24 +19,32 @@ def sum_or_zero(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def from_thousandths(thousandths: Column) -> Column:
+    """A whole number of thousandths as a decimal with two places."""
+    return to_cents(thousandths * F.expr("0.001"))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` to two places; null where ``whole`` is 0.
 
-    Decimal division rounds its quotient, so rounding that again can cross a half. Cutting the
-    quotient off at three places first cannot.
+    A decimal quotient is rounded already, and rounding it again can cross a half. One that is cut
+    off at three places cannot.
     """
-    thousandths = F.call_function("div", part * 100_000, F.when(whole != 0, whole))
-    return to_cents(thousandths * F.expr("0.001"))
+    return from_thousandths(F.call_function("div", part * 100_000, F.when(whole != 0, whole)))
+
 
+def line_margin_thousandths() -> Column:
+    """A line's margin in whole thousandths of a percent.
 
-def _ten_thousandths(column: str) -> Column:
-    """A line amount as an integer. Ten digits pass through a double unharmed."""
-    return F.expr(f"cast(rint(cast({column} AS double) * 10000) AS bigint)")
+    Integer division is thrice as fast as decimal, and ten digits pass through a double unharmed.
+    """
+    profit, sales = (f"bigint(rint(double({amount}) * 10000))" for amount in ("profit", "sales"))
+    return F.expr(f"if(sales <> 0, {profit} * 100000 div {sales}, NULL)")
 
 
 def line_margin_percent() -> Column:
-    """A line's margin without limit, in integer arithmetic, which is thrice as fast as decimal."""
-    return percent(_ten_thousandths("profit"), _ten_thousandths("sales"))
+    """A line's margin without limit; null where its sales are 0."""
+    return from_thousandths(line_margin_thousandths())
 
 
 def with_profit_margin(lines: DataFrame) -> DataFrame:

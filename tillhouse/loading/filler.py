@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import AS_OF, SEED
 from tillhouse.functions.calendar import date_spine, is_weekday
 from tillhouse.functions.draws import chance, random_bits, random_int
-from tillhouse.functions.keys import id_order
+from tillhouse.functions.keys import business_key, id_order
 from tillhouse.functions.measures import with_profit_margin
 from tillhouse.functions.rules import breaks, keeps
 from tillhouse.ingest.feed import read_staged
 from tillhouse.loading.dimensions import add_default_geography, add_standard_members, feed_names
 from tillhouse.loading.draft import Draft
 from tillhouse.operators.keys import assign_keys, last_number
-from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.numbering import number_expansion, number_rows
 from tillhouse.operators.sampling import draw_values
 from tillhouse.parallel import in_parallel
 from tillhouse.schema import LINES, MONEY, TABLES
@@ -56,28 +56,32 @@ def add_orders(draft: Draft, as_of: date, seed: int, customers: int | None = Non
 
     ``customers`` restricts this to the first customers, and ``limit`` to the earliest orders.
     """
+    table, key, buyer_order = TABLES["order"], ["customer_id", "order_date"], id_order("customer_id")
     buyers = draft["customer"].select("customer_id").distinct()
-    if customers is None:
-        # Each buyer becomes some fifty rows, so few bytes here are enough work for many tasks.
-        tasks = int(buyers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buyers = buyers.repartition(tasks, F.xxhash64("customer_id"))
-    else:
-        buyers = buyers.orderBy(id_order("customer_id")).limit(customers)
-    key = ["customer_id", "order_date"]
-    placed = buyers.withColumn("order_date", F.explode(date_spine(as_of))).where(
-        is_weekday("order_date") & chance(ORDER_CHANCE, seed, "order", *key)
-    )
-    order = ["order_date", *id_order("customer_id")]
-    if limit is not None:
-        placed = placed.orderBy(order).limit(limit)
-    numbered, ship_modes = in_parallel(
+    if customers is not None:
+        buyers = buyers.orderBy(buyer_order).limit(customers)
+
+    def place_orders(rows: DataFrame) -> DataFrame:
+        days = rows.withColumn("order_date", F.explode(date_spine(as_of)))
+        placed = days.where(is_weekday("order_date") & chance(ORDER_CHANCE, seed, "order", *key))
+        return placed.withColumn("day", F.unix_date("order_date"))
+
+    def number_orders() -> DataFrame:
+        if limit is None:
+            return number_expansion(buyers, buyer_order, place_orders, "day", "number")
+        order = ["day", *buyer_order]
+        return number_rows(place_orders(buyers).orderBy(order).limit(limit), order, "number")
+
+    numbered, last, ship_modes = in_parallel(
         buyers.sparkSession,
-        lambda: assign_keys(TABLES["order"], placed, draft["order"], order),
+        number_orders,
+        lambda: last_number(table, draft["order"]),
         lambda: draw_values(draft["ship_mode"], "ship_mode_id", 1, seed),
     )
     delay = random_int(*DAYS_TO_SHIP, seed, "days_to_ship", *key).cast("int")
     draft.added["order"] = numbered.withColumns(
         {
+            "order_id": business_key(table.key_prefix, F.col("number") + last),
             "ship_date": F.date_add("order_date", delay),
             "ship_mode_id": F.lit(ship_modes[0] if ship_modes else None).cast("bigint"),
         }

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import found_in, missing_from, skew_join
+from tillhouse.parallel import task_count
 from tillhouse.schema import LINE_PAIR
 from tillhouse.sources.inputs import no_rows
 from tillhouse.sources.scratch import materialize
@@ -14,6 +15,7 @@ from tillhouse.sources.warehouse import read_tables
 
 # An order with more frequent products than this would make the pattern trees very deep.
 LONG_BASKET = 200
+MAX_BASKETS_ASIDE = 10_000
 
 
 def _grow_sets(items: DataFrame, min_count: int) -> DataFrame:
@@ -23,9 +25,8 @@ def _grow_sets(items: DataFrame, min_count: int) -> DataFrame:
     basket_count = baskets.count()
     if basket_count < min_count:
         return no_rows(items.sparkSession, "product_ids array<string>, basket_count bigint")
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Half a basket less, so that the share rounds up to exactly the count.
-    miner = FPGrowth(minSupport=(min_count - 0.5) / basket_count, numPartitions=tasks)
+    # Half a basket less, so that the share is raised to exactly the count.
+    miner = FPGrowth(minSupport=(min_count - 0.5) / basket_count, numPartitions=task_count(items.sparkSession))
     sets = miner.fit(baskets).freqItemsets.where("size(items) > 1")
     return sets.selectExpr("sort_array(items) AS product_ids", "freq AS basket_count")
 
@@ -44,7 +45,7 @@ def _frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
     in ``min_count - g`` of the others, and joins then add what the long ones hold.
     """
     sizes = items.groupBy("order_id").count().where(F.col("count") > LONG_BASKET)
-    longest = materialize(sizes.orderBy(F.desc("count"), "order_id").limit(min_count // 2))
+    longest = materialize(sizes.orderBy(F.desc("count"), "order_id").limit(min(min_count // 2, MAX_BASKETS_ASIDE)))
     aside = longest.count()
     if not aside:
         return _grow_sets(items, min_count)

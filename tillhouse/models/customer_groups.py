@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import AS_OF, SEED
 from tillhouse.functions.measures import EXACT_MONEY
 from tillhouse.parallel import map_in_parallel
-from tillhouse.reports.view import view_rows
+from tillhouse.reports.view import order_totals
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import read_tables
 
@@ -32,7 +32,7 @@ def _with_scaled_features(customers: DataFrame) -> DataFrame:
 def cluster_customers(spark: SparkSession, source: str, k: int = 5, as_of: date = AS_OF, seed: int = SEED) -> DataFrame:
     """Put each buying customer into one of ``k`` groups by recency, number of orders and spending."""
     customers = materialize(
-        view_rows(read_tables(spark, source))
+        order_totals(read_tables(spark, source))
         .where("order_date IS NOT NULL")
         .groupBy("customer_id")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import TRAINING_END
 from tillhouse.functions.measures import days_to_ship
 from tillhouse.models.additive import fit_linear_score
-from tillhouse.operators.joins import missing_from, skew_join
+from tillhouse.operators.joins import missing_from, repeated_values, skew_join
 from tillhouse.reports.view import join_upwards
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables, read_tables
@@ -20,7 +20,7 @@ _FEATURES = ["ship_mode", "region", "weekday"]
 def _order_features(tables: Tables) -> DataFrame:
     """Dated orders whose id is stored once. An unknown mode or region is a level of its own."""
     orders = tables["order"]
-    repeated = materialize(orders.groupBy("order_id").count().where("count > 1"))
+    repeated = repeated_values(orders, "order_id")
     single = missing_from(orders.dropna(subset="order_date"), repeated, ["order_id"]).withColumn("days", days_to_ship())
     homes = join_upwards(tables["customer"], tables, ("city", "state"))
     regions = materialize(homes.groupBy("customer_id").agg(F.min("region_id").alias("region_id")))

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import materialize
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
@@ -42,6 +44,11 @@ def shared_keys(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFr
     return table.select(*on).distinct().join(batch.select(*on).distinct(), list(on), "left_semi")
 
 
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The values that several rows hold, materialized so that a join can see how few they are."""
+    return materialize(rows.groupBy(column).count().where("count > 1").select(column))
+
+
 def flag_found(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """All rows, with a column that tells whether their key occurs in ``other``."""
     keys = other.select(*on).distinct().withColumn(flag, F.lit(True))

@@ -4,13 +4,14 @@ Rows are sorted into ranges and numbered within each. A range then adds the size
 ranges, so only one figure per range ever leaves the executors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.parallel import task_count
+from tillhouse.sources.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -18,27 +19,32 @@ Order = Sequence[Column | str]
 _PLACE_MASK = 2**33 - 1
 
 
-def sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def sort_into_ranges(rows: DataFrame, order: Order, ranges: int | None = None) -> DataFrame:
     """Sort like ``orderBy``, but let a large group of ties spread over many partitions.
 
     Ties are cut by the partition that they come from, which a repeated task reproduces exactly.
+    Without a number of ``ranges``, Spark chooses one from the size of the rows.
     """
+    count = [ranges] if ranges else []
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*count, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )
 
 
-def _placed_in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def _place() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+
+
+def _placed_in_ranges(rows: DataFrame, order: Order, ranges: int | None = None) -> DataFrame:
     """Add each row's ``_range`` and its ``_place`` in it, from 0.
 
     Range bounds come from a sample, so they are pinned by a checkpoint before anything is counted.
     """
-    ranges = sort_into_ranges(rows, order)
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_place": place}))
+    ordered = sort_into_ranges(rows, order, ranges)
+    return checkpoint(ordered.withColumns({"_range": F.spark_partition_id(), "_place": _place()}))
 
 
 def _totals_of_earlier_ranges(ranges: DataFrame, *totals: Column) -> list[Column]:
@@ -72,3 +78,25 @@ def rank_with_running_total(rows: DataFrame, order: Order, value: str, rank: str
         (earlier_rows + F.col("_place") + 1).alias(rank),
         (earlier_sum + F.coalesce(F.sum(value).over(so_far), F.lit(0))).alias(total),
     )
+
+
+def number_expansion(
+    rows: DataFrame, order: Order, expand: Callable[[DataFrame], DataFrame], group: str, name: str
+) -> DataFrame:
+    """Expand each row into many, and number those from 1 by ``group`` and then by the rows' order.
+
+    ``expand`` adds ``group``, an int with few values that it gives no row twice, and must not shuffle.
+    Only the original rows are shuffled: each task sorts and numbers its own results, and a count per
+    range and group tells it where they belong.
+    """
+    expanded = expand(_placed_in_ranges(rows, order, task_count(rows.sparkSession)))
+    expanded = expanded.withColumnRenamed("_range", "_part")
+    cell = [group, "_part"]
+    sizes = rank_with_running_total(materialize(expanded.groupBy(cell).count()), cell, "count", "_rank", "_end")
+    end_in_range = F.sum("count").over(Window.partitionBy("_part").orderBy(group))
+    shifts = materialize(sizes.select(*cell, (F.col("_end") - end_in_range).alias("_shift")))
+    # On a single integer, Spark sorts by radix instead of comparing rows.
+    sort_key = F.col(group).cast("bigint") * (_PLACE_MASK + 1) + F.col("_place")
+    placed = expanded.sortWithinPartitions(sort_key).withColumn("_place", _place())
+    numbered = placed.join(shifts, cell).withColumn(name, F.expr("_shift + _place + 1"))
+    return numbered.drop("_part", "_place", "_shift")

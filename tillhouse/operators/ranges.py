@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.parallel import task_count
+
 BLOCK_ROWS = 10_000
 
 
@@ -16,7 +18,7 @@ def explode_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     later_blocks = (
         counted.where(F.col("_count") > BLOCK_ROWS)
         .withColumn("_start", F.expr(f"explode(sequence({BLOCK_ROWS}L, _count - 1, {BLOCK_ROWS}L))"))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_start")
+        .repartition(task_count(rows.sparkSession), "_start")
     )
     blocks = counted.withColumn("_start", F.lit(0).cast("bigint")).unionByName(later_blocks)
     numbers = F.expr(f"explode(sequence(_start, least(_start + {BLOCK_ROWS}, _count) - 1))")

@@ -14,6 +14,11 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where few bytes make much work, which Spark cannot see by itself."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply ``action`` to every item, each in a thread with the caller's job group and tags."""
     items = list(items)

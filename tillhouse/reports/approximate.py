@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import SEED
 from tillhouse.functions.draws import chance
-from tillhouse.functions.measures import EXACT_MONEY, line_margin_percent, to_cents
+from tillhouse.functions.measures import EXACT_MONEY, from_thousandths, line_margin_thousandths
 from tillhouse.functions.text import is_filled
-from tillhouse.operators.joins import flag_found
+from tillhouse.operators.joins import flag_found, repeated_values
 from tillhouse.operators.sampling import pick_distinct, sample_bernoulli
 from tillhouse.parallel import in_parallel
 from tillhouse.reports.view import orders_with_customers, view_rows
 from tillhouse.schema import LINES
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import read_tables
 
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent.
@@ -53,19 +52,15 @@ def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:
 def approx_margin_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the 5th, 50th and 95th percentile of line margins in each sub-category."""
     names = ["category_name", "sub_category_name"]
-    # The sketch works on doubles, which hold whole hundredths of a percent exactly.
-    hundredths = (line_margin_percent() * 100).cast("bigint")
-    quantiles = F.percentile_approx(hundredths, list(MARGIN_QUANTILES.values()), QUANTILE_ACCURACY)
+    # The sketch holds whole numbers exactly, and rounding afterwards keeps their order.
+    quantiles = F.percentile_approx(line_margin_thousandths(), list(MARGIN_QUANTILES.values()), QUANTILE_ACCURACY)
     spread = (
         view_rows(read_tables(spark, source))
         .where("profit IS NOT NULL")
         .groupBy(names)
         .agg(F.count("*").alias("line_count"), quantiles.alias("quantiles"))
     )
-    margins = [
-        to_cents(F.expr(f"quantiles[{index}] * 0.01")).alias(name)
-        for index, name in enumerate(MARGIN_QUANTILES)
-    ]
+    margins = [from_thousandths(F.col("quantiles")[index]).alias(name) for index, name in enumerate(MARGIN_QUANTILES)]
     return spread.select(*names, "line_count", *margins)
 
 
@@ -84,10 +79,6 @@ def approx_hot_feed_products(spark: SparkSession, source: str, share: float = 0.
     )
 
 
-def _repeated_ids(rows: DataFrame, key: str) -> DataFrame:
-    return materialize(rows.groupBy(key).count().where("count > 1").select(key))
-
-
 def estimate_region_sales(spark: SparkSession, source: str, one_in: int = 5, seed: int = SEED) -> DataFrame:
     """Estimate each region's sales from a random sample of view rows, with a standard error.
 
@@ -97,33 +88,34 @@ def estimate_region_sales(spark: SparkSession, source: str, one_in: int = 5, see
     tables = read_tables(spark, source)
     products, orders = in_parallel(
         spark,
-        lambda: _repeated_ids(tables["product"], "product_id"),
-        lambda: _repeated_ids(orders_with_customers(tables), "order_id"),
+        lambda: repeated_values(tables["product"], "product_id"),
+        lambda: repeated_values(orders_with_customers(tables), "order_id"),
     )
     lines = flag_found(tables[LINES.name], products, ["product_id"], "product_repeats")
     lines = flag_found(lines, orders, ["order_id"], "order_repeats")
     is_multiplied = F.col("product_repeats") | F.col("order_repeats")
     lines = lines.where(is_multiplied | chance(1 / one_in, seed, "line", LINES.key))
 
+    # Sampled lines form one group per region. The view rows of a multiplied line form their own.
+    line = F.when(is_multiplied, F.col(LINES.key)).alias("line")
     groups = (
         view_rows(ChainMap({LINES.name: lines}, tables))
-        .groupBy("region_name", F.when(is_multiplied, F.col(LINES.key)).alias("multiplied_line"))
-        .agg(F.count("*").alias("rows"), F.sum("sales").alias("sales"), F.sum(F.pow("sales", 2)).alias("squares"))
-    )
-    drawn_copies = F.filter(
-        F.sequence(F.lit(1), "rows"), lambda n: chance(1 / one_in, seed, "copy", "multiplied_line", "region_name", n)
+        .groupBy("region_name", line, F.when(is_multiplied, F.col("sales")).alias("amount"))
+        .agg(F.count("*").alias("rows"), F.sum("sales").alias("sales"), F.expr("sum(sales * sales) AS squares"))
     )
-    kept = groups.withColumn("kept", F.when(F.isnull("multiplied_line"), F.col("rows")).otherwise(F.size(drawn_copies)))
-    sums = kept.groupBy("region_name").agg(
-        F.sum("kept").alias("rows"),
-        *(F.expr(f"sum(if(kept = rows, {total}, {total} / rows * kept)) AS {total}") for total in ("sales", "squares")),
+    copies = F.sequence(F.lit(1), F.when(F.isnotnull("line"), F.col("rows")))
+    drawn = F.array_size(F.filter(copies, lambda n: chance(1 / one_in, seed, "copy", "line", "region_name", n)))
+    sums = groups.withColumn("drawn", drawn).groupBy("region_name").agg(
+        F.expr("sum(coalesce(drawn, rows)) AS rows"),
+        F.expr("sum(coalesce(drawn * amount, sales)) AS sales"),
+        F.expr("sum(coalesce(drawn * amount * amount, squares)) AS squares"),
     )
     regions = tables["region"].select("region_name").distinct()
     return regions.join(sums, "region_name", "left").select(
         "region_name",
         F.zeroifnull("rows").alias("sampled_rows"),
         (F.zeroifnull("sales") * one_in).cast(EXACT_MONEY).alias("estimated_sales"),
-        F.sqrt(F.zeroifnull("squares") * one_in * (one_in - 1)).alias("standard_error"),
+        F.sqrt(F.zeroifnull("squares").cast("double") * one_in * (one_in - 1)).alias("standard_error"),
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import AS_OF
 from tillhouse.functions.measures import percent, to_cents
-from tillhouse.reports.view import view_rows
+from tillhouse.operators.joins import flag_found, repeated_values
+from tillhouse.reports.view import order_totals, orders_with_customers, view_rows
 from tillhouse.sources.warehouse import read_tables
 
 PLACE = ["country_name", "state_name", "city_name"]
@@ -44,20 +45,21 @@ def customer_value(spark: SparkSession, source: str, as_of: date = AS_OF) -> Dat
 def geography_drilldown(spark: SparkSession, source: str) -> DataFrame:
     """Drill sales down from country to state to city, with each place's share of its parent.
 
-    A repeated id can put one order or customer in several places, so distinct counts are taken at
-    every depth rather than added up. Lines are first summed per order, which leaves fewer rows to
-    copy for each depth and count.
+    A repeated id can put one order or customer in several places, so those are counted distinctly at
+    every depth. All other orders are simply added up, and their ids go no further than the join.
     """
-    orders = (
-        view_rows(read_tables(spark, source))
-        .groupBy(*PLACE, "customer_id", "order_id")
-        .agg(F.sum("sales").alias("sales"))
+    tables = read_tables(spark, source)
+    repeated = repeated_values(orders_with_customers(tables), "order_id")
+    customers = (
+        flag_found(order_totals(tables), repeated, ["order_id"], "repeats")
+        .groupBy(*PLACE, "customer_id", F.expr("if(repeats, order_id, NULL) AS repeated_order"))
+        .agg(F.count_if(~F.col("repeats")).alias("single_orders"), F.sum("sales").alias("sales"))
     )
     depths = [PLACE[:1], PLACE[:2], PLACE]
-    places = orders.groupingSets(depths, *PLACE).agg(
+    places = customers.groupingSets(depths, *PLACE).agg(
         (3 - F.grouping("state_name") - F.grouping("city_name")).cast("int").alias("depth"),
         F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("order_id").alias("order_count"),
+        (F.sum("single_orders") + F.count_distinct("repeated_order")).alias("order_count"),
         F.sum("sales").cast("decimal(22,4)").alias("sales"),
     )
     siblings = Window.partitionBy(

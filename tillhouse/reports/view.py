@@ -65,6 +65,16 @@ def view_rows(tables: Tables) -> DataFrame:
     return join_upwards(lines, tables, ABOVE_PRODUCT + ABOVE_ORDER)
 
 
+def order_totals(tables: Tables) -> DataFrame:
+    """The view summed to one row per order path, for reports that need nothing of a product.
+
+    Lines are summed before they are shuffled to their order, so even a huge order is one row by then.
+    """
+    lines = join_upwards(skew_join(sold_lines(tables), tables["product"], ["product_id"]), tables, ABOVE_PRODUCT)
+    totals = lines.groupBy("order_id").agg(F.sum("sales").alias("sales"))
+    return join_upwards(skew_join(totals, orders_with_customers(tables), ["order_id"]), tables, ABOVE_ORDER)
+
+
 def view_of_lines(tables: Tables, lines: DataFrame) -> DataFrame:
     """The view rows of a few lines. Only their own orders are joined with customers."""
     orders = found_in(tables["order"], lines, ["order_id"])

@@ -9,6 +9,8 @@ SETTINGS = {
     # Adaptive execution sizes shuffles, picks broadcasts by measured size and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets one pass write accepted and rejected rows to their files without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs over twelve tables compile more classes than the default cache of 100 holds.

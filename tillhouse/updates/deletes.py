@@ -51,5 +51,5 @@ def restrict_delete(
     """
     request = F.when(F.expr(where), F.col(by))
     report = delete_unless_needed(Warehouse(spark, target, source), table, request)
-    blockers = "blocking_orders" if table in ("customer", "ship_mode") else "blocking_rows"
+    blockers = "blocking_orders" if TABLES["order"] in TABLES[table].children else "blocking_rows"
     return report.withColumnsRenamed({"request": by, "blocking_rows": blockers})

@@ -11,15 +11,21 @@ from tillhouse.functions.rules import first_broken_rule
 from tillhouse.operators.joins import found_in
 from tillhouse.schema import TABLES, Table
 from tillhouse.sources.inputs import literal_rows
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import ConcurrentCommitError, Tables, Warehouse
 from tillhouse.updates.requests import ARGUMENTS, parse_requests, with_outcome
 
 log = logging.getLogger(__name__)
 
+# A patch saves rewriting a table, but every reader pays for it with a join.
+PATCH_SHARE = 0.0001
+
 
 def _key_fault(tables: Tables, table: Table, changed: DataFrame, column: str) -> str | None:
     """The first rule between rows that the matched rows break through ``column``; else None."""
-    matched = changed.where("is_match")
+    if column not in (table.key, *table.unique, *(parent.key for parent in table.parents)):
+        return None
+    matched = materialize(changed.where("is_match"))
     for parent in table.parents:
         if column == parent.key and found_in(tables[parent.name], matched, [column]).isEmpty():
             return "foreign_key"
@@ -35,6 +41,16 @@ def _key_fault(tables: Tables, table: Table, changed: DataFrame, column: str) ->
     return None
 
 
+def _commit(warehouse: Warehouse, table: Table, changed: DataFrame, column: str, matched_rows: int) -> None:
+    """Write a tiny change as a patch, which holds all rows of the touched keys, else the whole table."""
+    rows = changed.select(table.columns)
+    if column != table.key and matched_rows <= PATCH_SHARE * rows.count():
+        touched = materialize(changed.where("is_match").select(table.key))
+        warehouse.commit(patch={table.name: found_in(rows, touched, [table.key])})
+    else:
+        warehouse.commit(replace={table.name: rows})
+
+
 def _attempt(warehouse: Warehouse, request: DataFrame) -> tuple[int, str | None]:
     """Commit a parsed request unless it breaks a rule. Returns its matched rows and that rule."""
     call = request.collect()[0]
@@ -49,7 +65,7 @@ def _attempt(warehouse: Warehouse, request: DataFrame) -> tuple[int, str | None]
     if matched_rows:
         fault = fault or _key_fault(warehouse, table, changed, column)
         if not fault:
-            warehouse.commit(replace={table.name: changed.select(table.columns)})
+            _commit(warehouse, table, changed, column, matched_rows)
     return matched_rows, fault
 
 
