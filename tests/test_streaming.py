@@ -8,10 +8,12 @@ from pyspark.errors import StreamingQueryException
 from tests.support.compare import bag, connect, sql
 from tests.support.shops import HOSE, add_file, at, awkward_shop, write_source
 from tillhouse.crosscheck import sql_for
+from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.feed import stream_feed_import, stream_new_products
 from tillhouse.streaming.lines import stream_orphan_lines, stream_sales_dashboard, stream_upsert_lines
 from tillhouse.streaming.products import stream_product_updates
+from tillhouse.streaming.runner import run_stream
 from tillhouse.updates.lines import upsert_order_lines
 
 
@@ -110,3 +112,23 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, target):
     assert stream_feed_import(spark, str(tmp_path), target).isEmpty()
     add_file(tmp_path, "sales_feed", [("North", HOSE, "Garden", "Hoses", "Hose", "2", 1, "0", 1, at(0))])
     assert stream_feed_import(spark, str(tmp_path), target).collect() == [(at(0).date(), 1, 0, 2)]
+
+
+def test_a_batch_is_staged_again_when_another_job_commits_first(spark, make_source, target):
+    source, attempts = make_source(), []
+
+    def copy_feed(warehouse, batch):
+        if not attempts:
+            warehouse.latest().commit(marks={"other_job": True})
+        attempts.append(warehouse.stage(append={"copy": batch}))
+
+    stored = run_stream("copy", stream_input(spark, source, "sales_feed"), Warehouse(spark, target), copy_feed)
+    assert (len(attempts), stored["copy"].count(), stored.marks["other_job"]) == (2, 5, True)
+
+
+def test_a_stream_starts_from_its_first_file_once_the_warehouse_is_built_anew(spark, make_source, target):
+    source = make_source()
+    summary = stream_feed_import(spark, source, target).collect()
+    Warehouse(spark, target).start_over().commit()
+    assert "staged_feed" not in Warehouse(spark, target)
+    assert stream_feed_import(spark, source, target).collect() == summary

@@ -42,6 +42,15 @@ def test_five_sales_become_a_whole_warehouse_and_a_strict_failure_keeps_it(spark
     assert warehouse.latest().version == warehouse.version
 
 
+def test_extending_a_warehouse_continues_its_keys(spark, make_source, target):
+    source = make_source()
+    Warehouse(spark, target, source).commit()
+    load_warehouse(spark, source, target, max_customers=1, max_orders=1, extend=True)
+    stored = Warehouse(spark, target)
+    assert sorted(row.order_id for row in stored["order"].collect()) == [f"ORD-00000{n}" for n in (1, 2, 3)]
+    assert [stored[name].count() for name in ("region", "customer", "product", "order_product")] == [3, 4, 5, 6]
+
+
 def test_a_direct_load_keeps_every_usable_sale_and_repeats_exactly(spark, source, target):
     lines = load_warehouse_direct(spark, source, target).collect()
 

@@ -57,6 +57,6 @@ def create_warehouse(spark: SparkSession, source: str, target: str | None = None
     Every row is kept, faulty or not. Running again replaces the tables.
     """
     copies = read_tables(spark, source)
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target).start_over()
     warehouse.commit(replace={name: copies[name] for name in TABLES})
     return profile_columns(spark, warehouse)

@@ -41,12 +41,6 @@ ORDER_AGE = 365
 SHIPMENT_AGE = 180
 
 
-def _empty_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
-    warehouse = Warehouse(spark, target)
-    warehouse.clear(TABLES)
-    return warehouse
-
-
 def _quarantine_records(warehouse: Warehouse, feed: DataFrame, *rules: Rule) -> None:
     """Stage the records that break a rule, and report how many of all records were valid."""
     rejected = warehouse.stage(replace={"rejected_feed": rejected_records(feed, *rules)})["rejected_feed"]
@@ -84,14 +78,18 @@ def load_warehouse(
     ordering_customers: int | None = 5,
     max_orders: int | None = 50,
     strict: bool = False,
+    extend: bool = False,
 ) -> DataFrame:
     """Normalise the feed into twelve tables, with generated customers, orders and lines.
 
     The limits size only the generated rows, and None lifts one. Rows that break a rule are stored
     as ``rejected_feed`` and ``rejected_lines``; in ``strict`` mode they abort the load instead.
-    Returns the rows made and stored for each table.
+    With ``extend``, the tables in ``target`` are kept and all keys continue from theirs. Returns the
+    rows made and stored for each table.
     """
-    warehouse = _empty_warehouse(spark, target)
+    warehouse = Warehouse(spark, target)
+    if not extend:
+        warehouse.start_over()
     draft = Draft(warehouse)
     feed = read_input(spark, source, "sales_feed")
 
@@ -112,15 +110,16 @@ def load_warehouse(
             lambda: dimensions.add_products(draft, names),
             lambda: _quarantine_records(warehouse, feed, *STAGING_RULES, PRODUCT_ID_FORMAT),
         )
-        warehouse.stage(append=draft.additions())
+        orders = warehouse.stage(append=draft.additions())["order"]
+
+        lines = filler.filler_lines(warehouse, orders, seed)
+        lines = overlay_first_order(lines, orders, warehouse["product"], staged_records(feed))
+        parts = filler.split_faulty_lines(warehouse, lines)
+        warehouse.stage(append={LINES.name: parts.pop(LINES.name)}, replace=parts)
 
-    orders = warehouse["order"]
-    lines = filler.filler_lines(warehouse, orders, seed)
-    lines = overlay_first_order(lines, orders, warehouse["product"], staged_records(feed))
-    warehouse.stage(replace=filler.split_faulty_lines(warehouse, lines))
-    if strict:
-        _abort_on_quarantined_rows(warehouse)
-    in_parallel(spark, lambda: audit(warehouse), lambda: require_valid(warehouse))
+        if strict:
+            _abort_on_quarantined_rows(warehouse)
+        in_parallel(spark, lambda: audit(warehouse), lambda: require_valid(warehouse))
     warehouse.commit()
     return _table_sizes(warehouse)
 
@@ -157,7 +156,7 @@ def load_warehouse_direct(
     Records that cannot become a line are stored as ``rejected_feed``. Returns every line with the
     columns of its order.
     """
-    warehouse = _empty_warehouse(spark, target)
+    warehouse = Warehouse(spark, target).start_over()
     draft = Draft(warehouse)
     feed = read_input(spark, source, "sales_feed")
     rules = STAGING_RULES + LINE_RULES
@@ -176,7 +175,6 @@ def load_warehouse_direct(
         sales = with_profit_margin(_as_orders(numbered, draft["customer"].count(), as_of, seed))
         draft.added["order"] = draft.added[LINES.name] = sales
         warehouse.stage(append=draft.additions())
-
-    require_valid(warehouse)
+        require_valid(warehouse)
     warehouse.commit()
     return sales.select(*LINES.columns[1:], *TABLES["order"].columns[1:])

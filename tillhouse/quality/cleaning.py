@@ -90,7 +90,7 @@ def publish_clean_warehouse(spark: SparkSession, source: str, target: str | None
     remaining row. Returns the count of each fate by table.
     """
     dirty = read_tables(spark, source)
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target).start_over()
     for generation in _generations():
         tables = ChainMap({table.name: dirty[table.name] for table in generation}, warehouse)
         faults = repeated_keys(tables, generation)

@@ -61,7 +61,7 @@ def publish_if_valid(spark: SparkSession, source: str, target: str | None = None
     stored apart, under ``<target>/gate``, and a failure leaves the warehouse at its version.
     """
     candidate = read_tables(spark, source)
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target).start_over()
     reports = Warehouse(spark, f"{warehouse.folder}/gate")
     report = reports.commit(replace={"violations": count_violations(candidate)})["violations"]
     if report.isEmpty():

@@ -29,6 +29,9 @@ from tillhouse.sources.scratch import new_output_folder
 
 log = logging.getLogger(__name__)
 
+# The mark that holds the version at which the warehouse was last built anew.
+FRESH_START = "fresh_start"
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -158,6 +161,11 @@ class Warehouse(Mapping[str, DataFrame]):
         log.info("Published version %d of %s", self.version, self.folder)
         return written
 
+    def start_over(self) -> "Warehouse":
+        """Stage an empty warehouse, which also forgets what earlier jobs have taken. Returns it."""
+        self._source, self._tables, self.marks = None, {}, {FRESH_START: self.version + 1}
+        return self
+
     def clear(self, names: Iterable[str]) -> None:
         """Stage the removal of all rows from declared tables. No file is deleted."""
         self._tables |= {name: {"ddl": TABLES[name].ddl, "layers": []} for name in names}

@@ -6,12 +6,14 @@ by any batch job.
 """
 
 from collections.abc import Callable
+from contextlib import suppress
+from math import inf
 
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.inputs import no_rows
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import FRESH_START, ConcurrentCommitError, Warehouse
 
 StageBatch = Callable[[Warehouse, DataFrame], None]
 
@@ -28,13 +30,14 @@ def run_stream(
     mark = f"{name}_batch"
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        current = warehouse.latest()
-        if mark not in current.marks or batch_no > current.marks[mark]:
-            with scratch_scope(current.spark):
+        # If another job commits first, the batch is staged again on top of that job's version.
+        while batch_no > (current := warehouse.latest()).marks.get(mark, -inf):
+            with scratch_scope(current.spark), suppress(ConcurrentCommitError):
                 stage_batch(current, batch)
                 current.commit(marks={mark: batch_no})
 
-    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{warehouse.folder}/streams/{name}")
+    progress = f"{warehouse.folder}/streams/{name}-{warehouse.marks.get(FRESH_START, 0)}"
+    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", progress)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.start().awaitTermination()
     # If no file has come yet, an empty batch before the first creates the job's tables.
