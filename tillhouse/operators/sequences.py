@@ -35,11 +35,11 @@ class Sequences:
         ``rows`` is read more than once, so it should be cheap to compute.
         """
         chunk_rows = chunk_rows or WINDOW_CHUNK_ROWS
-        sizes = rows.groupBy(*key).count()
-        long_keys = materialize(sizes.where(F.col("count") > chunk_rows))
+        long_keys = rows.groupBy(*key).count().where(F.col("count") > chunk_rows)
         has_cuts = not long_keys.isEmpty()
         chunked = rows.withColumn("chunk", F.lit(0).cast("bigint"))
         if has_cuts:
+            long_keys = materialize(long_keys)
             placed = number_rows(found_in(rows, long_keys, key), [*key, *order], "chunk", start=chunk_rows)
             cut = placed.withColumn("chunk", F.expr(f"chunk div {chunk_rows}"))
             chunked = missing_from(chunked, long_keys, key).unionByName(cut)

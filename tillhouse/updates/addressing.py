@@ -1,7 +1,7 @@
 """Finding the rows that requests address, in all tables at once.
 
-Rows of different tables share one shape here: their ``cells`` as a map from column name to text. The
-number of joins then does not depend on how many tables and columns a log names.
+An *address* is a table, a key column and a value. Rows of different tables share one form here, their
+``cells`` as a map from column name to text, so that later steps treat all tables in the same joins.
 """
 
 from dataclasses import dataclass

@@ -1,9 +1,10 @@
 """Replaying a whole update log with exactly the result of running its requests one by one.
 
-A request depends on earlier ones in three ways: they decide which rows it matches, what the other
-column of a two-column rule or key holds, and which key values exist. Rather than run requests in
-turn, each pass checks all of them at once, every one against the history that the previous pass
-found for the steps before it.
+A request's *step* is its place in time order. It depends on earlier steps in three ways: they decide
+which rows it matches (``replay_rows``), what the other column of a two-column rule or key holds
+(``guarded_writes``), and which key values exist (``replay_keys``). Rather than run requests in turn,
+each pass checks all of them at once, every one against the history that the previous pass found for
+the steps before it.
 
 The earliest wrong step always sees a right history, so the passes end, and they end only at the
 sequential result. Their number follows the longest chain of requests that change each other's
@@ -13,22 +14,29 @@ Only requests that set a column which some check reads take part in the passes.
 counted, and their last value per row found, without ever pairing them with their rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import with_profit_margin
 from tillhouse.operators.guarded_writes import fold_guarded_writes
 from tillhouse.operators.joins import missing_from, skew_join
-from tillhouse.operators.merge import largest_per_key
 from tillhouse.operators.numbering import number_rows
-from tillhouse.operators.sequences import Sequences
 from tillhouse.parallel import in_parallel
-from tillhouse.schema import MARGIN_OVERFLOW, MONEY, TABLES, Table
+from tillhouse.schema import TABLES
 from tillhouse.sources.inputs import literal_rows, no_rows, read_input
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Tables, Warehouse
-from tillhouse.updates.addressing import ADDRESS, IS_RUNNABLE, SHAPE, ColumnsInUse, addressed_rows
+from tillhouse.updates.addressing import ADDRESS, IS_RUNNABLE, SHAPE, ColumnsInUse
 from tillhouse.updates.replay_keys import KeyChecker, keys_involved
+from tillhouse.updates.replay_rows import (
+    END_OF_LOG,
+    changed_rows,
+    last_unread_writes,
+    live_rows,
+    matched_counts,
+    stored_tenures,
+    tenures_after,
+    updated_table,
+)
 from tillhouse.updates.requests import (
     LOG_ORDER,
     add_fault,
@@ -40,9 +48,6 @@ from tillhouse.updates.requests import (
 )
 
 LEDGER = "replay_statuses"
-_END_OF_LOG = 2**63 - 1
-_ROW = ["table_name", "row_id", "copies"]
-_WRITE = ["row_id", "column_to_update", "step", "value"]
 
 
 def _describe_shapes(spark: SparkSession, in_use: ColumnsInUse) -> DataFrame:
@@ -79,50 +84,12 @@ def _conflict() -> str:
     return f"CASE first_column {' '.join(cases)} END"
 
 
-def _live_rows(tables: Tables, runnable: DataFrame, in_use: ColumnsInUse) -> DataFrame:
-    """The only rows that can change: a row is first matched by a value that it has stored.
-
-    Equal rows always change together, so they are one row with a number of ``copies``.
-    """
-    return (
-        addressed_rows(tables, runnable, in_use)
-        .groupBy("table_name", "cells", "primary_key_column")
-        .count()
-        .groupBy("table_name", "cells")
-        .agg(F.max("count").alias("copies"))
-        .withColumn("row_id", F.monotonically_increasing_id())
-    )
-
-
-def _arrivals(cells: DataFrame, in_use: ColumnsInUse) -> DataFrame:
-    """Of the cells that rows take on, those that put a row at an address which requests can name."""
-    cells = cells.toDF(*_ROW, "since", "primary_key_column", "key")
-    columns = [f"{table.name}.{column}" for table, column in in_use.keys]
-    return cells.where(F.concat_ws(".", "table_name", "primary_key_column").isin(columns))
-
-
-def _written_cells(writes: DataFrame) -> DataFrame:
-    """The cells that writes set, and the margins that follow from them."""
-    sales, profit = MARGIN_OVERFLOW.columns
-    measures = writes.where(F.col("pair_rule") == MARGIN_OVERFLOW.name).withColumns(
-        {sales: F.col("after.first").cast(MONEY), profit: F.col("after.second").cast(MONEY)}
-    )
-    margins = with_profit_margin(measures).selectExpr(*_ROW, "step", "'profit_margin'", "string(profit_margin)")
-    return writes.select(*_ROW, "step", "column_to_update", "value").union(margins)
-
-
-def _tenures(arrivals: DataFrame) -> DataFrame:
-    """The steps, after ``since`` and up to ``until``, at which a row is found at an address."""
-    spans = Sequences.of(arrivals, ["row_id", "primary_key_column"], ["since"]).with_next("until", F.col("since"))
-    return spans.rows.fillna({"until": _END_OF_LOG}).where("key IS NOT NULL").drop("chunk")
-
-
 def _without_doomed(requests: DataFrame, tenures: DataFrame) -> DataFrame:
     """Leave out the requests that need a single row where several stay throughout the log.
 
     They change nothing, and pairing them with every row of a hot address would only confirm it.
     """
-    lasting = tenures.where(f"since = 0 AND until = {_END_OF_LOG}")
+    lasting = tenures.where(f"since = 0 AND until = {END_OF_LOG}")
     crowded = lasting.groupBy(ADDRESS).agg(F.expr("sum(copies) > 1 AS needs_one_row")).where("needs_one_row")
     flagged = requests.withColumn("needs_one_row", F.isnotnull("one_row_rule"))
     return skew_join(flagged, crowded, crowded.columns, "left_anti")
@@ -171,8 +138,7 @@ def _settle(
     spark = live.sparkSession
     checker = KeyChecker(spark, tables, in_use.targets)
     findings = no_rows(spark, "step bigint, fault string, vetoed boolean")
-    stored = materialize(_arrivals(live.selectExpr(*_ROW, "0L", "explode(cells)"), in_use))
-    tenures = stored.withColumn("until", F.lit(_END_OF_LOG)).where("key IS NOT NULL")
+    tenures = stored = materialize(stored_tenures(live, in_use))
     writes = last_matches = None
     while True:
         matches = materialize(_matches(requests, tenures, live, findings))
@@ -181,51 +147,10 @@ def _settle(
         attempts = materialize(fold_guarded_writes(matches, ["row_id", "first_column"], ["step"], _conflict()))
         findings = materialize(_findings(attempts, checker.faults(attempts)))
         writes = missing_from(attempts, findings.where("fault IS NOT NULL"), ["step"])
-        tenures = materialize(_tenures(stored.union(_arrivals(_written_cells(writes), in_use))))
+        tenures = materialize(tenures_after(stored, writes, in_use))
         last_matches = matches
 
 
-def _matched_counts(runnable: DataFrame, tenures: DataFrame) -> DataFrame:
-    """The number of rows at each request's address at its step, as a running sum."""
-    changes = tenures.selectExpr(*ADDRESS, "stack(2, since, copies, until, -copies) AS (step, change)", "false AS asks")
-    events = (
-        changes.union(runnable.selectExpr(*ADDRESS, "step", "0", "true"))
-        .groupBy(*ADDRESS, "step")
-        .agg(F.sum("change").alias("change"), F.max("asks").alias("asks"))
-    )
-    timeline = Sequences.of(materialize(events), ADDRESS, ["step"]).with_sum_so_far("matched_rows", F.col("change"))
-    return timeline.rows.where("asks").select("step", "matched_rows")
-
-
-def _last_unread_writes(requests: DataFrame, tenures: DataFrame) -> DataFrame:
-    """For each tenure and column, the last of the requests made at its address while it lasted."""
-    change = [*ADDRESS, "column_to_update"]
-    spans = skew_join(tenures, requests.select(change).distinct(), ADDRESS).withColumnRenamed("until", "step")
-    events = requests.select(*change, "step", F.struct("step", "value").alias("write")).unionByName(
-        spans.select(*change, "step").distinct(), allowMissingColumns=True
-    )
-    timeline = Sequences.of(materialize(events), change, ["step"]).with_previous("last", F.col("write"))
-    ends = timeline.rows.where("write IS NULL").select(*change, "step", "last")
-    found = skew_join(spans, ends, [*change, "step"]).where("last.step > since")
-    return found.select("row_id", "column_to_update", "last.*")
-
-
-def _updated_table(table: Table, rows: DataFrame, changed_rows: DataFrame) -> DataFrame:
-    """Put the final cells into a table. As ids may repeat, a row is recognised by all its values."""
-
-    def typed(cells: str, column: str) -> Column:
-        return F.col(cells)[column].cast(table.types[column])
-
-    columns = table.given_columns
-    changes = changed_rows.where(F.col("table_name") == table.name).select(
-        F.struct([typed("cells", column).alias(column) for column in columns]).alias("stored"), "written"
-    )
-    joined = skew_join(rows.withColumn("stored", F.struct(columns)), changes, ["stored"], "left")
-    return joined.select(
-        [F.when(F.map_contains_key("written", c), typed("written", c)).otherwise(F.col(c)).alias(c) for c in columns]
-    )
-
-
 def replay(tables: Tables, log: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Replay a log in time order. Returns the tables that it targets, and a status per request."""
     spark = log.sparkSession
@@ -235,19 +160,17 @@ def replay(tables: Tables, log: DataFrame) -> tuple[dict[str, DataFrame], DataFr
     requests = materialize(skew_join(requests, _describe_shapes(spark, in_use), SHAPE, "left"))
     runnable = requests.where(IS_RUNNABLE)
     hopeful = runnable.where("rule_fault IS NULL")
-    live = materialize(_live_rows(tables, runnable, in_use))
+    live = materialize(live_rows(tables, runnable, in_use))
 
     findings, writes, tenures = _settle(tables, hopeful.where("is_read"), live, in_use)
     counts, unread_writes = in_parallel(
         spark,
-        lambda: _matched_counts(runnable, tenures),
-        lambda: _last_unread_writes(hopeful.where("NOT is_read"), tenures),
+        lambda: matched_counts(runnable, tenures),
+        lambda: last_unread_writes(hopeful.where("NOT is_read"), tenures),
     )
-    last_writes = largest_per_key(writes.select(_WRITE).unionByName(unread_writes), _WRITE[:2], ["step"])
-    written = F.map_from_entries(F.collect_list(F.struct("column_to_update", "value"))).alias("written")
-    changed_rows = materialize(last_writes.groupBy("row_id").agg(written).join(live, "row_id"))
+    changed = materialize(changed_rows(live, writes, unread_writes))
     targeted = dict.fromkeys(table for table, _ in in_use.targets)
-    updated = {table.name: _updated_table(table, tables[table.name], changed_rows) for table in targeted}
+    updated = {table.name: updated_table(table, tables[table.name], changed) for table in targeted}
 
     checked = requests.join(findings, "step", "left").join(counts, "step", "left")
     checked = add_fault(checked, F.expr("coalesce(if(matched_rows > 1, one_row_rule, NULL), fault)"))
