@@ -6,6 +6,7 @@ import pytest
 from tests.support.shops import awkward_shop, tidy_shop, write_source
 from tillhouse.session import get_spark
 
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 BUILT_SHOPS = {"awkward": awkward_shop, "empty": dict}
 
 
@@ -26,8 +27,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "3g",
-        # On a few rows, the optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
