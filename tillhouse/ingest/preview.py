@@ -60,7 +60,7 @@ def feed_name_variants(spark: SparkSession, source: str) -> DataFrame:
     A load compares names exactly, so each of these would become a member of its own.
     """
     columns = ", ".join(f"'{column}', {column}" for column in HIERARCHY)
-    spellings = (
+    spellings = materialize(
         read_staged(spark, source)
         .selectExpr(f"stack({len(HIERARCHY)}, {columns}) AS (column_name, spelling)")
         .groupBy("column_name", "spelling")
