@@ -153,7 +153,7 @@ class Warehouse(Mapping[str, DataFrame]):
         written = self.stage(**changes)
         state = {"source": self._source, "tables": self._tables, "marks": {**self.marks, **(marks or {})}}
         try:
-            files.create_text(self.spark, self._version_file(self.version + 1), json.dumps(state))
+            files.create_file(self.spark, self._version_file(self.version + 1), json.dumps(state).encode())
         except FileExistsError as error:
             self._tables = earlier_tables
             raise ConcurrentCommitError(f"{self.folder} has changed; run the job again") from error
