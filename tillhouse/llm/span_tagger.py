@@ -20,7 +20,7 @@ from tillhouse.llm.workers import map_chunks, whole_text
 from tillhouse.parallel import map_in_parallel
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (4, 5, 7)
 FORMS = 1 + len(STEM_LENGTHS)
 PASSAGE_TOKENS = 8
 
@@ -62,8 +62,9 @@ class Tokens:
         places = ranges(np.zeros_like(lengths), lengths).view(np.uint64)
         mixed = hash_tuples([places << np.uint64(32) | letters[letters > 0]], len(places))
         sums = np.append(np.uint64(0), np.cumsum(mixed))
-        stems = [np.where(lengths >= size, size, 0) for size in STEM_LENGTHS]
-        forms = np.array([(sums[first + n] - sums[first]) * np.uint64(2 * k + 1) for k, n in enumerate([lengths, *stems])])
+        sizes = [lengths, *(np.where(lengths >= size, size, 0) for size in STEM_LENGTHS)]
+        # An odd factor of its own keeps a stem apart from a whole word of the same letters.
+        forms = (sums[first + sizes] - sums[first]) * np.arange(1, 2 * FORMS, 2, dtype=np.uint64)[:, None]
         breaks = origins[1:] - 1
         at = np.searchsorted(starts, breaks)
         owners = np.repeat(np.arange(len(strings)), np.diff(at, prepend=0) + 1)

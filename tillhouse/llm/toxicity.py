@@ -2,7 +2,7 @@
 
 The field learns from labelled tokens. Where only whole documents are labelled, ``label_spans`` finds the tokens to
 blame: those of a toxic document whose spelling or stem is too frequent in toxic documents to be chance. A document's
-score is a logistic function of its expected number of toxic tokens, the sum of the marginals, and of its length.
+score is a logistic function of its number of toxic tokens, counted softly from the marginals, and of their density.
 """
 
 import math
@@ -23,6 +23,10 @@ REJECTION_SCORE = 0.3
 
 # Before any evidence, one form in a thousand is a cue, and 95% of the documents that hold a cue are toxic.
 _CUE_PRIOR, _CUE_PRECISION = 1e-3, 0.95
+_SURE_LOG_ODDS = 5.0
+# The marginal at which a token counts half. Under a plain sum, tiny marginals would add up in any long text, and the
+# texts that the tagger was trained on would look cleaner than new ones.
+_HALF_COUNT = 0.2
 
 
 @dataclass(frozen=True)
@@ -40,8 +44,8 @@ def _count_forms(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [forms.view(np.int64), np.bincount(codes), np.bincount(codes[toxic], minlength=len(forms))]
 
 
-def _cues(sample: DataFrame) -> np.ndarray:
-    """The forms that are more likely a cue of toxicity than independent of it."""
+def _cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The forms that are more likely a cue of toxicity than independent of it, and those of them that are sure."""
     size = F.length("text")
     toxic_text, all_text = sample.agg(F.sum(F.when(F.col("toxic"), size)), F.sum(size)).first()
     base_rate = ((toxic_text or 0) + 1) / ((all_text or 0) + 2)
@@ -51,35 +55,42 @@ def _cues(sample: DataFrame) -> np.ndarray:
         + math.log(_CUE_PRIOR)
     )
     counts = map_chunks(sample, _count_forms, "form bigint, documents bigint, toxic bigint")
-    cues = counts.groupBy("form").agg(log_odds.alias("log_odds")).where("form <> 0 AND log_odds > 0")
-    return cues.select("form").toArrow()["form"].to_numpy().view(np.uint64)
+    cues = counts.groupBy("form").agg(log_odds.alias("log_odds")).where("form <> 0 AND log_odds > 0").toArrow()
+    forms = cues["form"].to_numpy().view(np.uint64)
+    return forms, forms[cues["log_odds"].to_numpy() > _SURE_LOG_ODDS]
 
 
 def label_spans(sample: DataFrame) -> DataFrame:
-    """Add ``spans`` to a bounded sample of ``text`` and ``toxic``: the cues in toxic texts, and none elsewhere."""
+    """Add ``spans`` to a bounded sample of ``text`` and ``toxic``: the cues in toxic texts, and none elsewhere.
+
+    A sure cue explains its text's label, so a merely likely one is blamed only where there is no sure one.
+    """
     cues = _cues(sample)
 
     def blame(texts: pa.Array, toxic: pa.Array) -> list[pa.Array]:
         tokens = Tokens.of(texts)
-        is_cue = (positions_in(cues, tokens.forms) >= 0).any(axis=0)
-        return [tokens.spans(is_cue & toxic.to_numpy(zero_copy_only=False)[tokens.owners])]
+        likely, sure = ((positions_in(forms, tokens.forms) >= 0).any(axis=0) for forms in cues)
+        blamed = np.where(np.bincount(tokens.owners, sure)[tokens.owners] > 0, sure, likely)
+        return [tokens.spans(blamed & toxic.to_numpy(zero_copy_only=False)[tokens.owners])]
 
     return annotate(sample, blame, f"spans {SPANS}", F.col("toxic"))
 
 
 def tag_spans(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
-    """Add ``n_tokens``, the expected number of ``toxic_tokens``, and the ``spans`` that are likelier toxic than not."""
+    """Add ``n_tokens``, a soft count of ``toxic_tokens``, and the ``spans`` that are likelier toxic than not."""
 
     def tag(texts: pa.Array) -> list:
         tokens = Tokens.of(texts)
         inside = tagger.marginals(tokens)
-        return [np.bincount(tokens.owners) - 1, np.bincount(tokens.owners, inside), tokens.spans(inside > 0.5)]
+        # Single precision drops the rounding noise that depends on a text's place in its chunk.
+        soft_count = np.bincount(tokens.owners, inside**2 / (inside**2 + _HALF_COUNT**2)).astype(np.float32)
+        return [np.bincount(tokens.owners) - 1, soft_count, tokens.spans(inside > 0.5)]
 
-    return annotate(docs, tag, f"n_tokens bigint, toxic_tokens double, spans {SPANS}", chunk_bytes=1 << 18)
+    return annotate(docs, tag, f"n_tokens bigint, toxic_tokens float, spans {SPANS}", chunk_bytes=1 << 18)
 
 
 def _evidence() -> list[Column]:
-    return [F.lit(1.0), F.log1p("toxic_tokens"), F.log1p("toxic_tokens") / F.log(F.col("n_tokens") + 8)]
+    return [F.lit(1.0), F.log1p("toxic_tokens"), F.log1p(1000 * F.col("toxic_tokens") / (F.col("n_tokens") + 100))]
 
 
 def _fit_score(tagged: DataFrame) -> tuple[float, ...]:
