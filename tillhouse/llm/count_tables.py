@@ -7,7 +7,8 @@ summed and in blocks, one row for each table, shard and chunk of input, which co
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from posixpath import basename
 from typing import NamedTuple
 from urllib.parse import urlparse
@@ -21,6 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.words import hash_tuples
+from tillhouse.llm.workers import read_ahead
 
 BLOCKS = "table string, shard int, key_width int, width int, numbers binary"
 
@@ -88,20 +90,15 @@ class CountTables:
         """
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts, pending = [], 0
-            for block in (row for batch in batches for row in batch.to_pylist()):
-                if block["numbers"] is not None:
-                    parts.append(np.frombuffer(block["numbers"], np.uint64).reshape(block["width"], -1))
-                    pending += parts[-1].shape[1]
-                if pending > _PENDING_ENTRIES:
-                    parts, pending = [np.vstack(_sum_blocks(parts, block)[1:])], 0
-            if parts:
-                counts = _sum_blocks(parts, block)
-                self._write(counts, block["shard"])
-                yield self.blocks(derive(counts))
-            yield pa.RecordBatch.from_pylist([block | {"numbers": None}], _BLOCK_SCHEMA)
-
-        return blocks.groupBy("table", "shard").applyInArrow(merge, BLOCKS)
+            rows = (row for batch in read_ahead(batches) for row in batch.to_pylist())
+            for (table, shard), parts in groupby(rows, itemgetter("table", "shard")):
+                if counts := _sum_blocks(part for part in parts if part["numbers"] is not None):
+                    self._write(counts, shard)
+                    yield self.blocks(derive(counts))
+                yield pa.RecordBatch.from_pylist([{"table": table, "shard": shard}], _BLOCK_SCHEMA)
+
+        by_shard = blocks.repartition(self.shards, "table", "shard").sortWithinPartitions("table", "shard")
+        return by_shard.mapInArrow(merge, BLOCKS)
 
     @property
     def _mounted_at(self) -> str | None:
@@ -137,5 +134,18 @@ class CountTables:
         return found.take(codes, axis=1)
 
 
-def _sum_blocks(parts: list[np.ndarray], block: dict) -> Counts:
-    return Counts(block["table"], *np.split(np.hstack(parts), [block["key_width"]])).summed()
+def _sum_blocks(blocks: Iterable[dict]) -> Counts | None:
+    """Sum as the blocks come, so that memory follows the distinct keys of a shard and not the number of its blocks."""
+    parts, pending = [], 0
+    for block in blocks:
+        numbers = np.frombuffer(block["numbers"], np.uint64).reshape(block["width"], -1)
+        parts.append(Counts(block["table"], *np.split(numbers, [block["key_width"]])))
+        pending += numbers.shape[1]
+        if pending > _PENDING_ENTRIES:
+            parts, pending = [_summed(parts)], 0
+    return _summed(parts) if parts else None
+
+
+def _summed(parts: list[Counts]) -> Counts:
+    tables, keys, values = zip(*parts)
+    return Counts(tables[0], np.hstack(keys, dtype=np.uint64), np.hstack(values, dtype=np.uint64)).summed()

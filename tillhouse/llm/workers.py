@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from weakref import WeakSet
@@ -18,6 +19,7 @@ from tillhouse.sources.files import create_file
 from tillhouse.sources.scratch import new_output_folder
 
 CHUNK_BYTES = 1 << 20
+READ_AHEAD_BYTES = 128 << 20
 
 _supplied_contexts: WeakSet = WeakSet()
 
@@ -69,6 +71,22 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, taken off the worker's socket early.
+
+    A worker that writes megabytes while its unread input fills the socket's buffer can stall the connection for good.
+    """
+    pending, size = deque(), 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.nbytes
+        while size > READ_AHEAD_BYTES:
+            size -= pending[0].nbytes
+            yield pending.popleft()
+    while pending:
+        yield pending.popleft()
+
+
 def annotate(
     docs: DataFrame,
     compute: Callable[..., Sequence],
@@ -106,7 +124,7 @@ def map_chunks(
     schema = pa.schema(to_arrow_type(StructType.fromDDL(result)))
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             for rows in chunks(batch["text"], chunk_bytes):
                 yield pa.record_batch(list(compute(batch[rows])), schema=schema)
 
