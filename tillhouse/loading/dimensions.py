@@ -92,7 +92,7 @@ def add_products(draft: Draft, names: DataFrame) -> None:
     Where one id has several descriptions, the smallest name wins, then the smallest sub-category.
     """
     add_sub_categories(draft, names)
-    unseen = missing_from(names.where(keeps(PRODUCT_ID_FORMAT)), draft["product"], ["product_id"])
+    unseen = missing_from(names.where(keeps(PRODUCT_ID_FORMAT)), draft["product"], ["product_id"], keyed=True)
     rank = ["turn", "product_name", "sub_category_id"]
     described = unseen.join(sub_category_ids(draft), ["category", "sub_category"])
     draft.added["product"] = smallest_per_key(described.select("product_id", *rank), ["product_id"], rank)

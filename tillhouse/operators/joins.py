@@ -18,21 +18,39 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     Spark splits a hot partition only if both sides come straight from a shuffle and no later step
     reuses the join's partitioning. Grouping by the join key just before or after the join thus
     turns the protection off. Joining on a hash of the key as well gives the join a partitioning of
-    its own, and changes no result.
+    its own, and changes no result. Keys of different types are first widened to one, as their hashes would differ.
     """
-    key_hash = F.hash(*on)
+    if any(left.schema[column].dataType != right.schema[column].dataType for column in on):
+        common = {name: F.col(name).cast(kind) for name, kind in left.select(*on).union(right.select(*on)).dtypes}
+        key_hash = F.hash(*common.values())
+    else:
+        key_hash = F.hash(*on)
     left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
-def found_in(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``, each once however often it occurs there."""
-    return skew_join(rows, other.select(*on).distinct(), on, "left_semi").select(rows.columns)
+def _keys_of(other: DataFrame, on: Sequence[str], keyed: bool) -> DataFrame:
+    return other.select(*on) if keyed else other.select(*on).distinct()
 
 
-def missing_from(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``. A key with a null never occurs."""
-    return skew_join(rows, other.select(*on).distinct(), on, "left_anti").select(rows.columns)
+def found_in(rows: DataFrame, other: DataFrame, on: Sequence[str], keyed: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``other``, each once however often it occurs there.
+
+    Hot keys of ``other`` are removed by a shuffle of their own. ``keyed`` spares that where a key
+    has about one row, as in a parent table; it changes no result.
+    """
+    return skew_join(rows, _keys_of(other, on, keyed), on, "left_semi").select(rows.columns)
+
+
+def missing_from(rows: DataFrame, other: DataFrame, on: Sequence[str], keyed: bool = False) -> DataFrame:
+    """The rows that ``found_in`` leaves out. A key with a null never occurs."""
+    return skew_join(rows, _keys_of(other, on, keyed), on, "left_anti").select(rows.columns)
+
+
+def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows between a batch's lowest and highest value, as a filter by which a scan skips sorted files."""
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    return table.where(F.col(column).between(lowest, highest))
 
 
 def shared_keys(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -53,7 +53,7 @@ def orphan_rows(spark: SparkSession, source: str) -> DataFrame:
     """List the products and lines behind the audit's two orphan counts, with the key they lack."""
     tables = read_tables(spark, source)
     return union_all(
-        missing_from(tables[child], tables[parent], [f"{parent}_id"]).selectExpr(
+        missing_from(tables[child], tables[parent], [f"{parent}_id"], keyed=True).selectExpr(
             f"'{check}' AS check_name", f"string({child}_id) AS row_key", f"string({parent}_id) AS missing_key"
         )
         for check, (child, parent) in ORPHAN_CHECKS.items()
