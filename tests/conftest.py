@@ -1,7 +1,9 @@
 import os
 from pathlib import Path
 
+import pyarrow.dataset
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.shops import awkward_shop, tidy_shop, write_source
 from tillhouse.session import get_spark
@@ -81,6 +83,20 @@ def set_conf(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_rows(monkeypatch) -> list[tuple[str, int]]:
+    """The folder name and row count of every table written during a test, scratch tables included."""
+    written, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        folder = Path(path.removeprefix("file:"))
+        written.append((folder.name, pyarrow.dataset.dataset(folder).count_rows()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return written
+
+
 @pytest.fixture
 def many_partitions(set_conf):
     """Keep small data spread over several tasks, as large data would be."""

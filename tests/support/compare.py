@@ -2,8 +2,6 @@
 
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -27,9 +25,7 @@ def bag(rows: DataFrame | Iterable) -> Counter:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, which is the final one if the rows have been collected."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def connect(source: str) -> duckdb.DuckDBPyConnection:

@@ -223,4 +223,39 @@ def awkward_shop(seed: int = 7, request_count: int = 400) -> Shop:
 
     shop["feed_csv"] = with_repeats([(f"feed-{n % 2}.csv", n // 2 + 1, csv_line()) for n in range(300)])
     shop["update_request"] = [(n, at(draw.randrange(100)), *call()) for n in range(request_count)]
-    return shop
+    return shop | later_state(shop, draw)
+
+
+def later_state(shop: Shop, draw: random.Random) -> Shop:
+    """The later copies of a shop's tables: rows come, go, repeat and take values from each other."""
+
+    def another(key):
+        return key + 1001 if isinstance(key, int) else f"{key[:-3]}7{key[-2:]}"
+
+    def changed(rows, repeats=True, share=0.1):
+        later = []
+        for row in rows:
+            column = draw.randrange(1, len(row))
+            value = draw.choice(rows)[column]
+            if isinstance(value, int) or str(value).startswith(("CUST-", "ORD-", "GAR-")):
+                value = draw.choice([value, another(value)])
+            altered = (*row[:column], value, *row[column + 1 :])
+            later += draw.choice([[], [altered], [row, altered][: 1 + repeats]]) if draw.random() < share else [row]
+            if draw.random() < (0.7 if len(rows) < 10 else 0.2):
+                name = f"{altered[1]} II" if len(rows) < 10 and draw.random() < 0.8 else altered[1]
+                later += [(another(row[0]), name, *altered[2:])] * draw.randint(1, 1 + repeats)
+        return later
+
+    def shared(dataset, table, columns, rows):
+        names = [field.split()[0] for field in SCHEMAS[dataset].split(", ")]
+        return [tuple(map({"table_name": table, **dict(zip(columns, row))}.get, names)) for row in rows]
+
+    later = {"later_hierarchy": [], "later_master": shared("later_master", "city", ["city_id"], [(77,)])}
+    for table in ("region", "country", "category", "segment", "ship_mode", "warehouse"):
+        members = changed([row[1:] for row in shop["wh_lookup"] if row[0] == table], share=0.05) + [(None, "No id")]
+        later["later_hierarchy"] += shared("later_hierarchy", table, ["member_id", "member_name"], members)
+    for table in ("sub_category", "state", "city", "customer", "product"):
+        dataset = "later_hierarchy" if TABLES[table].has_identity else "later_master"
+        later[dataset] += shared(dataset, table, TABLES[table].columns, changed(shop[f"wh_{table}"]))
+    lines = changed(shop["wh_order_product"], repeats=False)
+    return later | {"later_order": changed(shop["wh_order"]), "later_order_product": lines}

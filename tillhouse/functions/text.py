@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.schema import IS_BLANK
+from tillhouse.schema import IS_BLANK, Table
 
 # The only forms that convert. Spark's own casts would also take "1e3", "2024" or "2024-01-05 noon".
 _FORMS = {
@@ -19,6 +19,11 @@ def is_filled(column: str) -> Column:
     return F.expr(f"{column} IS NOT NULL AND NOT ({IS_BLANK.format(column)})")
 
 
+def row_as_texts(table: Table) -> Column:
+    """The stored columns of a row as an array of texts, in which a null stays null."""
+    return F.array([F.col(column).cast("string") for column in table.given_columns])
+
+
 def convert(text: Column, data_type: str) -> Column:
     """``text`` as ``data_type``, or null if it has another form or does not fit.
 

@@ -213,3 +213,12 @@ _PARENTS_FIRST = (
 TABLES = {table.name: table for table in _PARENTS_FIRST}
 LOOKUP_TABLES = ("region", "country", "category", "segment", "ship_mode")
 LINES = TABLES["order_product"]
+
+
+def generations() -> list[list[Table]]:
+    """The tables in groups, each of which has all its parents in earlier groups."""
+    groups, waiting = [], list(TABLES.values())
+    while waiting:
+        groups.append([table for table in waiting if not any(p in waiting for p in table.parents)])
+        waiting = [table for table in waiting if table not in groups[-1]]
+    return groups

@@ -3,6 +3,9 @@
 A source folder holds one Parquet file or directory per dataset, named ``<dataset>.parquet``: the
 inputs below, and file copies of the warehouse tables. Each copy is called ``wh_<table>``, except
 that the five tables of just an id and a name share ``wh_lookup``.
+
+It may also hold a later state of all tables. Orders and lines are then in ``later_<table>``, customers
+and products share ``later_master``, and the eight small tables share ``later_hierarchy``.
 """
 
 from collections.abc import Sequence
@@ -13,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.measures import with_profit_margin
 from tillhouse.schema import LINES, LOOKUP_TABLES, MONEY, TABLES, Field
+from tillhouse.sources import files
 
 FEED_FIELDS = (
     Field("region", "string", 50),
@@ -28,9 +32,15 @@ FEED_COLUMNS = [field.name for field in FEED_FIELDS]
 
 
 def _ddl(fields: tuple[Field, ...]) -> str:
-    return ", ".join(f"{field.name} {field.type}" for field in fields if not field.derived)
+    return ", ".join(dict.fromkeys(f"{field.name} {field.type}" for field in fields if not field.derived))
+
+
+def _columns_of(*names: str) -> str:
+    return _ddl(tuple(field for name in names for field in TABLES[name].fields))
 
 
+_MEMBERS = "table_name string, member_id bigint, member_name string"
+
 SCHEMAS = {
     "sales_feed": f"{_ddl(FEED_FIELDS)}, delivery_no int, exported_at timestamp_ntz",
     "feed_csv": "file_name string, line_no bigint, line_text string",
@@ -43,8 +53,13 @@ SCHEMAS = {
         "intake_id bigint, batch_id bigint, changed_at timestamp_ntz, "
         f"order_id string, product_id string, quantity bigint, sales {MONEY}, profit {MONEY}"
     ),
-    "wh_lookup": "table_name string, member_id bigint, member_name string",
-} | {f"wh_{name}": _ddl(table.fields) for name, table in TABLES.items() if name not in LOOKUP_TABLES}
+    "wh_lookup": _MEMBERS,
+    **{f"wh_{name}": _columns_of(name) for name in TABLES if name not in LOOKUP_TABLES},
+    "later_hierarchy": f"{_MEMBERS}, {_columns_of('sub_category', 'state', 'city')}",
+    "later_master": f"table_name string, {_columns_of('customer', 'product')}",
+    "later_order": _columns_of("order"),
+    "later_order_product": _columns_of(LINES.name),
+}
 
 
 def read_input(spark: SparkSession, source: str, dataset: str) -> DataFrame:
@@ -60,13 +75,31 @@ def stream_input(spark: SparkSession, source: str, dataset: str, files_per_batch
     return reader.parquet(f"{source}/{{{dataset}.parquet}}")
 
 
+def _table_in(dataset: DataFrame, name: str) -> DataFrame:
+    """The rows and declared columns of one table in a dataset that it may share with others."""
+    rows = dataset.where(f"table_name = '{name}'") if "table_name" in dataset.columns else dataset
+    if name in LOOKUP_TABLES:
+        return rows.selectExpr(f"member_id AS {name}_id", f"member_name AS {name}_name")
+    return with_profit_margin(rows) if name == LINES.name else rows.select(TABLES[name].columns)
+
+
+def has_table_copies(spark: SparkSession, source: str, prefix: str = "wh") -> bool:
+    """Whether a folder holds any table of the first or the ``later`` state. Raises if there is no such folder."""
+    if not files.count_matches(spark, source):
+        raise FileNotFoundError(source)
+    return files.count_matches(spark, f"{source}/{prefix}_*.parquet") > 0
+
+
 def read_table_copy(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A warehouse table from its file copy, with the declared columns."""
-    if name in LOOKUP_TABLES:
-        members = read_input(spark, source, "wh_lookup").where(f"table_name = '{name}'")
-        return members.selectExpr(f"member_id AS {name}_id", f"member_name AS {name}_name")
-    rows = read_input(spark, source, f"wh_{name}")
-    return with_profit_margin(rows) if name == LINES.name else rows
+    return _table_in(read_input(spark, source, "wh_lookup" if name in LOOKUP_TABLES else f"wh_{name}"), name)
+
+
+def read_later_state(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """All twelve tables from their later copies."""
+    own_datasets = {"customer": "master", "product": "master", "order": "order", LINES.name: LINES.name}
+    datasets = {kind: read_input(spark, source, f"later_{kind}") for kind in {"hierarchy", *own_datasets.values()}}
+    return {name: _table_in(datasets[own_datasets.get(name, "hierarchy")], name) for name in TABLES}
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:

@@ -1,24 +1,37 @@
 """Text files as numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.files import qualified
 from tillhouse.sources.scratch import checkpoint
 
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
+
+
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """A file's path from ``folder`` on, or from the first part of ``folder`` that is a pattern."""
+    path = re.sub(_SCHEME_AND_HOST, "", qualified(spark, folder))
+    depth = re.split(r"/[^/]*[*?{[]", path)[0].rstrip("/").count("/")
+    below = F.regexp_replace("_metadata.file_path", f"{_SCHEME_AND_HOST}/([^/]*/){{0,{depth}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files in ``folder`` as ``file_name``, ``line_no`` from 1 and ``line_text``.
+    """Every line of the files in and below ``folder`` as ``file_name``, ``line_no`` from 1 and ``line_text``.
 
-    Only a line feed ends a line. A large file is read in blocks by many tasks; each numbers its own
-    lines and then adds the line counts of the blocks before it.
+    A file is named by its path within the folder. Only a line feed ends a line. A large file is read
+    in blocks by many tasks; each numbers its own lines and then adds the counts of the blocks before it.
     """
     block = ["file_name", "block_start"]
     lines = checkpoint(
-        spark.read.text(folder, lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS block_start",
-            "monotonically_increasing_id() AS place",
-            "value AS line_text",
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+            _path_below(spark, folder).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
         )
     )
     sizes = lines.groupBy(block).agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))

@@ -18,19 +18,23 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import with_profit_margin
-from tillhouse.operators.joins import missing_from
+from tillhouse.operators.joins import missing_from, skew_join
 from tillhouse.parallel import map_in_parallel
 from tillhouse.schema import LINES, TABLES
 from tillhouse.sources import files
-from tillhouse.sources.inputs import no_rows, read_table_copy
+from tillhouse.sources.inputs import has_table_copies, no_rows, read_table_copy
 from tillhouse.sources.scratch import new_output_folder
 
 log = logging.getLogger(__name__)
 
 # The mark that holds the version at which the warehouse was last built anew.
 FRESH_START = "fresh_start"
+# A column of patch rows that is true where a key's rows are to be removed instead of replaced.
+REMOVED = "_removed"
+_PATCH_NO = "_patch_no"
 
 Tables = Mapping[str, DataFrame]
 
@@ -56,6 +60,7 @@ class Warehouse(Mapping[str, DataFrame]):
     A new warehouse starts as the file copies in ``source``, or empty without one. It points at
     those copies rather than duplicating them, so a change costs only what it writes. Besides the
     twelve declared tables it holds whatever else jobs commit, such as quarantines and reports.
+    While it holds nothing but those, a later job may still supply the copies.
 
     Without a ``folder`` it lives in a new folder under ``spark.checkpoint.dir``.
     """
@@ -72,11 +77,13 @@ class Warehouse(Mapping[str, DataFrame]):
         if version is None:
             version = files.count_matches(spark, f"{folder}/versions/*.json") if folder else 0
         self.version = version
+        state = {"source": None, "tables": {}, "marks": {}}
         if version:
             state = json.loads(files.read_text(spark, self._version_file(version)))
-        else:
-            state = {"source": source and files.qualified(spark, source), "tables": {}, "marks": {}}
         self._source: str | None = state["source"]
+        has_begun = self._source or FRESH_START in state["marks"] or TABLES.keys() & state["tables"]
+        if source and not has_begun and has_table_copies(spark, source):
+            self._source = files.qualified(spark, source)
         self._tables: dict[str, dict] = state["tables"]
         self.marks: dict[str, Any] = state["marks"]
 
@@ -93,14 +100,12 @@ class Warehouse(Mapping[str, DataFrame]):
         ddl = TABLES[name].ddl if name in TABLES else self._tables[name]["ddl"]
         table = None
         for kind, layers in groupby(self.layers(name), key=lambda layer: layer[0]):
-            if kind == "source":
-                rows = read_table_copy(self.spark, self._source, name)
+            paths = [path for _, path in layers]
+            if kind == "patch":
+                table = self._patched(table, ddl, paths)
             else:
-                rows = self._read(ddl, *(path for _, path in layers))
-            if table is not None:
-                kept = missing_from(table, rows, [TABLES[name].key]) if kind == "patch" else table
-                rows = kept.unionByName(rows)
-            table = rows
+                rows = read_table_copy(self.spark, self._source, name) if kind == "source" else self._read(ddl, *paths)
+                table = rows if table is None else table.unionByName(rows)
         return no_rows(self.spark, ddl) if table is None else table
 
     def latest(self) -> "Warehouse":
@@ -130,9 +135,9 @@ class Warehouse(Mapping[str, DataFrame]):
     ) -> dict[str, DataFrame]:
         """Write changes that this object sees at once and other readers after the next commit.
 
-        ``patch`` rows take the place of all stored rows with their primary key, or are added, at
-        the cost of writing only them. Order lines get their margin derived anew. Returns the
-        written rows by table. They keep any extra columns, which the table itself does not show.
+        ``patch`` rows take the place of all stored rows with their key, the first column, or are
+        added, at the cost of writing only them. Order lines get their margin derived anew. Returns
+        the written rows by table. They keep any extra columns, which the table itself does not show.
         """
         changes = [
             (how, name, rows)
@@ -161,9 +166,10 @@ class Warehouse(Mapping[str, DataFrame]):
         log.info("Published version %d of %s", self.version, self.folder)
         return written
 
-    def start_over(self) -> "Warehouse":
-        """Stage an empty warehouse, which also forgets what earlier jobs have taken. Returns it."""
-        self._source, self._tables, self.marks = None, {}, {FRESH_START: self.version + 1}
+    def start_over(self, keep: Iterable[str] = ()) -> "Warehouse":
+        """Stage an empty warehouse, but for the tables in ``keep``, and forget what jobs have taken. Returns it."""
+        self._tables = {name: self._tables[name] for name in keep if name in self._tables}
+        self._source, self.marks = None, {FRESH_START: self.version + 1}
         return self
 
     def clear(self, names: Iterable[str]) -> None:
@@ -190,16 +196,27 @@ class Warehouse(Mapping[str, DataFrame]):
         layers = [] if how == "replace" else self.layers(name)
         if isinstance(rows, DataFrame) and name == LINES.name:
             rows = with_profit_margin(rows)
-        if how == "patch" and layers and layers[-1][0] == "patch":
-            # Successive patches are merged, so that a reader never needs more than one join.
-            table = TABLES[name]
-            earlier = missing_from(self._read(table.ddl, layers.pop()[1]), rows, [table.key])
-            rows = rows.select(table.columns).unionByName(earlier)
-        part = rows if isinstance(rows, Part) else self._write(name, rows)
+        if isinstance(rows, Part):
+            part = rows
+        elif how == "patch":
+            written = self._write(name, rows.withColumn(_PATCH_NO, F.lit(len(layers))))
+            part = Part(written.path, rows.drop(REMOVED).schema.toNullable().toDDL())
+        else:
+            part = self._write(name, rows)
         if part.path:
             layers.append(("patch" if how == "patch" else "rows", part.path))
         return name, part, layers
 
+    def _patched(self, table: DataFrame | None, ddl: str, paths: list[str]) -> DataFrame:
+        """Lay a run of patches over a table, with one join against it however many they are."""
+        patches = self._read(f"{ddl}, {_PATCH_NO} int, {REMOVED} boolean", *paths).fillna({_PATCH_NO: 0})
+        key, newest = patches.columns[0], patches
+        keys = patches.groupBy(key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
+        if len(paths) > 1:
+            newest = skew_join(patches, keys, [key, _PATCH_NO], "left_semi")
+        rows = newest.where(f"{REMOVED} IS NOT TRUE").drop(_PATCH_NO, REMOVED)
+        return rows if table is None else missing_from(table, keys, [key], keyed=True).unionByName(rows)
+
     def _write(self, name: str, rows: DataFrame) -> Part:
         if name in TABLES and (lacking := TABLES[name].types.items() - set(rows.dtypes)):
             raise ValueError(f"rows for {name} lack the columns {sorted(lacking)}")
