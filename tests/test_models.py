@@ -1,7 +1,7 @@
 """Accuracy on the year that the models have not seen, and sound results on awkward input."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from math import isfinite, prod
 from statistics import fmean
 
@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 
 from tests.support.compare import bag, sql
+from tests.support.shops import add_file, tidy_shop
 from tillhouse.models import baskets
 from tillhouse.models.categories import classify_product_category
 from tillhouse.models.customer_groups import cluster_customers
 from tillhouse.models.demand import forecast_monthly_demand
 from tillhouse.models.line_loss import predict_line_loss
-from tillhouse.models.recommendations import recommend_products
+from tillhouse.models.recommendations import PRIOR_PURCHASES, recommend_products
 from tillhouse.models.shipping_days import predict_days_to_ship
 
 SINGLE_ORDERS = "(FROM wh_order QUALIFY count(*) OVER (PARTITION BY order_id) = 1)"
@@ -89,6 +90,12 @@ def test_days_are_predicted_for_every_single_order(spark, source):
     assert all(isfinite(row.predicted_days) and row.predicted_days >= 0 for row in predicted)
 
 
+def test_days_are_predicted_from_orders_and_geography_alone(spark, tmp_path):
+    for dataset in ("wh_order", "wh_customer", "wh_city", "wh_state"):
+        add_file(tmp_path, dataset, tidy_shop()[dataset])
+    assert predict_days_to_ship(spark, str(tmp_path)).count() == 2
+
+
 def test_predicted_days_beat_the_median(spark, sample):
     ((median,),) = sql(
         sample,
@@ -170,6 +177,23 @@ def test_every_past_buyer_gets_all_the_new_products_there_are_up_to_ten(spark, s
     assert all(len(set(picks[customer])) == min(10, len(catalogue - owned[customer])) for customer in owned)
 
 
+def test_recommendations_equal_scoring_every_product(spark, sample):
+    bought = sql(
+        sample,
+        """SELECT customer_id, product_id, min(sub_category_id), count(*) FROM view_rows
+           WHERE order_date < '2024-01-01' GROUP BY ALL""",
+    )
+    buyers, all_buyers = Counter(row[1:3] for row in bought), Counter(row[2] for row in bought)
+    lines, expected = Counter(), []
+    for customer, _, sub_category, count in bought:
+        lines[customer, sub_category] += count
+    for customer, owned in purchases(sample, "<").items():
+        weights = {sub: lines[customer, sub] / n + PRIOR_PURCHASES / len(bought) for sub, n in all_buyers.items()}
+        scores = sorted((-weights[sub] * n, product) for (product, sub), n in buyers.items() if product not in owned)
+        expected += [(customer, rank, product) for rank, (_, product) in enumerate(scores[:10], 1)]
+    assert bag(recommend_products(spark, sample)) == bag(expected)
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark, data_dir):
     source = str(data_dir / "sf0.1")
     owned, bought_later = purchases(source, "<"), purchases(source, ">=")

@@ -1,9 +1,11 @@
 import random
+import re
 from itertools import accumulate
+from math import log2
 
 from pyspark.sql import functions as F
 
-from tests.support.compare import bag
+from tests.support.compare import bag, plan_of
 from tillhouse.operators import claims, ranges
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import flag_found, found_in, missing_from
@@ -38,6 +40,18 @@ def test_existence_joins_ignore_repeats_and_never_match_nulls(spark):
     assert bag(flag_found(rows, other, ["key"], "found").select("found")) == bag([(True,), (False,)] * 2)
 
 
+def test_keys_of_different_types_match_by_value(spark):
+    narrow, wide = literal_rows(spark, [(1,), (2,)], "key int"), literal_rows(spark, [(2,), (2**40,)], "key bigint")
+    assert found_in(narrow, wide, ["key"]).collect() == found_in(wide, narrow, ["key"]).collect() == [(2,)]
+    assert missing_from(narrow, wide.selectExpr("cast(key AS decimal(20,2))"), ["key"]).collect() == [(1,)]
+
+
+def test_parent_keys_are_shuffled_once(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    children, parents = (spark.range(size).selectExpr("id % 7 AS key") for size in (50, 9))
+    assert len(re.findall(r"\) Exchange", plan_of(missing_from(children, parents, ["key"], keyed=True)))) == 2
+
+
 def test_update_from_copies_nulls_and_inserts_nothing(spark):
     target = literal_rows(spark, [(1, "old"), (2, "old")], "key int, value string")
     changes = literal_rows(spark, [(1, None), (3, "new")], "key int, value string")
@@ -75,11 +89,13 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert bag(components) == bag([*((node, 0) for node in range(1, 60)), *((node, 100) for node in range(101, 200))])
 
 
-def test_a_long_chain_of_claims_takes_few_passes(spark, monkeypatch):
-    monkeypatch.setattr(claims, "WALKED_CLAIMS", 301)
-    chain = [(claimant, resource) for claimant in range(400) for resource in (claimant, claimant + 1)]
-    losers = claims.losing_claimants(literal_rows(spark, chain, "who bigint, what int"), "who", ["what"])
-    assert bag(losers) == bag((claimant,) for claimant in range(1, 400, 2))
+def test_long_chains_of_claims_take_few_passes(spark, set_conf, written_rows):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    claimants = [*range(400), *range(1000, 1050)]
+    chains = [(claimant, resource) for claimant in claimants for resource in (claimant, claimant + 1)]
+    losers = claims.losing_claimants(literal_rows(spark, chains, "who bigint, what int"), "who", ["what"])
+    assert bag(losers) == bag((claimant,) for claimant in claimants if claimant % 2)
+    assert len(written_rows) <= 2 * log2(400)
 
 
 def test_explode_count_spans_blocks(spark, monkeypatch):

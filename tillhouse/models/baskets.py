@@ -6,17 +6,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import found_in, missing_from, skew_join
+from tillhouse.operators.joins import found_in, skew_join
 from tillhouse.parallel import task_count
 from tillhouse.schema import LINE_PAIR
 from tillhouse.sources.inputs import no_rows
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import read_tables
 
-# An order with more frequent products than this would make the pattern trees very deep.
-LONG_BASKET = 200
-MAX_BASKETS_ASIDE = 10_000
-
 
 def _grow_sets(items: DataFrame, min_count: int) -> DataFrame:
     """The sets of two or more products in at least ``min_count`` baskets, by parallel FP-growth."""
@@ -31,28 +27,18 @@ def _grow_sets(items: DataFrame, min_count: int) -> DataFrame:
     return sets.selectExpr("sort_array(items) AS product_ids", "freq AS basket_count")
 
 
-def _count_in_baskets(sets: DataFrame, items: DataFrame) -> DataFrame:
-    """One row with a ``basket_count`` of 1 for each set and basket that holds all of it."""
-    members = sets.select("product_ids", F.explode("product_ids").alias("product_id"))
-    found = skew_join(members, items, ["product_id"]).groupBy("product_ids", "order_id").count()
-    return found.where("count = size(product_ids)").selectExpr("product_ids", "1L AS basket_count")
-
+def _in_frequent_pairs(items: DataFrame, min_count: int) -> DataFrame:
+    """The products that some frequent pair holds. No other can be in a frequent set.
 
-def _frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
-    """Exact counts of all frequent sets, however long some baskets are.
-
-    The few longest baskets stay out of the trees. With ``g`` of them aside, a frequent set is still
-    in ``min_count - g`` of the others, and joins then add what the long ones hold.
+    Without the others, even an order of the whole catalogue is a short path in the pattern trees. Pairs
+    are counted where their basket is, so a task passes on one row for each pair of frequent products.
     """
-    sizes = items.groupBy("order_id").count().where(F.col("count") > LONG_BASKET)
-    longest = materialize(sizes.orderBy(F.desc("count"), "order_id").limit(min(min_count // 2, MAX_BASKETS_ASIDE)))
-    aside = longest.count()
-    if not aside:
-        return _grow_sets(items, min_count)
-    sets = materialize(_grow_sets(missing_from(items, longest, ["order_id"]), min_count - aside))
-    counts = sets.union(_count_in_baskets(sets, found_in(items, longest, ["order_id"])))
-    totals = counts.groupBy("product_ids").agg(F.sum("basket_count").alias("basket_count"))
-    return totals.where(F.col("basket_count") >= min_count)
+    baskets = items.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("items"))
+    pairs = baskets.selectExpr("items", "posexplode(items) AS (place, product_id)").selectExpr(
+        "product_id", "explode(slice(items, place + 2, size(items))) AS partner"
+    )
+    frequent = pairs.groupBy("product_id", "partner").count().where(F.col("count") >= min_count)
+    return materialize(frequent.selectExpr("explode(array(product_id, partner)) AS product_id").distinct())
 
 
 def frequent_product_sets(spark: SparkSession, source: str, min_baskets: int = 10, one_in: int = 2000) -> DataFrame:
@@ -66,7 +52,8 @@ def frequent_product_sets(spark: SparkSession, source: str, min_baskets: int = 1
     total = items.select("order_id").distinct().count()
     min_count = max(min_baskets, ceil(total / one_in))
     products = materialize(items.groupBy("product_id").count().where(F.col("count") >= min_count))
-    sets = _frequent_sets(found_in(items, products, ["product_id"]), min_count)
+    paired = _in_frequent_pairs(found_in(items, products, ["product_id"], keyed=True), min_count)
+    sets = _grow_sets(found_in(items, paired, ["product_id"], keyed=True), min_count)
 
     members = skew_join(sets.withColumn("product_id", F.explode("product_ids")), products, ["product_id"])
     return members.groupBy("product_ids", "basket_count").agg(

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +16,9 @@ from tillhouse.sources.warehouse import read_tables
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    """Add the distinct words of the whole name, without model numbers, plus one that all share.
-
-    The shared word keeps the vocabulary from being empty.
-    """
+    """Add the distinct words of the whole name, without model numbers."""
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{M}]{2,}"), 0)
-    return rows.withColumn("words", F.array_append(F.array_distinct(words), "*"))
+    return rows.withColumn("words", F.array_distinct(words))
 
 
 def _unknown_names(feed: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,7 +33,8 @@ def _unknown_names(feed: DataFrame, products: DataFrame) -> DataFrame:
 def classify_product_category(spark: SparkSession, source: str) -> DataFrame:
     """Suggest a category for each feed name that the catalogue lacks, from the name alone.
 
-    Naive Bayes learns the words of each category from the catalogue in a single aggregation.
+    Naive Bayes learns the words of each category from the catalogue in a single aggregation. Words
+    are hashed, so there is no vocabulary to outgrow.
     """
     tables = read_tables(spark, source)
     names = _unknown_names(read_input(spark, source, "sales_feed"), tables["product"])
@@ -47,8 +45,9 @@ def classify_product_category(spark: SparkSession, source: str) -> DataFrame:
     labels = StringIndexer(inputCol="category_name", outputCol="label").fit(catalogue)
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="features"),
-            NaiveBayes(smoothing=0.1),
+            HashingTF(inputCol="words", outputCol="features"),
+            # Most hash buckets are empty, so each gets only a sliver of a count.
+            NaiveBayes(smoothing=0.001),
             IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
         ]
     ).fit(labels.transform(catalogue))

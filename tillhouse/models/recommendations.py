@@ -1,11 +1,13 @@
 """The products that each customer is likely to buy next.
 
-Customers return to a few sub-categories, and within one they favour its popular products. A product's
-score is therefore the customer's share of purchases in its sub-category, times its share of that
-sub-category's buyers.
+Customers return to their sub-categories, and within one they favour its popular products. A product's
+score is therefore the customer's purchases in its sub-category times its share of that sub-category's
+buyers, plus a few purchases of the average kind times its share of all buyers.
 
-No customer is paired with the whole catalogue. Someone who owns ``n`` products of a ranked list is
-sure to find ``k`` new ones among its first ``n + k``, so candidates grow only with purchases.
+No customer is paired with the whole catalogue, yet the picks are those of scoring every product. Within
+a sub-category, and among all those that a customer never bought in, scores fall with popularity. Someone
+who owns ``n`` products of such a ranked list is sure to find its ``k`` best new ones among the first
+``n + k``, so candidates grow only with purchases.
 """
 
 from datetime import date
@@ -21,7 +23,6 @@ from tillhouse.reports.view import view_rows
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import read_tables
 
-FAVOURITE_SUB_CATEGORIES = 3
 # Every customer is taken to have also made this many purchases of the average kind.
 PRIOR_PURCHASES = 10
 _WHOLE_CATALOGUE = "'all'"
@@ -42,16 +43,10 @@ def _ranked_lists(purchases: DataFrame) -> DataFrame:
 
 
 def _interests(purchases: DataFrame) -> DataFrame:
-    """The lists that each customer draws from, with their ``weight`` and the products ``owned``."""
-    by_list = purchases.groupBy("customer_id", F.col("sub_category_id").cast("string").alias("list")).agg(
-        F.sum("lines").alias("weight"), F.count("*").alias("owned")
-    )
-    everything = by_list.groupBy("customer_id").agg(
-        F.expr(f"{_WHOLE_CATALOGUE} AS list"), F.lit(PRIOR_PURCHASES).alias("weight"), F.sum("owned").alias("owned")
-    )
-    preference = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("weight"), "list"))
-    favourites = by_list.withColumn("place", preference).where(F.col("place") <= FAVOURITE_SUB_CATEGORIES)
-    return favourites.drop("place").unionByName(everything)
+    """The lists that each customer draws from, with the ``lines`` bought there and the products ``owned``."""
+    lists = f"stack(2, string(sub_category_id), lines, {_WHOLE_CATALOGUE}, 0L) AS (list, lines)"
+    by_list = purchases.selectExpr("customer_id", lists).groupBy("customer_id", "list")
+    return by_list.agg(F.sum("lines").alias("lines"), F.count("*").alias("owned"))
 
 
 def recommend_products(spark: SparkSession, source: str, k: int = 10, training_end: date = TRAINING_END) -> DataFrame:
@@ -63,12 +58,15 @@ def recommend_products(spark: SparkSession, source: str, k: int = 10, training_e
         .agg(F.min("sub_category_id").alias("sub_category_id"), F.count("*").alias("lines"))
     )
     entries = _ranked_lists(purchases)
-    lists = entries.groupBy("list").agg(
-        F.min("position").alias("start"), F.count("*").alias("length"), F.sum("buyers").alias("all_buyers")
+    lists = materialize(
+        entries.groupBy("list").agg(
+            F.min("position").alias("start"), F.count("*").alias("length"), F.sum("buyers").alias("all_buyers")
+        )
     )
-    interests = materialize(_interests(purchases).join(lists, "list"))
+    weight = F.col("lines") / F.col("all_buyers") + PRIOR_PURCHASES / max(purchases.count(), 1)
+    interests = materialize(skew_join(_interests(purchases), lists, ["list"]).withColumn("weight", weight))
     wanted = explode_count(interests, f"least(owned + {k}, length)", "offset").selectExpr(
-        "customer_id", "start + offset AS position", "weight / all_buyers AS weight"
+        "customer_id", "start + offset AS position", "weight"
     )
     candidates = skew_join(wanted, entries, ["position"]).selectExpr(
         "customer_id", "product_id", "weight * buyers AS score", "false AS is_owned"
@@ -76,7 +74,7 @@ def recommend_products(spark: SparkSession, source: str, k: int = 10, training_e
     scores = (
         candidates.union(purchases.selectExpr("customer_id", "product_id", "0D", "true"))
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.max("is_owned").alias("is_owned"))
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where("NOT is_owned")
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")

@@ -18,16 +18,16 @@ _FEATURES = ["ship_mode", "region", "weekday"]
 
 
 def _order_features(tables: Tables) -> DataFrame:
-    """Dated orders whose id is stored once. An unknown mode or region is a level of its own."""
+    """Dated orders whose id is stored once. A missing mode or unknown region is a level of its own."""
     orders = tables["order"]
     repeated = repeated_values(orders, "order_id")
     single = missing_from(orders.dropna(subset="order_date"), repeated, ["order_id"]).withColumn("days", days_to_ship())
     homes = join_upwards(tables["customer"], tables, ("city", "state"))
     regions = materialize(homes.groupBy("customer_id").agg(F.min("region_id").alias("region_id")))
-    known = skew_join(single, regions, ["customer_id"], "left").join(tables["ship_mode"], "ship_mode_id", "left")
+    known = skew_join(single, regions, ["customer_id"], "left")
     return known.selectExpr(
         *("order_id", "order_date", "if(days >= 0, days, NULL) AS actual_days"),
-        "if(ship_mode_name IS NULL, 'unknown', string(ship_mode_id)) AS ship_mode",
+        "coalesce(string(ship_mode_id), 'unknown') AS ship_mode",
         "coalesce(string(region_id), 'unknown') AS region",
         "string(weekday(order_date)) AS weekday",
     )

@@ -1,25 +1,21 @@
 """First come, first served, for claimants that need all of several resources or take none.
 
-A claimant loses if an earlier one that did not lose has claimed one of its resources. This is the
-greedy independent set of Blelloch, Fineman and Shun (SPAA 2012): in each pass, all claimants that
-are first in every queue win at once, and everyone behind them loses.
+A claimant loses if an earlier one that did not lose has claimed one of its resources. Those that are first
+in all their queues win at once, and everyone behind them loses, which empties most long queues. The rest
+falls into connected components that cannot affect each other, and those are settled side by side. Within
+one the order matters, so a chain of overlapping claimants is sequential by nature.
 """
 
-from collections.abc import Sequence
-from math import inf
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import missing_from, skew_join
-from tillhouse.operators.merge import union_all
 from tillhouse.sources.scratch import materialize
 
-# A pass shortens a chain of overlapping claimants by only two. When one leaves more than this share
-# of the claims open, the earliest of them are also walked through in order.
-SLOW_PASS = 0.5
-WALKED_CLAIMS = 200_000
-
 
 def _queues(claims: DataFrame) -> DataFrame:
     """The claims on resources that several claimants want, with the ``head`` of each queue."""
@@ -32,33 +28,37 @@ def _behind_winners(queues: DataFrame) -> DataFrame:
     return missing_from(waiting, waiting.selectExpr("claimant AS head"), ["head"]).select("claimant")
 
 
-def _earliest_losers(queues: DataFrame) -> DataFrame:
-    """The losers among a fixed number of earliest claims, whose fate no later claim can change."""
+def _settle_components(queues: DataFrame) -> DataFrame:
+    """Stream each component's claims in order. A task holds only the resources taken in its current component."""
 
-    def walk(claims):
-        taken, losers = set(), []
-        for claimant, resources in claims.groupby("claimant")["resource"].agg(list).items():
-            if taken.isdisjoint(resources):
-                taken.update(resources)
-            else:
-                losers.append(claimant)
-        return claims.loc[claims["claimant"].isin(losers), ["claimant"]]
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, taken, wanted, has_lost = (None, None), set(), [], False
+        for batch in batches:
+            loses = []
+            for component, claimant, resource in zip(*(column.to_pylist() for column in batch.columns)):
+                if (component, claimant) != current:
+                    if component != current[0]:
+                        taken.clear()
+                    elif not has_lost:
+                        taken.update(wanted)
+                    current, wanted, has_lost = (component, claimant), [], False
+                wanted.append(resource)
+                loses.append(resource in taken and not has_lost)
+                has_lost |= loses[-1]
+            yield batch.select(["claimant"]).filter(pa.array(loses, pa.bool_()))
 
-    earliest = queues.orderBy("claimant").limit(WALKED_CLAIMS)
-    earliest = earliest.select("claimant", F.to_json("resource").alias("resource"))
-    return earliest.groupBy().applyInPandas(walk, earliest.select("claimant").schema)
+    components = connected_components(queues, "claimant", "head").withColumnRenamed("node", "claimant")
+    claims = skew_join(queues, components, ["claimant"], "left").select(
+        F.coalesce("component", "claimant").alias("component"), "claimant", F.to_json("resource").alias("resource")
+    )
+    in_order = claims.repartition("component").sortWithinPartitions("component", "claimant")
+    return in_order.mapInArrow(walk, claims.select("claimant").schema.toNullable())
 
 
 def losing_claimants(claims: DataFrame, claimant: str, resource: Sequence[str]) -> DataFrame:
     """The claimants that lose. ``claims`` has one row per claimant and resource."""
     claims = claims.select(F.col(claimant).alias("claimant"), F.struct(*resource).alias("resource"))
-    losers = [claims.select("claimant").limit(0)]
-    queues, open_before = materialize(_queues(claims)), inf
-    while open_claims := queues.count():
-        lost = _behind_winners(queues)
-        if open_claims > SLOW_PASS * open_before:
-            lost = lost.union(_earliest_losers(queues))
-        losers.append(materialize(lost.distinct()))
-        remaining = missing_from(queues.drop("head"), losers[-1], ["claimant"])
-        queues, open_before = materialize(_queues(remaining)), open_claims
-    return union_all(losers).withColumnRenamed("claimant", claimant)
+    queues = materialize(_queues(claims))
+    losers = materialize(_behind_winners(queues).distinct())
+    contested = materialize(_queues(missing_from(queues.drop("head"), losers, ["claimant"], keyed=True)))
+    return losers.union(_settle_components(contested)).withColumnRenamed("claimant", claimant)

@@ -17,9 +17,6 @@ from tillhouse.updates.requests import ARGUMENTS, parse_requests, with_outcome
 
 log = logging.getLogger(__name__)
 
-# A patch saves rewriting a table, but every reader pays for it with a join.
-PATCH_SHARE = 0.0001
-
 
 def _key_fault(tables: Tables, table: Table, changed: DataFrame, column: str) -> str | None:
     """The first rule between rows that the matched rows break through ``column``; else None."""
@@ -41,12 +38,12 @@ def _key_fault(tables: Tables, table: Table, changed: DataFrame, column: str) ->
     return None
 
 
-def _commit(warehouse: Warehouse, table: Table, changed: DataFrame, column: str, matched_rows: int) -> None:
-    """Write a tiny change as a patch, which holds all rows of the touched keys, else the whole table."""
+def _commit(warehouse: Warehouse, table: Table, changed: DataFrame, column: str) -> None:
+    """Write all rows of the touched keys as a patch. Only a change of the key itself rewrites the table."""
     rows = changed.select(table.columns)
-    if column != table.key and matched_rows <= PATCH_SHARE * rows.count():
-        touched = materialize(changed.where("is_match").select(table.key))
-        warehouse.commit(patch={table.name: found_in(rows, touched, [table.key])})
+    if column != table.key:
+        touched = materialize(changed.where("is_match").select(table.key).distinct())
+        warehouse.commit(patch={table.name: found_in(rows, touched, [table.key], keyed=True)})
     else:
         warehouse.commit(replace={table.name: rows})
 
@@ -65,7 +62,7 @@ def _attempt(warehouse: Warehouse, request: DataFrame) -> tuple[int, str | None]
     if matched_rows:
         fault = fault or _key_fault(warehouse, table, changed, column)
         if not fault:
-            _commit(warehouse, table, changed, column, matched_rows)
+            _commit(warehouse, table, changed, column)
     return matched_rows, fault
 
 
