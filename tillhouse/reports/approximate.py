@@ -1,7 +1,5 @@
 """Estimates from sketches and samples, each with a known error."""
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +7,14 @@ from tillhouse.defaults import SEED
 from tillhouse.functions.draws import chance
 from tillhouse.functions.measures import EXACT_MONEY, from_thousandths, line_margin_thousandths
 from tillhouse.functions.text import is_filled
-from tillhouse.operators.joins import flag_found, repeated_values
+from tillhouse.operators.joins import flag_found, repeated_values, skew_join
+from tillhouse.operators.ranges import explode_count
 from tillhouse.operators.sampling import pick_distinct, sample_bernoulli
 from tillhouse.parallel import in_parallel
-from tillhouse.reports.view import orders_with_customers, view_rows
+from tillhouse.reports.view import order_paths, product_paths, sold_lines, view_rows
 from tillhouse.schema import LINES
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import read_tables
 
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent.
@@ -79,37 +79,41 @@ def approx_hot_feed_products(spark: SparkSession, source: str, share: float = 0.
     )
 
 
+def _with_repeats(paths: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """One side of the view, computed once, and its few keys that occur several times."""
+    paths = materialize(paths)
+    return paths, repeated_values(paths, key)
+
+
 def estimate_region_sales(spark: SparkSession, source: str, one_in: int = 5, seed: int = SEED) -> DataFrame:
     """Estimate each region's sales from a random sample of view rows, with a standard error.
 
-    A line with at most one view row is drawn as it is read, so the joins see only the sample. The
-    few lines that repeated parents multiply all pass, and each of their view rows is drawn alone.
+    A line with at most one view row is drawn at the scan, so the joins see only the sample. The few
+    lines that repeated parents multiply all pass, and each of their view rows is drawn alone.
     """
     tables = read_tables(spark, source)
-    products, orders = in_parallel(
+    (products, repeated_products), (orders, repeated_orders) = in_parallel(
         spark,
-        lambda: repeated_values(tables["product"], "product_id"),
-        lambda: repeated_values(orders_with_customers(tables), "order_id"),
+        lambda: _with_repeats(product_paths(tables).select("product_id"), "product_id"),
+        lambda: _with_repeats(order_paths(tables).select("order_id", "region_name"), "order_id"),
     )
-    lines = flag_found(tables[LINES.name], products, ["product_id"], "product_repeats")
-    lines = flag_found(lines, orders, ["order_id"], "order_repeats")
+    lines = flag_found(sold_lines(tables), repeated_products, ["product_id"], "product_repeats")
+    lines = flag_found(lines, repeated_orders, ["order_id"], "order_repeats")
     is_multiplied = F.col("product_repeats") | F.col("order_repeats")
     lines = lines.where(is_multiplied | chance(1 / one_in, seed, "line", LINES.key))
 
     # Sampled lines form one group per region. The view rows of a multiplied line form their own.
-    line = F.when(is_multiplied, F.col(LINES.key)).alias("line")
-    groups = (
-        view_rows(ChainMap({LINES.name: lines}, tables))
-        .groupBy("region_name", line, F.when(is_multiplied, F.col("sales")).alias("amount"))
+    groups = materialize(
+        skew_join(skew_join(lines, products, ["product_id"]), orders, ["order_id"])
+        .groupBy("region_name", F.when(is_multiplied, F.struct(LINES.key, "sales")).alias("line"))
         .agg(F.count("*").alias("rows"), F.sum("sales").alias("sales"), F.expr("sum(sales * sales) AS squares"))
     )
-    copies = F.sequence(F.lit(1), F.when(F.isnotnull("line"), F.col("rows")))
-    drawn = F.array_size(F.filter(copies, lambda n: chance(1 / one_in, seed, "copy", "line", "region_name", n)))
-    sums = groups.withColumn("drawn", drawn).groupBy("region_name").agg(
-        F.expr("sum(coalesce(drawn, rows)) AS rows"),
-        F.expr("sum(coalesce(drawn * amount, sales)) AS sales"),
-        F.expr("sum(coalesce(drawn * amount * amount, squares)) AS squares"),
+    copies = explode_count(groups.where("line IS NOT NULL"), "rows", "copy")
+    drawn = copies.where(chance(1 / one_in, seed, "copy", "line", "region_name", "copy")).selectExpr(
+        "region_name", "line", "1L", "line.sales", "line.sales * line.sales"
     )
+    sums = groups.where("line IS NULL").union(drawn).groupBy("region_name")
+    sums = sums.agg(*(F.sum(name).alias(name) for name in ("rows", "sales", "squares")))
     regions = tables["region"].select("region_name").distinct()
     return regions.join(sums, "region_name", "left").select(
         "region_name",

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import percent, profit_status, to_cents
-from tillhouse.reports.view import view_rows
-from tillhouse.sources.warehouse import read_tables
+from tillhouse.reports.view import order_totals, view_rows
+from tillhouse.sources.warehouse import Tables, read_tables
 
 
 def money_totals() -> list[Column]:
@@ -15,24 +15,30 @@ def money_totals() -> list[Column]:
     ]
 
 
-def _margin_of_sums() -> Column:
+def margin_of_sums() -> Column:
     """The ratio of the unrounded sums, in which a large sale weighs more than a small one."""
     return percent(F.sum("profit"), F.sum("sales")).alias("profit_margin")
 
 
+def region_report(tables: Tables) -> DataFrame:
+    totals = order_totals(tables).groupBy("region_name").agg(*money_totals())
+    return totals.orderBy(F.desc("total_sales"), "region_name")
+
+
+def category_report(tables: Tables) -> DataFrame:
+    names = ["category_name", "sub_category_name"]
+    totals = view_rows(tables).groupBy(names).agg(*money_totals(), margin_of_sums())
+    return totals.orderBy(F.desc_nulls_first("profit_margin"), *names)
+
+
 def sales_by_region(spark: SparkSession, source: str) -> DataFrame:
     """Report total sales and profit for each region, highest sales first."""
-    view = view_rows(read_tables(spark, source))
-    totals = view.groupBy("region_name").agg(*money_totals())
-    return totals.orderBy(F.desc("total_sales"), "region_name")
+    return region_report(read_tables(spark, source))
 
 
 def category_margin(spark: SparkSession, source: str) -> DataFrame:
     """Rank sub-categories, each under its category, by profit margin."""
-    names = ["category_name", "sub_category_name"]
-    view = view_rows(read_tables(spark, source))
-    totals = view.groupBy(names).agg(*money_totals(), _margin_of_sums())
-    return totals.orderBy(F.desc_nulls_first("profit_margin"), *names)
+    return category_report(read_tables(spark, source))
 
 
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:
@@ -53,7 +59,7 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
         F.sum("lines").alias("line_count"),
         F.sum("quantity").alias("total_quantity"),
         *money_totals(),
-        _margin_of_sums(),
+        margin_of_sums(),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import AS_OF
 from tillhouse.functions.calendar import date_spine, is_weekday, order_month, year_before
 from tillhouse.functions.measures import percent, sum_or_zero, to_cents
-from tillhouse.reports.view import view_rows
+from tillhouse.reports.view import view_of_orders, view_rows
 from tillhouse.sources.warehouse import read_tables
 
 EARLIER_DAYS_IN_WEEK = 6
@@ -19,8 +19,7 @@ def daily_sales_calendar(spark: SparkSession, source: str, as_of: date = AS_OF)
     tables = read_tables(spark, source)
     first_day = year_before(as_of)
     daily = (
-        view_rows(tables)
-        .where(F.col("order_date").between(F.date_sub(first_day, EARLIER_DAYS_IN_WEEK), as_of))
+        view_of_orders(tables, F.col("order_date").between(F.date_sub(first_day, EARLIER_DAYS_IN_WEEK), as_of))
         .groupBy("region_name", F.col("order_date").alias("calendar_date"))
         .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
     )

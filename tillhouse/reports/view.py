@@ -65,13 +65,19 @@ def view_rows(tables: Tables) -> DataFrame:
     return join_upwards(lines, tables, ABOVE_PRODUCT + ABOVE_ORDER)
 
 
+def view_of_orders(tables: Tables, condition: Column) -> DataFrame:
+    """The view rows of the orders that meet a condition. Only their lines are shuffled to the products."""
+    lines = skew_join(sold_lines(tables), orders_with_customers(tables).where(condition), ["order_id"])
+    return join_upwards(skew_join(lines, tables["product"], ["product_id"]), tables, ABOVE_PRODUCT + ABOVE_ORDER)
+
+
 def order_totals(tables: Tables) -> DataFrame:
     """The view summed to one row per order path, for reports that need nothing of a product.
 
     Lines are summed before they are shuffled to their order, so even a huge order is one row by then.
     """
     lines = join_upwards(skew_join(sold_lines(tables), tables["product"], ["product_id"]), tables, ABOVE_PRODUCT)
-    totals = lines.groupBy("order_id").agg(F.sum("sales").alias("sales"))
+    totals = lines.groupBy("order_id").agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
     return join_upwards(skew_join(totals, orders_with_customers(tables), ["order_id"]), tables, ABOVE_ORDER)
 
 
@@ -81,14 +87,18 @@ def view_of_lines(tables: Tables, lines: DataFrame) -> DataFrame:
     return view_rows(ChainMap({"order_product": lines, "order": orders}, tables))
 
 
-def sales_view(tables: Tables) -> DataFrame:
+def view_columns() -> list[Column | str]:
     """The eighteen columns that analysts see: names, dates and measures, but no ids."""
-    return view_rows(tables).select(
+    return [
         *COPIED_COLUMNS,
         line_margin_percent().alias("profit_margin_percent"),
         profit_status().alias("profit_status"),
         days_to_ship().alias("days_to_ship"),
-    )
+    ]
+
+
+def sales_view(tables: Tables) -> DataFrame:
+    return view_rows(tables).select(view_columns())
 
 
 def view_order() -> list[Column]:
