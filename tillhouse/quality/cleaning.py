@@ -1,7 +1,6 @@
 """Publishing a warehouse that keeps every rule, by setting faulty rows and their children aside."""
 
 from collections import ChainMap
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,8 @@ from tillhouse.functions.rules import breaks
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.merge import union_all
 from tillhouse.parallel import map_in_parallel
-from tillhouse.quality.key_checks import flag_faulty_key, flag_orphans, missing_parents, repeated_keys
-from tillhouse.schema import TABLES, Table
+from tillhouse.quality.key_checks import flag_faulty_key, flag_orphans, key_faults
+from tillhouse.schema import TABLES, Table, generations
 from tillhouse.sources.inputs import literal_rows
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, read_tables
@@ -19,15 +18,6 @@ from tillhouse.sources.warehouse import Warehouse, read_tables
 FATES = ("broken", "orphaned", "surplus", "published")
 
 
-def _generations() -> Iterator[list[Table]]:
-    """The tables in groups, each of which has all its parents in earlier groups."""
-    waiting = list(TABLES.values())
-    while waiting:
-        ready = [table for table in waiting if not any(p in waiting for p in table.parents)]
-        yield ready
-        waiting = [table for table in waiting if table not in ready]
-
-
 def _first_fates(table: Table, rows: DataFrame, faults: DataFrame) -> DataFrame:
     """Decide every row's fate, but leave those that share a key ``contested``."""
     flagged = flag_orphans(rows, table, faults)
@@ -91,12 +81,9 @@ def publish_clean_warehouse(spark: SparkSession, source: str, target: str | None
     """
     dirty = read_tables(spark, source)
     warehouse = Warehouse(spark, target).start_over()
-    for generation in _generations():
+    for generation in generations():
         tables = ChainMap({table.name: dirty[table.name] for table in generation}, warehouse)
-        faults = repeated_keys(tables, generation)
-        if any(table.parents for table in generation):
-            faults = faults.unionByName(missing_parents(tables, generation))
-        faults = materialize(faults)
+        faults = materialize(key_faults(tables, unique=generation, referring=generation))
         work = [(table, tables[table.name], faults) for table in generation]
         map_in_parallel(spark, lambda item: _clean_table(warehouse, *item), work)
     warehouse.commit()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import union_all
-from tillhouse.quality.key_checks import flag_orphans, missing_parents, repeated_keys
+from tillhouse.quality.key_checks import flag_orphans, key_faults
 from tillhouse.schema import TABLES, Table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables, Warehouse, read_tables
@@ -29,7 +29,7 @@ def _broken_rule_names(table: Table, rows: DataFrame) -> DataFrame:
 def count_violations(tables: Tables) -> DataFrame:
     """The number of rows that break each rule of each table, for the rules that any row breaks."""
     tables = {name: tables[name] for name in TABLES}
-    faults = materialize(repeated_keys(tables).unionByName(missing_parents(tables)))
+    faults = materialize(key_faults(tables))
     missing = faults.where("rule_name = 'foreign_key'").groupBy("table_name").agg(F.count_distinct("column_name"))
     # A row with two missing parents counts once, so where that can happen rows have to be flagged.
     flagged = [name for name, faulty_columns in missing.collect() if faulty_columns > 1]

@@ -1,12 +1,14 @@
 """Primary, unique and foreign keys.
 
-Both checks are one aggregation over key values alone. Every task passes on one row per value, so a
+All keys are checked in one aggregation over their values, with one scan of each table. A foreign key is
+counted together with the primary key that it refers to. Every task passes on one row per value, so a
 value that fills a third of a table costs no more than any other.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
@@ -23,43 +25,43 @@ def key_as_texts(columns: Sequence[str]) -> list[str]:
     return [f"{text} AS {name}" for text, name in zip(texts, _VALUES)]
 
 
-def _describe_key(descriptions: list[tuple[str, str, str]]) -> list[Column]:
-    """Turn ``key_no``, which keeps shuffled rows short, back into names."""
-    return [
-        F.expr(f"elt(key_no + 1, {', '.join(map(repr, names))})").alias(column)
-        for column, names in zip(("table_name", "rule_name", "column_name"), zip(*descriptions))
-    ]
+def _entry(key_no: int, table: Table, columns: Sequence[str], refers: bool = False) -> str:
+    """SQL for a row's value of a key, in a shape that all keys share and that keeps ids as numbers."""
+    numbers = [column for column in columns if table.types[column] == "bigint"]
+    texts = [*(column for column in columns if column not in numbers), "string(NULL)", "string(NULL)"]
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    fields = f"{numbers[0] if numbers else '0L'} AS number, {texts[0]} AS text, {texts[1]} AS second_text"
+    return f"struct(if({complete}, {key_no}, NULL) AS key_no, {fields}, {refers} AS refers)"
 
 
-def repeated_keys(tables: Tables, checked: Iterable[Table] = TABLES.values()) -> DataFrame:
-    """Each primary or unique key value that several rows hold. Keys with a null never clash."""
-    keys = [(table, rule, columns) for table in checked for rule, columns in table.keys.items()]
-    values = union_all(
-        tables[table.name].selectExpr(f"{key_no} AS key_no", *key_as_texts(columns))
-        for key_no, (table, _, columns) in enumerate(keys)
-    )
-    counts = values.dropna().groupBy("key_no", *_VALUES).agg(F.count("*").alias("row_count"))
-    names = _describe_key([(table.name, rule, columns[0]) for table, rule, columns in keys])
-    return counts.where("row_count > 1").select(*names, *_VALUES, "row_count")
-
-
-def missing_parents(tables: Tables, checked: Iterable[Table] = TABLES.values()) -> DataFrame:
-    """Each non-null foreign key value that no parent row has, with the rows that hold it."""
-    links = [(child, parent) for child in checked for parent in child.parents]
-    values = union_all(
-        tables[table.name].selectExpr(
-            f"{key_no} AS key_no", *key_as_texts([parent.key]), f"{table is parent} AS is_parent"
-        )
-        for key_no, (child, parent) in enumerate(links)
-        for table in (child, parent)
-    )
-    counts = (
-        values.dropna()
-        .groupBy("key_no", *_VALUES)
-        .agg(F.count("*").alias("row_count"), F.max("is_parent").alias("has_parent"))
-    )
-    names = _describe_key([(child.name, "foreign_key", parent.key) for child, parent in links])
-    return counts.where("NOT has_parent").select(*names, *_VALUES, "row_count")
+def key_faults(
+    tables: Tables, unique: Iterable[Table] = TABLES.values(), referring: Iterable[Table] = TABLES.values()
+) -> DataFrame:
+    """The faulty key values, as texts, with the ``row_count`` that holds each. Keys with a null are never faulty.
+
+    They are the primary and unique key values that several rows of a ``unique`` table hold, and the
+    foreign key values of a ``referring`` table that no parent row has. Each table has one child at most.
+    """
+    unique, children = list(unique), {parent: child for child in referring for parent in child.parents}
+    keys = [(table, rule) for table in unique for rule in table.keys]
+    keys += [(parent, "primary_key") for parent in children if parent not in unique]
+    entries, faults = defaultdict(list), []
+    for key_no, (table, rule) in enumerate(keys):
+        columns = table.keys[rule]
+        entries[table.name].append(_entry(key_no, table, columns))
+        second = "''" if len(columns) == 1 else "coalesce(second_text, string(number))"
+        fault = f"'{columns[0]}', coalesce(text, string(number)), {second}"
+        if table in unique:
+            faults.append(f"WHEN key_no = {key_no} AND held > 1 THEN array('{table.name}', '{rule}', {fault})")
+        if rule == "primary_key" and (child := children.get(table)):
+            entries[child.name].append(_entry(key_no, child, columns, refers=True))
+            faults.append(f"WHEN key_no = {key_no} AND held = 0 THEN array('{child.name}', 'foreign_key', {fault})")
+    values = union_all(tables[name].selectExpr(f"inline(array({', '.join(own)}))") for name, own in entries.items())
+    counts = values.where("key_no IS NOT NULL").groupBy("key_no", "number", "text", "second_text")
+    counts = counts.agg(F.count_if(~F.col("refers")).alias("held"), F.count("*").alias("rows")).where("held <> 1")
+    described = counts.selectExpr(f"CASE {' '.join(faults)} END AS fault", "if(held = 0, rows, held) AS row_count")
+    names = ["table_name", "rule_name", "column_name", *_VALUES]
+    return described.dropna().select(*(F.col("fault")[n].alias(name) for n, name in enumerate(names)), "row_count")
 
 
 def flag_faulty_key(
@@ -88,11 +90,11 @@ def flag_orphans(rows: DataFrame, table: Table, faults: DataFrame) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find every primary key and unique key value that is stored more than once."""
-    return repeated_keys(read_tables(spark, source)).drop("column_name")
+    return key_faults(read_tables(spark, source), referring=()).drop("column_name")
 
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find the missing parents behind all foreign keys, and how many rows each one orphans."""
-    return missing_parents(read_tables(spark, source)).selectExpr(
+    return key_faults(read_tables(spark, source), unique=()).selectExpr(
         "table_name", "column_name", "first_value AS missing_value", "row_count AS orphan_rows"
     )
