@@ -7,6 +7,10 @@ from tests.support.shops import read_dataset
 from tillhouse.ingest.csv_lines import ingest_feed_csv
 from tillhouse.ingest.feed import validate_feed
 from tillhouse.ingest.preview import product_identity_groups
+from tillhouse.plans.csv_load import load_csv_to_reports
+from tillhouse.plans.migration import load_warehouse, load_warehouse_direct
+from tillhouse.reports.ad_hoc import query_warehouse
+from tillhouse.reports.profitability import sales_by_region
 from tillhouse.sources.inputs import FEED_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -73,6 +77,49 @@ def test_csv_files_keep_their_line_numbers_when_read_in_blocks(spark, tmp_path,
     assert bag(ingest_feed_csv(spark, str(tmp_path))) == bag(expected)
 
 
+def test_files_of_one_name_stay_apart_all_the_way_to_a_report(spark, make_source, tmp_path, target):
+    inbox = tmp_path / "in box"
+    for day, region in ((1, "North"), (2, "West")):
+        (inbox / f"day={day}").mkdir(parents=True)
+        record = f"{region},GAR-HO-00000001,Garden,Hoses,Hose,{day}0,1,{day}"
+        (inbox / f"day={day}/sales.csv").write_text(f"header\n{record}\n")
+
+    lines = ingest_feed_csv(spark, str(inbox), target).select("file_name", "line_no", "status")
+    assert bag(lines) == bag([("day=1/sales.csv", 2, "staged"), ("day=2/sales.csv", 2, "staged")])
+    assert query_warehouse(spark, target, "SELECT count(*) FROM retail_staged_csv").collect() == [(2,)]
+    assert Warehouse(spark, target, make_source())["region"].count() == 2
+
+    load_warehouse_direct(spark, target, target)
+    assert sales_by_region(spark, target).selectExpr("sum(total_sales)", "sum(total_profit)").collect() == [(30, 3)]
+    assert load_warehouse(spark, target).where("table_name = 'region'").first().stored_rows == 2
+
+
+def test_csv_sales_become_a_published_warehouse_and_its_report(spark, source, target):
+    lines = {tuple(line.values()) for line in read_dataset(source, "feed_csv") if line["line_no"] > 1}
+    records = [record[1:] for record in (parse_line(text) for *_, text in lines) if record[0] == "staged"]
+    homes, sold = {}, defaultdict(list)
+    for _, product, category, sub_category, *_ in sorted(records, key=lambda record: record[4:1:-1]):
+        if plain.is_well_formed(product):
+            homes.setdefault(product, (category, sub_category))
+    for _, product, *_, sales, quantity, profit in records:
+        line = {"sales": sales, "profit": profit}
+        if product in homes and None not in (sales, quantity, profit) and not plain.overflows(line):
+            sold[homes[product]].append(line)
+
+    def report_row(home):
+        totals = {name: sum(line[name] for line in sold[home] if line["sales"]) for name in ("sales", "profit")}
+        money = [*(plain.to_decimal(str(total), "0.01", 10**16) for total in totals.values()), plain.margin(totals)]
+        return *home, list(homes.values()).count(home), len(sold[home]), *(money if totals["sales"] else [None] * 3)
+
+    assert bag(load_csv_to_reports(spark, source, target)) == bag(map(report_row, {record[2:4] for record in records}))
+    stored = Warehouse(spark, target)
+    fates = ("rejected_csv", "rejected_feed", "loaded_feed")
+    places = [bag(stored[name].select("file_name", "line_no")) for name in fates]
+    assert stored.version == 1 and places[0] + places[1] + places[2] == bag(line[:2] for line in lines)
+    assert stored["integrity_audit"].where("issue_count = 0").count() == 4
+    assert bag(spark.table("sales_by_region")) == bag(sales_by_region(spark, target))
+
+
 def test_accepted_and_rejected_records_are_stored_apart(spark, source, target):
     records = validate_feed(spark, source, target)
     stored = Warehouse(spark, target)

@@ -16,6 +16,8 @@ from tillhouse.sources.inputs import FEED_COLUMNS, FEED_FIELDS, read_input
 from tillhouse.sources.text_files import read_numbered_lines
 from tillhouse.sources.warehouse import Warehouse
 
+CSV_TABLES = STAGED_CSV, REJECTED_CSV = "staged_csv", "rejected_csv"
+
 # One RFC 4180 field. The quantifiers never backtrack, so matching is linear in a line's length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(FEED_FIELDS) - 1}}}\z"
@@ -68,18 +70,24 @@ def _raw_lines(spark: SparkSession, source: str) -> DataFrame:
     return read_numbered_lines(spark, source)
 
 
+def stage_csv(warehouse: Warehouse, source: str) -> None:
+    """Parse the CSV sales in ``source`` and stage them, in one pass, as ``staged_csv`` and ``rejected_csv``."""
+    parsed = parse_feed_lines(_raw_lines(warehouse.spark, source).where("line_no > 1"))
+    is_staged = F.col("status") == "staged"
+    records = parsed.withColumn("line_text", F.when(~is_staged, F.col("line_text")))
+    route = F.when(is_staged, STAGED_CSV).otherwise(REJECTED_CSV)
+    warehouse.stage(replace=warehouse.split(records, route, CSV_TABLES))
+    log_import(*(warehouse[name].count() for name in CSV_TABLES))
+
+
 def ingest_feed_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Parse raw CSV sales, store the good ones as ``staged_csv`` and the rest as ``rejected_csv``.
 
     ``source`` holds either the ``feed_csv`` dataset, in which a line uploaded twice counts once, or
     the CSV files themselves. The first line of each file is its header. Returns every other line.
+    Both whole loads take ``target`` as their source afterwards.
     """
-    parsed = parse_feed_lines(_raw_lines(spark, source).where("line_no > 1"))
-    is_staged = F.col("status") == "staged"
-    records = parsed.withColumn("line_text", F.when(~is_staged, F.col("line_text")))
     warehouse = Warehouse(spark, target, source)
-    route = F.when(is_staged, "staged_csv").otherwise("rejected_csv")
-    stored = warehouse.commit(replace=warehouse.split(records, route, ["staged_csv", "rejected_csv"]))
-    staged, rejected = stored["staged_csv"], stored["rejected_csv"]
-    log_import(staged.count(), rejected.count())
-    return staged.unionByName(rejected).drop("line_text")
+    stage_csv(warehouse, source)
+    warehouse.commit()
+    return warehouse[STAGED_CSV].unionByName(warehouse[REJECTED_CSV]).drop("line_text")

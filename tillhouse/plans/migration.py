@@ -2,9 +2,13 @@
 
 Both are repeatable from their seed and publish in one commit, so after a stop they are simply run
 again. Loading into a folder that holds a warehouse adds a version that replaces its tables.
+
+The feed is the source's ``sales_feed``, or else the CSV records that were staged in it. It is read and
+validated once; later steps read the columns they need from the parts that this pass has written.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +17,9 @@ from tillhouse.defaults import AS_OF, SEED
 from tillhouse.functions.draws import random_int
 from tillhouse.functions.keys import business_key
 from tillhouse.functions.measures import with_profit_margin
-from tillhouse.functions.rules import breaks, keeps
-from tillhouse.ingest.feed import (
-    FEED_TEXTS,
-    IMPORT_RULES,
-    LINE_RULES,
-    STAGING_RULES,
-    log_import,
-    rejected_records,
-    staged_records,
-)
+from tillhouse.functions.rules import breaks, first_broken_rule, keeps
+from tillhouse.ingest.csv_lines import CSV_TABLES, STAGED_CSV
+from tillhouse.ingest.feed import FEED_TEXTS, IMPORT_RULES, LINE_RULES, STAGING_RULES, log_import
 from tillhouse.loading import dimensions, filler
 from tillhouse.loading.draft import Draft
 from tillhouse.loading.overlay import overlay_first_order
@@ -32,6 +29,7 @@ from tillhouse.parallel import in_parallel
 from tillhouse.quality.audit import audit
 from tillhouse.quality.gate import RuleViolationError, require_valid
 from tillhouse.schema import LINES, PRODUCT_ID_FORMAT, SHIP_MODES, TABLES, Rule
+from tillhouse.sources import files
 from tillhouse.sources.inputs import literal_rows, read_input
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
@@ -41,11 +39,36 @@ ORDER_AGE = 365
 SHIPMENT_AGE = 180
 
 
-def _quarantine_records(warehouse: Warehouse, feed: DataFrame, *rules: Rule) -> None:
-    """Stage the records that break a rule, and report how many of all records were valid."""
-    rejected = warehouse.stage(replace={"rejected_feed": rejected_records(feed, *rules)})["rejected_feed"]
-    invalid = rejected.where(breaks(*IMPORT_RULES)).count()
-    log_import(feed.count() - invalid, invalid)
+class _RoutedFeed(NamedTuple):
+    """The records that keep every rule of a load, and those that are fit to name its dimensions."""
+
+    usable: DataFrame
+    staged: DataFrame
+
+
+def _open_feed(spark: SparkSession, source: str, target: str | None) -> tuple[DataFrame, tuple[str, ...]]:
+    """The feed, and the tables of ``target`` that a fresh start must keep because the feed is among them."""
+    if files.exists(spark, f"{source}/sales_feed.parquet") or STAGED_CSV not in (ingested := Warehouse(spark, source)):
+        return read_input(spark, source, "sales_feed"), ()
+    in_place = target and files.qualified(spark, source) == files.qualified(spark, target)
+    return ingested[STAGED_CSV], CSV_TABLES if in_place else ()
+
+
+def _route_feed(warehouse: Warehouse, feed: DataFrame, *rules: Rule) -> _RoutedFeed:
+    """Stage each record as ``loaded_feed`` or, if it breaks a staging rule or one of ``rules``, ``rejected_feed``."""
+    records = feed.drop("status", "line_text").withColumn("reject_reason", first_broken_rule(STAGING_RULES + rules))
+    reason = F.col("reject_reason")
+    route = F.when(reason.isNull(), "usable").when(reason.isin(*{r.name for r in STAGING_RULES}), "unfit")
+    parts = warehouse.split(records, route.otherwise("named"), ["usable", "named", "unfit"])
+    warehouse.stage(replace={"loaded_feed": parts["usable"], "rejected_feed": parts["unfit"]})
+    named = warehouse.stage(append={"rejected_feed": parts["named"]})["rejected_feed"]
+    return _RoutedFeed(warehouse["loaded_feed"], warehouse["loaded_feed"].union(named))
+
+
+def _log_counts(warehouse: Warehouse) -> None:
+    invalid = F.count_if(breaks(*IMPORT_RULES))
+    set_aside, skipped = warehouse["rejected_feed"].agg(F.count("*") - invalid, invalid).first()
+    log_import(warehouse["loaded_feed"].count() + set_aside, skipped)
 
 
 def _table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -87,33 +110,34 @@ def load_warehouse(
     With ``extend``, the tables in ``target`` are kept and all keys continue from theirs. Returns the
     rows made and stored for each table.
     """
+    feed, feed_tables = _open_feed(spark, source, target)
     warehouse = Warehouse(spark, target)
     if not extend:
-        warehouse.start_over()
+        warehouse.start_over(keep=feed_tables)
     draft = Draft(warehouse)
-    feed = read_input(spark, source, "sales_feed")
 
     def add_order_side(names: DataFrame) -> None:
-        in_parallel(
-            spark,
-            lambda: dimensions.add_geography(draft, names),
-            lambda: dimensions.add_standard_members(spark, draft, ["segment", "ship_mode"]),
-        )
+        dimensions.add_geography(draft, names)
         filler.add_customers(draft, limit=max_customers)
         filler.add_orders(draft, as_of, seed, ordering_customers, max_orders)
 
     with scratch_scope(spark):
-        names = dimensions.feed_names(staged_records(feed), FEED_TEXTS)
+        routed, _ = in_parallel(
+            spark,
+            lambda: _route_feed(warehouse, feed, PRODUCT_ID_FORMAT),
+            lambda: dimensions.add_standard_members(spark, draft, ["segment", "ship_mode"]),
+        )
+        names = dimensions.feed_names(routed.staged, FEED_TEXTS)
         in_parallel(
             spark,
             lambda: add_order_side(names),
             lambda: dimensions.add_products(draft, names),
-            lambda: _quarantine_records(warehouse, feed, *STAGING_RULES, PRODUCT_ID_FORMAT),
+            lambda: _log_counts(warehouse),
         )
         orders = warehouse.stage(append=draft.additions())["order"]
 
         lines = filler.filler_lines(warehouse, orders, seed)
-        lines = overlay_first_order(lines, orders, warehouse["product"], staged_records(feed))
+        lines = overlay_first_order(lines, orders, warehouse["product"], routed.staged)
         parts = filler.split_faulty_lines(warehouse, lines)
         warehouse.stage(append={LINES.name: parts.pop(LINES.name)}, replace=parts)
 
@@ -148,33 +172,47 @@ def _as_orders(sales: DataFrame, customer_count: int, as_of: date, seed: int) ->
     )
 
 
-def load_warehouse_direct(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, seed: int = SEED
-) -> DataFrame:
-    """Load each feed record as one order with one line, which keeps the feed's real totals.
+def stage_direct_load(warehouse: Warehouse, feed: DataFrame, as_of: date, seed: int) -> None:
+    """Stage all twelve tables of an empty warehouse, with one order and line for each usable record."""
+    spark, draft = warehouse.spark, Draft(warehouse)
 
-    Records that cannot become a line are stored as ``rejected_feed``. Returns every line with the
-    columns of its order.
-    """
-    warehouse = Warehouse(spark, target).start_over()
-    draft = Draft(warehouse)
-    feed = read_input(spark, source, "sales_feed")
-    rules = STAGING_RULES + LINE_RULES
-    usable = feed.where(keeps(*rules)).selectExpr("product_id", "sales", "cast(quantity AS bigint)", "profit")
+    def add_dimensions(staged: DataFrame) -> int:
+        names = dimensions.feed_names(staged, FEED_TEXTS)
+        in_parallel(
+            spark, lambda: filler.add_direct_dimensions(draft, names), lambda: dimensions.add_products(draft, names)
+        )
+        return draft["customer"].count()
 
     with scratch_scope(spark):
-        names = dimensions.feed_names(staged_records(feed), FEED_TEXTS)
-        numbered, *_ = in_parallel(
+        routed, _ = in_parallel(
             spark,
-            lambda: number_rows(usable, usable.columns, LINES.key),
-            lambda: filler.add_direct_dimensions(draft, names),
+            lambda: _route_feed(warehouse, feed, *LINE_RULES),
             lambda: dimensions.add_standard_members(spark, draft, ["ship_mode"]),
-            lambda: dimensions.add_products(draft, names),
-            lambda: _quarantine_records(warehouse, feed, *rules),
         )
-        sales = with_profit_margin(_as_orders(numbered, draft["customer"].count(), as_of, seed))
-        draft.added["order"] = draft.added[LINES.name] = sales
+        sales = routed.usable.selectExpr("product_id", "sales", "cast(quantity AS bigint)", "profit")
+        numbered, customer_count, _ = in_parallel(
+            spark,
+            lambda: number_rows(sales, sales.columns, LINES.key),
+            lambda: add_dimensions(routed.staged),
+            lambda: _log_counts(warehouse),
+        )
+        draft.added["order"] = draft.added[LINES.name] = with_profit_margin(
+            _as_orders(numbered, customer_count, as_of, seed)
+        )
         warehouse.stage(append=draft.additions())
         require_valid(warehouse)
+
+
+def load_warehouse_direct(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, seed: int = SEED
+) -> DataFrame:
+    """Load each feed record as one order with one line, which keeps the feed's real totals.
+
+    Records that cannot become a line are stored as ``rejected_feed``. Returns every stored line with
+    the columns of its order.
+    """
+    feed, feed_tables = _open_feed(spark, source, target)
+    warehouse = Warehouse(spark, target).start_over(keep=feed_tables)
+    stage_direct_load(warehouse, feed, as_of, seed)
     warehouse.commit()
-    return sales.select(*LINES.columns[1:], *TABLES["order"].columns[1:])
+    return warehouse[LINES.name].drop(LINES.key).join(warehouse["order"], "order_id")
