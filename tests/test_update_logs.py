@@ -9,7 +9,7 @@ import pytest
 
 from tests.support.compare import bag, connect
 from tests.support.plain import PlainWarehouse, convert, log_in_order
-from tests.support.shops import HOSE, LAMP, RAKE, add_file, at, requests
+from tests.support.shops import HOSE, LAMP, RAKE, add_file, at, awkward_shop, requests, tidy_shop, write_source
 from tillhouse.crosscheck import sql_for
 from tillhouse.operators import guarded_writes, sequences
 from tillhouse.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ from tillhouse.updates.keyed_logs import (
     update_line_measures_from_log,
     update_order_dates_from_log,
 )
-from tillhouse.updates.replay import replay_update_log
+from tillhouse.updates.replay import LateRequestError, replay_update_log
 
 KEYED_JOBS = [
     (update_customers_from_log, "customer", ("customer_name", "segment_id", "city_id")),
@@ -51,7 +51,7 @@ def assert_keyed_job_is_sequential(spark, source, target, job, table, columns):
     assert bag(job(spark, source, target)) == bag(expected)
     stored = Warehouse(spark, target)
     assert bag(stored[table]) == bag(plain.tables[table])
-    assert bag(stored[f"{table}_statuses"].drop("status")) == bag(outcomes)
+    assert bag(stored[f"{table}_statuses"].select("request_id", "outcome", "matched_rows")) == bag(outcomes)
 
 
 def assert_replay_is_sequential(spark, source, target):
@@ -86,11 +86,30 @@ def test_growing_log_takes_each_request_once(spark, make_source, target):
 
     customers = update_customers_from_log(spark, source, target)
 
-    expected = [("Al", 1, 0), ("Bo", 1, 1), ("Cy", 3, 0)]
+    expected = [("Al", 1, 1), ("Bo", 1, 1), ("Cy", 3, 0)]
     assert bag(customers.select("customer_name", "city_id", "applied_count")) == bag(expected)
     assert Warehouse(spark, target)["customer_statuses"].count() == 2
 
 
+@pytest.mark.parametrize(("job", "table", "columns"), KEYED_JOBS)
+def test_a_log_whose_older_requests_come_second_equals_one_run(spark, tmp_path, target, job, table, columns):
+    shop = awkward_shop(request_count=1500)
+    log = shop["update_request"]
+    source = write_source(tmp_path / "source", shop | {"update_request": log[::2]})
+    job(spark, source, target)
+    add_file(source, "update_request", log[1::2])
+    assert_keyed_job_is_sequential(spark, source, target, job, table, columns)
+
+
+def test_a_late_request_can_undo_a_newer_one_in_every_row_of_its_id(spark, make_source, target):
+    orders = [("ORD-1", "2024-01-01", shipped, 1, "CUST-000001") for shipped in ("2024-01-20", "2024-01-25")]
+    address = ("order", "order_id", "ORD-1")
+    source = make_source(wh_order=orders, update_request=[(1, at(9), *address, "ship_date", "2024-01-05")])
+    update_order_dates_from_log(spark, source, target)
+    add_file(source, "update_request", [(2, at(1), *address, "order_date", "2024-01-10")])
+    assert_keyed_job_is_sequential(spark, source, target, *KEYED_JOBS[1])
+
+
 def test_history_of_a_hot_product_runs_across_chunks(spark, make_source, short_chunks):
     names = ["Hose"] * 7 + random.Random(2).choices(["Hose", "Pipe", "Pipe", "Pipe", "Tube", " "], k=60)
     source = make_source(update_request=requests(*(("product", "product_id", HOSE, "product_name", n) for n in names)))
@@ -124,3 +143,30 @@ def test_replay_follows_a_key_through_changes(spark, make_source, target):
         ("order_product", "order_id", "ORD-000001", "product_id", renamed): "one_row",
     }
     assert assert_replay_is_sequential(spark, make_source(update_request=requests(*log)), target) == list(log.values())
+
+
+def test_many_requests_for_one_large_address_are_never_paired_with_its_rows(spark, make_source, target, written_rows):
+    days = [str(date(2024, 1, 1) + timedelta(days=n)) for n in range(100)]
+    orders = [(f"ORD-{n}", days[n % 50], None, 1, "CUST-000001") for n in range(1_000)]
+    log = [("order", "customer_id", "CUST-000001", "ship_date", day) for day in random.Random(6).sample(days, 100)]
+    source = make_source(wh_order=orders, update_request=requests(*log))
+    assert set(assert_replay_is_sequential(spark, source, target)) == {"refused", "many_rows"}
+    assert max(rows for _, rows in written_rows) <= len(orders) + len(log)
+
+    add_file(source, "update_request", [(101, at(0), *log[0])])
+    with pytest.raises(LateRequestError, match="Request 101"):
+        replay_update_log(spark, source, target)
+    assert Warehouse(spark, target).version == 1
+
+
+def test_many_key_changes_for_one_large_address_are_tried_from_the_smaller_side(spark, make_source, written_rows):
+    products = [(f"NEW-ID-{n:08d}", "New", 1) for n in range(200)]
+    lines = [(n, f"ORD-{n}", HOSE, 1, "1", "0") for n in range(2_000)]
+    lines += [(2_000, "ORD-7", products[0][0], 1, "1", "0"), (2_001, "elsewhere", products[1][0], 1, "1", "0")]
+    log = [("order_product", "product_id", HOSE, "product_id", key) for key in [*(row[0] for row in products), HOSE]]
+    source = make_source(
+        wh_product=tidy_shop()["wh_product"] + products, wh_order_product=lines, update_request=requests(*log)
+    )
+    expected = [(1, "refused", None), *((n, "many_rows", 2_000) for n in range(2, 202))]
+    assert bag(update_request_outcomes(spark, source)) == bag(expected)
+    assert max(rows for _, rows in written_rows) <= len(lines) + len(log)

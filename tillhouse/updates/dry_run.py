@@ -1,7 +1,9 @@
 """What each update request would do to the warehouse if it were the only one.
 
 Requests are never joined with their rows, which would pair all requests for a hot key with all of
-its rows. The rows at an address are reduced to the few figures that decide any request for it.
+its rows. The rows at an address are reduced to the few figures that decide any request for it. Only
+a change of a key must look at rows, and it takes those at its address or those that hold its value
+already, whichever are fewer.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +63,21 @@ def _key_parts(rows: DataFrame, table: Table, column: str, cell: str, *kept: str
     ).where("rest IS NOT NULL")
 
 
+def _taken_keys(wishes: DataFrame, movers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The wishes for which a stored row has the wished value and the rest of some mover's key."""
+    value, rest = [*_TARGET, "value"], [*_TARGET, "rest"]
+    rivals = found_in(found_in(stored.withColumnRenamed("held", "value"), wishes, value), movers, rest)
+    holders = materialize(rivals.groupBy(*value, "rest").agg(F.count("*").alias("holders")))
+    sized = skew_join(wishes, movers.groupBy(_CHANGE).agg(F.count("*").alias("at_address")), _CHANGE)
+    sized = materialize(skew_join(sized, holders.groupBy(value).agg(F.count("*").alias("with_value")), value))
+    from_movers = skew_join(sized.where("at_address <= with_value"), movers, _CHANGE)
+    from_holders = skew_join(sized.where("at_address > with_value"), holders, value)
+    met = skew_join(from_movers, holders, [*value, "rest"]).unionByName(
+        skew_join(from_holders, movers, [*_CHANGE, "rest"])
+    )
+    return met.where("holders > if(held = value, 1, 0)").select(*_CHANGE, "value", "key_rule").distinct()
+
+
 def _check_keys(
     requests: DataFrame, wishes: DataFrame, tables: Tables, matched: DataFrame, in_use: ColumnsInUse
 ) -> DataFrame:
@@ -80,11 +97,7 @@ def _check_keys(
     colliding = groups.where("movers > 1").select(*_CHANGE, "key_rule").distinct()
     requests = add_fault(skew_join(requests, colliding, _CHANGE, "left"), F.col("key_rule")).drop("key_rule")
 
-    new_key = [*_TARGET, "value", "rest"]
-    moves = materialize(skew_join(wishes, skew_join(groups, colliding, _CHANGE, "left_anti"), _CHANGE))
-    holders = found_in(stored.withColumnRenamed("held", "value"), moves, new_key).groupBy(new_key).count()
-    taken = skew_join(moves, holders, new_key).where("count > if(held = value, 1, 0)")
-    taken = taken.select(*_CHANGE, "value", "key_rule").distinct()
+    taken = _taken_keys(wishes, skew_join(groups, colliding, _CHANGE, "left_anti"), stored)
     return add_fault(skew_join(requests, taken, [*_CHANGE, "value"], "left"), F.col("key_rule")).drop("key_rule")
 
 

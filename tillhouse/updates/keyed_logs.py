@@ -4,6 +4,7 @@ Such requests cannot affect each other across keys, so a whole log costs one joi
 however long it is.
 """
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +14,24 @@ from tillhouse.operators.guarded_writes import fold_guarded_writes
 from tillhouse.operators.joins import found_in, missing_from, skew_join
 from tillhouse.operators.sequences import Sequences
 from tillhouse.schema import LINES, MEASURES, TABLES, Rule, Table
-from tillhouse.sources.inputs import read_input
+from tillhouse.sources.inputs import no_rows, read_input
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables, Warehouse, read_tables
 from tillhouse.updates.requests import (
+    ARGUMENTS,
     LOG_ORDER,
     WORST_VALUE,
     add_fault,
     by_primary_key,
     check_parents,
     pair_rule,
-    statuses,
     with_outcome,
 )
 
 IS_APPLIED = "matched_rows > 0"
 
+_LEDGER_COLUMNS = ["request_id", "outcome", "matched_rows", "status", "requested_at", *ARGUMENTS, "key"]
+
 
 def _check_in_sequence(requests: DataFrame, table: Table, rule: Rule) -> DataFrame:
     """Fault the requests that break a two-column rule, given what earlier ones have left."""
@@ -91,18 +94,52 @@ def apply_last_writes(table: Table, rows: DataFrame, decided: DataFrame, columns
     return skew_join(rows, per_key, [table.key], "left").withColumns(values).select(*table.columns, *counts)
 
 
+def _at_keys(table: Table, rows: DataFrame, requests: DataFrame) -> DataFrame:
+    keys = requests.select(F.col("key").cast(table.types[table.key]).alias(table.key))
+    return found_in(rows, keys, [table.key])
+
+
+def _late_keys(new: DataFrame, taken: DataFrame) -> DataFrame:
+    """The keys with a new request that is older than one which has been taken."""
+    place = F.struct(*LOG_ORDER)
+    first = new.groupBy("key").agg(F.min(place).alias("first"))
+    last = taken.groupBy("key").agg(F.max(place).alias("last"))
+    return materialize(first.join(last, "key").where("first < last").select("key"))
+
+
+def _rewound(table: Table, rows: DataFrame, openings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put rows back as they opened. As ids may repeat, a row is recognised by all that the log cannot set."""
+    fixed = F.struct([column for column in table.given_columns if column not in columns])
+    rows, openings = rows.withColumn("fixed", fixed), materialize(openings.withColumn("fixed", fixed))
+    return missing_from(rows, openings, ["fixed"]).unionByName(found_in(openings, rows, ["fixed"])).drop("fixed")
+
+
 def apply_log(warehouse: Warehouse, table: Table, columns: Sequence[str], log: DataFrame) -> DataFrame:
-    """Commit the updated table together with a status for each request, in ``<table>_statuses``.
+    """Commit the updated table together with each request and its status, in ``<table>_statuses``.
 
-    Requests that have a status are not taken again, so a growing log can be applied repeatedly.
-    Returns the table with ``applied_count`` and ``refused_count``.
+    A growing log can be applied repeatedly, with the result of one run over all of it. New requests
+    go on from the stored rows. A key that gets a late one is decided again from its rows as they were
+    before its first request, which ``<table>_openings`` keeps. Returns the table with the
+    ``applied_count`` and ``refused_count`` of the whole log.
     """
-    ledger = f"{table.name}_statuses"
+    ledger, openings = f"{table.name}_statuses", f"{table.name}_openings"
+    rows = unopened = warehouse[table.name]
+    standing = no_rows(warehouse.spark, "key string, outcome string, matched_rows bigint")
     if ledger in warehouse:
-        log = missing_from(log, warehouse[ledger], ["request_id"])
-    decided = decide_requests(warehouse, table, columns, log)
-    updated = apply_last_writes(table, warehouse[table.name], decided, columns)
-    return warehouse.commit(replace={table.name: updated}, append={ledger: statuses(decided)})[table.name]
+        taken = warehouse[ledger]
+        log = materialize(missing_from(log, taken, ["request_id"], keyed=True))
+        late = _late_keys(by_primary_key(log, table, columns), taken)
+        log = log.unionByName(found_in(taken, late, ["key"], keyed=True).select(log.columns))
+        standing = missing_from(taken, late, ["key"], keyed=True).select(standing.columns)
+        unopened = missing_from(rows, warehouse[openings], [table.key])
+        rows = _rewound(table, rows, _at_keys(table, warehouse[openings], late), columns)
+    decided = decide_requests(ChainMap({table.name: rows}, warehouse), table, columns, log)
+    counted = decided.unionByName(standing, allowMissingColumns=True)
+    return warehouse.commit(
+        replace={table.name: apply_last_writes(table, rows, counted, columns)},
+        patch={ledger: decided.select(_LEDGER_COLUMNS)},
+        append={openings: _at_keys(table, unopened, decided)},
+    )[table.name]
 
 
 def update_customers_from_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

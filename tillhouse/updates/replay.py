@@ -11,7 +11,9 @@ sequential result. Their number follows the longest chain of requests that chang
 outcome across rows, not the length of the log.
 
 Only requests that set a column which some check reads take part in the passes. The others are
-counted, and their last value per row found, without ever pairing them with their rows.
+counted, and their last value per row found, without ever pairing them with their rows. In the passes
+a request meets cohorts, whose worst cells decide it, and only the writes that last reach single rows.
+The exception is a change of a key, which has to be tried on each distinct row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,7 @@ from tillhouse.updates.addressing import ADDRESS, IS_RUNNABLE, SHAPE, ColumnsInU
 from tillhouse.updates.replay_keys import KeyChecker, keys_involved
 from tillhouse.updates.replay_rows import (
     END_OF_LOG,
+    LiveRows,
     changed_rows,
     last_unread_writes,
     live_rows,
@@ -48,6 +51,12 @@ from tillhouse.updates.requests import (
 )
 
 LEDGER = "replay_statuses"
+# The mark that holds the time and id of the last request replayed.
+REPLAYED_UNTIL = "replayed_until"
+
+
+class LateRequestError(ValueError):
+    """A new request is older than one that has been replayed, whose outcome it could change."""
 
 
 def _describe_shapes(spark: SparkSession, in_use: ColumnsInUse) -> DataFrame:
@@ -95,16 +104,24 @@ def _without_doomed(requests: DataFrame, tenures: DataFrame) -> DataFrame:
     return skew_join(flagged, crowded, crowded.columns, "left_anti")
 
 
-def _matches(requests: DataFrame, tenures: DataFrame, live: DataFrame, findings: DataFrame) -> DataFrame:
-    """One write for each request and row that it matches, in the shape that the fold takes.
+def _subjects(live: LiveRows) -> DataFrame:
+    """What a request is tried on: each member of a cohort if it ``has_keys``, else the cohort as a whole."""
+    whole = live.cohorts.selectExpr("row_id", "false AS has_keys", "row_id AS subject_id", "copies", "cells")
+    return whole.union(live.members.selectExpr("row_id", "true", "member_id", "copies", "cells"))
+
+
+def _matches(requests: DataFrame, tenures: DataFrame, live: LiveRows, findings: DataFrame) -> DataFrame:
+    """One write for each request and subject that it matches, in the shape that the fold takes.
 
     A request that touches a key is vetoed until a pass has found it sound. Most refused key changes
     are refused against the stored rows already, and so never disturb the steps after them.
     """
     requests = _without_doomed(requests, tenures).join(findings.select("step", "vetoed"), "step", "left")
     matched = skew_join(requests, tenures, ADDRESS).where("since < step AND step <= until")
-    return skew_join(matched, live.select("row_id", "cells"), ["row_id"]).selectExpr(
-        *("row_id", "first_column", "step", "table_name", "column_to_update", "value", "copies", "pair_rule"),
+    matched = matched.withColumnRenamed("copies", "cohort_copies")
+    return skew_join(matched, _subjects(live), ["row_id", "has_keys"]).selectExpr(
+        *("subject_id", "first_column", "step", "table_name", "column_to_update", "value", "copies", "pair_rule"),
+        *("row_id", "cohort_copies"),
         "column_to_update = first_column AS sets_first",
         "coalesce(vetoed, has_keys) AS vetoed",
         "struct(cells[first_column] AS first, cells[second_column] AS second) AS opening",
@@ -128,14 +145,14 @@ def _findings(attempts: DataFrame, key_faults: DataFrame) -> DataFrame:
 
 
 def _are_equal(matches: DataFrame, others: DataFrame) -> bool:
-    return matches.union(others).groupBy("step", "row_id", "vetoed").count().where("count = 1").isEmpty()
+    return matches.union(others).groupBy("step", "subject_id", "vetoed").count().where("count = 1").isEmpty()
 
 
 def _settle(
-    tables: Tables, requests: DataFrame, live: DataFrame, in_use: ColumnsInUse
+    tables: Tables, requests: DataFrame, live: LiveRows, in_use: ColumnsInUse
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Run passes until one would repeat the last. Returns the findings, writes and tenures."""
-    spark = live.sparkSession
+    spark = requests.sparkSession
     checker = KeyChecker(spark, tables, in_use.targets)
     findings = no_rows(spark, "step bigint, fault string, vetoed boolean")
     tenures = stored = materialize(stored_tenures(live, in_use))
@@ -144,9 +161,10 @@ def _settle(
         matches = materialize(_matches(requests, tenures, live, findings))
         if last_matches is not None and _are_equal(matches, last_matches):
             return findings, writes, tenures
-        attempts = materialize(fold_guarded_writes(matches, ["row_id", "first_column"], ["step"], _conflict()))
+        attempts = materialize(fold_guarded_writes(matches, ["subject_id", "first_column"], ["step"], _conflict()))
         findings = materialize(_findings(attempts, checker.faults(attempts)))
-        writes = missing_from(attempts, findings.where("fault IS NOT NULL"), ["step"])
+        per_cohort = attempts.where("subject_id = row_id").withColumn("copies", F.col("cohort_copies"))
+        writes = missing_from(per_cohort, findings.where("fault IS NOT NULL"), ["step"], keyed=True)
         tenures = materialize(tenures_after(stored, writes, in_use))
         last_matches = matches
 
@@ -160,7 +178,7 @@ def replay(tables: Tables, log: DataFrame) -> tuple[dict[str, DataFrame], DataFr
     requests = materialize(skew_join(requests, _describe_shapes(spark, in_use), SHAPE, "left"))
     runnable = requests.where(IS_RUNNABLE)
     hopeful = runnable.where("rule_fault IS NULL")
-    live = materialize(live_rows(tables, runnable, in_use))
+    live = live_rows(tables, runnable, in_use)
 
     findings, writes, tenures = _settle(tables, hopeful.where("is_read"), live, in_use)
     counts, unread_writes = in_parallel(
@@ -177,17 +195,31 @@ def replay(tables: Tables, log: DataFrame) -> tuple[dict[str, DataFrame], DataFr
     return updated, statuses(with_outcome(checked))
 
 
+def _first_and_last(log: DataFrame) -> list[list]:
+    """The places in time order at which a log begins and ends, as marks can hold them; none if it is empty."""
+    ends = log.agg(F.min(F.struct(*LOG_ORDER)), F.max(F.struct(*LOG_ORDER))).first()
+    return [[end.requested_at.isoformat(timespec="microseconds"), end.request_id] for end in ends if end]
+
+
 def replay_update_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replay every request over all tables, including key changes and keys that are not unique.
 
     Tables and statuses are committed together, and requests that have a status are not taken again.
-    Returns the outcome, matched rows and status message of every request.
+    If a new request is older than one of those, the job raises ``LateRequestError`` and changes
+    nothing. Returns the outcome, matched rows and status message of every request.
     """
     warehouse = Warehouse(spark, target, source)
     log = read_input(spark, source, "update_request")
     if LEDGER in warehouse:
-        log = missing_from(log, warehouse[LEDGER], ["request_id"])
+        log = missing_from(log, warehouse[LEDGER], ["request_id"], keyed=True)
+    places = [*filter(None, [warehouse.marks.get(REPLAYED_UNTIL)]), *_first_and_last(log)]
+    if places != sorted(places):
+        raise LateRequestError(
+            f"Request {places[1][1]} of {places[1][0]} comes before request {places[0][1]}, which has been replayed. "
+            "Replay the whole log into a new target."
+        )
     with scratch_scope(spark):
         updated, new_statuses = replay(warehouse, log)
-        warehouse.commit(replace=updated, append={LEDGER: new_statuses})
+        progress = {REPLAYED_UNTIL: max(places, default=None)}
+        warehouse.commit(replace=updated, append={LEDGER: new_statuses}, marks=progress)
     return warehouse[LEDGER]

@@ -1,9 +1,12 @@
 """Where the rows are during a replay, and what they end up holding.
 
-A *tenure* is a stretch of the log, after step ``since`` and up to step ``until``, during which a row
-is found at an address.
+Rows that start at the same named addresses are matched by the same requests throughout the log. They
+form a *cohort*, which is replayed as one row with a number of ``copies``. A *tenure* is a stretch of
+the log, after step ``since`` and up to step ``until``, during which a cohort is found at an address.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from tillhouse.functions.measures import with_profit_margin
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.merge import largest_per_key, union_all
 from tillhouse.operators.sequences import Sequences
-from tillhouse.schema import MARGIN_OVERFLOW, MONEY, Table
+from tillhouse.schema import LINES, MARGIN_OVERFLOW, MONEY, Table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables
 from tillhouse.updates.addressing import ADDRESS, ColumnsInUse, addressed_rows
@@ -19,21 +22,48 @@ from tillhouse.updates.addressing import ADDRESS, ColumnsInUse, addressed_rows
 END_OF_LOG = 2**63 - 1
 
 _ROW = ["table_name", "row_id", "copies"]
+# For each column of a two-column rule, the cell in a cohort that is first to break the rule.
+_WORST_CELLS = {
+    "ship_date": "min_by({0}, date({0}))",
+    "order_date": "max_by({0}, date({0}))",
+    "sales": "min_by({0}, struct(double({0}) > 0 IS NOT TRUE, double({0})))",
+    "profit": "max_by({0}, abs(double({0})))",
+}
 
 
-def live_rows(tables: Tables, runnable: DataFrame, in_use: ColumnsInUse) -> DataFrame:
+class LiveRows(NamedTuple):
     """The only rows that can change: a row is first matched by a value that it has stored.
 
-    Equal rows always change together, so they are one row with a number of ``copies``.
+    A cohort has its ``addresses`` and its worst ``cells``. Its ``row_id`` is the lowest ``member_id`` among its
+    distinct rows, which have their own ``cells``.
     """
-    return (
+
+    cohorts: DataFrame
+    members: DataFrame
+
+
+def live_rows(tables: Tables, runnable: DataFrame, in_use: ColumnsInUse) -> LiveRows:
+    # Where requests address lines by their margin, equal writes can still take two lines to different addresses.
+    measures = MARGIN_OVERFLOW.columns if (LINES, "profit_margin") in in_use.keys else ()
+    addresses = F.sort_array(F.collect_list(F.struct("primary_key_column", "key"))).alias("addresses")
+    rows = materialize(
         addressed_rows(tables, runnable, in_use)
-        .groupBy("table_name", "cells", "primary_key_column")
+        .groupBy("table_name", "cells", "primary_key_column", "key")
         .count()
         .groupBy("table_name", "cells")
-        .agg(F.max("count").alias("copies"))
-        .withColumn("row_id", F.monotonically_increasing_id())
+        .agg(F.max("count").alias("copies"), addresses)
+        .withColumn("measures", F.array(F.lit(""), *(F.col("cells")[column] for column in measures)))
+        .withColumn("member_id", F.monotonically_increasing_id())
+    )
+    alike = ["table_name", "addresses", "measures"]
+    worst = ", ".join(f"'{column}', " + cell.format(f"cells['{column}']") for column, cell in _WORST_CELLS.items())
+    cohorts = materialize(
+        rows.groupBy(alike).agg(
+            F.min("member_id").alias("row_id"), F.sum("copies").alias("copies"), F.expr(f"map({worst}) AS cells")
+        )
     )
+    members = skew_join(rows, cohorts.select(*alike, "row_id"), alike).drop("addresses", "measures")
+    return LiveRows(cohorts, materialize(members))
 
 
 def _arrivals(cells: DataFrame, in_use: ColumnsInUse) -> DataFrame:
@@ -53,9 +83,10 @@ def _written_cells(writes: DataFrame) -> DataFrame:
     return writes.select(*_ROW, "step", "column_to_update", "value").union(margins)
 
 
-def stored_tenures(live: DataFrame, in_use: ColumnsInUse) -> DataFrame:
+def stored_tenures(live: LiveRows, in_use: ColumnsInUse) -> DataFrame:
     """The tenures if no request changed anything."""
-    return _arrivals(live.selectExpr(*_ROW, "0L", "explode(cells)"), in_use).withColumn("until", F.lit(END_OF_LOG))
+    arrivals = _arrivals(live.cohorts.selectExpr(*_ROW, "0L", "inline(addresses)"), in_use)
+    return arrivals.withColumn("until", F.lit(END_OF_LOG))
 
 
 def tenures_after(stored: DataFrame, writes: DataFrame, in_use: ColumnsInUse) -> DataFrame:
@@ -90,12 +121,12 @@ def last_unread_writes(requests: DataFrame, tenures: DataFrame) -> DataFrame:
     return found.select("row_id", "column_to_update", "last.*")
 
 
-def changed_rows(live: DataFrame, *writes: DataFrame) -> DataFrame:
+def changed_rows(live: LiveRows, *writes: DataFrame) -> DataFrame:
     """The live rows that were written to, with a map of the last value ``written`` to each column."""
     cell = ["row_id", "column_to_update"]
     last_writes = largest_per_key(union_all(rows.select(*cell, "step", "value") for rows in writes), cell, ["step"])
     written = F.map_from_entries(F.collect_list(F.struct("column_to_update", "value"))).alias("written")
-    return last_writes.groupBy("row_id").agg(written).join(live, "row_id")
+    return skew_join(last_writes.groupBy("row_id").agg(written), live.members, ["row_id"])
 
 
 def updated_table(table: Table, rows: DataFrame, changed: DataFrame) -> DataFrame:
