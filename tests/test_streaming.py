@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.compare import bag, connect, sql
 from tests.support.shops import HOSE, add_file, at, awkward_shop, write_source
 from tillhouse.crosscheck import sql_for
+from tillhouse.plans.maintenance import compact_warehouse
 from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.feed import stream_feed_import, stream_new_products
@@ -107,6 +108,28 @@ def test_an_older_correction_in_a_later_file_changes_nothing(spark, make_source)
     assert lines.where("order_product_id = 1").select("quantity", "intake_id").collect() == [(9, 1)]
 
 
+def test_a_batch_writes_only_its_own_changes_and_compaction_folds_them(spark, make_source, target, written_rows):
+    source = make_source(wh_order=[(f"ORD-{n}", "2024-01-01", None, 1, "CUST-000001") for n in range(15)])
+    for first in (0, 5, 10):
+        add_file(source, "line_intake", [(n, 1, at(n), f"ORD-{n}", HOSE, 1, "1", "0") for n in range(first, first + 5)])
+    lines = bag(stream_upsert_lines(spark, source, target, files_per_batch=1))
+    assert sorted(line[0] for line in lines) == list(range(1, 19))
+    assert sorted(rows for name, rows in written_rows if name.startswith("order_product-")) == [0, 5, 5, 5]
+
+    compact_warehouse(spark, source, target)
+    stored = Warehouse(spark, target)
+    assert {len(stored.layers(name)) for name in stored} == {1}
+    assert bag(stream_upsert_lines(spark, source, target)) == lines
+
+
+def test_waiting_lines_are_not_written_again(spark, make_source, target, written_rows):
+    source = make_source()
+    for first in (10, 20, 30):
+        add_file(source, "wh_order_product", [(n, f"ORD-{n}", HOSE, 1, "1", "0") for n in range(first, first + 5)])
+    assert stream_orphan_lines(spark, source, target, files_per_batch=1).count() == 15
+    assert max(rows for name, rows in written_rows if name.startswith("waiting_lines-")) == 5
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path, target):
     (tmp_path / "sales_feed.parquet").mkdir()
     assert stream_feed_import(spark, str(tmp_path), target).isEmpty()

@@ -11,12 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag
+from tillhouse.plans.changes import warehouse_changes
 from tillhouse.plans.create import create_warehouse
-from tillhouse.plans.maintenance import compact_warehouse, warehouse_changes
+from tillhouse.plans.maintenance import compact_warehouse
 from tillhouse.schema import TABLES
 from tillhouse.sources.inputs import literal_rows
 from tillhouse.sources.scratch import materialize, scratch_scope, shared_folder
-from tillhouse.sources.warehouse import ConcurrentCommitError, Warehouse
+from tillhouse.sources.warehouse import REMOVED, ConcurrentCommitError, Warehouse
 
 
 def regions(spark, *rows):
@@ -54,13 +55,15 @@ def test_the_second_of_two_writers_is_refused(spark, target):
     assert Warehouse(spark, target)["region"].collect() == [(1, "First")]
 
 
-def test_patches_replace_rows_by_key_and_are_merged(spark, make_source, target):
+def test_the_last_patch_of_a_key_replaces_or_removes_its_rows(spark, make_source, target, written_rows):
     warehouse = Warehouse(spark, target, make_source())
     warehouse.commit(patch={"region": regions(spark, (1, "Arctic"), (3, "East"))})
     warehouse.commit(patch={"region": regions(spark, (3, "Orient"))})
     assert bag(warehouse["region"]) == bag([(1, "Arctic"), (2, "South"), (3, "Orient")])
-    assert [kind for kind, _ in warehouse.layers("region")] == ["source", "patch"]
-    assert bag(warehouse_changes(spark, target).select("row_key", "change")) == bag([("3", -1), ("3", 1)])
+    assert bag(warehouse_changes(spark, target).select("row_key", "change")) == bag([("3", "lost"), ("3", "gained")])
+    warehouse.commit(patch={"region": regions(spark, (1, None), (2, None)).withColumn(REMOVED, F.lit(True))})
+    assert warehouse["region"].collect() == [(3, "Orient")]
+    assert [rows for _, rows in written_rows] == [2, 1, 2]
 
 
 def test_every_write_derives_the_margin_anew(spark, make_source, target):

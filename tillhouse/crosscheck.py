@@ -4,12 +4,13 @@ Each lies beside its job as ``sql/<job>.sql`` and reads the datasets of a source
 They are written for clarity rather than scale, and the tests compare the jobs with them.
 """
 
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
-def _statement_file(job: Callable):
-    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+def _statement_file(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
 
 
 def has_sql(job: Callable) -> bool:
@@ -18,7 +19,7 @@ def has_sql(job: Callable) -> bool:
 
 def with_definitions(statement: str) -> str:
     """Put the shared definitions, such as ``view_rows`` and ``staged``, in front of a statement."""
-    definitions = (files(__package__) / "definitions.sql").read_text(encoding="utf-8")
+    definitions = Path(__file__).with_name("definitions.sql").read_text(encoding="utf-8")
     return f"{definitions}SELECT * FROM (\n{statement}\n)"
 
 

@@ -11,7 +11,7 @@ from tillhouse.models import (
     recommendations,
     shipping_days,
 )
-from tillhouse.plans import create, deliveries, maintenance, migration
+from tillhouse.plans import changes, create, csv_load, deliveries, maintenance, migration
 from tillhouse.quality import audit, cleaning, gate, key_checks, row_checks
 from tillhouse.reports import (
     ad_hoc,
@@ -22,6 +22,7 @@ from tillhouse.reports import (
     reconciliation,
     refresh,
     shipping,
+    stored_view,
     trends,
     view,
 )
@@ -35,9 +36,10 @@ JOBS_BY_AREA = {
         create.create_warehouse,
         migration.load_warehouse,
         migration.load_warehouse_direct,
+        csv_load.load_csv_to_reports,
         deliveries.load_deliveries_incrementally,
         maintenance.compact_warehouse,
-        maintenance.warehouse_changes,
+        changes.warehouse_changes,
     ),
     "Feed": (
         csv_lines.ingest_feed_csv,
@@ -61,6 +63,7 @@ JOBS_BY_AREA = {
         filler.generate_order_lines,
         overlay.overlay_feed_measures,
         append.append_orders_with_defaults,
+        append.append_rows_checked,
         derived.renumber_orders,
         derived.stored_profit_margin,
     ),
@@ -110,6 +113,7 @@ JOBS_BY_AREA = {
         reconciliation.reconcile_view_with_lines,
         reconciliation.duplicate_view_rows,
         refresh.refresh_region_report,
+        stored_view.maintain_sales_view,
     ),
     "Samples and estimates": (
         approximate.sample_order_lines,

@@ -1,30 +1,166 @@
-"""Appending a batch to a table, as ``INSERT`` would: with defaults, new keys and checked rules."""
+"""Appending a caller's rows to any table, as ``INSERT`` would: with defaults, new keys and every rule checked.
 
+Each offered row gets the first ``outcome`` that applies to it:
+
+- ``broken``: it breaks a rule by itself;
+- ``unknown_parent``: it refers to an id that is neither stored nor offered by an appended row;
+- ``duplicate``: it shares a primary or unique key with a stored row, or with a smaller one of those left;
+- ``appended``.
+
+Identity ids are given anew, in the order of the offered ones, and appended references follow them.
+"""
+
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.defaults import AS_OF
 from tillhouse.functions.keys import id_order
+from tillhouse.functions.rules import first_broken_rule
+from tillhouse.functions.text import row_as_texts
+from tillhouse.operators.joins import flag_found, shared_keys, skew_join
 from tillhouse.operators.keys import apply_defaults, assign_keys
+from tillhouse.operators.merge import union_all
 from tillhouse.operators.numbering import Order
-from tillhouse.quality.screening import screen_batch
-from tillhouse.schema import TABLES
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.parallel import map_in_parallel
+from tillhouse.quality.gate import RuleViolationError
+from tillhouse.schema import TABLES, Table, generations
+from tillhouse.sources.inputs import read_later_state
+from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.warehouse import Tables, Warehouse
+
+# The outcome of every row that ``append_batch`` was offered, and the mark that lists its finished batches.
+OUTCOMES = "append_outcomes"
+APPENDED_BATCHES = "appended_batches"
+
+
+def _check_against_stored(table: Table, rows: DataFrame, stored: Tables, appended: Tables) -> DataFrame:
+    """Add the ``reject_reason`` that a row has whatever else is offered, and the ``new_<key>`` of appended parents."""
+    columns = set(rows.columns)
+    flagged, reasons = rows, [first_broken_rule(rule for rule in table.rules if columns.issuperset(rule.columns))]
+    for parent in table.parents:
+        key, new_key = [parent.key], f"new_{parent.key}"
+        known = shared_keys(stored[parent.name], rows, key).withColumn(new_key, F.col(parent.key))
+        if parent.name in appended:
+            known = known.union(appended[parent.name].select("offered_key", parent.key).dropna())
+        flagged = skew_join(flagged, known, key, "left")
+        reasons.append(F.when(F.isnull(new_key), f"unknown_{parent.name}"))
+    for rule, key in table.keys.items():
+        if columns.issuperset(key):
+            flagged = flag_found(flagged, shared_keys(stored[table.name], rows, key), key, f"has_{rule}")
+            reasons.append(F.when(F.col(f"has_{rule}"), rule))
+    return flagged.withColumn("reject_reason", F.coalesce(*reasons)).drop(*(f"has_{rule}" for rule in table.keys))
+
+
+def _reject_rivals(table: Table, checked: DataFrame) -> DataFrame:
+    """Among the rows without a fault, reject those that share a key with a smaller one. Of equal rows one stays."""
+    keys = {rule: key for rule, key in table.keys.items() if set(key) <= set(checked.columns)}
+    if not keys:
+        return checked
+    given = [column for column in table.given_columns if column in checked.columns]
+    rank = F.struct(*(part for column in given for part in (F.isnull(column), F.col(column))), "row_no")
+    rows = numbered = materialize(checked.withColumn("row_no", F.monotonically_increasing_id()))
+    reasons = [F.col("reject_reason")]
+    for rule, key in keys.items():
+        rivals = numbered.where("reject_reason IS NULL").groupBy(*key)
+        winners = rivals.agg(F.min_by("row_no", rank).alias(rule), F.count("*").alias("rivals")).where("rivals > 1")
+        rows = skew_join(rows, winners.drop("rivals"), key, "left")
+        reasons.append(F.when(F.col(rule) != F.col("row_no"), rule))
+    return rows.withColumn("reject_reason", F.coalesce(*reasons)).select(checked.columns)
+
+
+def _decide(
+    table: Table, rows: DataFrame, stored: Tables, appended: Tables, order: Order, as_of: date | None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows to append, as they will be stored and with their ``offered_key``, and the refused ones as offered."""
+    rows = apply_defaults(table, rows, as_of or date.today())
+    if table.key not in rows.columns and not (table.has_identity or table.key_prefix):
+        raise ValueError(f"{table.key} has no default")
+    given = [column for column in table.given_columns if column in rows.columns]
+    rows = rows.select([F.col(column).cast(table.types[column]) for column in given])
+    offered_key = F.col(table.key) if table.key in given else F.lit(None).cast(table.types[table.key])
+    checked = _reject_rivals(table, _check_against_stored(table, rows, stored, appended))
+    checked = materialize(checked.withColumn("offered_key", offered_key))
+
+    sound = checked.where("reject_reason IS NULL").withColumns({p.key: F.col(f"new_{p.key}") for p in table.parents})
+    sound = sound.select(*given, "offered_key")
+    if table.has_identity or table.key not in given:
+        order = order or ["offered_key", *table.given_columns[1:]]
+        sound = assign_keys(table, sound.drop(table.key), stored[table.name], order)
+    reason = F.col("reject_reason")
+    outcome = F.when(reason.isin(*table.keys), "duplicate").when(reason.startswith("unknown_"), "unknown_parent")
+    refused = checked.where(reason.isNotNull()).withColumn("outcome", outcome.otherwise("broken"))
+    refused = refused.select(F.col("offered_key").alias(table.key), *table.given_columns[1:], "outcome", reason)
+    return sound.select(*table.given_columns, "offered_key"), refused
+
+
+def _stage_rows(
+    warehouse: Warehouse, offered: Tables, orders: Mapping[str, Order], as_of: date | None, strict: bool
+) -> tuple[Tables, Tables]:
+    """Stage the sound rows, parents first, and the others as ``rejected_<table>``. Returns both as written."""
+    appended, refused = {}, {}
+
+    def decide(table: Table) -> None:
+        name = table.name
+        appended[name], refused[name] = _decide(table, offered[name], warehouse, appended, orders.get(name, ()), as_of)
 
+    if unknown := offered.keys() - TABLES.keys():
+        raise KeyError(f"There are no tables {sorted(unknown)}")
+    with scratch_scope(warehouse.spark):
+        for generation in generations():
+            map_in_parallel(warehouse.spark, decide, [table for table in generation if table.name in offered])
+        if strict and (faulty := [name for name in offered if not refused[name].isEmpty()]):
+            raise RuleViolationError(f"Rows for {', '.join(faulty)} break a rule")
+        written = warehouse.stage(append=appended | {f"rejected_{name}": rows for name, rows in refused.items()})
+    return {name: written[name] for name in offered}, {name: written[f"rejected_{name}"] for name in offered}
 
-def append_rows(warehouse: Warehouse, name: str, batch: DataFrame, order: Order, as_of: date = AS_OF) -> DataFrame:
-    """Append customers or orders that come without ids, numbering them in ``order``.
 
-    Rows that break a rule or name an unknown parent take no number and are stored as
-    ``rejected_<table>``. No stored file is rewritten. Returns the appended rows.
+def append_rows(
+    warehouse: Warehouse, name: str, rows: DataFrame, order: Order = (), as_of: date | None = None, strict: bool = False
+) -> DataFrame:
+    """Append rows to one table, without rewriting any stored file. Returns the appended rows.
+
+    Omitted ids are numbered in ``order``, and an omitted order date is ``as_of`` or today. Refused rows are added to
+    ``rejected_<table>`` with their outcome and ``reject_reason``; in ``strict`` mode they abort the call instead.
     """
-    table = TABLES[name]
-    if not table.key_prefix:
-        raise ValueError(f"{name} has no default business key")
-    sound, rejected = screen_batch(warehouse, table, apply_defaults(table, batch, as_of))
-    keyed = assign_keys(table, sound, warehouse[name], order).select(table.columns)
-    return warehouse.commit(append={name: keyed}, replace={f"rejected_{name}": rejected})[name]
+    appended, _ = _stage_rows(warehouse, {name: rows}, {name: order}, as_of, strict)
+    warehouse.commit()
+    return appended[name].select(TABLES[name].columns)
+
+
+def _content_name(offered: Tables) -> str:
+    hashes = union_all(offered[name].selectExpr(f"xxhash64('{name}', to_json(struct(*))) AS hash") for name in offered)
+    count, total = hashes.selectExpr("count(*)", "sum(cast(hash AS decimal(38,0)))").first()
+    return f"rows-{count}-{total}"
+
+
+def append_batch(
+    warehouse: Warehouse, offered: Tables, batch: str | None = None, as_of: date | None = None, strict: bool = False
+) -> DataFrame:
+    """Like ``append_rows`` for several tables, all in one commit. Returns the outcome of every offered row.
+
+    A ``batch`` is taken once, so a restart appends nothing twice. Without a name, it is known by its content.
+    """
+    batch, finished = batch or _content_name(offered), warehouse.marks.get(APPENDED_BATCHES, [])
+    if batch not in finished:
+        appended, refused = _stage_rows(warehouse, offered, {}, as_of, strict)
+        outcomes = union_all(_outcomes(TABLES[name], appended[name], refused[name]) for name in offered)
+        named = outcomes.withColumn("batch", F.lit(batch))
+        warehouse.commit(append={OUTCOMES: named}, marks={APPENDED_BATCHES: [*finished, batch]})
+    return warehouse[OUTCOMES].where(F.col("batch") == batch).drop("batch")
+
+
+def _outcomes(table: Table, appended: DataFrame, refused: DataFrame) -> DataFrame:
+    stored = appended.select("offered_key", F.lit("appended").alias("outcome"), row_as_texts(table).alias("texts"))
+    rows = stored.union(refused.select(table.key, "outcome", F.lit(None)))
+    return rows.selectExpr(f"'{table.name}' AS table_name", "string(offered_key)", "outcome", "texts AS stored_values")
+
+
+def append_rows_checked(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """Offer every row of the source's later copies to its table, and report what became of each."""
+    return append_batch(Warehouse(spark, target, source), read_later_state(spark, source), strict=strict)
 
 
 def append_orders_with_defaults(

@@ -17,12 +17,15 @@ def last_number(table: Table, stored: DataFrame) -> int:
     return stored.select(F.max(number)).collect()[0][0] or 0
 
 
-def assign_keys(table: Table, rows: DataFrame, stored: DataFrame, order: Order) -> DataFrame:
-    """Give new rows the primary keys that follow the stored ones, in ``order`` and without gaps."""
+def assign_keys(table: Table, rows: DataFrame, stored: DataFrame | int, order: Order) -> DataFrame:
+    """Give new rows the primary keys that follow the stored ones, in ``order`` and without gaps.
+
+    ``stored`` is the stored rows, or their last number if that is known without a scan.
+    """
     numbered, last = in_parallel(
         rows.sparkSession,
         lambda: number_rows(rows, order, "_number"),
-        lambda: last_number(table, stored),
+        lambda: stored if isinstance(stored, int) else last_number(table, stored),
     )
     number = F.col("_number") + last
     key = business_key(table.key_prefix, number) if table.key_prefix else number

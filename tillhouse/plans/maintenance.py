@@ -1,12 +1,11 @@
 """Looking after a warehouse that jobs keep changing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import union_all
 from tillhouse.operators.numbering import sort_into_ranges
-from tillhouse.schema import TABLES, Table
-from tillhouse.sources.warehouse import Warehouse, read_tables
+from tillhouse.schema import TABLES
+from tillhouse.sources.warehouse import Warehouse
 
 # The foreign key by which each large table is mostly looked up. Other tables are stored in key order.
 STORAGE_ORDER = {
@@ -21,11 +20,14 @@ def compact_warehouse(spark: SparkSession, source: str, target: str | None = Non
     """Rewrite each table as one sorted set of files, and report the key range of each table.
 
     This folds in appends, patches and file copies. Sorting stands in for an index: a lookup by the
-    first sort column skips every file and row group whose range excludes the value.
+    first sort column skips every file and row group whose range excludes the value. The state of
+    streams and any other table that has grown in parts is folded too, sorted by its first column.
     """
     warehouse = Warehouse(spark, target, source)
     orders = {name: STORAGE_ORDER.get(name, (table.key,)) for name, table in TABLES.items()}
-    stored = warehouse.commit(replace={name: sort_into_ranges(warehouse[name], by) for name, by in orders.items()})
+    grown = {name: warehouse[name].columns[:1] for name in warehouse if len(warehouse.layers(name)) > 1}
+    in_order = {name: sort_into_ranges(warehouse[name], by) for name, by in (grown | orders).items()}
+    stored = warehouse.commit(replace=in_order)
     return union_all(
         stored[name].selectExpr(
             f"'{name}' AS table_name",
@@ -36,25 +38,3 @@ def compact_warehouse(spark: SparkSession, source: str, target: str | None = Non
         )
         for name, (column, *_) in orders.items()
     )
-
-
-def _row_changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    signed = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
-    changes = signed.groupBy(table.columns).agg(F.sum("change").alias("change")).where("change <> 0")
-    return changes.select(
-        F.lit(table.name).alias("table_name"),
-        F.col(table.key).cast("string").alias("row_key"),
-        "change",
-        F.to_json(F.struct(table.columns), {"ignoreNullFields": "false"}).alias("row"),
-    )
-
-
-def warehouse_changes(spark: SparkSession, source: str, since: int | None = None) -> DataFrame:
-    """List the rows that a warehouse has gained or lost since a version, by default the one before.
-
-    An updated row is one loss and one gain. Tables that no commit has touched are not read.
-    """
-    now = read_tables(spark, source)
-    then = now.at_version(max(now.version - 1, 0) if since is None else since)
-    changes = {name: _row_changes(table, then[name], now[name]) for name, table in TABLES.items()}
-    return union_all(rows.limit(0) if then.layers(name) == now.layers(name) else rows for name, rows in changes.items())

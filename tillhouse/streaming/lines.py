@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import order_month
 from tillhouse.functions.measures import EXACT_MONEY, to_cents
-from tillhouse.operators.joins import found_in, missing_from, shared_keys, skew_join
+from tillhouse.operators.joins import found_in, missing_from, shared_keys, skew_join, within_range_of
+from tillhouse.operators.keys import last_number
 from tillhouse.operators.merge import largest_per_key
 from tillhouse.reports.view import view_of_lines
 from tillhouse.schema import LINE_PAIR, LINES
 from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import REMOVED, Warehouse
 from tillhouse.streaming.runner import run_stream
 from tillhouse.updates.lines import CHANGE_ORDER, line_changes, screen_intake
 
 APPLIED_INTAKE, QUARANTINED_INTAKE = "applied_intake", "quarantined_intake"
 DASHBOARD = "sales_dashboard"
 ARRIVED_ORDERS, WAITING_LINES = "arrived_orders", "waiting_lines"
+# The mark that holds a version of the warehouse, and the largest line id in that version.
+LAST_LINE_ID = "last_line_id"
 
 _WAITING_COLUMNS = ["order_product_id", "order_id", "product_id", "sales"]
 
@@ -27,15 +30,19 @@ def _merge_intake(warehouse: Warehouse, intake: DataFrame) -> None:
     sound, rejected = screen_intake(warehouse, intake)
     contenders = sound.drop("batch_id")
     if APPLIED_INTAKE in warehouse:
-        applied = found_in(warehouse[APPLIED_INTAKE], sound, LINE_PAIR)
+        applied = found_in(within_range_of(warehouse[APPLIED_INTAKE], sound, "order_id"), sound, LINE_PAIR)
         contenders = contenders.unionByName(applied, allowMissingColumns=True)
     # An applied row is remembered without its measures, so where it stays ahead nothing is left.
     winners = materialize(largest_per_key(contenders, LINE_PAIR, CHANGE_ORDER).where("sales IS NOT NULL"))
-    _, changed = line_changes(winners, warehouse[LINES.name])
-    warehouse.stage(
+    known_at, last_id = warehouse.marks.get(LAST_LINE_ID, (None, None))
+    if known_at != warehouse.version:
+        last_id = last_number(LINES, warehouse[LINES.name])
+    _, changed = line_changes(winners, within_range_of(warehouse[LINES.name], winners, "order_id"), last_id)
+    written = warehouse.stage(
         patch={LINES.name: changed},
         append={APPLIED_INTAKE: winners.select(*LINE_PAIR, *CHANGE_ORDER), QUARANTINED_INTAKE: rejected},
     )
+    warehouse.marks[LAST_LINE_ID] = warehouse.version + 1, max(last_id, last_number(LINES, written[LINES.name]))
 
 
 def stream_upsert_lines(
@@ -91,14 +98,16 @@ def stream_sales_dashboard(
 
 
 def _match_arrivals(warehouse: Warehouse, arrivals: DataFrame) -> None:
-    """New lines are tested against all orders so far; waiting lines only against the new orders."""
+    """Park the new lines whose order has not come, and release the waiting lines of the new orders."""
     orders = arrivals.where("is_order").select("order_id").distinct()
+    orders = warehouse.stage(append={ARRIVED_ORDERS: orders.sortWithinPartitions("order_id")})[ARRIVED_ORDERS]
     lines = arrivals.where("NOT is_order").select(_WAITING_COLUMNS)
-    if ARRIVED_ORDERS in warehouse:
-        lines = missing_from(lines, shared_keys(warehouse[ARRIVED_ORDERS], lines, ["order_id"]), ["order_id"])
-    orders = warehouse.stage(append={ARRIVED_ORDERS: orders})[ARRIVED_ORDERS]
-    waiting = missing_from(warehouse.extended(WAITING_LINES, lines), orders, ["order_id"])
-    warehouse.stage(replace={WAITING_LINES: waiting})
+    known = shared_keys(within_range_of(warehouse[ARRIVED_ORDERS], lines, "order_id"), lines, ["order_id"])
+    changes = missing_from(lines, known, ["order_id"], keyed=True).withColumn(REMOVED, F.lit(False))
+    if WAITING_LINES in warehouse:
+        waiting = within_range_of(warehouse[WAITING_LINES], orders, "order_id")
+        changes = changes.union(found_in(waiting, orders, ["order_id"], keyed=True).withColumn(REMOVED, F.lit(True)))
+    warehouse.stage(patch={WAITING_LINES: changes})
 
 
 def stream_orphan_lines(

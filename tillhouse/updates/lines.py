@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import id_order
 from tillhouse.operators.claims import losing_claimants
-from tillhouse.operators.joins import flag_found, found_in, shared_keys, skew_join
+from tillhouse.operators.joins import flag_found, found_in, missing_from, shared_keys, skew_join
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.merge import absent_rows, largest_per_key, smallest_per_key, update_from
 from tillhouse.quality.screening import screen_batch
@@ -32,7 +32,7 @@ def latest_per_pair(sound: DataFrame) -> DataFrame:
     return materialize(largest_per_key(sound.drop("batch_id"), LINE_PAIR, CHANGE_ORDER))
 
 
-def number_lines(new: DataFrame, stored: DataFrame) -> DataFrame:
+def number_lines(new: DataFrame, stored: DataFrame | int) -> DataFrame:
     return assign_keys(LINES, new, stored, [*id_order("order_id"), "product_id"])
 
 
@@ -41,11 +41,11 @@ def new_lines(winners: DataFrame, stored: DataFrame) -> DataFrame:
     return number_lines(absent_rows(winners, stored, LINE_PAIR), stored)
 
 
-def line_changes(winners: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def line_changes(winners: DataFrame, stored: DataFrame, last_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The lines that merging the winners touches: as they are, and as they will be with the new."""
-    before = materialize(found_in(stored.select(LINES.given_columns), winners, LINE_PAIR))
+    before = materialize(found_in(stored.select(LINES.given_columns), winners, LINE_PAIR, keyed=True))
     updated = skew_join(before.drop(*MEASURES), winners, LINE_PAIR)
-    inserted = number_lines(absent_rows(winners, before, LINE_PAIR), stored)
+    inserted = number_lines(absent_rows(winners, before, LINE_PAIR), stored if last_id is None else last_id)
     return before, updated.unionByName(inserted).select(LINES.given_columns)
 
 
@@ -81,9 +81,12 @@ def upsert_order_lines(spark: SparkSession, source: str, target: str | None = No
     existing = update_from(stored, winners, LINE_PAIR, MEASURES, "is_updated").selectExpr(
         *LINES.given_columns, "if(is_updated, 'updated', 'kept') AS merge_action"
     )
-    inserted = new_lines(winners, stored).withColumn("merge_action", F.lit("inserted"))
-    written = warehouse.commit(replace={LINES.name: existing.unionByName(inserted), REJECTED: rejected})
-    return written[LINES.name].select(*LINES.columns, "merge_action")
+    existing = warehouse.stage(replace={LINES.name: existing, REJECTED: rejected})[LINES.name]
+    # The one join with the fact table has shown which winners have a line; the others are new.
+    new = missing_from(winners, existing.where("merge_action = 'updated'"), LINE_PAIR)
+    inserted = number_lines(new, stored).withColumn("merge_action", F.lit("inserted"))
+    inserted = warehouse.commit(append={LINES.name: inserted})[LINES.name]
+    return existing.unionByName(inserted).select(*LINES.columns, "merge_action")
 
 
 def _batch_outcomes(sound: DataFrame, unsound: DataFrame, stored: DataFrame) -> DataFrame:
