@@ -17,6 +17,10 @@ def test_options_take_the_types_of_the_arguments():
     assert (options.source, options.target, options.max_customers) == ("feed", None, 20)
 
 
+def test_the_run_date_is_today_unless_given():
+    assert build_parser().parse_args(["load_warehouse", "feed"]).as_of == date.today()
+
+
 def test_a_job_runs_and_its_result_is_saved(spark, make_source, target, tmp_path):
     saved = str(tmp_path / "result")
     main(["update_by_key", make_source(), "--target", target, "--new-value", "NULL", "--save", saved])

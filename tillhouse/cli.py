@@ -1,6 +1,6 @@
 """The command line: ``python -m tillhouse <job> <source> [options]``.
 
-Every job is a command, and each of its arguments is an option.
+Every job is a command, and each of its arguments is an option. The run date is today unless given.
 """
 
 import argparse
@@ -30,7 +30,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             return None
         return date.fromisoformat(text) if kind is date else kind(text)
 
-    command.add_argument(flag, type=value, default=parameter.default, help="default: %(default)s")
+    default = date.today() if parameter.name == "as_of" else parameter.default
+    command.add_argument(flag, type=value, default=default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
