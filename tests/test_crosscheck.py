@@ -4,24 +4,40 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import bag, connect, plan_of
 from tillhouse.crosscheck import has_sql, sql_for
 from tillhouse.jobs import JOBS
 
-_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_SPARK_TYPES = {"varchar": "string", "varchar[]": "array<string>", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark, source):
-    """The selected jobs, run side by side, since a job on a few rows leaves most cores idle."""
+    """The selected jobs, run side by side, since a job on a few rows leaves most cores idle.
+
+    A job fails if its result, or any table or checkpoint that it writes, pairs all rows or runs Python row by row.
+    """
+    frame = type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame.checkpoint
+
+    def inspected(rows):
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(rows))
+        return rows
+
+    def write_inspected(writer, path):
+        inspected(writer._df)
+        write(writer, path)
 
     def run(name):
-        result = JOBS[name](spark, source)
+        result = inspected(JOBS[name](spark, source))
         return result, result.collect()
 
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    with ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(6) as pool:
+        patched.setattr(DataFrameWriter, "parquet", write_inspected)
+        patched.setattr(frame, "checkpoint", lambda rows: checkpoint(inspected(rows)))
         return {name: pool.submit(run, name) for name in JOBS if name in selected}
 
 
@@ -33,4 +49,3 @@ def test_job_equals_its_sql(runs, source, name):
     columns = [(column, str(kind).lower()) for column, kind, *_ in expected.description]
     assert result.dtypes == [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in columns]
     assert bag(rows) == bag(expected.fetchall())
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
