@@ -51,7 +51,8 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark, many_partitions, se
         turns[conv_id] += map(tuple, parsed)
         trained[conv_id] += masked
     assert turns == expected
-    assert trained == {key: "".join(text for role, text in said if role == "assistant") for key, said in expected.items()}
+    for conv_id, said in expected.items():
+        assert trained[conv_id] == "".join(text for role, text in said if role == "assistant")
 
 
 def test_no_rows_give_no_rows(spark):

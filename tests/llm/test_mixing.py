@@ -45,7 +45,8 @@ def test_the_mix_meets_its_targets_in_even_shards_however_the_input_is_partition
     for row in rows:
         by_source[row.source] += len(row.text.split())
         by_shard[row.shard] += len(row.text.split())
-    assert dict(by_source) == pytest.approx({"rare": 1_500, "hot": (total - 1_500) / 2, None: (total - 1_500) / 2}, abs=8)
+    half_of_rest = (total - 1_500) / 2
+    assert dict(by_source) == pytest.approx({"rare": 1_500, "hot": half_of_rest, None: half_of_rest}, abs=8)
     assert list(by_shard.values()) == pytest.approx([total / 6] * 6, rel=0.1)
     for source, repeats in {"hot": {1}, None: {1, 2}, "rare": {3}}.items():
         assert set(Counter(row.doc_id for row in rows if row.source == source).values()) == repeats

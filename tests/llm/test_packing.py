@@ -82,7 +82,8 @@ def test_assembled_sequences_hold_every_piece_at_its_offset(spark):
     rows, sequences = packed.collect(), {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert count_sequences(rows, 64) == len(sequences)
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in rows)
-    assert sorted((row.doc_id, row.length) for row in rows if row.doc_id >= 39) == [(39, 1), (40, 64), (41, 1), (41, 64)]
+    at_the_edge = sorted((row.doc_id, row.length) for row in rows if row.doc_id >= 39)
+    assert at_the_edge == [(39, 1), (40, 64), (41, 1), (41, 64)]
 
 
 def test_no_rows_give_no_rows(nothing):

@@ -58,7 +58,8 @@ def test_an_address_may_start_where_the_last_one_ends():
 @pytest.mark.parametrize(("kind", "identifier"), DISGUISED)
 def test_a_disguised_identifier_maps_back_to_its_source_characters(kind, identifier):
     text = f"😀 ｗrite one­ to: {identifier}, or not"
-    assert [(k, text[start:end], disguised) for k, start, end, disguised in find_spans(text)] == [(kind, identifier, True)]
+    ((found_kind, start, end, disguised),) = find_spans(text)
+    assert (found_kind, text[start:end], disguised) == (kind, identifier, True)
     assert pc.match_substring_regex(pa.array([identifier]), disguise_cue())[0].as_py()
 
 

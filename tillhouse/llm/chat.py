@@ -46,7 +46,8 @@ def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     whole = turns.join(long_ones, is_long, "left_anti").selectExpr("*", "0L AS segment", "1L AS n_segments")
     numbered = number_rows(turns.join(long_ones, is_long, "left_semi"), ["conv_id", "entry"], "place")
-    extents = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    extent = [F.min("place").alias("first"), F.count("*").alias("n")]
+    extents = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(*extent)
     cut = numbered.join(materialize(extents), is_long).selectExpr(
         *turns.columns, f"(place - first) DIV {segment_turns}", f"(n - 1) DIV {segment_turns} + 1"
     )

@@ -18,11 +18,11 @@ _LARGEST_HASH = 2**63 - 1
 
 
 def _retained(hashes: Column, scale: int) -> Column:
-    def below(bound: Column, all_hashes: Column) -> Column:
-        return F.sort_array(F.array_distinct(F.filter(all_hashes, lambda value: value <= bound)))
+    def lowest(values: Column) -> Column:
+        bound = F.greatest(F.array_min(values), F.lit(_LARGEST_HASH // scale))
+        return let(bound, lambda highest: F.filter(values, lambda value: value <= highest))
 
-    threshold = F.lit(_LARGEST_HASH // scale)
-    return let(hashes, lambda values: let(F.greatest(F.array_min(values), threshold), lambda bound: below(bound, values)))
+    return F.sort_array(F.array_distinct(let(hashes, lowest)))
 
 
 def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -32,10 +32,10 @@ def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_
     """
 
     def shingle_hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        return F.transform(
-            starts, lambda at: F.xxhash64(*(F.get(words, at + n) for n in range(shingle_words))).bitwiseAND(_LARGEST_HASH)
-        )
+        def shingle_at(start: Column) -> Column:
+            return F.xxhash64(*(F.get(words, start + n) for n in range(shingle_words))).bitwiseAND(_LARGEST_HASH)
+
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0))), shingle_at)
 
     return _retained(let(F.transform(words_of(text), lambda word: F.xxhash64(word)), shingle_hashes), scale)
 

@@ -149,7 +149,8 @@ def _classify(docs: DataFrame, signed: DataFrame, rule: Similarity) -> DataFrame
     )
     leaders = members.groupBy("component").agg(F.min("precedence").alias("leader"))
     classes = skew_join(members, leaders, ["component"])
-    return materialize(classes.selectExpr("digest", "leader.first_id AS class_id", "n_links", "digest = leader.digest AS leads"))
+    leads = "digest = leader.digest AS leads"
+    return materialize(classes.selectExpr("digest", "leader.first_id AS class_id", "n_links", leads))
 
 
 def jaccard_join(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:

@@ -41,7 +41,8 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document under a Kneser-Ney model of all but a held-out fifth of them."""
     docs = read_corpus(spark, source).withColumn("held_out", in_fold(*LANGUAGE_MODEL_HOLDOUT))
     scored = score_texts(docs, fit_language_model(docs.where("NOT held_out")))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    return scored.select("doc_id", "held_out", *measures)
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
@@ -79,7 +80,8 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")
 
 
 def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:

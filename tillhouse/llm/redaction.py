@@ -16,6 +16,9 @@ def redact(text: str, spans: str) -> Column:
         output = F.when(span["start"] >= state["done"], extended).otherwise(state["output"])
         return F.struct(output.alias("output"), F.greatest(state["done"], span["end"]).alias("done"))
 
-    ordered = F.sort_array(F.transform(spans, lambda span: F.struct(*(span[f].alias(f) for f in ("start", "end", "kind")))))
+    def finish(state: Column) -> Column:
+        return F.concat(state["output"], F.substr(text, state["done"] + 1))
+
+    ordered = F.array_sort(spans, lambda one, other: F.signum(one["start"] - other["start"]).cast("int"))
     start = F.struct(F.lit("").alias("output"), F.lit(0).cast("bigint").alias("done"))
-    return F.aggregate(ordered, start, cover, lambda state: F.concat(state["output"], F.substr(text, state["done"] + 1)))
+    return F.aggregate(ordered, start, cover, finish)

@@ -87,7 +87,7 @@ def _filler(random: Random) -> str:
 
 
 def starter_findings(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
-    """About ``count`` findings: credentials in common forms, and hashes, ids, names and stand-ins that resemble them."""
+    """About ``count`` findings: credentials in common forms, and hashes, ids, names and stand-ins like them."""
     random, rows = Random(seed), []
     while len(rows) < count:
         is_secret = random.random() < 0.5

@@ -49,7 +49,9 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _class_of(character: str) -> str:
-    return "lower" if character.islower() else "upper" if character.isupper() else "digit" if character.isdigit() else "other"
+    if character.isdigit():
+        return "digit"
+    return "lower" if character.islower() else "upper" if character.isupper() else "other"
 
 
 def features(text: str, start: int, end: int, path: str) -> list[float]:

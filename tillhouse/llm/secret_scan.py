@@ -29,14 +29,14 @@ def finding_features(findings: DataFrame) -> DataFrame:
 def fit_secret_filter(
     findings: DataFrame, max_findings: int = 50_000, trees: int = 40, depth: int = 10, seed: int = 0
 ) -> Forest:
-    """Train on reviewed findings: the ``text`` around a candidate, its ``start`` and ``end``, ``path`` and ``is_secret``.
+    """Train on findings: the ``text`` around a candidate, its ``start`` and ``end``, ``path`` and ``is_secret``.
 
     At most ``max_findings`` are used, chosen by a hash. Findings without a label or a valid span are ignored; if none
     is left, a ``ValueError`` is raised.
     """
     columns = ["text", "start", "end", "path", "is_secret"]
-    valid = findings.select(columns).where("is_secret IS NOT NULL AND 0 <= start AND start < end AND end <= length(text)")
-    sample = finding_features(valid.orderBy(F.xxhash64(*columns)).limit(max_findings))
+    valid = findings.dropna(subset="is_secret").where("0 <= start AND start < end AND end <= length(text)")
+    sample = finding_features(valid.select(columns).orderBy(F.xxhash64(*columns)).limit(max_findings))
     with scratch_scope(findings.sparkSession):
         examples = materialize(sample.select("features", F.col("is_secret").cast("double").alias("label")))
         if examples.isEmpty():
