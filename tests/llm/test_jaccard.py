@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, table, with_clashes
+from tillhouse.llm import jaccard
 from tillhouse.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from tillhouse.llm.minhash import Banding, shingle_hashes
 
@@ -53,7 +54,23 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, rule):
     exactly_at_threshold = [" ".join(f"w{n}" for n in range(size)) for size in (8, 9)]
     texts += [*exactly_at_threshold, texts[130].upper(), "two words", "two\twords", "two others"]
     random.shuffle(texts)
-    assert sorted(map(tuple, jaccard_join(documents(spark, texts), rule).collect())) == compare_all_pairs(texts)
+    docs, expected = documents(spark, texts), compare_all_pairs(texts)
+    assert sorted(map(tuple, jaccard_join(docs, rule).collect())) == expected
+    kept = drop_near_duplicates(docs, rule).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _ in expected})
+
+
+def test_removing_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    shipped, tiles = [], jaccard._tiles
+
+    def counted_tiles(*arguments):
+        shipped.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    texts = [edited(prose(0, 200), Random(n), 1) for n in range(1_000)]
+    assert drop_near_duplicates(documents(spark, texts), Similarity(block_texts=10)).count() == 1
+    assert sum(shipped) < 10 * len(texts)
 
 
 def test_odd_rows_have_defined_classes(spark):

@@ -8,7 +8,8 @@
 4. Tiles emit a link count per node and a spanning forest, never pairs. Connected components give the classes.
 
 Rows and memory thus stay bounded in a large group of near copies. Counting its links exactly still takes a number of
-tiles that is quadratic in its distinct texts; those tiles spread over the cluster.
+tiles that is quadratic in its distinct texts. Removing duplicates needs only the classes, and avoids that: texts are
+first compared with their anchors alone, and two texts that this has connected to their anchor are never compared.
 """
 
 from dataclasses import dataclass
@@ -54,23 +55,43 @@ def _sign(docs: DataFrame, rule: Similarity) -> DataFrame:
     return annotate(texts, sign, "shingles bigint, bands array<bigint>", chunk_bytes=1 << 19).drop("text")
 
 
+def _nodes(signed: DataFrame) -> DataFrame:
+    distinct = signed.groupBy("digest", "shingles", "bands").agg(
+        F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
+    )
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_digest(), whole_text().alias("text")).dropDuplicates(["digest"])
+
+
 def _visits(nodes: DataFrame) -> DataFrame:
-    """For each node and each of its anchors, the bits of the bands in which they share a bucket."""
+    """Each node with each of its anchors, and the bits of the bands in which they share a bucket."""
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("band", "bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("members"))
     shared = materialize(buckets.where("members > 1").drop("members"))
     bits = F.expr("bit_or(shiftleft(1L, band))").alias("anchored")
-    return entries.join(shared, ["band", "bucket"]).groupBy("node", "anchor").agg(bits)
+    return materialize(entries.join(shared, ["band", "bucket"]).groupBy("node", "anchor").agg(bits).join(nodes, "node"))
+
 
+def _tiles(visits: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Each visit's text, once for every tile ``low``, ``high`` that its ``block`` is part of.
+
+    The visits that are ``open`` have blocks of their own, which meet all blocks. The others meet only those.
+    """
 
-def _tiles(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
-    """Each text that shares a bucket, once for every tile ``low``, ``high`` of its ``block`` around every anchor."""
-    visits = materialize(_visits(nodes).join(nodes, "node"))
-    load = F.greatest(F.count("*") / rule.block_texts, F.sum("shingles") / rule.block_shingles)
-    blocks = visits.groupBy("anchor").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    placed = skew_join(visits, blocks, ["anchor"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    texts = docs.select(_digest(), whole_text().alias("text")).dropDuplicates(["digest"])
-    paired = placed.join(texts, "digest").selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
+    def blocks_of(chosen: Column) -> Column:
+        count, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("shingles")))
+        return F.least(F.ceil(F.greatest(count / rule.block_texts, shingles / rule.block_shingles)), count)
+
+    counts = [blocks_of(F.col("open")).alias("open_blocks"), blocks_of(~F.col("open")).alias("other_blocks")]
+    placed = skew_join(visits, visits.groupBy("anchor").agg(*counts).where("open_blocks > 0"), ["anchor"]).selectExpr(
+        "*",
+        "if(open, pmod(xxhash64(node), open_blocks), open_blocks + pmod(xxhash64(node), other_blocks)) AS block",
+        "open_blocks + if(open, other_blocks, 0) AS partners",
+    )
+    paired = placed.join(texts, "digest").selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
     tile = ["anchor", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
     return paired.select(*tile, "block", "node", "copies", "anchored", "bands", "text")
 
@@ -127,14 +148,14 @@ def _verify(tile: pa.Table, rule: Similarity) -> pa.Table:
     return pa.table({"node": nodes[links > 0], "links": links[links > 0], "root": roots[links > 0]})
 
 
-def _classify(docs: DataFrame, signed: DataFrame, rule: Similarity) -> DataFrame:
+def _links(visits: DataFrame, is_open: str, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Verify every candidate pair in which at least one visit meets the condition ``is_open``."""
+    tiles = _tiles(visits.withColumn("open", F.expr(is_open)), texts, rule).groupBy("anchor", "low", "high")
+    return materialize(tiles.applyInArrow(lambda tile: _verify(tile, rule), "node bigint, links bigint, root bigint"))
+
+
+def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """For each text that has copies or links: its ``digest``, ``class_id``, ``n_links`` and whether it ``leads``."""
-    distinct = signed.groupBy("digest", "shingles", "bands").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
-    )
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    tiles = _tiles(docs, nodes, rule).groupBy("anchor", "low", "high")
-    found = materialize(tiles.applyInArrow(lambda tile: _verify(tile, rule), "node bigint, links bigint, root bigint"))
     precedence = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest")
     members = materialize(
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -153,6 +174,17 @@ def _classify(docs: DataFrame, signed: DataFrame, rule: Similarity) -> DataFrame
     return materialize(classes.selectExpr("digest", "leader.first_id AS class_id", "n_links", leads))
 
 
+def _spanning_links(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
+    """Enough of the links to connect all that they connect."""
+    visits = _visits(nodes)
+    texts = materialize(_distinct_texts(docs).join(visits.select("digest").distinct(), "digest"))
+    to_anchors = _links(visits, "node = anchor", texts, rule)
+    components = connected_components(to_anchors, "node", "root")
+    placed = skew_join(visits.join(components, "node", "left"), components.toDF("anchor", "home"), ["anchor"], "left")
+    is_apart = "coalesce(component, node) <> coalesce(home, anchor)"
+    return to_anchors.union(_links(materialize(placed), is_apart, texts, rule))
+
+
 def jaccard_join(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id``, its ``n_links`` to other rows, and its ``class_id``.
 
@@ -162,7 +194,9 @@ def jaccard_join(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     are dropped, and no rows give no rows.
     """
     signed = materialize(_sign(docs, rule))
-    classes = signed.select("doc_id", "digest").join(_classify(docs, signed, rule), "digest", "left")
+    nodes = _nodes(signed)
+    found = _links(_visits(nodes), "true", _distinct_texts(docs), rule)
+    classes = signed.select("doc_id", "digest").join(_classes(nodes, found), "digest", "left")
     return classes.selectExpr("doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links")
 
 
@@ -171,7 +205,8 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
     Among rows that share that id, a hash of their content decides.
     """
-    followers = _classify(docs, _sign(docs, rule), rule).where("NOT leads")
+    nodes = _nodes(_sign(docs, rule))
+    followers = _classes(nodes, _spanning_links(docs, nodes, rule)).where("NOT leads")
     precedence = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(F.to_json(F.struct(*other_columns(docs, ["text"])))))
     rows = docs.select(_digest(), precedence.alias("precedence"), F.struct(*other_columns(docs)).alias("row"))
     firsts = rows.groupBy("digest").agg(F.min_by("row", "precedence").alias("row"))
