@@ -4,12 +4,11 @@ A table is cut into shards by the hash of the whole key, so no frequent word mak
 summed and in blocks, one row for each table, shard and chunk of input, which costs far less than a row per key.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Callable, Collection, Iterable, Iterator
+from dataclasses import dataclass, field, replace
+from functools import cached_property, lru_cache
 from itertools import groupby, pairwise
 from operator import itemgetter
-from posixpath import basename
 from typing import NamedTuple
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -24,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.llm.words import hash_tuples
 from tillhouse.llm.workers import read_ahead
 
-BLOCKS = "table string, shard int, key_width int, width int, numbers binary"
+BLOCKS = "table string, shard int, key_width int, width int, item_size int, numbers binary"
 
 _BLOCK_SCHEMA = pa.schema(
-    {"table": pa.string(), "shard": pa.int32(), "key_width": pa.int32(), "width": pa.int32(), "numbers": pa.binary()}
+    (name, pa.int32() if kind == "int" else pa.type_for_alias(kind)) for name, kind in map(str.split, BLOCKS.split(","))
 )
 _PENDING_ENTRIES = 2_000_000
 
@@ -52,6 +51,13 @@ class Counts(NamedTuple):
         return Counts(self.table, self.keys.take(order[first], axis=1), values)
 
 
+Derive = Callable[[Counts], Iterable[Counts]]
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
 @lru_cache(maxsize=4096)
 def _mapped(path: str) -> list[np.ndarray]:
     """The columns of a shard as views of the file, whose pages all workers of a machine share."""
@@ -61,10 +67,18 @@ def _mapped(path: str) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class CountTables:
-    """A folder that all executors share, with a file for each table and non-empty shard."""
+    """A folder that all executors share, with a file for each table and non-empty shard.
+
+    File names begin with a unique ``label``, so that copies from several folders can lie side by side.
+    """
 
     folder: str
     shards: int
+    label: str = field(default_factory=lambda: uuid4().hex[:12])
+    files: frozenset[str] = frozenset()
+
+    def _file_name(self, table: str, shard: int) -> str:
+        return f"{self.label}-{table}-{shard}.arrow"
 
     def _shard_slices(self, sorted_hashes: np.ndarray) -> Iterator[tuple[int, slice]]:
         shards = (sorted_hashes >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)
@@ -75,15 +89,29 @@ class CountTables:
         """Sum the entries of each table and cut them into rows of ``BLOCKS``."""
         rows = []
         for counts in (part.summed() for part in tables):
-            numbers = np.vstack([counts.keys, counts.values])
+            numbers = _narrowed(np.vstack([counts.keys, counts.values]))
+            shape = len(counts.keys), len(numbers), numbers.itemsize
             for shard, entries in self._shard_slices(counts.hashes()):
-                # Equal numbers side by side let the shuffle compress them.
+                # In order, and with the bytes of one significance side by side, the shuffle can compress them.
                 block = numbers[:, entries].take(np.argsort(numbers[0, entries]), axis=1)
-                rows.append((counts.table, shard, len(counts.keys), len(numbers), block.tobytes()))
+                rows.append((counts.table, shard, *shape, block.view(np.uint8).reshape(block.size, -1).T.tobytes()))
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_BLOCK_SCHEMA)))
 
-    def store(self, blocks: DataFrame, derive: Callable[[Counts], Iterable[Counts]]) -> DataFrame:
-        """Sum ``blocks`` into shard files, and return the blocks of the tables that ``derive`` makes of each shard.
+    def store(self, blocks: DataFrame, derive: Derive, depth: int) -> "CountTables":
+        """Add the tables of ``blocks``, and ``depth`` generations of tables that ``derive`` makes of their shards."""
+        for _ in range(1 + depth):
+            blocks = self._merged(blocks, derive)
+        written = {self._file_name(*row) for row in blocks.select("table", "shard").collect()}
+        return self.with_files(blocks.sparkSession, written)
+
+    def with_files(self, spark: SparkSession, names: Collection[str]) -> "CountTables":
+        """Take up files. Spark copies them to each executor, unless they are on a mount and can be mapped in place."""
+        for name in () if self._mounted_at else names:
+            spark.sparkContext.addFile(f"{self.folder}/{name}")
+        return replace(self, files=self.files.union(names))
+
+    def _merged(self, blocks: DataFrame, derive: Derive) -> DataFrame:
+        """Sum ``blocks`` into shard files, and return the blocks that are derived from each shard.
 
         The result also lists every file written so far, as a block without numbers. A file appears whole and always
         with the same content, so tasks may be repeated.
@@ -100,37 +128,32 @@ class CountTables:
         by_shard = blocks.repartition(self.shards, "table", "shard").sortWithinPartitions("table", "shard")
         return by_shard.mapInArrow(merge, BLOCKS)
 
-    @property
+    @cached_property
     def _mounted_at(self) -> str | None:
         address = urlparse(self.folder)
         return address.path if address.scheme == "file" else None
 
     def _write(self, counts: Counts, shard: int) -> None:
-        columns = [counts.hashes(), *(row.astype(np.min_scalar_type(row.max())) for row in counts.values)]
+        columns = [counts.hashes(), *map(_narrowed, counts.values)]
         batch = pa.record_batch(columns, names=["hash", *(f"value{n}" for n in range(len(counts.values)))])
         store, folder = (LocalFileSystem(), self._mounted_at) if self._mounted_at else FileSystem.from_uri(self.folder)
-        path = f"{folder}/{counts.table}-{shard}.arrow"
+        path = f"{folder}/{self._file_name(counts.table, shard)}"
         draft = f"{path}.{uuid4().hex}.draft"
         store.create_dir(folder)
         with store.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as file:
             file.write(batch)
         store.move(draft, path)
 
-    def distribute(self, spark: SparkSession) -> None:
-        """Have Spark copy the files to each executor, unless they are on a mount and can be mapped in place."""
-        if not self._mounted_at:
-            spark.sparkContext.addFile(self.folder, recursive=True)
-
-    def look_up(self, table: str, keys: np.ndarray, width: int, stored: np.ndarray) -> np.ndarray:
-        """The ``width`` values of each key, or zeros, by binary search in the shards that ``stored`` marks."""
-        folder = self._mounted_at or SparkFiles.get(basename(self.folder))
+    def look_up(self, table: str, keys: np.ndarray, width: int = 1) -> np.ndarray:
+        """For each key its number in the table, from 1, and then its ``width`` values; all 0 if it is absent."""
         codes, hashes = pd.factorize(hash_tuples(keys, keys.shape[1]), sort=True)
-        found = np.zeros((width, len(hashes)))
+        found = np.zeros((1 + width, len(hashes)))
         for shard, entries in self._shard_slices(hashes):
-            if stored[shard]:
-                known, *values = _mapped(f"{folder}/{table}-{shard}.arrow")
+            if (name := self._file_name(table, shard)) in self.files:
+                known, *values = _mapped(f"{self._mounted_at}/{name}" if self._mounted_at else SparkFiles.get(name))
                 at = np.minimum(np.searchsorted(known, hashes[entries]), len(known) - 1)
-                found[:, entries] = np.array([column[at] for column in values]) * (known[at] == hashes[entries])
+                columns = [at * self.shards + shard + 1, *(column[at] for column in values)]
+                found[:, entries] = np.array(columns) * (known[at] == hashes[entries])
         return found.take(codes, axis=1)
 
 
@@ -138,7 +161,8 @@ def _sum_blocks(blocks: Iterable[dict]) -> Counts | None:
     """Sum as the blocks come, so that memory follows the distinct keys of a shard and not the number of its blocks."""
     parts, pending = [], 0
     for block in blocks:
-        numbers = np.frombuffer(block["numbers"], np.uint64).reshape(block["width"], -1)
+        planes = np.frombuffer(block["numbers"], np.uint8).reshape(block["item_size"], -1)
+        numbers = np.column_stack(planes).view(f"u{len(planes)}").reshape(block["width"], -1)
         parts.append(Counts(block["table"], *np.split(numbers, [block["key_width"]])))
         pending += numbers.shape[1]
         if pending > _PENDING_ENTRIES:

@@ -4,7 +4,8 @@ A text's tokens are its words with A-Z in lower case, and one end token. Every n
 hash. The model stores counts rather than probabilities, so training never joins n-grams to their contexts and a
 frequent context is no hot key. Its tables are:
 
-- ``words``: how often each token occurs;
+- ``words``: how often each token occurs. Its number in this table, which is far shorter than a hash, stands for it in
+  all n-grams;
 - ``grams<n>``: the count of each n-gram at the highest order, and its number of distinct left neighbours below;
 - ``contexts<n>``: the sum of those counts after each context, and how many are 1, 2, and 3 or more;
 - ``totals<n>``: for each order, and as order 0 for the words, the entries, their sum and how many are 1, 2, 3 and 4.
@@ -14,6 +15,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +29,41 @@ from tillhouse.llm.workers import annotate, map_chunks, whole_text
 from tillhouse.sources.files import create_file, exists, qualified, read_text
 from tillhouse.sources.scratch import new_output_folder
 
+ORDER = 2
 # Used for an order whose counts are too few to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_START, _END = np.uint64(0), np.uint64(1)
+_END_HASH = np.uint64(0)
+# Tokens are numbered from 2. This number pads the start of a text, and the next is that of unknown tokens.
+_START = np.uint64(0)
 _NO_KEY = np.empty((0, 1), np.uint64)
 _CHUNK_BYTES = 3 << 20
 _MANIFEST = "model.json"
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends in each token, as a column of word hashes, and the number of tokens of each text."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, as the keys of ``words``, and the number of tokens of each text."""
     words = Words.of(pc.ascii_lower(texts))
-    first = offsets_of(words.counts + order)[:-1] + order - 1
-    padded = np.full(len(words.codes) + order * len(texts), _START)
-    padded[ranges(first, words.counts)] = words.hashes()
-    padded[first + words.counts] = _END
-    tokens = ranges(first, words.counts + 1)
-    return np.array([padded[tokens - back] for back in reversed(range(order))]), words.counts + 1
+    return np.insert(words.hashes(), np.cumsum(words.counts), _END_HASH)[None], words.counts + 1
+
+
+def _ngrams(word_numbers: np.ndarray, n_tokens: np.ndarray, order: int) -> np.ndarray:
+    """The n-gram that ends in each token, as a column."""
+    places = ranges(offsets_of(n_tokens + order - 1)[:-1] + order - 1, n_tokens)
+    padded = np.full(places[-1] + 1, _START)
+    padded[places] = word_numbers + 1
+    return np.array([padded[places - back] for back in reversed(range(order))])
+
+
+def _count_words(tables: CountTables, batch: pa.RecordBatch) -> list[pa.Array]:
+    tokens, _ = _tokens(batch["text"])
+    return tables.blocks([Counts("words", tokens, np.ones_like(tokens))]).columns
+
+
+def _count_ngrams(tables: CountTables, order: int, batch: pa.RecordBatch) -> list[pa.Array]:
+    tokens, n_tokens = _tokens(batch["text"])
+    grams = _ngrams(tables.look_up("words", tokens)[0], n_tokens, order)
+    return tables.blocks([Counts(f"grams{order}", grams, np.ones_like(tokens))]).columns
 
 
 def _derived_counts(shard: Counts) -> Iterator[Counts]:
@@ -73,35 +92,33 @@ def discounts(n1: float, n2: float, n3: float, n4: float) -> tuple[float, ...]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A handle on a stored model. ``stored`` marks the shards that each table has a file for."""
+    """A handle on a stored model."""
 
     tables: CountTables
     order: int
-    stored: dict[str, np.ndarray]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         manifest = json.loads(read_text(spark, f"{folder}/{_MANIFEST}"))
-        tables = CountTables(qualified(spark, folder), manifest["shards"])
-        tables.distribute(spark)
-        stored = {table: np.isin(np.arange(tables.shards), shards) for table, shards in manifest["stored"].items()}
-        return cls(tables, manifest["order"], stored)
+        tables = CountTables(qualified(spark, folder), manifest["shards"], manifest["label"])
+        return cls(tables.with_files(spark, manifest["files"]), manifest["order"])
 
-    def _look_up(self, table: str, keys: np.ndarray, width: int = 1) -> np.ndarray:
-        return self.tables.look_up(table, keys, width, self.stored.get(table, np.zeros(self.tables.shards, bool)))
+    def _totals(self, order: int) -> np.ndarray:
+        return self.tables.look_up(f"totals{order}", _NO_KEY, 6)[1:, 0]
 
     def score_chunk(self, texts: pa.Array) -> list[np.ndarray]:
-        grams, n_tokens = _ngrams(texts, self.order)
-        totals = np.hstack([self._look_up(f"totals{order}", _NO_KEY, 6) for order in range(self.order + 1)]).T
-        vocabulary, train_tokens = totals[0, :2]
-        probability = np.full(grams.shape[1], 1 / (vocabulary + 1))
+        tokens, n_tokens = _tokens(texts)
+        word_numbers, seen = self.tables.look_up("words", tokens)
+        grams = _ngrams(word_numbers, n_tokens, self.order)
+        vocabulary, train_tokens = self._totals(0)[:2]
+        probability = np.full(len(seen), 1 / (vocabulary + 1))
         for order in range(1, self.order + 1):
-            taken = np.array([0, *discounts(*totals[order, 2:])])
-            (count,) = self._look_up(f"grams{order}", grams[-order:])
-            context = self._look_up(f"contexts{order}", grams[-order:-1], 4)
-            mass = count - taken[np.minimum(count, 3).astype(np.intp)] + taken[1:] @ context[1:] * probability
-            np.divide(mass, context[0], out=probability, where=context[0] > 0)
-        (seen,) = self._look_up("words", grams[-1:])
+            taken = np.array([0, *discounts(*self._totals(order)[2:])])
+            _, count = self.tables.look_up(f"grams{order}", grams[-order:])
+            _, total, *by_count = self.tables.look_up(f"contexts{order}", grams[-order:-1], 4)
+            freed = sum(discount * followers for discount, followers in zip(taken[1:], by_count))
+            mass = count - taken[np.minimum(count, 3).astype(np.intp)] + freed * probability
+            np.divide(mass, total, out=probability, where=total > 0)
         base = (seen + 0.5) / (train_tokens + 0.5 * (vocabulary + 1))
         per_token = [(seen > 0).astype(np.int64), np.log10(base), np.log10(probability)]
         n_known, base_score, score = (np.add.reduceat(values, offsets_of(n_tokens)[:-1]) for values in per_token)
@@ -109,11 +126,11 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 2, folder: str | None = None, shard_bytes: int = 6 << 20
+    docs: DataFrame, order: int = ORDER, folder: str | None = None, shard_bytes: int = 6 << 20
 ) -> LanguageModel:
     """Count all n-grams of all texts into ``folder``, which must be new and shared by the executors.
 
-    There is one shuffle per order and one shard per ``shard_bytes`` of text, which bounds the memory of a task. A
+    Words are counted first, then n-grams. One shard per ``shard_bytes`` of text bounds the memory of a task. A
     null text counts as an empty one, and a repeated row as often as it occurs. A model of no rows knows only the
     unknown token, and gives it the probability 1.
     """
@@ -124,19 +141,13 @@ def fit_language_model(
     texts = docs.select(whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     tables = CountTables(qualified(spark, folder), math.ceil(size / shard_bytes))
-
-    def count(batch: pa.RecordBatch) -> list[pa.Array]:
-        grams, _ = _ngrams(batch["text"], order)
-        once = np.ones((1, grams.shape[1]), np.uint64)
-        return tables.blocks([Counts(f"grams{order}", grams, once), Counts("words", grams[-1:], once)]).columns
-
-    blocks = map_chunks(texts, count, BLOCKS, _CHUNK_BYTES)
-    for _ in range(order + 1):
-        blocks = tables.store(blocks, _derived_counts)
-    stored = dict(blocks.groupBy("table").agg(F.collect_list("shard")).collect())
-    manifest = {"order": order, "shards": tables.shards, "stored": stored}
+    words = map_chunks(texts, partial(_count_words, tables), BLOCKS, _CHUNK_BYTES)
+    tables = tables.store(words, _derived_counts, depth=1)
+    grams = map_chunks(texts, partial(_count_ngrams, tables, order), BLOCKS, _CHUNK_BYTES)
+    tables = tables.store(grams, _derived_counts, depth=order)
+    manifest = {"order": order, "shards": tables.shards, "label": tables.label, "files": sorted(tables.files)}
     create_file(spark, f"{folder}/{_MANIFEST}", json.dumps(manifest).encode())
-    return LanguageModel.load(spark, folder)
+    return LanguageModel(tables, order)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
