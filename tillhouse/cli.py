@@ -6,13 +6,15 @@ Every job is a command, and each of its arguments is an option. The run date is
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
-from tillhouse.jobs import JOBS, JOBS_BY_AREA
+from tillhouse.jobs import JOBS_BY_AREA
 from tillhouse.session import get_spark
 
+Areas = Mapping[str, Sequence[Callable]]
+
 
 def summary(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0]
@@ -34,15 +36,19 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, type=value, default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _by_name(areas: Areas) -> dict[str, Callable]:
+    return {job.__name__: job for jobs in areas.values() for job in jobs}
+
+
+def build_parser(areas: Areas = JOBS_BY_AREA) -> argparse.ArgumentParser:
     listing = [
         f"{area}:\n" + "".join(f"  {job.__name__:31}{summary(job)}\n" for job in jobs)
-        for area, jobs in JOBS_BY_AREA.items()
+        for area, jobs in areas.items()
     ]
     as_written = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("tillhouse", epilog="\n".join(listing), formatter_class=as_written)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in _by_name(areas).items():
         command = commands.add_parser(
             name, description=inspect.getdoc(job), epilog="Write NULL for no value.", formatter_class=as_written
         )
@@ -53,9 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, save = JOBS[arguments.pop("job")], arguments.pop("save")
+def main(argv: Sequence[str] | None = None, areas: Areas = JOBS_BY_AREA) -> None:
+    arguments = vars(build_parser(areas).parse_args(argv))
+    job, save = _by_name(areas)[arguments.pop("job")], arguments.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = job(get_spark(), **arguments)
