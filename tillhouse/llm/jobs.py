@@ -5,8 +5,10 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.chat import format_conversations
+from tillhouse.llm.fingerprints import with_sketch
 from tillhouse.llm.jaccard import jaccard_join
-from tillhouse.llm.language_model import fit_language_model, score_texts
+from tillhouse.llm.language_model import ORDER, fit_language_model, score_texts
 from tillhouse.llm.mixing import measure, plan_mix, source_sizes
 from tillhouse.llm.packing import pack
 from tillhouse.llm.personal_data import KINDS, find_personal_data
@@ -37,14 +39,19 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     return scored.select("doc_id", in_fold(*TOXICITY_HOLDOUT).alias("held_out"), "score", predicted, "spans")
 
 
-def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, source: str, order: int = ORDER) -> DataFrame:
     """Score every document under a Kneser-Ney model of all but a held-out fifth of them."""
     docs = read_corpus(spark, source).withColumn("held_out", in_fold(*LANGUAGE_MODEL_HOLDOUT))
-    scored = score_texts(docs, fit_language_model(docs.where("NOT held_out")))
+    scored = score_texts(docs, fit_language_model(docs.where("NOT held_out"), order))
     measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
     return scored.select("doc_id", "held_out", *measures)
 
 
+def document_sketches(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document a sketch from which its containment in any other can be estimated."""
+    return with_sketch(read_corpus(spark, source)).select("doc_id", "sketch")
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Clean every document line by line, and report its measures, what it lost and whether it is kept."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -59,6 +66,11 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     return found.selectExpr("doc_id", "n_candidates", "bigint(size(secrets)) AS n_secrets", "secrets")
 
 
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Format every conversation as training text, with the spans that the loss covers."""
+    return format_conversations(read_corpus(spark, source, "conversations"))
+
+
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Pack all documents into training sequences, and report the place and checksum of every piece."""
     pieces = cut_into_pieces(read_corpus(spark, source))
