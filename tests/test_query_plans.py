@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tests.support.compare import plan_of
-from tillhouse.operators.joins import shared_keys, skew_join
+from tests.support.compare import bag, plan_of
+from tillhouse.operators.joins import salted_join, shared_keys, skew_join
 from tillhouse.reports.ad_hoc import query_warehouse
 from tillhouse.reports.approximate import sample_order_lines
 from tillhouse.reports.products import best_and_worst_products
@@ -51,6 +51,16 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, nothing_is_small)
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_of_equal_rows_is_salted_without_changing_the_result(spark, set_conf, how):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(0, 4_000, numPartitions=8).selectExpr("if(id % 4 > 0, 1, nullif(id, 0)) AS key")
+    others = spark.range(1_000).selectExpr("int(id % 500) AS key", "id").where("key <> 1" if "anti" in how else "true")
+    rows = salted_join(facts, others, ["key"], how).selectExpr("*", "spark_partition_id()").collect()
+    assert bag(row[:-1] for row in rows) == bag(facts.join(others, "key", how))
+    assert max(bag(row[-1:] for row in rows).values()) < len(rows) / 2
+
+
 def test_a_small_batch_filters_a_table_before_anything_is_shuffled(spark, sample):
     lines, intake = (read_input(spark, sample, dataset) for dataset in ("wh_order_product", "line_intake"))
     tree = plan_of(shared_keys(lines, intake, ["order_id"])).partition("\n\n")[0]

@@ -16,18 +16,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import TRAINING_END
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import salted_join, skew_join
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.ranges import explode_count
-from tillhouse.reports.view import view_rows
+from tillhouse.reports.view import order_paths, product_paths, sold_lines
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import read_tables
+from tillhouse.sources.warehouse import Tables, read_tables
 
 # Every customer is taken to have also made this many purchases of the average kind.
 PRIOR_PURCHASES = 10
 _WHOLE_CATALOGUE = "'all'"
 
 
+def _purchases(tables: Tables, training_end: date) -> DataFrame:
+    """The view rows of each customer and product, counted before they meet the product so that none is hot."""
+    orders = order_paths(tables, salted_join).where(F.col("order_date") < training_end)
+    lines = salted_join(sold_lines(tables), orders, ["order_id"]).groupBy("customer_id", "product_id").count()
+    products = product_paths(tables).groupBy("product_id").agg(
+        F.min("sub_category_id").alias("sub_category_id"), F.count("*").alias("paths")
+    )
+    described = skew_join(lines, products, ["product_id"])
+    return described.selectExpr("customer_id", "product_id", "sub_category_id", "count * paths AS lines")
+
+
 def _ranked_lists(purchases: DataFrame) -> DataFrame:
     """Products by falling popularity, in one list per sub-category and one of the whole catalogue.
 
@@ -51,12 +62,7 @@ def _interests(purchases: DataFrame) -> DataFrame:
 
 def recommend_products(spark: SparkSession, source: str, k: int = 10, training_end: date = TRAINING_END) -> DataFrame:
     """Give each customer who bought before ``training_end`` the ``k`` best products new to them."""
-    purchases = materialize(
-        view_rows(read_tables(spark, source))
-        .where(F.col("order_date") < training_end)
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("sub_category_id").alias("sub_category_id"), F.count("*").alias("lines"))
-    )
+    purchases = materialize(_purchases(read_tables(spark, source), training_end))
     entries = _ranked_lists(purchases)
     lists = materialize(
         entries.groupBy("list").agg(

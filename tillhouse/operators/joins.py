@@ -4,13 +4,28 @@ None of them hints a broadcast. Spark broadcasts a side once it has measured it
 shuffles both otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.parallel import task_count
 from tillhouse.sources.scratch import materialize
 
+Join = Callable[..., DataFrame]
+
+# A key is salted if it has more than one in so many rows, so fewer than this many keys are.
+SALTED_ONE_IN = 50
+SALTS_PER_TASK = 4
+
+
+def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """A hash that is equal where keys are. Keys of different types are widened to one, as their hashes would differ."""
+    if all(left.schema[column].dataType == right.schema[column].dataType for column in on):
+        return F.hash(*on)
+    return F.hash(*(F.col(name).cast(kind) for name, kind in left.select(*on).union(right.select(*on)).dtypes))
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
@@ -18,17 +33,30 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     Spark splits a hot partition only if both sides come straight from a shuffle and no later step
     reuses the join's partitioning. Grouping by the join key just before or after the join thus
     turns the protection off. Joining on a hash of the key as well gives the join a partitioning of
-    its own, and changes no result. Keys of different types are first widened to one, as their hashes would differ.
+    its own, and changes no result.
     """
-    if any(left.schema[column].dataType != right.schema[column].dataType for column in on):
-        common = {name: F.col(name).cast(kind) for name, kind in left.select(*on).union(right.select(*on)).dtypes}
-        key_hash = F.hash(*common.values())
-    else:
-        key_hash = F.hash(*on)
+    key_hash = _key_hash(left, right, on)
     left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``skew_join`` that splits the hottest keys of ``left`` itself, for the price of one more scan of them.
+
+    Adaptive execution judges a partition by its compressed size, and so can miss a hot key whose rows
+    are nearly equal. Here a sketch finds such keys. Their left rows are spread by their content and
+    partition, which a repeated task reproduces, and their right rows, which should be few, are copied.
+    """
+    key_hash, parts = _key_hash(left, right, on), SALTS_PER_TASK * task_count(left.sparkSession)
+    sketch = [F.count("*"), F.expr(f"approx_top_k(key_hash, {SALTED_ONE_IN})")]
+    total, leaders = left.select(key_hash.alias("key_hash")).agg(*sketch).first()
+    hot = [F.when(key_hash == key, ceil(parts * rows / total)) for key, rows in leaders if rows * SALTED_ONE_IN > total]
+    salts = F.coalesce(*hot, F.lit(1))
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(left, right, [*on, "_salt"], how).drop("_salt")
+
+
 def _keys_of(other: DataFrame, on: Sequence[str], keyed: bool) -> DataFrame:
     return other.select(*on) if keyed else other.select(*on).distinct()
 

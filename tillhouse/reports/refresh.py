@@ -1,11 +1,14 @@
 """A stored regional report that follows the fact table without being computed again."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import EXACT_MONEY, sum_or_zero, to_cents
+from tillhouse.operators.joins import found_in, salted_join
 from tillhouse.parallel import in_parallel
-from tillhouse.reports.view import view_of_lines, view_rows
+from tillhouse.reports.view import order_totals
 from tillhouse.schema import LINES
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import materialize
@@ -16,6 +19,8 @@ REPORT = "region_report"
 # The version of the warehouse at which the stored report was last known to be right.
 REPORT_VERSION = "region_report_version"
 
+_SUMS = ("view_rows", "sales", "profit")
+
 
 def _region_totals(rows: DataFrame) -> DataFrame:
     """Unrounded sums, to which changes can be added exactly, for the regions that have rows."""
@@ -41,7 +46,7 @@ def refresh_region_report(spark: SparkSession, source: str, target: str | None =
 
     def store_report_if_stale() -> None:
         if warehouse.marks.get(REPORT_VERSION) != warehouse.version:
-            report = _region_totals(view_rows(warehouse).withColumn("view_rows", F.lit(1)))
+            report = _region_totals(order_totals(warehouse, salted_join))
             warehouse.commit(replace={REPORT: report}, marks={REPORT_VERSION: warehouse.version + 1})
 
     def find_changes() -> tuple[DataFrame, ...]:
@@ -49,14 +54,17 @@ def refresh_region_report(spark: SparkSession, source: str, target: str | None =
         return *line_changes(latest_per_pair(sound), warehouse[LINES.name]), rejected
 
     _, (before, after, rejected) = in_parallel(spark, store_report_if_stale, find_changes)
-    touched = materialize(before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1))))
-    difference = view_of_lines(warehouse, touched).selectExpr(
-        "region_name", "sign AS view_rows", "sign * sales AS sales", "sign * profit AS profit"
-    )
+    after = warehouse.stage(patch={LINES.name: after})[LINES.name]
+    orders = materialize(found_in(warehouse["order"], after, ["order_id"]))
+
+    def signed_totals(lines: DataFrame, sign: int) -> DataFrame:
+        totals = order_totals(ChainMap({LINES.name: lines, "order": orders}, warehouse), salted_join)
+        return totals.select("region_name", *((sign * F.col(name)).alias(name) for name in _SUMS))
+
+    lost, gained = in_parallel(spark, lambda: signed_totals(before, -1), lambda: signed_totals(after, 1))
     old = warehouse[REPORT]
     written = warehouse.commit(
-        replace={REPORT: _region_totals(old.unionByName(difference)), REJECTED: rejected},
-        patch={LINES.name: touched.where("sign > 0").drop("sign")},
+        replace={REPORT: _region_totals(old.unionByName(lost).unionByName(gained)), REJECTED: rejected},
         marks={REPORT_VERSION: warehouse.version + 1},
     )
     old = old.selectExpr("region_name", "sales AS old_sales", "profit AS old_profit")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import days_to_ship, line_margin_percent, profit_status
-from tillhouse.operators.joins import found_in, skew_join
+from tillhouse.operators.joins import Join, found_in, skew_join
 from tillhouse.operators.numbering import number_rows
 from tillhouse.sources.scratch import new_output_folder
 from tillhouse.sources.warehouse import Tables, read_tables
@@ -40,8 +40,8 @@ def sold_lines(tables: Tables) -> DataFrame:
     return tables["order_product"].where("sales > 0").drop("profit_margin")
 
 
-def orders_with_customers(tables: Tables) -> DataFrame:
-    return skew_join(tables["order"], tables["customer"], ["customer_id"])
+def orders_with_customers(tables: Tables, join: Join = skew_join) -> DataFrame:
+    return join(tables["order"], tables["customer"], ["customer_id"])
 
 
 def product_paths(tables: Tables) -> DataFrame:
@@ -49,9 +49,9 @@ def product_paths(tables: Tables) -> DataFrame:
     return join_upwards(tables["product"], tables, ABOVE_PRODUCT)
 
 
-def order_paths(tables: Tables) -> DataFrame:
+def order_paths(tables: Tables, join: Join = skew_join) -> DataFrame:
     """Order rows that lead to a ship mode, segment, country and region, with their names."""
-    return join_upwards(orders_with_customers(tables), tables, ABOVE_ORDER)
+    return join_upwards(orders_with_customers(tables, join), tables, ABOVE_ORDER)
 
 
 def view_rows(tables: Tables) -> DataFrame:
@@ -71,14 +71,15 @@ def view_of_orders(tables: Tables, condition: Column) -> DataFrame:
     return join_upwards(skew_join(lines, tables["product"], ["product_id"]), tables, ABOVE_PRODUCT + ABOVE_ORDER)
 
 
-def order_totals(tables: Tables) -> DataFrame:
+def order_totals(tables: Tables, join: Join = skew_join) -> DataFrame:
     """The view summed to one row per order path, for reports that need nothing of a product.
 
     Lines are summed before they are shuffled to their order, so even a huge order is one row by then.
     """
-    lines = join_upwards(skew_join(sold_lines(tables), tables["product"], ["product_id"]), tables, ABOVE_PRODUCT)
-    totals = lines.groupBy("order_id").agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
-    return join_upwards(skew_join(totals, orders_with_customers(tables), ["order_id"]), tables, ABOVE_ORDER)
+    lines = join_upwards(join(sold_lines(tables), tables["product"], ["product_id"]), tables, ABOVE_PRODUCT)
+    sums = [F.count("*").alias("view_rows"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit")]
+    totals = skew_join(lines.groupBy("order_id").agg(*sums), orders_with_customers(tables, join), ["order_id"])
+    return join_upwards(totals, tables, ABOVE_ORDER)
 
 
 def view_of_lines(tables: Tables, lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ already, whichever are fewer.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import found_in, shared_keys, skew_join
+from tillhouse.operators.joins import found_in, salted_join, shared_keys, skew_join
 from tillhouse.operators.merge import union_all
 from tillhouse.schema import TABLES, Table
 from tillhouse.sources.inputs import read_input
@@ -70,7 +70,7 @@ def _taken_keys(wishes: DataFrame, movers: DataFrame, stored: DataFrame) -> Data
     holders = materialize(rivals.groupBy(*value, "rest").agg(F.count("*").alias("holders")))
     sized = skew_join(wishes, movers.groupBy(_CHANGE).agg(F.count("*").alias("at_address")), _CHANGE)
     sized = materialize(skew_join(sized, holders.groupBy(value).agg(F.count("*").alias("with_value")), value))
-    from_movers = skew_join(sized.where("at_address <= with_value"), movers, _CHANGE)
+    from_movers = salted_join(movers, sized.where("at_address <= with_value"), _CHANGE)
     from_holders = skew_join(sized.where("at_address > with_value"), holders, value)
     met = skew_join(from_movers, holders, [*value, "rest"]).unionByName(
         skew_join(from_holders, movers, [*_CHANGE, "rest"])
@@ -90,14 +90,15 @@ def _check_keys(
         _key_parts(matched.where(F.col("table_name") == t.name), t, column, "cells['{}']", *ADDRESS[1:])
         for t, column in targets
     )
-    groups = found_in(movers, wishes, _CHANGE).groupBy(*_CHANGE, "key_rule", "rest")
+    movers = salted_join(movers, wishes.select(_CHANGE).distinct(), _CHANGE, "left_semi")
+    groups = movers.groupBy(*_CHANGE, "key_rule", "rest")
     groups = materialize(groups.agg(F.count("*").alias("movers"), F.max("held").alias("held")))
 
     # Matched rows that agree in the rest of the key collide with each other, whatever the value.
     colliding = groups.where("movers > 1").select(*_CHANGE, "key_rule").distinct()
     requests = add_fault(skew_join(requests, colliding, _CHANGE, "left"), F.col("key_rule")).drop("key_rule")
 
-    taken = _taken_keys(wishes, skew_join(groups, colliding, _CHANGE, "left_anti"), stored)
+    taken = _taken_keys(wishes, materialize(salted_join(groups, colliding, _CHANGE, "left_anti")), stored)
     return add_fault(skew_join(requests, taken, [*_CHANGE, "value"], "left"), F.col("key_rule")).drop("key_rule")
 
 
@@ -116,7 +117,7 @@ def _check_children(
         for child in table.children
     )
     on = ["table_name", "old_key"]
-    keys = found_in(keys, wishes, _CHANGE)
+    keys = salted_join(keys, wishes.select(_CHANGE).distinct(), _CHANGE, "left_semi")
     bounds = found_in(keys, shared_keys(children, keys, on), on).groupBy(_CHANGE)
     bounds = bounds.agg(F.min("old_key").alias("lowest_key"), F.max("old_key").alias("highest_key"))
     loses_key = F.expr("lowest_key <> value OR highest_key <> value")
