@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder that is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -25,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillhouse-"))
+        context.setCheckpointDir(folder or _local_folder().name)
     return context.getCheckpointDir()
 
 
