@@ -39,18 +39,19 @@ def append_plainly(source: str) -> tuple[list[tuple], plain.PlainWarehouse]:
     warehouse, outcomes, ids = plain.PlainWarehouse(source), [], {}
     for table, stored in warehouse.tables.items():
         key, references = f"{table}_id", [c for c in plain.COLUMNS[table][1:] if c.endswith("_id")]
-        ids[key], old, left = {row[key]: row[key] for row in stored}, list(stored), []
+        ids[key] = {row[key]: row[key] for row in stored}
+        old, left = {value for row in stored for value in key_values(table, row)}, set()
         for row in sorted(later_rows(source, table), key=lambda row: [(v is None, v) for v in row.values()]):
             values = None
             if any(plain.breaks_row_rule(table, row, column) for column in row):
                 outcome = "broken"
             elif any(row[column] not in ids[column] for column in references):
                 outcome = "unknown_parent"
-            elif shares_key(table, row, old):
+            elif key_values(table, row) & old:
                 outcome = "duplicate"
             else:
-                outcome = "duplicate" if shares_key(table, row, left) else "appended"
-                left.append(row)
+                outcome = "duplicate" if key_values(table, row) & left else "appended"
+                left |= key_values(table, row)
             if outcome == "appended":
                 is_kept = table in plain.TEXT_KEYED
                 ids[key][row[key]] = row[key] if is_kept else max((other[key] for other in stored), default=0) + 1
@@ -65,8 +66,8 @@ def as_text(value) -> str | None:
     return None if value is None else str(value)
 
 
-def shares_key(table: str, row: dict, others: list[dict]) -> bool:
-    return any(all(row[part] == other[part] for part in key) for key in plain.keys_of(table) for other in others)
+def key_values(table: str, row: dict) -> set[tuple]:
+    return {tuple((column, row[column]) for column in key) for key in plain.keys_of(table)}
 
 
 def test_checked_appends_equal_inserting_row_by_row_and_a_restart_adds_nothing(spark, source, target):
@@ -147,7 +148,8 @@ def test_the_stored_view_reaches_the_later_state_even_after_a_stop(spark, source
         with monkeypatch.context() as patched, pytest.raises(InterruptedError):
             patched.setattr(Warehouse, "commit", stop_at_second_commit)
             maintain_sales_view(spark, source, target)
-        assert bag(Warehouse(spark, f"{target}/view")[STORED_VIEW]) == sum(earlier.values(), Counter())
+        first_view = Warehouse(spark, f"{target}/view")[STORED_VIEW]
+        assert bag(first_view) == bag(row for rows in earlier.values() for row in rows.elements())
         assert set(states.values()) == {"kept", "changed", "entered"} and earlier.keys() - later.keys()
 
     for _ in range(2):
