@@ -38,7 +38,7 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows_and_clashing_columns(s
     assert ids["toxicity"] - ids["near_duplicates"] == Counter([2, 3, 6, 400, 401])
     (changed,) = set(results["secrets"]) - set(results["near_duplicates"])
     assert changed.text.endswith("password=[SECRET]") and changed.n_chars == len(changed.text)
-    assert set(results["mixing"]) <= set(results["secrets"]) and max(ids["mixing"].values()) == 3
+    assert set(results["mixing"]) <= set(results["secrets"]) and max(Counter(results["mixing"]).values()) == 3
     assert all(row.score == row.shard == "mine" for row in results["mixing"])
     assert Counter(row.doc_id for row in results["packing"] if row.piece == 0) == ids["mixing"]
     tokens = sum(row.length for row in results["packing"])

@@ -45,7 +45,7 @@ def test_marginals_equal_the_sum_over_all_taggings(length):
 def test_a_boundary_token_makes_its_sides_independent():
     joined = forward_backward(np.array([1.0, 3.0, -np.inf, 2.0, -1.0]), 2.0).inside
     apart = np.concatenate([forward_backward(np.array(side), 2.0).inside for side in ([1.0, 3.0], [2.0, -1.0])])
-    assert joined == pytest.approx(apart)
+    assert joined == pytest.approx(np.insert(apart, 2, 0))
 
 
 def test_labelled_spans_teach_a_phrase_whose_words_are_harmless_alone(spark):
