@@ -152,11 +152,13 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows that a plan takes, repeats included, with each ``shard`` in one partition and sorted by ``position``."""
+    """The rows that a plan takes, repeats included, each ``shard`` a partition that is sorted by ``position``."""
     picks = plan.where("shard IS NOT NULL").select("key", "shard", "position")
     # Gathered by shard, the picks of a row that is repeated a million times are only a few rows.
-    gathered = picks.groupBy("key", "shard").agg(F.collect_list("position").alias("positions"))
-    sharded = gathered.join(_keyed(docs).dropDuplicates(["key"]), "key").repartition("shard")
+    gathered = materialize(picks.groupBy("key", "shard").agg(F.collect_list("position").alias("positions")))
+    shards = 1 + (gathered.agg(F.max("shard")).first()[0] or 0)
+    taken = gathered.join(_keyed(docs).dropDuplicates(["key"]), "key")
+    sharded = taken.repartitionById(shards, F.col("shard").cast("int"))
     mixed = sharded.select("row.*", "shard", F.explode("positions").alias("position"))
     return mixed.sortWithinPartitions("shard", "position")
 
