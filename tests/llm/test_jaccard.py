@@ -4,6 +4,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, table, with_clashes
 from tillhouse.llm import jaccard
@@ -60,19 +61,42 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, rule):
     assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _ in expected})
 
 
-def test_removing_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    shipped, tiles = [], jaccard._tiles
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """How many texts each comparing step sends to its tiles."""
+    counts, tiles = [], jaccard._tiles
 
     def counted_tiles(*arguments):
-        shipped.append(tiles(*arguments).count())
+        counts.append(tiles(*arguments).count())
         return tiles(*arguments)
 
     monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    return counts
+
+
+def test_removing_a_large_group_of_near_copies_takes_linear_work(spark, shipped):
     texts = [edited(prose(0, 200), Random(n), 1) for n in range(1_000)]
     assert drop_near_duplicates(documents(spark, texts), Similarity(block_texts=10)).count() == 1
     assert sum(shipped) < 10 * len(texts)
 
 
+def test_counting_the_links_of_a_large_group_of_close_copies_takes_linear_work(spark, shipped):
+    texts = [edited(prose(0, 300), Random(n % 900), 1) for n in range(1_000)]
+    rows = jaccard_join(documents(spark, texts), Similarity(block_texts=10)).collect()
+    assert sorted(map(tuple, rows)) == [(n, 0, 999) for n in range(1_000)]
+    assert sum(shipped) < 10 * len(texts)
+
+
+def test_a_group_is_not_compared_with_itself_at_an_anchor_outside_it(spark, shipped, monkeypatch):
+    nodes = jaccard._nodes
+    monkeypatch.setattr(jaccard, "_nodes", lambda signed: nodes(signed).withColumn("node", F.col("first_id")))
+    outsider = f"{prose(0, 300)} {prose(1, 100)}"
+    texts = [outsider, *(edited(prose(0, 300), Random(n), 1) for n in range(1_000))]
+    kept = drop_near_duplicates(documents(spark, texts), Similarity(block_texts=10)).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 1]
+    assert shipped[-1] > len(texts) / 2 and sum(shipped) < 10 * len(texts)
+
+
 def test_odd_rows_have_defined_classes(spark):
     docs = table(spark, [*ODD_ROWS, (8, f"{LONG_TEXT} more", "en", "a", 0), (9, ODD_ROWS[3][1], "en", "a", 0)])
     rows = jaccard_join(with_clashes(docs, "class_id", "bands", "node")).collect()
@@ -89,4 +113,4 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 
 def test_no_rows_give_no_rows(nothing):
-    assert jaccard_join(nothing).count() == 0
+    assert jaccard_join(nothing).count() == drop_near_duplicates(nothing).count() == 0

@@ -3,15 +3,19 @@
 1. Equal texts collapse into one node, however many copies there are.
 2. Band hashes are shuffled to find the buckets that several nodes share. A bucket is named after its lowest node, its
    anchor. Near copies mostly have one anchor in all bands, so a text travels once or twice rather than once per band.
-3. The nodes around an anchor are cut into blocks of bounded size, and each two blocks form a tile. A task verifies the
-   candidates of a tile on their full shingle sets. A pair counts only where its first common band is, hence once.
-4. Tiles emit a link count per node and a spanning forest, never pairs. Connected components give the classes.
-
-Rows and memory thus stay bounded in a large group of near copies. Counting its links exactly still takes a number of
-tiles that is quadratic in its distinct texts. Removing duplicates needs only the classes, and avoids that: texts are
-first compared with their anchors alone, and two texts that this has connected to their anchor are never compared.
+3. Texts are compared with their anchors alone, which takes linear work and yields *circles*: texts that need no
+   comparing with each other. To remove duplicates, it is enough that they are connected. To count links, they must
+   all be linked, which the triangle inequality proves for texts within half the allowed distance of one anchor.
+4. The nodes around an anchor are cut into blocks of bounded size, and each two blocks form a tile, unless both are of
+   the largest circle there. A task verifies the candidates of a tile on their full shingle sets. A pair counts only
+   where its first common band is, hence once.
+5. Tiles emit a link count per node and a spanning forest, never pairs. Connected components give the classes.
+
+Rows and memory thus stay bounded in a large group of near copies, and the work is the size of the group times the
+number of its texts that lie outside its largest circle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +31,7 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 
 _MATRIX_CELLS = 1 << 22
+_LINKS = "node bigint, links bigint, root bigint"
 
 
 @dataclass(frozen=True)
@@ -62,10 +67,6 @@ def _nodes(signed: DataFrame) -> DataFrame:
     return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _distinct_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(_digest(), whole_text().alias("text")).dropDuplicates(["digest"])
-
-
 def _visits(nodes: DataFrame) -> DataFrame:
     """Each node with each of its anchors, and the bits of the bands in which they share a bucket."""
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
@@ -75,6 +76,11 @@ def _visits(nodes: DataFrame) -> DataFrame:
     return materialize(entries.join(shared, ["band", "bucket"]).groupBy("node", "anchor").agg(bits).join(nodes, "node"))
 
 
+def _visiting_texts(docs: DataFrame, visits: DataFrame) -> DataFrame:
+    texts = docs.select(_digest(), whole_text().alias("text")).dropDuplicates(["digest"])
+    return materialize(texts.join(visits.select("digest").distinct(), "digest"))
+
+
 def _tiles(visits: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """Each visit's text, once for every tile ``low``, ``high`` that its ``block`` is part of.
 
@@ -86,24 +92,26 @@ def _tiles(visits: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
         return F.least(F.ceil(F.greatest(count / rule.block_texts, shingles / rule.block_shingles)), count)
 
     counts = [blocks_of(F.col("open")).alias("open_blocks"), blocks_of(~F.col("open")).alias("other_blocks")]
-    placed = skew_join(visits, visits.groupBy("anchor").agg(*counts).where("open_blocks > 0"), ["anchor"]).selectExpr(
+    anchors = visits.groupBy("anchor").agg(*counts, F.count_if("open").alias("open_texts")).where("open_texts > 0")
+    placed = skew_join(visits, anchors, ["anchor"]).selectExpr(
         "*",
         "if(open, pmod(xxhash64(node), open_blocks), open_blocks + pmod(xxhash64(node), other_blocks)) AS block",
         "open_blocks + if(open, other_blocks, 0) AS partners",
     )
     paired = placed.join(texts, "digest").selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
     tile = ["anchor", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
-    return paired.select(*tile, "block", "node", "copies", "anchored", "bands", "text")
+    with_pairs = paired.where("partner <> block OR open_texts > 1")
+    return with_pairs.select(*tile, "block", "node", "circle", "copies", "anchored", "bands", "text")
 
 
 def _candidates(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs of a tile have their first common band in a bucket of this anchor."""
+    """Which pairs of a tile are of two circles and have their first common band in a bucket of this anchor."""
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    anchored = tile["anchored"].to_numpy()[left, None]
+    anchored, circles = tile["anchored"].to_numpy()[left, None], tile["circle"].to_numpy()
     mine = np.zeros((len(left), len(right)), bool)
     for band in reversed(range(bands.shape[1])):
         np.copyto(mine, anchored >> band & 1 == 1, where=bands[left, band, None] == bands[right, band])
-    return mine
+    return mine & (circles[left, None] != circles[right])
 
 
 def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, shingle_words: int) -> np.ndarray:
@@ -148,10 +156,49 @@ def _verify(tile: pa.Table, rule: Similarity) -> pa.Table:
     return pa.table({"node": nodes[links > 0], "links": links[links > 0], "root": roots[links > 0]})
 
 
-def _links(visits: DataFrame, is_open: str, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Verify every candidate pair in which at least one visit meets the condition ``is_open``."""
-    tiles = _tiles(visits.withColumn("open", F.expr(is_open)), texts, rule).groupBy("anchor", "low", "high")
-    return materialize(tiles.applyInArrow(lambda tile: _verify(tile, rule), "node bigint, links bigint, root bigint"))
+def _close_to_anchor(tile: pa.Table, rule: Similarity) -> pa.Table:
+    """The nodes of a tile that lie within half the allowed Jaccard distance of its anchor, which is among them."""
+    anchor = np.flatnonzero(tile["node"].to_numpy() == tile["anchor"].to_numpy())
+    (similarity,) = _jaccard(tile["text"].combine_chunks(), anchor, np.arange(len(tile)), rule.shingle_words)
+    return tile.select(["node", "copies", "anchor"]).filter(similarity > (1 + rule.threshold) / 2)
+
+
+def _per_tile(tiles: DataFrame, compare: Callable[..., pa.Table], rule: Similarity, result: str) -> DataFrame:
+    return materialize(tiles.groupBy("anchor", "low", "high").applyInArrow(lambda tile: compare(tile, rule), result))
+
+
+def _anchor_tiles(visits: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Tiles in which every node meets its anchors and no one else."""
+    return _tiles(visits.selectExpr("*", "node AS circle", "node = anchor AS open"), texts, rule)
+
+
+def _links_between(circles: DataFrame, visits: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Verify every candidate pair but those within a circle. A ``node`` without a ``circle`` is one by itself."""
+    placed = visits.join(circles, "node", "left").withColumn("circle", F.coalesce("circle", "node"))
+    sizes = placed.groupBy("anchor", "circle").count()
+    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "circle")).alias("largest"))
+    marked = skew_join(placed, largest, ["anchor"]).selectExpr(*placed.columns, "circle <> largest.circle AS open")
+    return _per_tile(_tiles(materialize(marked), texts, rule), _verify, rule, _LINKS)
+
+
+def _all_links(visits: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Count every link. A node that is close to several anchors joins the circle of the most popular one."""
+    tiles = _anchor_tiles(visits, texts, rule)
+    close = _per_tile(tiles, _close_to_anchor, rule, "node bigint, copies bigint, anchor bigint")
+    offers = skew_join(close, close.groupBy("anchor").count(), ["anchor"])
+    best = F.max(F.struct("count", "anchor"))["anchor"]
+    members = materialize(offers.groupBy("node", "copies").agg(best.alias("circle")))
+    totals = members.groupBy("circle").agg(F.sum("copies").alias("total"))
+    within = skew_join(members, totals, ["circle"]).selectExpr("node", "total - copies AS links", "circle AS root")
+    between = _links_between(members.select("node", "circle"), visits, texts, rule)
+    return materialize(within.where("links > 0")).union(between)
+
+
+def _spanning_links(visits: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Enough of the links to connect all that they connect."""
+    to_anchors = _per_tile(_anchor_tiles(visits, texts, rule), _verify, rule, _LINKS)
+    circles = connected_components(to_anchors, "node", "root").toDF("node", "circle")
+    return to_anchors.union(_links_between(circles, visits, texts, rule))
 
 
 def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
@@ -174,17 +221,6 @@ def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
     return materialize(classes.selectExpr("digest", "leader.first_id AS class_id", "n_links", leads))
 
 
-def _spanning_links(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
-    """Enough of the links to connect all that they connect."""
-    visits = _visits(nodes)
-    texts = materialize(_distinct_texts(docs).join(visits.select("digest").distinct(), "digest"))
-    to_anchors = _links(visits, "node = anchor", texts, rule)
-    components = connected_components(to_anchors, "node", "root")
-    placed = skew_join(visits.join(components, "node", "left"), components.toDF("anchor", "home"), ["anchor"], "left")
-    is_apart = "coalesce(component, node) <> coalesce(home, anchor)"
-    return to_anchors.union(_links(materialize(placed), is_apart, texts, rule))
-
-
 def jaccard_join(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id``, its ``n_links`` to other rows, and its ``class_id``.
 
@@ -195,7 +231,8 @@ def jaccard_join(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """
     signed = materialize(_sign(docs, rule))
     nodes = _nodes(signed)
-    found = _links(_visits(nodes), "true", _distinct_texts(docs), rule)
+    visits = _visits(nodes)
+    found = _all_links(visits, _visiting_texts(docs, visits), rule)
     classes = signed.select("doc_id", "digest").join(_classes(nodes, found), "digest", "left")
     return classes.selectExpr("doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links")
 
@@ -206,7 +243,8 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     Among rows that share that id, a hash of their content decides.
     """
     nodes = _nodes(_sign(docs, rule))
-    followers = _classes(nodes, _spanning_links(docs, nodes, rule)).where("NOT leads")
+    visits = _visits(nodes)
+    followers = _classes(nodes, _spanning_links(visits, _visiting_texts(docs, visits), rule)).where("NOT leads")
     precedence = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(F.to_json(F.struct(*other_columns(docs, ["text"])))))
     rows = docs.select(_digest(), precedence.alias("precedence"), F.struct(*other_columns(docs)).alias("row"))
     firsts = rows.groupBy("digest").agg(F.min_by("row", "precedence").alias("row"))
