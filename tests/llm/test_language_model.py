@@ -1,10 +1,14 @@
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
+from tillhouse.llm import language_model
+from tillhouse.llm.count_tables import CountTables
 from tillhouse.llm.jobs import language_model_scores
 from tillhouse.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel, discounts, fit_language_model, score_texts
 
@@ -87,6 +91,17 @@ def test_odd_rows_train_and_score_like_any_and_a_stored_model_can_be_loaded(spar
         fit_language_model(odd, folder=folder)
 
 
+def test_a_model_in_a_folder_that_is_not_mounted_is_copied_to_the_executors(spark, monkeypatch):
+    class UnmountedTables(CountTables):
+        _mounted_at = None
+
+    monkeypatch.setattr(language_model, "CountTables", UnmountedTables)
+    texts = [prose(n, 80, syllables=2) for n in range(20)]
+    model = fit_language_model(documents(spark, texts), shard_bytes=5_000)
+    assert model.tables.files and all(Path(SparkFiles.get(name)).exists() for name in model.tables.files)
+    assert_scores_match(score_texts(documents(spark, [texts[0], "never seen"]), model), PlainModel(texts, 2))
+
+
 def test_a_model_of_no_rows_finds_every_text_certain(spark, nothing):
     model = fit_language_model(nothing)
     assert_scores_match(score_texts(documents(spark, ["a b", None]), model), PlainModel([], 2))
