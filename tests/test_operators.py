@@ -1,13 +1,15 @@
 import random
 import re
-from itertools import accumulate
+from itertools import accumulate, product
 from math import log2
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag, plan_of
 from tillhouse.operators import claims, ranges
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.intervals import interval_join
 from tillhouse.operators.joins import flag_found, found_in, missing_from
 from tillhouse.operators.merge import update_from
 from tillhouse.operators.numbering import number_rows, rank_with_running_total
@@ -52,6 +54,21 @@ def test_parent_keys_are_shuffled_once(spark, set_conf):
     assert len(re.findall(r"\) Exchange", plan_of(missing_from(children, parents, ["key"], keyed=True)))) == 2
 
 
+@pytest.mark.parametrize("last", [1, 16, 21])
+def test_interval_join_gives_exactly_the_points_of_every_possible_interval(spark, last):
+    points = [*(("a", step) for step in range(1, last + 1)), ("a", 1), ("b", 1), (None, 1)]
+    bounds = [*product(range(last + 2), [*range(last + 2), 2**63 - 1])]
+    joined = interval_join(
+        literal_rows(spark, points, "key string, step bigint"),
+        literal_rows(spark, [("a", *pair) for pair in bounds], "key string, since bigint, until bigint"),
+        ["key"],
+        "step",
+        last,
+    )
+    pairs = [(*point, *pair) for point, pair in product(points, bounds)]
+    assert bag(joined) == bag(row for row in pairs if row[0] == "a" and row[2] < row[1] <= row[3])
+
+
 def test_update_from_copies_nulls_and_inserts_nothing(spark):
     target = literal_rows(spark, [(1, "old"), (2, "old")], "key int, value string")
     changes = literal_rows(spark, [(1, None), (3, "new")], "key int, value string")

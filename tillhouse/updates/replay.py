@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.guarded_writes import fold_guarded_writes
+from tillhouse.operators.intervals import interval_join
 from tillhouse.operators.joins import missing_from, skew_join
 from tillhouse.operators.numbering import number_rows
 from tillhouse.parallel import in_parallel
@@ -110,14 +111,14 @@ def _subjects(live: LiveRows) -> DataFrame:
     return whole.union(live.members.selectExpr("row_id", "true", "member_id", "copies", "cells"))
 
 
-def _matches(requests: DataFrame, tenures: DataFrame, live: LiveRows, findings: DataFrame) -> DataFrame:
+def _matches(requests: DataFrame, tenures: DataFrame, live: LiveRows, findings: DataFrame, last_step: int) -> DataFrame:
     """One write for each request and subject that it matches, in the shape that the fold takes.
 
     A request that touches a key is vetoed until a pass has found it sound. Most refused key changes
     are refused against the stored rows already, and so never disturb the steps after them.
     """
     requests = _without_doomed(requests, tenures).join(findings.select("step", "vetoed"), "step", "left")
-    matched = skew_join(requests, tenures, ADDRESS).where("since < step AND step <= until")
+    matched = interval_join(requests, tenures, ADDRESS, "step", last_step)
     matched = matched.withColumnRenamed("copies", "cohort_copies")
     return skew_join(matched, _subjects(live), ["row_id", "has_keys"]).selectExpr(
         *("subject_id", "first_column", "step", "table_name", "column_to_update", "value", "copies", "pair_rule"),
@@ -156,9 +157,10 @@ def _settle(
     checker = KeyChecker(spark, tables, in_use.targets)
     findings = no_rows(spark, "step bigint, fault string, vetoed boolean")
     tenures = stored = materialize(stored_tenures(live, in_use))
+    last_step = requests.agg(F.max("step")).first()[0] or 0
     writes = last_matches = None
     while True:
-        matches = materialize(_matches(requests, tenures, live, findings))
+        matches = materialize(_matches(requests, tenures, live, findings, last_step))
         if last_matches is not None and _are_equal(matches, last_matches):
             return findings, writes, tenures
         attempts = materialize(fold_guarded_writes(matches, ["subject_id", "first_column"], ["step"], _conflict()))
