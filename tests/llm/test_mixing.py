@@ -55,6 +55,16 @@ def test_the_mix_meets_its_targets_in_even_shards_however_the_input_is_partition
     assert {row.source for row in first_shard[:40]} == set(WEIGHTS)
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_short_documents_stand_in_for_a_long_one_that_would_cross_the_target(spark, many_partitions, seed):
+    sizes = [4_000] * 5 + [20 + n % 30 for n in range(40)]
+    docs = table(spark, [(n, prose(n, size), "en", source, 0) for source in "ab" for n, size in enumerate(sizes)])
+    rows = mix(docs, {"a": 1, "b": 5}, total=12_000, seed=seed).collect()
+    taken = {source: sum(len(row.text.split()) for row in rows if row.source == source) for source in "ab"}
+    assert taken == pytest.approx({"a": 2_000, "b": 10_000}, abs=25)
+    assert max(Counter((row.source, row.doc_id) for row in rows).values()) <= 3
+
+
 def test_odd_rows_with_words_are_each_taken_at_most_three_times(odd, nothing):
     weights = dict.fromkeys(["a", "b", "é", None], 1)
     rows = mix(with_clashes(odd, "shard", "target", "block"), weights, total=10**9).collect()

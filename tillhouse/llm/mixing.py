@@ -1,10 +1,12 @@
 """Mixing sources to target weights through a multivariate-hypergeometric splitting tree.
 
-Each source's documents are laid end to end in a random order, repeated if the target asks for it, cut off at the
-target and grouped into blocks of about equal size. The exact block quotas then go down a binary tree over the output
-shards: every node draws, without replacement, the blocks of its left half. That gives each shard what a shuffle of all
-blocks would (Sanders et al., "Efficient Random Sampling", 2018), yet no shard needs to hear from another. A shard's
-slots of a source are a range of their own, a permutation maps them to blocks, and the shard shuffles its rows locally.
+Each source's documents are laid end to end in a random order, and repeated if the target asks for it. Short documents
+take the place of the one that would cross the target, and the whole is grouped into blocks of about equal size.
+
+The exact block quotas then go down a binary tree over the output shards: every node draws, without replacement, the
+blocks of its left half. That gives each shard what a shuffle of all blocks would (Sanders et al., "Efficient Random
+Sampling", 2018), yet no shard needs to hear from another. A shard's slots of a source are a range of their own, a
+permutation maps them to blocks, and the shard shuffles its rows locally.
 """
 
 import math
@@ -104,6 +106,22 @@ def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int
     return leaves.mapInArrow(draw, "source_no bigint, block bigint, shard bigint")
 
 
+def _fillers(laid_out: DataFrame, max_epochs: int) -> DataFrame:
+    """The ``middles`` of the further takes, by ``rank``, that close the gap between a source's takes and its target.
+
+    Documents that fit the gap come first, among them the least often taken, and among those the shortest.
+    """
+    gaps = laid_out.groupBy("source_no").agg(F.expr("max(target) - sum(takes * size) AS gap"))
+    spare = laid_out.join(F.broadcast(gaps), "source_no").where(f"takes < {max_epochs} AND size > 0 AND size < 2 * gap")
+    epochs = f"explode(sequence(takes, {max_epochs - 1})) AS epoch"
+    offers = spare.selectExpr("source_no", "rank", "size", "target", "gap", epochs)
+    order = ["source_no", F.expr("size > gap"), "epoch", "size", "rank"]
+    queued = rank_with_running_total(offers, order, "size", "turn", "end")
+    starts = queued.groupBy("source_no").agg(F.expr("min(end - size) AS start"))
+    placed = queued.join(F.broadcast(starts), "source_no").withColumn("over", F.expr("end - start - size / 2 - gap"))
+    return materialize(placed.where("over < 0").groupBy("rank").agg(F.expr("collect_list(target + over) AS middles")))
+
+
 def plan_mix(
     sized: DataFrame,
     weights: Mapping[Source, float],
@@ -117,7 +135,8 @@ def plan_mix(
 
     Each row gets a unique ``rank``, its ``source_size`` and its source's ``target``. It appears once for every time
     that it is taken, with a ``shard`` and a random ``position`` to sort by there, or else once with a null shard.
-    A document is taken if its middle lies before the target, so a source misses its target by half a document at most.
+    Documents are taken whole. A source misses its target by half a document at most, and by half a short one if it
+    has enough of those.
     """
     spark, sizes = sized.sparkSession, source_sizes(sized)
     targets = share_targets(sizes, weights, sum(sizes.values()) if total is None else total, max_epochs)
@@ -131,9 +150,12 @@ def plan_mix(
     )
     described = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     order = ["source_no", F.xxhash64("key", F.lit(seed)), "key"]
-    laid_out = rank_with_running_total(described, order, "size", "rank", "end")
-    middles = f"transform(sequence(0, {max_epochs - 1}), epoch -> epoch * source_size + end - source_start - size / 2)"
-    taken = laid_out.selectExpr("*", f"explode_outer(filter({middles}, at -> size > 0 AND at < target)) AS middle")
+    ranked = rank_with_running_total(described, order, "size", "rank", "end")
+    takes = "if(size > 0, floor((target - (end - source_start)) / source_size) + 1, 0) AS takes"
+    laid_out = materialize(ranked.selectExpr("*", takes))
+    middles = "transform(array_repeat(end - source_start - size / 2, int(takes)), (at, n) -> at + n * source_size)"
+    filled = laid_out.join(_fillers(laid_out, max_epochs), "rank", "left")
+    taken = filled.selectExpr("*", f"explode_outer(concat({middles}, coalesce(middles, array()))) AS middle")
     in_blocks = taken.withColumn("block", F.coalesce(F.floor(F.col("middle") / block_words), -F.col("rank")))
     dealt = in_blocks.join(materialize(_deal_blocks(spark, quotas, shards, seed)), ["source_no", "block"], "left")
     position = F.xxhash64("source_no", "middle", F.lit(seed)).alias("position")
