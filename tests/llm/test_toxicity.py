@@ -8,7 +8,7 @@ from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, with_clashe
 from tillhouse.llm.crf import forward_backward
 from tillhouse.llm.jobs import toxicity_scores
 from tillhouse.llm.span_tagger import SPANS, fit_tagger
-from tillhouse.llm.toxicity import REJECTION_SCORE, fit_toxicity, score_toxicity, tag_spans
+from tillhouse.llm.toxicity import REJECTION_SCORE, fit_toxicity, label_spans, score_toxicity, tag_spans
 from tillhouse.sources.inputs import literal_rows
 
 # Made-up insults.
@@ -63,6 +63,17 @@ def test_insults_are_found_at_their_offsets_even_at_the_end_of_a_long_text(spark
     assert [texts[2][span.start : span.end] for span in rows[2].spans] == ["ZORGLE", "quibnix", "vexwump"]
 
 
+def test_two_texts_teach_a_stem_that_they_use_often_but_not_a_repeated_line_or_a_name(spark):
+    def rant(seed: int, name: str) -> str:
+        insults = " ".join(f"{prose(seed + n, 4)} grumpix{seed + n} {prose(n, 2)} {name}" for n in range(5))
+        return insults + f" {prose(0, 1, 1)} Sent from home." * 20
+
+    rows = [(rant(1000, "Dwyn"), True), (rant(2000, "Fexa"), True), *((prose(n, 60), False) for n in range(40))]
+    labelled = label_spans(literal_rows(spark, rows, "text string, toxic boolean")).collect()
+    blamed = {word for row in labelled for span in row.spans for word in row.text[span.start : span.end].split()}
+    assert blamed == {f"grumpix{seed + n}" for seed in (1000, 2000) for n in range(5)}
+
+
 def test_odd_rows_are_clean_and_other_columns_stay(model, odd, nothing):
     rows = score_toxicity(with_clashes(odd, "Score", "spans", "n_tokens"), model).collect()
     assert [tuple(row)[:5] for row in rows] == ODD_ROWS

@@ -1,7 +1,7 @@
 """A conditional random field that tags spans of text, and its training from texts with labelled spans.
 
 Tokens are runs of letters and digits, without regard to case. A token's features are its spelling, its stems
-(its first few letters) and the spellings of its two neighbours.
+(its first few letters, if more follow) and the spellings of its two neighbours.
 """
 
 import sys
@@ -62,7 +62,7 @@ class Tokens:
         places = ranges(np.zeros_like(lengths), lengths).view(np.uint64)
         mixed = hash_tuples([places << np.uint64(32) | letters[letters > 0]], len(places))
         sums = np.append(np.uint64(0), np.cumsum(mixed))
-        sizes = [lengths, *(np.where(lengths >= size, size, 0) for size in STEM_LENGTHS)]
+        sizes = [lengths, *(np.where(lengths > size, size, 0) for size in STEM_LENGTHS)]
         # An odd factor of its own keeps a stem apart from a whole word of the same letters.
         forms = (sums[first + sizes] - sums[first]) * np.arange(1, 2 * FORMS, 2, dtype=np.uint64)[:, None]
         breaks = origins[1:] - 1

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.crf import minimize
 from tillhouse.llm.span_tagger import FORMS, SPANS, SpanTagger, Tokens, fit_tagger, positions_in
+from tillhouse.llm.words import hash_tuples
 from tillhouse.llm.workers import annotate, map_chunks, whole_text
 from tillhouse.sources.scratch import materialize, scratch_scope
 
@@ -24,6 +25,9 @@ REJECTION_SCORE = 0.3
 # Before any evidence, one form in a thousand is a cue, and 95% of the documents that hold a cue are toxic.
 _CUE_PRIOR, _CUE_PRECISION = 1e-3, 0.95
 _SURE_LOG_ODDS = 5.0
+# However often they use it, a cue needs two toxic documents, and this share of all that hold it.
+_LEAST_TOXIC_SHARE = 0.5
+_FORM_COUNTS = "form bigint, documents double, toxic double, weight double, toxic_weight double"
 # The marginal at which a token counts half. Under a plain sum, tiny marginals would add up in any long text, and the
 # texts that the tagger was trained on would look cleaner than new ones.
 _HALF_COUNT = 0.2
@@ -36,12 +40,21 @@ class ToxicityModel:
 
 
 def _count_forms(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """For each spelling and stem in a chunk, the number of documents and of toxic documents that hold it."""
+    """For each spelling and stem in a chunk: the documents that hold it and their weight, in all and if toxic.
+
+    A document weighs more the more often it uses the form. Words come in bursts, so the weight grows only with the
+    logarithm, and the same two words in a row count once, as in a repeated line.
+    """
     tokens = Tokens.of(batch["text"])
-    codes, forms = pd.factorize(tokens.forms.ravel())
-    owners, codes = np.divmod(pd.unique(np.tile(tokens.owners, FORMS) * len(forms) + codes), len(forms))
-    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
-    return [forms.view(np.int64), np.bincount(codes), np.bincount(codes[toxic], minlength=len(forms))]
+    spellings = tokens.forms[0]
+    pairs = hash_tuples([tokens.owners.view(np.uint64), np.roll(spellings, 1), spellings], len(spellings))
+    fresh = ~pd.Index(pairs).duplicated()
+    codes, forms = pd.factorize(tokens.forms[:, fresh].ravel())
+    entries, uses = np.unique(np.tile(tokens.owners[fresh], FORMS) * len(forms) + codes, return_counts=True)
+    owners, codes = np.divmod(entries, len(forms))
+    toxic, weight = batch["toxic"].to_numpy(zero_copy_only=False)[owners], 1 + np.log(uses)
+    sums = [np.bincount(codes, values) for values in (np.ones(len(codes)), toxic, weight, weight * toxic)]
+    return [forms.view(np.int64), *sums]
 
 
 def _cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -50,12 +63,14 @@ def _cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     toxic_text, all_text = sample.agg(F.sum(F.when(F.col("toxic"), size)), F.sum(size)).first()
     base_rate = ((toxic_text or 0) + 1) / ((all_text or 0) + 2)
     log_odds = (
-        F.sum("toxic") * math.log(_CUE_PRECISION / base_rate)
-        + F.sum(F.col("documents") - F.col("toxic")) * math.log((1 - _CUE_PRECISION) / (1 - base_rate))
+        F.sum("toxic_weight") * math.log(_CUE_PRECISION / base_rate)
+        + F.sum(F.col("weight") - F.col("toxic_weight")) * math.log((1 - _CUE_PRECISION) / (1 - base_rate))
         + math.log(_CUE_PRIOR)
     )
-    counts = map_chunks(sample, _count_forms, "form bigint, documents bigint, toxic bigint")
-    cues = counts.groupBy("form").agg(log_odds.alias("log_odds")).where("form <> 0 AND log_odds > 0").toArrow()
+    shared = (F.sum("toxic") > 1) & (F.sum("toxic") >= _LEAST_TOXIC_SHARE * F.sum("documents"))
+    counts = map_chunks(sample, _count_forms, _FORM_COUNTS)
+    weighed = counts.groupBy("form").agg(log_odds.alias("log_odds"), shared.alias("shared"))
+    cues = weighed.where("form <> 0 AND shared AND log_odds > 0").toArrow()
     forms = cues["form"].to_numpy().view(np.uint64)
     return forms, forms[cues["log_odds"].to_numpy() > _SURE_LOG_ODDS]
 
