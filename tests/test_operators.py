@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import accumulate, product
 from math import log2
 
@@ -10,7 +11,7 @@ from tests.support.compare import bag, plan_of
 from tillhouse.operators import claims, ranges
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.intervals import interval_join
-from tillhouse.operators.joins import flag_found, found_in, missing_from
+from tillhouse.operators.joins import flag_found, found_in, missing_from, salted_by, salted_join
 from tillhouse.operators.merge import update_from
 from tillhouse.operators.numbering import number_rows, rank_with_running_total
 from tillhouse.operators.sampling import draw_values, pick_distinct
@@ -120,3 +121,14 @@ def test_explode_count_spans_blocks(spark, monkeypatch):
     counts = [0, 1, 4, 5, 12]
     repeated = ranges.explode_count(literal_rows(spark, [(n,) for n in counts], "n bigint"), "n", "i")
     assert bag(repeated) == bag((n, i) for n in counts for i in range(n))
+
+
+@pytest.mark.parametrize("chained", [False, True])
+def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(spark, many_partitions, set_conf, chained):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 3000, numPartitions=2).selectExpr("id", "int(if(id % 2 = 0, 0, nullif(id, 1))) AS k")
+    other = spark.range(0, 3000, 3).selectExpr("id AS k", "-id AS v")
+    joined = (salted_by(rows, ["k"]) if chained else salted_join)(rows, other, ["k"], "left")
+    placed = joined.select("k", "id", "v", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row[:3] for row in placed) == Counter(map(tuple, rows.join(other, "k", "left").collect()))
+    assert max(Counter(row.task for row in placed).values()) < 1200

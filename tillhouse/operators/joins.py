@@ -5,6 +5,7 @@ shuffles both otherwise.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,21 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
+def _salt_counts(rows: DataFrame, key_hash: Column) -> Column:
+    """Into how many parts to cut each key: by its share of ``rows`` if a sketch finds it hot, else one."""
+    parts = SALTS_PER_TASK * task_count(rows.sparkSession)
+    sketch = [F.count("*"), F.expr(f"approx_top_k(key_hash, {SALTED_ONE_IN})")]
+    total, leaders = rows.select(key_hash.alias("key_hash")).agg(*sketch).first()
+    hot = [F.when(key_hash == key, ceil(parts * held / total)) for key, held in leaders if held * SALTED_ONE_IN > total]
+    return F.coalesce(*hot, F.lit(1))
+
+
+def _join_in_parts(salts: Column, left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(left, right, [*on, "_salt"], how).drop("_salt")
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A ``skew_join`` that splits the hottest keys of ``left`` itself, for the price of one more scan of them.
 
@@ -47,14 +63,16 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     are nearly equal. Here a sketch finds such keys. Their left rows are spread by their content and
     partition, which a repeated task reproduces, and their right rows, which should be few, are copied.
     """
-    key_hash, parts = _key_hash(left, right, on), SALTS_PER_TASK * task_count(left.sparkSession)
-    sketch = [F.count("*"), F.expr(f"approx_top_k(key_hash, {SALTED_ONE_IN})")]
-    total, leaders = left.select(key_hash.alias("key_hash")).agg(*sketch).first()
-    hot = [F.when(key_hash == key, ceil(parts * rows / total)) for key, rows in leaders if rows * SALTED_ONE_IN > total]
-    salts = F.coalesce(*hot, F.lit(1))
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return skew_join(left, right, [*on, "_salt"], how).drop("_salt")
+    return _join_in_parts(_salt_counts(left, _key_hash(left, right, on)), left, right, on, how)
+
+
+def salted_by(rows: DataFrame, key: Sequence[str]) -> Join:
+    """A ``salted_join`` for a whole chain of joins from ``rows``, which are scanned for hot keys only once.
+
+    Each join must be on ``key``, and may be on further columns.
+    """
+    key_hash = F.hash(*(F.col(name).cast(kind) for name, kind in rows.select(*key).dtypes))
+    return partial(_join_in_parts, _salt_counts(rows, key_hash))
 
 
 def _keys_of(other: DataFrame, on: Sequence[str], keyed: bool) -> DataFrame:
@@ -95,8 +113,11 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return materialize(rows.groupBy(column).count().where("count > 1").select(column))
 
 
-def flag_found(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
-    """All rows, with a column that tells whether their key occurs in ``other``."""
-    keys = other.select(*on).distinct().withColumn(flag, F.lit(True))
+def flag_found(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str, distinct: bool = False) -> DataFrame:
+    """All rows, with a column that tells whether their key occurs in ``other``.
+
+    ``distinct`` promises that no key is there twice, which spares a shuffle.
+    """
+    keys = _keys_of(other, on, distinct).withColumn(flag, F.lit(True))
     joined = skew_join(rows, keys, on, "left")
     return joined.select(*rows.columns, F.isnotnull(flag).alias(flag))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import first_broken_rule
-from tillhouse.operators.joins import flag_found, shared_keys
+from tillhouse.operators.joins import flag_found
+from tillhouse.operators.merge import absent_rows
+from tillhouse.parallel import map_in_parallel
 from tillhouse.schema import Table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables
@@ -17,15 +19,20 @@ def screen_batch(
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows that have no key yet into sound ones and rejected ones with a ``reject_reason``.
 
-    The reason is the first broken rule that is not ``waived``, or ``unknown_<parent>``. Parents are
-    first cut down to the keys that the batch names, so a small batch shuffles no large table.
+    The reason is the first broken rule that is not ``waived``, or ``unknown_<parent>``. Only the batch's
+    distinct keys meet a parent table. Its rows meet just the unknown ones, which Spark broadcasts if
+    they are few, so a hot key is not shuffled however large the batch is.
     """
+
+    def unknown_keys(parent: Table) -> DataFrame:
+        return materialize(absent_rows(batch.select(parent.key).distinct(), tables[parent.name], [parent.key]))
+
     rules = [rule for rule in table.rules if table.key not in rule.columns and rule.name not in waived]
     flagged, reasons = batch, [first_broken_rule(rules)]
-    for parent in table.parents:
-        key, flag = [parent.key], f"has_{parent.name}"
-        flagged = flag_found(flagged, shared_keys(tables[parent.name], batch, key), key, flag)
-        reasons.append(F.when(~F.col(flag), f"unknown_{parent.name}"))
+    for parent, unknown in zip(table.parents, map_in_parallel(batch.sparkSession, unknown_keys, table.parents)):
+        reason = f"unknown_{parent.name}"
+        flagged = flag_found(flagged, unknown, [parent.key], reason, distinct=True)
+        reasons.append(F.when(F.col(reason) | F.isnull(parent.key), reason))
     screened = materialize(flagged.select(*batch.columns, F.coalesce(*reasons).alias("reject_reason")))
     sound = screened.where("reject_reason IS NULL").drop("reject_reason")
     return sound, screened.where("reject_reason IS NOT NULL")

@@ -97,8 +97,8 @@ def estimate_region_sales(spark: SparkSession, source: str, one_in: int = 5, see
         lambda: _with_repeats(product_paths(tables).select("product_id"), "product_id"),
         lambda: _with_repeats(order_paths(tables).select("order_id", "region_name"), "order_id"),
     )
-    lines = flag_found(sold_lines(tables), repeated_products, ["product_id"], "product_repeats")
-    lines = flag_found(lines, repeated_orders, ["order_id"], "order_repeats")
+    lines = flag_found(sold_lines(tables), repeated_products, ["product_id"], "product_repeats", distinct=True)
+    lines = flag_found(lines, repeated_orders, ["order_id"], "order_repeats", distinct=True)
     is_multiplied = F.col("product_repeats") | F.col("order_repeats")
     lines = lines.where(is_multiplied | chance(1 / one_in, seed, "line", LINES.key))
 

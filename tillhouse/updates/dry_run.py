@@ -9,7 +9,7 @@ already, whichever are fewer.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import found_in, salted_join, shared_keys, skew_join
+from tillhouse.operators.joins import Join, found_in, salted_by, salted_join, shared_keys, skew_join
 from tillhouse.operators.merge import union_all
 from tillhouse.schema import TABLES, Table
 from tillhouse.sources.inputs import read_input
@@ -68,7 +68,7 @@ def _taken_keys(wishes: DataFrame, movers: DataFrame, stored: DataFrame) -> Data
     value, rest = [*_TARGET, "value"], [*_TARGET, "rest"]
     rivals = found_in(found_in(stored.withColumnRenamed("held", "value"), wishes, value), movers, rest)
     holders = materialize(rivals.groupBy(*value, "rest").agg(F.count("*").alias("holders")))
-    sized = skew_join(wishes, movers.groupBy(_CHANGE).agg(F.count("*").alias("at_address")), _CHANGE)
+    sized = salted_join(wishes, movers.groupBy(_CHANGE).agg(F.count("*").alias("at_address")), _CHANGE)
     sized = materialize(skew_join(sized, holders.groupBy(value).agg(F.count("*").alias("with_value")), value))
     from_movers = salted_join(movers, sized.where("at_address <= with_value"), _CHANGE)
     from_holders = skew_join(sized.where("at_address > with_value"), holders, value)
@@ -79,7 +79,7 @@ def _taken_keys(wishes: DataFrame, movers: DataFrame, stored: DataFrame) -> Data
 
 
 def _check_keys(
-    requests: DataFrame, wishes: DataFrame, tables: Tables, matched: DataFrame, in_use: ColumnsInUse
+    requests: DataFrame, wishes: DataFrame, tables: Tables, matched: DataFrame, in_use: ColumnsInUse, join: Join
 ) -> DataFrame:
     """Fault the requests after which a matched row would share a primary or unique key."""
     targets = [(t, column) for t, column in in_use.targets if any(column in key for key in t.keys.values())]
@@ -96,14 +96,14 @@ def _check_keys(
 
     # Matched rows that agree in the rest of the key collide with each other, whatever the value.
     colliding = groups.where("movers > 1").select(*_CHANGE, "key_rule").distinct()
-    requests = add_fault(skew_join(requests, colliding, _CHANGE, "left"), F.col("key_rule")).drop("key_rule")
+    requests = add_fault(join(requests, colliding, _CHANGE, "left"), F.col("key_rule")).drop("key_rule")
 
     taken = _taken_keys(wishes, materialize(salted_join(groups, colliding, _CHANGE, "left_anti")), stored)
-    return add_fault(skew_join(requests, taken, [*_CHANGE, "value"], "left"), F.col("key_rule")).drop("key_rule")
+    return add_fault(join(requests, taken, [*_CHANGE, "value"], "left"), F.col("key_rule")).drop("key_rule")
 
 
 def _check_children(
-    requests: DataFrame, wishes: DataFrame, tables: Tables, matched: DataFrame, in_use: ColumnsInUse
+    requests: DataFrame, wishes: DataFrame, tables: Tables, matched: DataFrame, in_use: ColumnsInUse, join: Join
 ) -> DataFrame:
     """Fault the requests that would change a primary key which a child row holds."""
     rekeyed = [table for table, column in in_use.targets if column == table.key]
@@ -121,7 +121,7 @@ def _check_children(
     bounds = found_in(keys, shared_keys(children, keys, on), on).groupBy(_CHANGE)
     bounds = bounds.agg(F.min("old_key").alias("lowest_key"), F.max("old_key").alias("highest_key"))
     loses_key = F.expr("lowest_key <> value OR highest_key <> value")
-    return add_fault(skew_join(requests, bounds, _CHANGE, "left"), F.when(loses_key, "key_has_children"))
+    return add_fault(join(requests, bounds, _CHANGE, "left"), F.when(loses_key, "key_has_children"))
 
 
 def dry_run(tables: Tables, log: DataFrame) -> DataFrame:
@@ -130,12 +130,13 @@ def dry_run(tables: Tables, log: DataFrame) -> DataFrame:
     runnable = requests.where(IS_RUNNABLE)
     in_use = ColumnsInUse.of(runnable)
     matched = materialize(addressed_rows(tables, runnable, in_use))
-    wishes = runnable.where("rule_fault IS NULL").select(*_CHANGE, "value").distinct()
+    wishes = materialize(runnable.where("rule_fault IS NULL").select(*_CHANGE, "value").distinct())
 
+    join = salted_by(requests, ADDRESS)
     requests = check_parents(requests, tables, in_use.parents)
-    requests = add_fault(skew_join(requests, _profiles(matched), ADDRESS, "left"), _pair_fault())
-    requests = _check_keys(requests, wishes, tables, matched, in_use)
-    requests = _check_children(requests, wishes, tables, matched, in_use)
+    requests = add_fault(join(requests, _profiles(matched), ADDRESS, "left"), _pair_fault())
+    requests = _check_keys(requests, wishes, tables, matched, in_use, join)
+    requests = _check_children(requests, wishes, tables, matched, in_use, join)
     return with_outcome(requests).select(*log.columns, "outcome", "matched_rows", "status")
 
 
