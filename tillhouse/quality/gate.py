@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.rules import breaks
 from tillhouse.operators.merge import union_all
+from tillhouse.parallel import in_parallel
 from tillhouse.quality.key_checks import flag_orphans, key_faults
 from tillhouse.schema import TABLES, Table
 from tillhouse.sources.scratch import materialize
@@ -48,9 +50,16 @@ def count_violations(tables: Tables) -> DataFrame:
 
 
 def require_valid(tables: Tables) -> None:
-    """Raise ``RuleViolationError`` unless the tables keep every declared rule."""
-    violations = sorted(count_violations(tables).collect())
-    if violations:
+    """Raise ``RuleViolationError`` unless the tables keep every declared rule.
+
+    Keys and rows are searched side by side. Faults are counted by rule only if there are any.
+    """
+    tables = {name: tables[name] for name in TABLES}
+    faulty_rows = union_all(
+        tables[name].where(breaks(*table.rules)).selectExpr("true AS faulty") for name, table in TABLES.items()
+    )
+    if any(in_parallel(faulty_rows.sparkSession, faulty_rows.count, lambda: key_faults(tables).count())):
+        violations = sorted(count_violations(tables).collect())
         raise RuleViolationError("; ".join(f"{t}: {n} rows break {rule}" for t, rule, n in violations))
 
 
