@@ -170,3 +170,25 @@ def test_many_key_changes_for_one_large_address_are_tried_from_the_smaller_side(
     expected = [(1, "refused", None), *((n, "many_rows", 2_000) for n in range(2, 202))]
     assert bag(update_request_outcomes(spark, source)) == bag(expected)
     assert max(rows for _, rows in written_rows) <= len(lines) + len(log)
+
+
+def test_a_chain_of_rival_renames_takes_no_pass_per_request(spark, make_source, target, written_rows):
+    swap = [("1", "Spare"), ("2", "North"), ("1", "South"), ("2", "Spare"), ("1", "North"), ("2", "South")]
+    log, draw = [("region", "region_id", key, "region_name", name) for key, name in swap * 10], random.Random(3)
+    log.insert(1, ("region", "region_name", "Spare", "region_name", "Elsewhere"))
+    for _ in range(150):
+        change = draw.choice([("city_name", draw.choice(["Ayr", "Bray", "Cove"])), ("state_id", draw.choice("12"))])
+        log.append(("city", "city_id", draw.choice("12"), *change))
+    source = make_source(update_request=requests(*log))
+    assert set(assert_replay_is_sequential(spark, source, target)) == {"refused", "one_row"}
+    assert len(written_rows) < 60
+
+
+def test_replay_follows_orders_between_the_dates_that_address_them(spark, make_source, target):
+    days, draw, log = [f"2024-01-0{n}" for n in range(1, 6)], random.Random(4), []
+    orders = [(f"ORD-{n}", days[n % 3], None, 1, "CUST-000001") for n in range(12)]
+    for _ in range(10):
+        log.append(("order", "order_id", f"ORD-{draw.randrange(4)}", "order_date", draw.choice(days)))
+        log.append(("order", "order_date", draw.choice(days), "ship_date", draw.choice(days)))
+    source = make_source(wh_order=orders, update_request=requests(*log))
+    assert {"refused", "one_row", "many_rows"} <= set(assert_replay_is_sequential(spark, source, target))

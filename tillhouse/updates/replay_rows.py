@@ -7,63 +7,102 @@ the log, after step ``since`` and up to step ``until``, during which a cohort is
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import with_profit_margin
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.merge import largest_per_key, union_all
 from tillhouse.operators.sequences import Sequences
-from tillhouse.schema import LINES, MARGIN_OVERFLOW, MONEY, Table
+from tillhouse.parallel import map_in_parallel
+from tillhouse.schema import LINES, MARGIN_OVERFLOW, MONEY, TABLES, Table
+from tillhouse.sources.inputs import no_rows
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables
-from tillhouse.updates.addressing import ADDRESS, ColumnsInUse, addressed_rows
+from tillhouse.updates.addressing import ADDRESS, ColumnsInUse
 
 END_OF_LOG = 2**63 - 1
 
 _ROW = ["table_name", "row_id", "copies"]
+# The hash comes first, so that a join sorts by a number and seldom compares two signatures.
+_COHORT = ["signature_hash", "signature"]
+_GROUP_DDL = "table_name string, signature_hash bigint, signature array<string>, copies bigint, cells map<string,string>"
 # For each column of a two-column rule, the cell in a cohort that is first to break the rule.
 _WORST_CELLS = {
-    "ship_date": "min_by({0}, date({0}))",
-    "order_date": "max_by({0}, date({0}))",
-    "sales": "min_by({0}, struct(double({0}) > 0 IS NOT TRUE, double({0})))",
-    "profit": "max_by({0}, abs(double({0})))",
+    "ship_date": "min(ship_date)",
+    "order_date": "max(order_date)",
+    "sales": "coalesce(min(if(sales > 0, sales, NULL)), min(sales))",
+    "profit": "max_by(profit, abs(profit))",
 }
 
 
 class LiveRows(NamedTuple):
     """The only rows that can change: a row is first matched by a value that it has stored.
 
-    A cohort has its ``addresses`` and its worst ``cells``. Its ``row_id`` is the lowest ``member_id`` among its
-    distinct rows, which have their own ``cells``.
+    ``tables`` holds each addressed table with the ``signature`` of every row's cohort, null if it is in none.
+    A cohort has its ``addresses`` and its worst ``cells``. Only if a key of its rows may be set does it have
+    ``members``: its distinct rows with their own ``cells``. The lowest ``member_id`` is then its ``row_id``.
     """
 
+    tables: Tables
     cohorts: DataFrame
     members: DataFrame
 
 
-def live_rows(tables: Tables, runnable: DataFrame, in_use: ColumnsInUse) -> LiveRows:
+def _with_signatures(table: Table, rows: DataFrame, named: dict[str, DataFrame]) -> DataFrame:
+    """Add each row's values in the key columns, where they are among the ``named`` ones, and a ``row_no``."""
+    for column, keys in named.items():
+        rows = skew_join(rows, keys.toDF(column, f"by_{column}"), [column], "left")
+    flags = ", ".join(f"by_{column}" for column in named)
+    parts = [f"if(by_{column} IS NULL, NULL, string({column}))" for column in named]
     # Where requests address lines by their margin, equal writes can still take two lines to different addresses.
-    measures = MARGIN_OVERFLOW.columns if (LINES, "profit_margin") in in_use.keys else ()
-    addresses = F.sort_array(F.collect_list(F.struct("primary_key_column", "key"))).alias("addresses")
-    rows = materialize(
-        addressed_rows(tables, runnable, in_use)
-        .groupBy("table_name", "cells", "primary_key_column", "key")
-        .count()
-        .groupBy("table_name", "cells")
-        .agg(F.max("count").alias("copies"), addresses)
-        .withColumn("measures", F.array(F.lit(""), *(F.col("cells")[column] for column in measures)))
-        .withColumn("member_id", F.monotonically_increasing_id())
+    if table == LINES and "profit_margin" in named:
+        parts += [f"string({column})" for column in MARGIN_OVERFLOW.columns]
+    return rows.selectExpr(
+        *table.columns,
+        f"if(coalesce({flags}) IS NULL, NULL, array({', '.join(parts)})) AS signature",
+        f"greatest({flags}, false) AS needs_members",
+        f"if(coalesce({flags}) IS NULL, NULL, monotonically_increasing_id()) AS row_no",
     )
-    alike = ["table_name", "addresses", "measures"]
-    worst = ", ".join(f"'{column}', " + cell.format(f"cells['{column}']") for column, cell in _WORST_CELLS.items())
-    cohorts = materialize(
-        rows.groupBy(alike).agg(
-            F.min("member_id").alias("row_id"), F.sum("copies").alias("copies"), F.expr(f"map({worst}) AS cells")
-        )
+
+
+def _groups(table: Table, rows: DataFrame, by: list[str], cells: dict[str, str], id_name: str) -> DataFrame:
+    """The rows of each cohort that agree in ``by`` as one, with an id that is unique over all tables."""
+    texts = ", ".join(f"'{column}', string({cell})" for column, cell in cells.items() if column in table.columns)
+    groups = rows.where("signature IS NOT NULL").groupBy("signature", *by).agg(
+        F.expr(f"min(row_no) * {len(TABLES)} + {list(TABLES).index(table.name)} AS {id_name}"),
+        F.count("*").alias("copies"),
+        F.expr(f"cast(map({texts}) AS map<string,string>) AS cells"),
     )
-    members = skew_join(rows, cohorts.select(*alike, "row_id"), alike).drop("addresses", "measures")
-    return LiveRows(cohorts, materialize(members))
+    return groups.drop(*by).withColumns({"table_name": F.lit(table.name), "signature_hash": F.xxhash64("signature")})
+
+
+def live_rows(tables: Tables, runnable: DataFrame, in_use: ColumnsInUse) -> LiveRows:
+    """Rows keep their types. Only cohorts and members, which may be far fewer, are turned into text."""
+    spark = runnable.sparkSession
+    addresses = materialize(runnable.groupBy(ADDRESS).agg(F.max("needs_members").alias("needs_members")))
+
+    def named_values(table: Table, column: str) -> DataFrame:
+        named = addresses.where(f"table_name = '{table.name}' AND primary_key_column = '{column}'")
+        return named.selectExpr(f"try_cast(key AS {table.types[column]})", "needs_members")
+
+    def split(table: Table) -> tuple[DataFrame, DataFrame, DataFrame]:
+        named = {column: named_values(table, column) for owner, column in in_use.keys if owner == table}
+        rows = materialize(_with_signatures(table, tables[table.name], named))
+        places = ", ".join(f"struct('{c}' AS primary_key_column, signature[{n}] AS key)" for n, c in enumerate(named))
+        cohorts = _groups(table, rows, [], _WORST_CELLS, "row_id")
+        cohorts = cohorts.withColumn("addresses", F.expr(f"filter(array({places}), place -> place.key IS NOT NULL)"))
+        own_cells = {column: column for column in table.columns}
+        return rows, cohorts, _groups(table, rows.where("needs_members"), table.columns, own_cells, "member_id")
+
+    addressed = list(dict.fromkeys(table for table, _ in in_use.keys))
+    parts = map_in_parallel(spark, split, addressed)
+    cohort_ddl = f"{_GROUP_DDL}, row_id bigint, addresses array<struct<primary_key_column string, key string>>"
+    cohorts = materialize(union_all([no_rows(spark, cohort_ddl), *(own for _, own, _ in parts)]))
+    members = union_all([no_rows(spark, f"{_GROUP_DDL}, member_id bigint"), *(own for _, _, own in parts)])
+    alike = [*_COHORT, "table_name"]
+    members = skew_join(members, cohorts.select(*alike, "row_id"), alike).drop(*_COHORT, "table_name")
+    return LiveRows({table.name: rows for table, (rows, _, _) in zip(addressed, parts)}, cohorts, materialize(members))
 
 
 def _arrivals(cells: DataFrame, in_use: ColumnsInUse) -> DataFrame:
@@ -121,25 +160,23 @@ def last_unread_writes(requests: DataFrame, tenures: DataFrame) -> DataFrame:
     return found.select("row_id", "column_to_update", "last.*")
 
 
-def changed_rows(live: LiveRows, *writes: DataFrame) -> DataFrame:
-    """The live rows that were written to, with a map of the last value ``written`` to each column."""
+def changed_cohorts(live: LiveRows, *writes: DataFrame) -> DataFrame:
+    """The cohorts that were written to, with a map of the last value ``written`` to each column."""
     cell = ["row_id", "column_to_update"]
     last_writes = largest_per_key(union_all(rows.select(*cell, "step", "value") for rows in writes), cell, ["step"])
     written = F.map_from_entries(F.collect_list(F.struct("column_to_update", "value"))).alias("written")
-    return skew_join(last_writes.groupBy("row_id").agg(written), live.members, ["row_id"])
-
+    cohorts = live.cohorts.select("row_id", "table_name", *_COHORT)
+    return skew_join(last_writes.groupBy("row_id").agg(written), cohorts, ["row_id"])
 
-def updated_table(table: Table, rows: DataFrame, changed: DataFrame) -> DataFrame:
-    """Put the final cells into a table. As ids may repeat, a row is recognised by all its values."""
 
-    def typed(cells: str, column: str) -> Column:
-        return F.col(cells)[column].cast(table.types[column])
-
-    columns = table.given_columns
+def updated_table(table: Table, live: LiveRows, changed: DataFrame) -> DataFrame:
+    """Put the final cells into a table. Rows that no request addresses are not shuffled."""
+    rows, columns = live.tables[table.name], table.given_columns
+    typed = {c: F.struct(F.col("written")[c].cast(table.types[c]).alias("value")) for c in columns}
     changes = changed.where(F.col("table_name") == table.name).select(
-        F.struct([typed("cells", column).alias(column) for column in columns]).alias("stored"), "written"
-    )
-    joined = skew_join(rows.withColumn("stored", F.struct(columns)), changes, ["stored"], "left")
-    return joined.select(
-        [F.when(F.map_contains_key("written", c), typed("written", c)).otherwise(F.col(c)).alias(c) for c in columns]
+        *_COHORT, *(F.when(F.map_contains_key("written", c), typed[c]).alias(f"new_{c}") for c in columns)
     )
+    addressed = rows.where("signature IS NOT NULL").withColumn("signature_hash", F.xxhash64("signature"))
+    joined = skew_join(addressed, changes, _COHORT, "left")
+    updated = joined.selectExpr(*(f"if(new_{c} IS NULL, {c}, new_{c}.value) AS {c}" for c in columns))
+    return rows.where("signature IS NULL").select(columns).union(updated)
