@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import row_as_texts
 from tillhouse.operators.merge import union_all
-from tillhouse.schema import TABLES, Table
+from tillhouse.operators.sizing import sized_groups
+from tillhouse.parallel import map_in_parallel
+from tillhouse.schema import LINES, TABLES, Table
 from tillhouse.sources.inputs import has_table_copies, read_later_state
 from tillhouse.sources.warehouse import Tables, read_tables
 
@@ -18,20 +20,26 @@ def row_changes(table: Table, earlier: Tables, later: Tables) -> DataFrame:
     This is one aggregation and no join, so nulls equal each other and a much repeated row costs no more than another.
     """
     signed = union_all(state[table.name].withColumn("gain", F.lit(sign)) for state, sign in ((earlier, -1), (later, 1)))
-    return signed.groupBy(table.given_columns).agg(F.sum("gain").alias("gain")).where("gain <> 0")
+    # Rows with neighbouring ids resemble each other, so they compress better if they are shuffled together.
+    run = F.shiftright(table.key, 6) if table.has_identity else F.col(table.key)
+    signed = signed.select(*table.given_columns, "gain", run.alias("_run"))
+    gains = sized_groups(signed, ["_run", *table.given_columns], [F.sum("gain").alias("gain")], spread=["_run"])
+    return gains.where("gain <> 0").drop("_run")
 
 
 def compare_states(earlier: Tables, later: Tables) -> DataFrame:
     """The rows that each table has ``gained`` or ``lost``, as texts, with their number of ``copies``."""
+    spark = later[LINES.name].sparkSession
+    changes = map_in_parallel(spark, lambda table: row_changes(table, earlier, later), TABLES.values())
     return union_all(
-        row_changes(table, earlier, later).select(
+        rows.select(
             F.lit(name).alias("table_name"),
             F.col(table.key).cast("string").alias("row_key"),
             row_as_texts(table).alias("row_values"),
             F.expr("if(gain > 0, 'gained', 'lost') AS change"),
             F.abs("gain").alias("copies"),
         )
-        for name, table in TABLES.items()
+        for (name, table), rows in zip(TABLES.items(), changes)
     )
 
 

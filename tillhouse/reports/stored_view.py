@@ -2,16 +2,21 @@
 
 The copy lies in a warehouse of its own, together with the state of the tables that it shows. A refresh compares that
 state with the new one, follows the changed keys down to the lines below them, and joins only those lines again.
+Rows of the copy are picked by a bitmap of line ids, so that they need not be shuffled.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import found_in, missing_from, skew_join
+from tillhouse.operators.joins import missing_from
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.merge import union_all
+from tillhouse.operators.sizing import in_sized_parts, is_large
 from tillhouse.parallel import in_parallel, map_in_parallel
 from tillhouse.plans.changes import row_changes
-from tillhouse.reports.view import view_columns, view_of_lines, view_rows
+from tillhouse.reports.view import COPIED_COLUMNS, view_columns, view_rows
 from tillhouse.schema import LINES, TABLES, Table, generations
 from tillhouse.sources.inputs import has_table_copies, no_rows, read_later_state
 from tillhouse.sources.scratch import materialize, scratch_scope
@@ -22,8 +27,27 @@ STORED_VIEW = "sales_view"
 LINE_STATES = "line_states"
 
 
+def _view_of(tables: Tables) -> DataFrame:
+    """View rows with their line's id. They are written as they are, so Spark can split the hot keys of plain joins."""
+    return view_rows(tables, lambda left, right, on: left.join(right, on)).select(LINES.key, *view_columns())
+
+
+def _differing_runs(table: Table, earlier: Tables, later: Tables) -> list[Tables]:
+    """Both states of a table, without the runs of eight ids whose rows have the same 64-bit checksum in both."""
+    states = [state[table.name].withColumn("run", F.shiftright(table.key, 3)) for state in (earlier, later)]
+    digest = F.xxhash64(*table.given_columns, *map(F.isnull, table.given_columns)).alias("digest")
+    signed = union_all(rows.select("run", digest, F.lit(sign).alias("sign")) for rows, sign in zip(states, (-1, 1)))
+    # The halves of a digest are summed apart, so that the sums do not overflow.
+    differs = "sum(sign * shiftright(digest, 32)) <> 0 OR sum(sign * shiftright(shiftleft(digest, 32), 32)) <> 0"
+    runs = signed.groupBy("run").agg(F.expr(differs).alias("differs")).where("differs")
+    runs = KeySet(materialize(runs), ["run"])
+    return [{table.name: runs.found(rows).drop("run")} for rows in states]
+
+
 def _changed_keys(table: Table, earlier: Tables, later: Tables) -> DataFrame:
     """Rows without a key are left out, as no line can reach them."""
+    if table.has_identity and is_large(later[table.name]):
+        earlier, later = _differing_runs(table, earlier, later)
     return materialize(row_changes(table, earlier, later).select(table.key).dropna().distinct())
 
 
@@ -32,7 +56,7 @@ def _affected_lines(later: Tables, changed: Tables) -> DataFrame:
     affected = dict(changed)
 
     def add_children_of_affected(table: Table) -> None:
-        below = (found_in(later[table.name], affected[p.name], [p.key], keyed=True) for p in table.parents)
+        below = (KeySet(affected[p.name], [p.key]).found(later[table.name]) for p in table.parents)
         keys = union_all(rows.select(table.key) for rows in (changed[table.name], *below))
         affected[table.name] = materialize(keys.distinct())
 
@@ -42,9 +66,14 @@ def _affected_lines(later: Tables, changed: Tables) -> DataFrame:
 
 
 def _line_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The lines whose view rows differ, counting repeats, and whether each had any before."""
+    """The lines whose view rows differ, counting repeats, and whether each had any before.
+
+    Rows are compared by their SHA-256 digests, which are much shorter than their names.
+    """
     rows = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
-    counts = rows.groupBy(old.columns).agg(F.count_if("is_old").alias("before"), F.count("*").alias("both"))
+    rows = rows.select(LINES.key, "is_old", F.unhex(F.sha2(F.to_json(F.struct(*COPIED_COLUMNS)), 256)).alias("digest"))
+    counts = in_sized_parts(rows, 2 * new.count(), [LINES.key]).groupBy(LINES.key, "digest")
+    counts = counts.agg(F.count_if("is_old").alias("before"), F.count("*").alias("both"))
     state = F.when(F.max("before") == 0, "entered").when(F.max(F.expr("both <> 2 * before")), "changed")
     return counts.groupBy(LINES.key).agg(state.alias("line_state")).dropna()
 
@@ -52,16 +81,22 @@ def _line_states(old: DataFrame, new: DataFrame) -> DataFrame:
 def _as_patch(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of the keys, and a removal for each key that has none."""
     key = keys.columns[:1]
-    kept = found_in(rows, keys, key, keyed=True)
+    kept = KeySet(keys, key).found(rows)
     gone = missing_from(keys.select(key), kept, key).withColumn(REMOVED, F.lit(True))
     return kept.unionByName(gone, allowMissingColumns=True)
 
 
+def _with_line_states(view: DataFrame, states: DataFrame) -> DataFrame:
+    flagged = view
+    for state in ("entered", "changed"):
+        flagged = KeySet(states.where(F.col("line_state") == state), [LINES.key]).flag(flagged, state)
+    return flagged.selectExpr(*view.columns, "if(entered, 'entered', if(changed, 'changed', 'kept')) AS line_state")
+
+
 def store_view(store: Warehouse) -> None:
     """Commit the view of the store's own tables, each row with the id of its line."""
-    view = view_rows(store).select(LINES.key, *view_columns())
     no_states = no_rows(store.spark, f"{LINES.key} bigint, line_state string")
-    store.commit(replace={STORED_VIEW: view, LINE_STATES: no_states})
+    store.commit(replace={STORED_VIEW: _view_of(store), LINE_STATES: no_states})
 
 
 def refresh_view(store: Warehouse, later: Tables) -> None:
@@ -74,13 +109,17 @@ def refresh_view(store: Warehouse, later: Tables) -> None:
             return
 
         def view_changes() -> tuple[DataFrame, DataFrame]:
-            affected = _affected_lines(later, changed)
-            lines = materialize(found_in(later[LINES.name], affected, [LINES.key], keyed=True))
-            new = materialize(view_of_lines(later, lines).select(LINES.key, *view_columns()))
-            return new, materialize(_line_states(found_in(store[STORED_VIEW], affected, [LINES.key], keyed=True), new))
+            affected = KeySet(_affected_lines(later, changed), [LINES.key])
+            lines = materialize(affected.found(later[LINES.name]))
+            orders = KeySet(materialize(lines.select("order_id").distinct()), ["order_id"]).found(later["order"])
+            new = materialize(_view_of(ChainMap({LINES.name: lines, "order": orders}, later)))
+            return new, materialize(_line_states(affected.found(store[STORED_VIEW]), new))
+
+        def stage_tables() -> None:
+            patches = map_in_parallel(spark, lambda name: _as_patch(later[name], changed[name]), TABLES)
+            store.stage(patch=dict(zip(TABLES, patches)))
 
-        patches = {name: _as_patch(later[name], changed[name]) for name in TABLES}
-        (new, states), _ = in_parallel(spark, view_changes, lambda: store.stage(patch=patches))
+        (new, states), _ = in_parallel(spark, view_changes, stage_tables)
         store.commit(patch={STORED_VIEW: _as_patch(new, states)}, replace={LINE_STATES: states})
 
 
@@ -96,4 +135,4 @@ def maintain_sales_view(spark: SparkSession, source: str, target: str | None = N
         store_view(store)
     has_later_copies = has_table_copies(spark, source, "later")
     refresh_view(store, read_later_state(spark, source) if has_later_copies else read_tables(spark, source))
-    return skew_join(store[STORED_VIEW], store[LINE_STATES], [LINES.key], "left").fillna({"line_state": "kept"})
+    return _with_line_states(store[STORED_VIEW], store[LINE_STATES])

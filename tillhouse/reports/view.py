@@ -54,14 +54,14 @@ def order_paths(tables: Tables, join: Join = skew_join) -> DataFrame:
     return join_upwards(orders_with_customers(tables, join), tables, ABOVE_ORDER)
 
 
-def view_rows(tables: Tables) -> DataFrame:
+def view_rows(tables: Tables, join: Join = skew_join) -> DataFrame:
     """View rows with every id and name. A report reads and shuffles only the columns it selects.
 
     Customers join orders rather than the more numerous lines, and the eight small tables come
     last, so that shuffles carry their ids instead of their names.
     """
-    lines = skew_join(sold_lines(tables), tables["product"], ["product_id"])
-    lines = skew_join(lines, orders_with_customers(tables), ["order_id"])
+    lines = join(sold_lines(tables), tables["product"], ["product_id"])
+    lines = join(lines, orders_with_customers(tables, join), ["order_id"])
     return join_upwards(lines, tables, ABOVE_PRODUCT + ABOVE_ORDER)
 
 

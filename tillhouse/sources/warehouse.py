@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import with_profit_margin
-from tillhouse.operators.joins import missing_from, skew_join
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.parallel import map_in_parallel
 from tillhouse.schema import LINES, TABLES
 from tillhouse.sources import files
@@ -86,6 +87,7 @@ class Warehouse(Mapping[str, DataFrame]):
             self._source = files.qualified(spark, source)
         self._tables: dict[str, dict] = state["tables"]
         self.marks: dict[str, Any] = state["marks"]
+        self._patched_keys: dict[tuple[str, ...], KeySet] = {}
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLES | self._tables)
@@ -208,14 +210,18 @@ class Warehouse(Mapping[str, DataFrame]):
         return name, part, layers
 
     def _patched(self, table: DataFrame | None, ddl: str, paths: list[str]) -> DataFrame:
-        """Lay a run of patches over a table, with one join against it however many they are."""
+        """Lay a run of patches over a table, with one lookup of their keys however many they are."""
         patches = self._read(f"{ddl}, {_PATCH_NO} int, {REMOVED} boolean", *paths).fillna({_PATCH_NO: 0})
         key, newest = patches.columns[0], patches
-        keys = patches.groupBy(key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
         if len(paths) > 1:
+            keys = patches.groupBy(key).agg(F.max(_PATCH_NO).alias(_PATCH_NO))
             newest = skew_join(patches, keys, [key, _PATCH_NO], "left_semi")
         rows = newest.where(f"{REMOVED} IS NOT TRUE").drop(_PATCH_NO, REMOVED)
-        return rows if table is None else missing_from(table, keys, [key], keyed=True).unionByName(rows)
+        if table is None:
+            return rows
+        if (run := tuple(paths)) not in self._patched_keys:
+            self._patched_keys[run] = KeySet(patches, [key])
+        return self._patched_keys[run].missing(table).unionByName(rows)
 
     def _write(self, name: str, rows: DataFrame) -> Part:
         if name in TABLES and (lacking := TABLES[name].types.items() - set(rows.dtypes)):
