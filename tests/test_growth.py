@@ -84,3 +84,9 @@ def test_a_view_refresh_shuffles_neither_all_lines_nor_the_view(spark, busy_shop
     assert {line: state for line, state in states.items() if state != "kept"} == {41: "changed", LINE_COUNT + 5: "entered"}
     assert 0 not in states and 1 in states
     assert 0 < sum(reads) < LINE_COUNT
+
+
+def test_a_stream_of_corrections_does_not_shuffle_untouched_lines(run_as_large):
+    lines, reads = run_as_large("stream_upsert_lines")
+    assert len(lines) == LINE_COUNT + 15
+    assert sum(reads) < LINE_COUNT / 2

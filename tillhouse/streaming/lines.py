@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import order_month
 from tillhouse.functions.measures import EXACT_MONEY, to_cents
 from tillhouse.operators.joins import found_in, missing_from, salted_join, shared_keys, within_range_of
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.keys import last_number
 from tillhouse.operators.merge import largest_per_key
 from tillhouse.reports.view import view_of_lines
@@ -60,7 +61,8 @@ def stream_upsert_lines(
     intake = stream_input(spark, source, "line_intake", files_per_batch)
     warehouse = run_stream("upsert_lines", intake, Warehouse(spark, target, source), _merge_intake, every)
     last_applied = largest_per_key(warehouse[APPLIED_INTAKE], LINE_PAIR, CHANGE_ORDER)
-    return salted_join(warehouse[LINES.name], last_applied, LINE_PAIR, "left").select(*LINES.columns, "intake_id")
+    lines = KeySet(warehouse[APPLIED_INTAKE], LINE_PAIR).left_join(warehouse[LINES.name], last_applied, salted_join)
+    return lines.select(*LINES.columns, "intake_id")
 
 
 def _add_to_dashboard(warehouse: Warehouse, lines: DataFrame) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import id_order
 from tillhouse.operators.claims import losing_claimants
 from tillhouse.operators.joins import flag_found, found_in, missing_from, salted_join, shared_keys, skew_join
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.merge import absent_rows, largest_per_key, smallest_per_key, update_from
 from tillhouse.quality.screening import screen_batch
@@ -44,7 +45,8 @@ def new_lines(winners: DataFrame, stored: DataFrame) -> DataFrame:
 def line_changes(winners: DataFrame, stored: DataFrame, last_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The lines that merging the winners touches: as they are, and as they will be with the new."""
     incoming = winners.select(*LINE_PAIR, F.struct(*MEASURES).alias("new"))
-    touched = materialize(salted_join(stored.select(LINES.given_columns), incoming, LINE_PAIR))
+    candidates = KeySet(winners, LINE_PAIR).candidates(stored.select(LINES.given_columns))
+    touched = materialize(salted_join(candidates, incoming, LINE_PAIR))
     before, updated = touched.select(LINES.given_columns), touched.select(LINES.key, *LINE_PAIR, "new.*")
     inserted = number_lines(absent_rows(winners, before, LINE_PAIR), stored if last_id is None else last_id)
     return before, updated.unionByName(inserted.select(LINES.given_columns))
