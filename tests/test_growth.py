@@ -6,7 +6,10 @@ from tests.support.compare import bag
 from tests.support.events import shuffle_reads
 from tests.support.shops import at, tidy_shop, write_source
 from tillhouse.jobs import JOBS
+from tillhouse.loading.append import append_batch
 from tillhouse.operators import key_sets, sizing
+from tillhouse.sources.inputs import read_later_state
+from tillhouse.sources.warehouse import Warehouse
 
 LINE_COUNT, ORDER_COUNT, CUSTOMER_COUNT = 20_000, 1_000, 20
 
@@ -90,3 +93,13 @@ def test_a_stream_of_corrections_does_not_shuffle_untouched_lines(run_as_large):
     lines, reads = run_as_large("stream_upsert_lines")
     assert len(lines) == LINE_COUNT + 15
     assert sum(reads) < LINE_COUNT / 2
+
+
+def test_offered_lines_are_not_shuffled_for_every_rule(spark, busy_shop, target, set_conf, monkeypatch, tmp_path):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(key_sets, "FEW_KEYS", -1)
+    offered = {"order_product": read_later_state(spark, busy_shop)["order_product"]}
+    with shuffle_reads(spark, tmp_path) as reads:
+        outcomes = bag(append_batch(Warehouse(spark, target, busy_shop), offered).select("outcome"))
+    assert outcomes == {("appended",): 1, ("broken",): 1, ("unknown_parent",): 1, ("duplicate",): LINE_COUNT - 3}
+    assert 0 < sum(reads) < LINE_COUNT / 2

@@ -20,9 +20,10 @@ from tillhouse.defaults import AS_OF
 from tillhouse.functions.keys import id_order
 from tillhouse.functions.rules import first_broken_rule
 from tillhouse.functions.text import row_as_texts
-from tillhouse.operators.joins import flag_found, shared_keys, skew_join
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.keys import apply_defaults, assign_keys
-from tillhouse.operators.merge import union_all
+from tillhouse.operators.merge import absent_rows, union_all
 from tillhouse.operators.numbering import Order
 from tillhouse.parallel import map_in_parallel
 from tillhouse.quality.gate import RuleViolationError
@@ -36,22 +37,46 @@ OUTCOMES = "append_outcomes"
 APPENDED_BATCHES = "appended_batches"
 
 
-def _check_against_stored(table: Table, rows: DataFrame, stored: Tables, appended: Tables) -> DataFrame:
-    """Add the ``reject_reason`` that a row has whatever else is offered, and the ``new_<key>`` of appended parents."""
-    columns = set(rows.columns)
-    flagged, reasons = rows, [first_broken_rule(rule for rule in table.rules if columns.issuperset(rule.columns))]
-    for parent in table.parents:
+def _check_rules_and_parents(table: Table, rows: DataFrame, stored: Tables, appended: Tables) -> DataFrame:
+    """Add the ``reject_reason`` of a row that is broken or lacks a parent, and the ``new_<key>`` of each parent.
+
+    Only distinct references meet a parent table. Rows meet just those that it lacks, so most are never shuffled.
+    """
+
+    def unstored_references(parent: Table) -> tuple[DataFrame, KeySet]:
         key, new_key = [parent.key], f"new_{parent.key}"
-        known = shared_keys(stored[parent.name], rows, key).withColumn(new_key, F.col(parent.key))
+        absent = absent_rows(rows.select(key).distinct(), stored[parent.name], key)
         if parent.name in appended:
-            known = known.union(appended[parent.name].select("offered_key", parent.key).dropna())
-        flagged = skew_join(flagged, known, key, "left")
+            new_keys = appended[parent.name].select("offered_key", parent.key).toDF(parent.key, new_key)
+            absent = skew_join(absent, new_keys, key, "left")
+        else:
+            absent = absent.withColumn(new_key, F.lit(None).cast(parent.types[parent.key]))
+        absent = materialize(absent.withColumn("is_unstored", F.lit(True)))
+        return absent, KeySet(absent, key)
+
+    columns = set(rows.columns)
+    flagged, reasons = rows, [first_broken_rule(rule for rule in table.rules if columns.issuperset(rule.columns))]
+    unstored = map_in_parallel(rows.sparkSession, unstored_references, table.parents)
+    for parent, (absent, keys) in zip(table.parents, unstored):
+        new_key = f"new_{parent.key}"
+        flagged = keys.left_join(flagged, absent)
+        flagged = flagged.withColumn(new_key, F.expr(f"if(is_unstored, {new_key}, {parent.key})")).drop("is_unstored")
         reasons.append(F.when(F.isnull(new_key), f"unknown_{parent.name}"))
+    return flagged.withColumn("reject_reason", F.coalesce(*reasons))
+
+
+def _check(table: Table, rows: DataFrame, stored: Tables, appended: Tables) -> DataFrame:
+    """Add each row's first ``reject_reason``. Rows that have one are set aside before the next key is checked."""
+    checked, refused = _check_rules_and_parents(table, rows, stored, appended), []
     for rule, key in table.keys.items():
-        if columns.issuperset(key):
-            flagged = flag_found(flagged, shared_keys(stored[table.name], rows, key), key, f"has_{rule}")
-            reasons.append(F.when(F.col(f"has_{rule}"), rule))
-    return flagged.withColumn("reject_reason", F.coalesce(*reasons)).drop(*(f"has_{rule}" for rule in table.keys))
+        if set(key) <= set(rows.columns):
+            taken = materialize(KeySet(rows, key).found(stored[table.name].select(*key)))
+            reason = F.coalesce("reject_reason", F.when(F.col("is_taken"), rule))
+            flagged = KeySet(taken, key).flag(checked, "is_taken").withColumn("reject_reason", reason)
+            flagged = materialize(flagged.drop("is_taken"))
+            refused.append(flagged.where("reject_reason IS NOT NULL"))
+            rows = checked = flagged.where("reject_reason IS NULL")
+    return union_all([materialize(_reject_rivals(table, checked)), *refused])
 
 
 def _reject_rivals(table: Table, checked: DataFrame) -> DataFrame:
@@ -81,8 +106,7 @@ def _decide(
     given = [column for column in table.given_columns if column in rows.columns]
     rows = rows.select([F.col(column).cast(table.types[column]) for column in given])
     offered_key = F.col(table.key) if table.key in given else F.lit(None).cast(table.types[table.key])
-    checked = _reject_rivals(table, _check_against_stored(table, rows, stored, appended))
-    checked = materialize(checked.withColumn("offered_key", offered_key))
+    checked = _check(table, rows, stored, appended).withColumn("offered_key", offered_key)
 
     sound = checked.where("reject_reason IS NULL").withColumns({p.key: F.col(f"new_{p.key}") for p in table.parents})
     sound = sound.select(*given, "offered_key")
