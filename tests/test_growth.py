@@ -103,3 +103,9 @@ def test_offered_lines_are_not_shuffled_for_every_rule(spark, busy_shop, target,
         outcomes = bag(append_batch(Warehouse(spark, target, busy_shop), offered).select("outcome"))
     assert outcomes == {("appended",): 1, ("broken",): 1, ("unknown_parent",): 1, ("duplicate",): LINE_COUNT - 3}
     assert 0 < sum(reads) < LINE_COUNT / 2
+
+
+def test_no_task_of_the_region_report_gets_many_of_the_lines(run_as_large):
+    rows, reads = run_as_large("sales_by_region")
+    assert {row[0] for row in rows} == {"North", "South"}
+    assert max(reads) < LINE_COUNT / 8

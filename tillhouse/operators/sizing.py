@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import SEED
+from tillhouse.operators.joins import Join, skew_join
 
 ROWS_PER_TASK = 500_000
 # To write more partitions than these, a task holds and sorts all its output. So they first grow to a larger size.
@@ -63,3 +64,30 @@ def sized_groups(
         parts = [in_sized_parts(rows.where(~is_hot), count, spread), rows.where(is_hot)]
     groups, *hot_groups = (part.groupBy(*by).agg(*aggregates) for part in parts)
     return groups.union(*hot_groups) if hot_groups else groups
+
+
+def sized_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    like: tuple[DataFrame, DataFrame] | None = None,
+    otherwise: Join = skew_join,
+) -> DataFrame:
+    """The inner join of two large sides with equal key types. If one is small, the join is left to ``otherwise``.
+
+    The left rows of a hot key are spread by their first column, and its right rows are copied. If the sides are costly
+    to compute, ``like`` gives cheap ones of similar size and keys.
+    """
+    left_like, right_like = like or (left, right)
+    right_count = right_like.count()
+    count, hot = _survey(left_like, on) if 4 * right_count > ROWS_PER_TASK else (0, {})
+    if count <= ROWS_PER_TASK:
+        return otherwise(left, right, on)
+    key_hash = F.hash(*on).cast("bigint")
+    salts = F.lit(1)
+    if hot:
+        salts = F.when(F.hash(*on).isin(*hot), ceil(4 * max(hot.values()) / ROWS_PER_TASK)).otherwise(1)
+    left = left.withColumn("_slot", key_hash + F.pmod(F.xxhash64(left.columns[0]), salts))
+    right = right.withColumn("_slot", F.explode(F.sequence(key_hash, key_hash + salts - 1)))
+    key, count = ["_slot", *on], max(count, right_count)
+    return in_sized_parts(left, count, key).join(in_sized_parts(right, count, key), key).drop("_slot")

@@ -6,15 +6,17 @@ geography is that of its customer.
 """
 
 from collections import ChainMap
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import days_to_ship, line_margin_percent, profit_status
 from tillhouse.operators.joins import Join, found_in, skew_join
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.operators.numbering import number_rows
-from tillhouse.sources.scratch import new_output_folder
+from tillhouse.operators.sizing import is_large, sized_groups, sized_join
+from tillhouse.sources.scratch import materialize, new_output_folder
 from tillhouse.sources.warehouse import Tables, read_tables
 
 VIEW_NAME = "sales_analytics"
@@ -71,14 +73,32 @@ def view_of_orders(tables: Tables, condition: Column) -> DataFrame:
     return join_upwards(skew_join(lines, tables["product"], ["product_id"]), tables, ABOVE_PRODUCT + ABOVE_ORDER)
 
 
+def _once_per_product_path(lines: DataFrame, tables: Tables, join: Join) -> DataFrame:
+    """Each line as often as its product leads to a category. Lines meet only the products for which that isn't once."""
+    sold = lines.selectExpr("product_id", "0 AS paths")
+    paths = sold.union(product_paths(tables).selectExpr("product_id", "1")).groupBy("product_id")
+    paths = paths.agg(F.sum("paths").alias("paths")).where("paths <> 1")
+    irregular = materialize(paths.selectExpr("product_id", "explode(sequence(least(paths, 1), paths)) AS path_no"))
+    joined = KeySet(irregular, ["product_id"]).left_join(lines, irregular, join)
+    return joined.where("product_id IS NOT NULL AND path_no IS DISTINCT FROM 0").drop("path_no")
+
+
 def order_totals(tables: Tables, join: Join = skew_join) -> DataFrame:
     """The view summed to one row per order path, for reports that need nothing of a product.
 
-    Lines are summed before they are shuffled to their order, so even a huge order is one row by then.
+    Lines are summed before they meet their order, so even a huge order is one row by then. Where they are too many for
+    one task, they are shuffled only once, and every task gets a bounded number of lines or orders.
     """
-    lines = join_upwards(join(sold_lines(tables), tables["product"], ["product_id"]), tables, ABOVE_PRODUCT)
+    lines, orders = sold_lines(tables), tables["order"]
     sums = [F.count("*").alias("view_rows"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit")]
-    totals = skew_join(lines.groupBy("order_id").agg(*sums), orders_with_customers(tables, join), ["order_id"])
+    if is_large(tables["order_product"]):
+        counted = _once_per_product_path(lines, tables, join).select("order_id", "sales", "profit")
+        totals = sized_groups(counted, ["order_id"], sums, like=lines)
+        placed = orders_with_customers(tables, partial(sized_join, otherwise=join))
+        totals = sized_join(placed, totals, ["order_id"], like=(orders, orders))
+    else:
+        lines = join_upwards(join(lines, tables["product"], ["product_id"]), tables, ABOVE_PRODUCT)
+        totals = skew_join(lines.groupBy("order_id").agg(*sums), orders_with_customers(tables, join), ["order_id"])
     return join_upwards(totals, tables, ABOVE_ORDER)
 
 
