@@ -109,3 +109,9 @@ def test_no_task_of_the_region_report_gets_many_of_the_lines(run_as_large):
     rows, reads = run_as_large("sales_by_region")
     assert {row[0] for row in rows} == {"North", "South"}
     assert max(reads) < LINE_COUNT / 8
+
+
+def test_no_task_of_the_customer_grouping_gets_many_of_the_lines(run_as_large):
+    rows, reads = run_as_large("cluster_customers", open_columns=("cluster_no",))
+    assert len(rows) == CUSTOMER_COUNT
+    assert max(reads) < LINE_COUNT / 8
