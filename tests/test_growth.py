@@ -115,3 +115,9 @@ def test_no_task_of_the_customer_grouping_gets_many_of_the_lines(run_as_large):
     rows, reads = run_as_large("cluster_customers", open_columns=("cluster_no",))
     assert len(rows) == CUSTOMER_COUNT
     assert max(reads) < LINE_COUNT / 8
+
+
+def test_no_task_of_the_gate_gets_many_of_the_keys(run_as_large):
+    rows, reads = run_as_large("publish_if_valid")
+    assert ("order_product", "foreign_key", 1) in rows
+    assert max(reads) < LINE_COUNT / 8

@@ -1,8 +1,8 @@
 """Primary, unique and foreign keys.
 
-All keys are checked in one aggregation over their values, with one scan of each table. A foreign key is
-counted together with the primary key that it refers to. Every task passes on one row per value, so a
-value that fills a third of a table costs no more than any other.
+All keys are checked in one aggregation over their values, of which every task gets a bounded number. A foreign
+key is counted together with the primary key that it refers to. A hot value is counted where its rows lie, so
+one that fills a third of a table costs no more than any other.
 """
 
 from collections import defaultdict
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.merge import union_all
+from tillhouse.operators.sizing import sized_groups
 from tillhouse.schema import TABLES, Table
 from tillhouse.sources.warehouse import Tables, read_tables
 
@@ -57,8 +58,9 @@ def key_faults(
             entries[child.name].append(_entry(key_no, child, columns, refers=True))
             faults.append(f"WHEN key_no = {key_no} AND held = 0 THEN array('{child.name}', 'foreign_key', {fault})")
     values = union_all(tables[name].selectExpr(f"inline(array({', '.join(own)}))") for name, own in entries.items())
-    counts = values.where("key_no IS NOT NULL").groupBy("key_no", "number", "text", "second_text")
-    counts = counts.agg(F.count_if(~F.col("refers")).alias("held"), F.count("*").alias("rows")).where("held <> 1")
+    sums = [F.count_if(~F.col("refers")).alias("held"), F.count("*").alias("rows")]
+    value = ["key_no", "number", "text", "second_text"]
+    counts = sized_groups(values.where("key_no IS NOT NULL"), value, sums).where("held <> 1")
     described = counts.selectExpr(f"CASE {' '.join(faults)} END AS fault", "if(held = 0, rows, held) AS row_count")
     names = ["table_name", "rule_name", "column_name", *_VALUES]
     return described.dropna().select(*(F.col("fault")[n].alias(name) for n, name in enumerate(names)), "row_count")
