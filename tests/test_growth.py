@@ -121,3 +121,10 @@ def test_no_task_of_the_gate_gets_many_of_the_keys(run_as_large):
     rows, reads = run_as_large("publish_if_valid")
     assert ("order_product", "foreign_key", 1) in rows
     assert max(reads) < LINE_COUNT / 8
+
+
+def test_no_task_of_the_recommendations_gets_many_of_the_lines(run_as_large):
+    rows, reads = run_as_large("recommend_products")
+    # The hot order gives CUST-10 every product that was sold, which leaves none to recommend.
+    assert bag(row[:1] for row in rows) == {(f"CUST-{n}",): 10 for n in range(CUSTOMER_COUNT) if n != 10}
+    assert max(reads) < LINE_COUNT / 8

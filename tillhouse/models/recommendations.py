@@ -11,6 +11,7 @@ who owns ``n`` products of such a ranked list is sure to find its ``k`` best new
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tillhouse.defaults import TRAINING_END
 from tillhouse.operators.joins import salted_join, skew_join
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.ranges import explode_count
+from tillhouse.operators.sizing import sized_groups, sized_join
 from tillhouse.reports.view import order_paths, product_paths, sold_lines
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Tables, read_tables
@@ -30,12 +32,15 @@ _WHOLE_CATALOGUE = "'all'"
 
 def _purchases(tables: Tables, training_end: date) -> DataFrame:
     """The view rows of each customer and product, counted before they meet the product so that none is hot."""
-    orders = order_paths(tables, salted_join).where(F.col("order_date") < training_end)
-    lines = salted_join(sold_lines(tables), orders, ["order_id"]).groupBy("customer_id", "product_id").count()
+    join, lines = partial(sized_join, otherwise=salted_join), sold_lines(tables)
+    orders = order_paths(tables, join).where(F.col("order_date") < training_end)
+    bought = join(lines, orders, ["order_id"], like=(lines, tables["order"]))
+    bought = materialize(bought.select("customer_id", "product_id"))
+    pairs = sized_groups(bought, bought.columns, [F.count("*").alias("count")])
     products = product_paths(tables).groupBy("product_id").agg(
         F.min("sub_category_id").alias("sub_category_id"), F.count("*").alias("paths")
     )
-    described = skew_join(lines, products, ["product_id"])
+    described = sized_join(pairs, products, ["product_id"], like=(bought, tables["product"]))
     return described.selectExpr("customer_id", "product_id", "sub_category_id", "count * paths AS lines")
 
 
@@ -56,8 +61,8 @@ def _ranked_lists(purchases: DataFrame) -> DataFrame:
 def _interests(purchases: DataFrame) -> DataFrame:
     """The lists that each customer draws from, with the ``lines`` bought there and the products ``owned``."""
     lists = f"stack(2, string(sub_category_id), lines, {_WHOLE_CATALOGUE}, 0L) AS (list, lines)"
-    by_list = purchases.selectExpr("customer_id", lists).groupBy("customer_id", "list")
-    return by_list.agg(F.sum("lines").alias("lines"), F.count("*").alias("owned"))
+    sums = [F.sum("lines").alias("lines"), F.count("*").alias("owned")]
+    return sized_groups(purchases.selectExpr("customer_id", lists), ["customer_id", "list"], sums)
 
 
 def recommend_products(spark: SparkSession, source: str, k: int = 10, training_end: date = TRAINING_END) -> DataFrame:
@@ -74,15 +79,13 @@ def recommend_products(spark: SparkSession, source: str, k: int = 10, training_e
     wanted = explode_count(interests, f"least(owned + {k}, length)", "offset").selectExpr(
         "customer_id", "start + offset AS position", "weight"
     )
-    candidates = skew_join(wanted, entries, ["position"]).selectExpr(
+    candidates = sized_join(wanted, entries, ["position"]).selectExpr(
         "customer_id", "product_id", "weight * buyers AS score", "false AS is_owned"
     )
-    scores = (
-        candidates.union(purchases.selectExpr("customer_id", "product_id", "0D", "true"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
-        .where("NOT is_owned")
-    )
+    pairs = candidates.union(purchases.selectExpr("customer_id", "product_id", "0D", "true"))
+    best = [F.max("score").alias("score"), F.max("is_owned").alias("is_owned")]
+    customers = wanted.select("customer_id").union(purchases.select("customer_id"))
+    scores = sized_groups(pairs, ["customer_id", "product_id"], best, ["customer_id"], customers).where("NOT is_owned")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     picks = scores.select("customer_id", F.row_number().over(best_first).alias("pick_rank"), "product_id")
     return picks.where(F.col("pick_rank") <= k)
