@@ -128,3 +128,9 @@ def test_no_task_of_the_recommendations_gets_many_of_the_lines(run_as_large):
     # The hot order gives CUST-10 every product that was sold, which leaves none to recommend.
     assert bag(row[:1] for row in rows) == {(f"CUST-{n}",): 10 for n in range(CUSTOMER_COUNT) if n != 10}
     assert max(reads) < LINE_COUNT / 8
+
+
+def test_no_task_of_the_drilldown_gets_many_of_the_lines(run_as_large):
+    rows, reads = run_as_large("geography_drilldown")
+    assert sorted(row[0] for row in rows) == [1, 2, 2, 3, 3, 3]
+    assert max(reads) < LINE_COUNT / 8

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import AS_OF
 from tillhouse.functions.measures import percent, to_cents
-from tillhouse.operators.joins import flag_found, repeated_values
+from tillhouse.operators.joins import flag_found
+from tillhouse.operators.sizing import sized_groups, sized_join
 from tillhouse.reports.view import order_totals, orders_with_customers, view_rows
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import read_tables
 
 PLACE = ["country_name", "state_name", "city_name"]
@@ -49,7 +51,9 @@ def geography_drilldown(spark: SparkSession, source: str) -> DataFrame:
     every depth. All other orders are simply added up, and their ids go no further than the join.
     """
     tables = read_tables(spark, source)
-    repeated = repeated_values(orders_with_customers(tables), "order_id")
+    orders = orders_with_customers(tables, sized_join).select("order_id")
+    copies = sized_groups(orders, ["order_id"], [F.count("*").alias("copies")], like=tables["order"])
+    repeated = materialize(copies.where("copies > 1").select("order_id"))
     customers = (
         flag_found(order_totals(tables), repeated, ["order_id"], "repeats")
         .groupBy(*PLACE, "customer_id", F.expr("if(repeats, order_id, NULL) AS repeated_order"))
