@@ -134,3 +134,9 @@ def test_no_task_of_the_drilldown_gets_many_of_the_lines(run_as_large):
     rows, reads = run_as_large("geography_drilldown")
     assert sorted(row[0] for row in rows) == [1, 2, 2, 3, 3, 3]
     assert max(reads) < LINE_COUNT / 8
+
+
+def test_storing_and_refreshing_the_region_report_shuffles_the_lines_once(run_as_large):
+    rows, reads = run_as_large("refresh_region_report")
+    assert all(new_sales > old_sales for _, old_sales, _, new_sales, _ in rows)
+    assert sum(reads) < 2 * LINE_COUNT

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import EXACT_MONEY, sum_or_zero, to_cents
-from tillhouse.operators.joins import found_in, salted_join
+from tillhouse.operators.joins import salted_join
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.parallel import in_parallel
 from tillhouse.reports.view import order_totals
 from tillhouse.schema import LINES
@@ -55,7 +56,7 @@ def refresh_region_report(spark: SparkSession, source: str, target: str | None =
 
     _, (before, after, rejected) = in_parallel(spark, store_report_if_stale, find_changes)
     after = warehouse.stage(patch={LINES.name: after})[LINES.name]
-    orders = materialize(found_in(warehouse["order"], after, ["order_id"]))
+    orders = materialize(KeySet(after, ["order_id"]).found(warehouse["order"]))
 
     def signed_totals(lines: DataFrame, sign: int) -> DataFrame:
         totals = order_totals(ChainMap({LINES.name: lines, "order": orders}, warehouse), salted_join)
