@@ -140,3 +140,9 @@ def test_storing_and_refreshing_the_region_report_shuffles_the_lines_once(run_as
     rows, reads = run_as_large("refresh_region_report")
     assert all(new_sales > old_sales for _, old_sales, _, new_sales, _ in rows)
     assert sum(reads) < 2 * LINE_COUNT
+
+
+def test_no_task_of_the_search_for_repeated_keys_gets_many_of_them(run_as_large):
+    rows, reads = run_as_large("check_unique_keys")
+    assert ("order", "primary_key", "ORD-3", "", 2) in rows
+    assert max(reads) < LINE_COUNT / 8
