@@ -1,12 +1,16 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import re
+import string
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from tillhouse.llm.words import Words, offsets_of, ranges
 from tillhouse.llm.workers import map_chunks, whole_text
@@ -14,58 +18,169 @@ from tillhouse.llm.workers import map_chunks, whole_text
 SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 
+_IDS = pa.large_list(pa.uint32())
+# An encoding takes far more memory than its ids, so only a few exist at a time.
+_STRINGS_PER_CALL = 256
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_WORD_LENGTH = 40
 _PROBE = "One word,  two\twords.\n\n 3 wörter isn't 10 !"
 
+_WORD_END = "</w>"
+_CLOSING_PUNCTUATION = '.,:;!?)"'
+_CLIP_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_STEPS = (
+    normalizers.Sequence([normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()]),
+    pre_tokenizers.Sequence(
+        [
+            pre_tokenizers.Split(Regex(_CLIP_RUNS), "removed", invert=True),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+        ]
+    ),
+)
+
 
 def default_tokenizer() -> str:
     """The path of the word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class _WordCache:
+    """The ids of up to ``capacity`` words, in flat arrays. When it overflows, the less used half makes room."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int):
+        self._encode, self._capacity = encode, capacity
+        self._words, self._ids, self._uses = pa.array([], pa.large_string()), pa.array([], _IDS), np.empty(0, np.int64)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The list of ids for each of some distinct words."""
+        # Only the given words are put into a hash table, as they are far fewer than the known ones.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(places >= 0)
+        self._uses[hits] += 1
+        rows = np.full(len(words), -1)
+        rows[places[hits]] = np.arange(len(hits))
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = np.arange(len(hits), len(words))
+        new_words = words.take(missing)
+        known_ids, new_ids = self._ids.take(hits), self._encode(new_words)
+        short = pc.less_equal(pc.utf8_length(new_words), _REMEMBERED_WORD_LENGTH)
+        self._add(new_words.filter(short), new_ids.filter(short))
+        return pa.concat_arrays([known_ids, new_ids]).take(rows)
+
+    def _add(self, words: pa.Array, ids: pa.Array) -> None:
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
+        self._uses = np.append(self._uses, np.ones(len(words), np.int64))
+        if len(self._words) > self._capacity:
+            kept = np.sort(np.argsort(self._uses, kind="stable")[len(self._words) - self._capacity // 2 :])
+            # Halving the counts lets words go that were frequent only long ago.
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] // 2
+
+
+def _in_batches(strings: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+    listed = strings.to_numpy(zero_copy_only=False).tolist()
+    parts = [encode(listed[start : start + _STRINGS_PER_CALL]) for start in range(0, len(listed), _STRINGS_PER_CALL)]
+    return pa.concat_arrays([pa.array([], _IDS), *parts])
+
+
 class _Encoder:
     """Encodes texts, word by word if the tokenizer drops white space. A frequent word is then encoded only once."""
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-        self._remembered: dict[str, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._by_word = self._encode([_PROBE]).flatten().equals(self._encode(_PROBE.split()).flatten())
+        self._remembered = _WordCache(self._encode_new_words, _REMEMBERED_WORDS)
 
-    def _encode(self, strings: list[str]) -> list[bytes]:
+    def _encode(self, strings: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(missing, self._encode([words[at] for at in missing])):
-            encoded[at] = ids
-            if len(self._remembered) < _REMEMBERED_WORDS and len(words[at]) <= _REMEMBERED_WORD_LENGTH:
-                self._remembered[words[at]] = ids
-        return encoded
+    def _encode_new_words(self, words: pa.Array) -> pa.Array:
+        return _in_batches(words, self._encode)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _flatten(self._remembered(words))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
         if not self._by_word:
-            return _flatten(self._encode(texts.to_pylist()))
+            return _flatten(_in_batches(texts, self._encode))
         words = Words.of(texts)
-        ids, sizes = _flatten(self._encode_words(words.distinct.to_numpy(zero_copy_only=False).tolist()))
+        ids, sizes = self._encode_words(words.distinct.cast(pa.large_string()))
         starts, sizes = offsets_of(sizes)[words.codes], sizes[words.codes]
         return ids[ranges(starts, sizes)], np.bincount(words.owners, sizes, len(texts)).astype(np.int64)
 
 
-def _flatten(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-    return np.frombuffer(b"".join(encoded), ID_TYPE), sizes
+class _ClipEncoder(_Encoder):
+    """Gives the same ids for less work where the tokenizer has CLIP's rules.
+
+    These ignore case and split letters from punctuation, so "Word," and "word" share an entry of the cache. They also
+    mark the last token of a run of letters, so many words can be encoded as one text and be told apart afterwards.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        vocabulary = tokenizer.get_vocab()
+        self._is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_last[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        steps = (tokenizer.normalizer, tokenizer.pre_tokenizer)
+        return (
+            all(own is not None and own.__getstate__() == rule.__getstate__() for own, rule in zip(steps, _CLIP_STEPS))
+            and getattr(tokenizer.model, "end_of_word_suffix", None) == _WORD_END
+            and all(tokenizer.token_to_id(byte + _WORD_END) is not None for byte in pre_tokenizers.ByteLevel.alphabet())
+            and all(re.fullmatch(r"<\|\w+\|>", str(token)) for token in tokenizer.get_added_tokens_decoder().values())
+        )
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Every word of letters ends at least one run. If some end more, as "İki" does, each is encoded by itself."""
+        ids = self._encode([" ".join(words)]).flatten()
+        ends = np.flatnonzero(self._is_last[ids.to_numpy()]) + 1
+        if len(ends) != len(words):
+            return self._encode(words)
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+
+    def _encode_new_words(self, words: pa.Array) -> pa.Array:
+        are_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(are_letters), np.flatnonzero(~are_letters)
+        parts = [_in_batches(words.take(plain), self._encode_together), _in_batches(words.take(others), self._encode)]
+        return pa.concat_arrays(parts).take(np.argsort(np.append(plain, others), kind="stable"))
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        halves = _split_off_punctuation(words)
+        folded = pc.if_else(pc.utf8_is_alpha(halves), pc.ascii_lower(halves), halves).dictionary_encode()
+        ids, sizes = _flatten(self._remembered(folded.dictionary).take(folded.indices))
+        return ids, sizes[::2] + sizes[1::2]
+
+
+def _split_off_punctuation(words: pa.Array) -> pa.Array:
+    """Each word as two strings, of which the second is empty or the closing punctuation after an ASCII letter.
+
+    Other letters may be normalized to end in a combining mark, which would form one run with the punctuation.
+    """
+    if not len(words):
+        return words
+    _, offsets, data = words.buffers()
+    bounds = np.frombuffer(offsets, np.int64, words.offset + len(words) + 1)[words.offset :]
+    cuts = bounds[:-1] + np.maximum(pc.binary_length(pc.ascii_rtrim(words, _CLOSING_PUNCTUATION)).to_numpy(), 1)
+    after_letter = np.isin(np.frombuffer(data, np.uint8)[cuts - 1], list(string.ascii_letters.encode()))
+    halves = np.repeat(bounds, 2)[1:]
+    halves[1::2][after_letter] = cuts[after_letter]
+    return pa.Array.from_buffers(words.type, 2 * len(words), [None, pa.py_buffer(halves), data])
+
+
+def _flatten(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return encoded.flatten().to_numpy().astype(ID_TYPE, copy=False), encoded.value_lengths().to_numpy()
 
 
 @cache
 def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _ClipEncoder(tokenizer) if _ClipEncoder.suits(tokenizer) else _Encoder(tokenizer)
 
 
 def cut_into_pieces(
