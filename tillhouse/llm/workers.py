@@ -1,6 +1,8 @@
 """Running vectorised Python over a column of texts, a bounded number of bytes at a time."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,6 +21,8 @@ from tillhouse.sources.files import create_file
 from tillhouse.sources.scratch import new_output_folder
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 6 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 READ_AHEAD_BYTES = 128 << 20
 
 _supplied_contexts: WeakSet = WeakSet()
@@ -39,6 +43,16 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def _prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has a limit of its own, have texts sent to Python in small batches.
+
+    Every task holds its batch several times over outside the JVM's heap, and Spark's default lets it reach 64 MB.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def whole_text(column: Column | str = "text") -> Column:
     """A text column in which null reads as empty."""
     return F.coalesce(column, F.lit(""))
@@ -87,6 +101,17 @@ def read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pending.popleft()
 
 
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the operating system.
+
+    Spark keeps its Python workers between tasks, and their allocators keep what was freed. Arrow cannot use what NumPy
+    has left, nor the reverse, so over several stages a worker would come to hold the sum of their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def annotate(
     docs: DataFrame,
     compute: Callable[..., Sequence],
@@ -100,7 +125,7 @@ def annotate(
     list for each field of the schema ``result``. Every input row gives one output row, a null text reads as
     empty, and other columns pass through unless a result column has their name.
     """
-    ship_library(docs.sparkSession)
+    _prepare_for_texts(docs.sparkSession)
     schema = StructType.fromDDL(result)
     fields = list(to_arrow_type(schema))
 
@@ -111,6 +136,7 @@ def annotate(
             columns = compute(*(column[rows] for column in inputs))
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        release_memory()
         return pa.concat_arrays(parts)
 
     return with_fields(docs, computed(whole_text(), *more_inputs))
@@ -120,12 +146,13 @@ def map_chunks(
     docs: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], result: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Turn each chunk of rows, whose ``text`` must not be null, into any number of ``result`` rows."""
-    ship_library(docs.sparkSession)
+    _prepare_for_texts(docs.sparkSession)
     schema = pa.schema(to_arrow_type(StructType.fromDDL(result)))
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in read_ahead(batches):
             for rows in chunks(batch["text"], chunk_bytes):
                 yield pa.record_batch(list(compute(batch[rows])), schema=schema)
+        release_memory()
 
     return docs.mapInArrow(computed, result)
