@@ -146,3 +146,22 @@ def test_no_task_of_the_search_for_repeated_keys_gets_many_of_them(run_as_large)
     rows, reads = run_as_large("check_unique_keys")
     assert ("order", "primary_key", "ORD-3", "", 2) in rows
     assert max(reads) < LINE_COUNT / 8
+
+
+def test_no_task_of_the_customer_grouping_gets_many_of_the_orders(spark, make_source, monkeypatch, tmp_path):
+    # Made-up orders of one line each. One customer has half of them, and one order is stored twice.
+    count = 12_000
+    orders = [(f"ORD-{n}", "2024-12-01", None, 1, f"CUST-{n % 2 and n % 400}") for n in range(count)]
+    source = make_source(
+        wh_customer=[(f"CUST-{n}", f"Buyer {n}", 1, 1) for n in range(400)],
+        wh_product=[(product_id(0), "Item", 1)],
+        wh_order=[*orders, ("ORD-1", "2024-12-30", None, 1, "CUST-1"), ("ORD-3", None, None, 1, "CUST-2")],
+        wh_order_product=[(n, f"ORD-{n}", product_id(0), 1, 2, "0.5") for n in range(count)],
+    )
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    with shuffle_reads(spark, tmp_path) as reads:
+        rows = JOBS["cluster_customers"](spark, source).collect()
+    expected = {f"CUST-{n}": (30, 30, 60) for n in range(3, 400, 2)}
+    assert {row[0]: row[1:4] for row in rows} == expected | {"CUST-0": (30, 6_000, 12_000), "CUST-1": (1, 30, 62)}
+    assert len(rows) == 201
+    assert max(reads) < count / 8

@@ -9,16 +9,34 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import AS_OF, SEED
 from tillhouse.functions.measures import EXACT_MONEY
+from tillhouse.operators.sizing import sized_groups
 from tillhouse.parallel import map_in_parallel
 from tillhouse.reports.view import order_totals
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import read_tables
+from tillhouse.sources.warehouse import Tables, read_tables
 
 FEATURES = ("double(recency_days)", "ln(order_count)", "ln(1 + double(total_sales))")
 # K-means can settle on a poor grouping, so the best of several starts is kept.
 STARTS = 3
 
 
+def _buying_habits(tables: Tables, as_of: date) -> DataFrame:
+    """Each buying customer's recency, number of distinct orders and spending, from tasks of bounded size.
+
+    Repeated orders are merged first. That step goes by order as well, so it spreads a customer with very many of them.
+    """
+    totals = order_totals(tables).where("order_date IS NOT NULL")
+    sums = [F.max("order_date").alias("order_date"), F.sum("sales").alias("sales")]
+    orders = sized_groups(totals, ["customer_id", "order_id"], sums, like=tables["order"])
+    customers = sized_groups(orders, ["customer_id"], [*sums, F.count("*").alias("order_count")], like=tables["order"])
+    return customers.select(
+        "customer_id",
+        F.datediff(F.lit(as_of), "order_date").alias("recency_days"),
+        "order_count",
+        F.col("sales").cast(EXACT_MONEY).alias("total_sales"),
+    )
+
+
 def _with_scaled_features(customers: DataFrame) -> DataFrame:
     """Add ``features`` with mean 0 and variance 1; one that is constant becomes 0."""
     moments = customers.selectExpr(*(f"array(avg({f}), stddev_pop({f}))" for f in FEATURES)).collect()[0]
@@ -31,16 +49,7 @@ def _with_scaled_features(customers: DataFrame) -> DataFrame:
 
 def cluster_customers(spark: SparkSession, source: str, k: int = 5, as_of: date = AS_OF, seed: int = SEED) -> DataFrame:
     """Put each buying customer into one of ``k`` groups by recency, number of orders and spending."""
-    customers = materialize(
-        order_totals(read_tables(spark, source))
-        .where("order_date IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(
-            F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("sales").cast(EXACT_MONEY).alias("total_sales"),
-        )
-    )
+    customers = materialize(_buying_habits(read_tables(spark, source), as_of))
     if customers.isEmpty():
         return customers.withColumn("cluster_no", F.lit(0))
     points = _with_scaled_features(customers)
